@@ -23,10 +23,11 @@ CHECK_LOG_SCHEMA = (
     "id bigint, check_name string, table_name string, run_at timestamp_ntz, "
     "passed boolean, failed_rows bigint, details string"
 )
+OUTCOME_SCHEMA = "rows_extracted bigint, rows_loaded bigint, rows_rejected bigint, status string, error_message string"
 
 
 class LoadOutcome(NamedTuple):
-    """What the audit log says about one load. ``status`` is ``success``, ``failed`` or, with quarantine, ``partial``."""
+    """One load in the audit log. ``status`` is ``success``, ``failed`` or, with quarantine, ``partial``."""
 
     rows_extracted: int | None
     rows_loaded: int
@@ -83,7 +84,9 @@ class CheckLog(_NumberedLog):
     def record(self, results: Sequence[Row]) -> None:
         """Log rows of ``run_checks`` that also have a ``table_name``."""
         now = self._warehouse.clock()
-        self._append([(row.check_name, row.table_name, now, row.passed, row.failed_rows, row.details) for row in results])
+        self._append(
+            [(row.check_name, row.table_name, now, row.passed, row.failed_rows, row.details) for row in results]
+        )
 
 
 class Watermarks:
@@ -110,7 +113,8 @@ class Watermarks:
         return {row.source_table: row for row in self.table.read().collect()} if self.table.batches() else {}
 
     def _store(self, feed: Feed, *state) -> None:
-        row = small_frame(self._warehouse.spark, [(feed.source_table, feed.watermark_column, *state)], WATERMARKS_SCHEMA)
+        values = (feed.source_table, feed.watermark_column, *state)
+        row = small_frame(self._warehouse.spark, [values], WATERMARKS_SCHEMA)
         with self._lock:
             others = self.table.read().where(F.col("source_table") != feed.source_table)
             self.table.replace(others.union(row).coalesce(1))

@@ -26,7 +26,8 @@ class CurrentOrders(UpsertTable):
     """``live.current_orders``: one row per order, uncleaned, with the date of the file that it was last seen in."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, "live", "current_orders", f"{ORDERS.schema}, extract_date date", ORDERS.key, _PRECEDENCE)
+        schema = f"{ORDERS.schema}, extract_date date"
+        super().__init__(warehouse, "live", "current_orders", schema, ORDERS.key, _PRECEDENCE)
 
     def merge_file(self, orders: DataFrame, extract_date: date | None) -> None:
         """Merge one file, with no watermark or gate. Rows without a date are older than any file."""

@@ -1,4 +1,7 @@
-"""Loading jobs over an extract. Those that write do so in a scratch warehouse, and report on what they stored."""
+"""Loading jobs over an extract.
+
+Those that write take a ``warehouse``, by default a new scratch one, and report on what they stored there.
+"""
 
 from datetime import datetime
 
@@ -27,9 +30,9 @@ from starmart.sources.warehouse import Warehouse
 FIRST_DATED_FILE = datetime(2024, 4, 22)
 
 
-def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_setup(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set a warehouse up, restore the extract into it and set it up again, which loses nothing; list its tables."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     setup.set_up(warehouse)
     setup.restore(warehouse, folder)
     setup.set_up(warehouse)
@@ -60,21 +63,22 @@ def check_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def preload_check_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def preload_check_report(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run every feed's gate without loading anything, and return the check log that this leaves."""
-    results = union_all(
-        run_checks(read_table(spark, folder, feed.landing_name), feed_checks(feed), measures={"table_name": F.lit(feed.name)})
-        for feed in FEEDS
-    )
-    log = CheckLog(Warehouse.scratch(spark, as_of))
+
+    def check(feed: Feed) -> DataFrame:
+        results = run_checks(read_table(spark, folder, feed.landing_name), feed_checks(feed))
+        return results.withColumn("table_name", F.lit(feed.name))
+
+    log = CheckLog(warehouse or Warehouse.scratch(spark))
     log.table.create()
-    log.record(results.collect())
+    log.record(union_all(map(check, FEEDS)).collect())
     return log.table.read().select("table_name", "check_name", "passed", "failed_rows", "details")
 
 
-def load_snapshot_feeds(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def load_snapshot_feeds(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Offer the unparsed product and seller snapshots to their landed tables, and list what those hold afterwards."""
-    loader = Loader(Warehouse.scratch(spark, as_of), (PRODUCTS, SELLERS))
+    loader = Loader(warehouse or Warehouse.scratch(spark), (PRODUCTS, SELLERS))
     records = read_table(spark, folder, "csv_records")
 
     def refresh(feed: Feed) -> DataFrame:
@@ -98,23 +102,23 @@ def product_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.withColumnRenamed("watched_changed", "category_changed")
 
 
-def load_orders_incremental(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def load_orders_incremental(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the dated order files one by one, each from the stored watermark, and return the orders that landed."""
-    loader = _load_dated_files(spark, folder, as_of)
+    loader = _load_dated_files(warehouse or Warehouse.scratch(spark), folder)
     return loader.warehouse.landing_table(DATED_ORDERS).read().drop(LOADED_AT)
 
 
-def resume_interrupted_load(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def resume_interrupted_load(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the dated order files through two stops and restarts, and report each file's outcome and watermark."""
-    return load_with_stops(Warehouse.scratch(spark, as_of), read_table(spark, folder, "order_extracts"))
+    return load_with_stops(warehouse or Warehouse.scratch(spark), read_table(spark, folder, "order_extracts"))
 
 
-def reload_order_history(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def reload_order_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """After the dated files (attempt 0), reload the order history as it is (1) and then only its good rows (2).
 
     Each row describes the landing table and the watermark after the attempt.
     """
-    loader = _load_dated_files(spark, folder, as_of)
+    loader = _load_dated_files(warehouse or Warehouse.scratch(spark), folder)
 
     def state(attempt: int, outcome: LoadOutcome | None) -> DataFrame:
         return loader.warehouse.landing_table(DATED_ORDERS).read().select(
@@ -139,9 +143,11 @@ def watermark_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
     return dropped_rows(read_table(spark, folder, "order_extracts"))
 
 
-def upsert_order_updates(spark: SparkSession, folder: str, start: datetime = FIRST_DATED_FILE) -> DataFrame:
+def upsert_order_updates(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, start: datetime = FIRST_DATED_FILE
+) -> DataFrame:
     """Merge the dated order files into the orders received before ``start``, and return each order's last state."""
-    current = CurrentOrders(Warehouse.scratch(spark))
+    current = CurrentOrders(warehouse or Warehouse.scratch(spark))
     history = read_table(spark, folder, ORDERS.landing_name).where(F.col(LOADED_AT) < moment(start))
     files = {None: history} | dated_files(read_table(spark, folder, "order_extracts"))
     # The newest date wins whenever it is merged, so a backlog of files need not be merged in order.
@@ -150,9 +156,9 @@ def upsert_order_updates(spark: SparkSession, folder: str, start: datetime = FIR
     return current.read()
 
 
-def load_with_quarantine(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def load_with_quarantine(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Land the good rows of every feed and quarantine the others; count the stored rows by outcome."""
-    loader = Loader(Warehouse.scratch(spark, as_of))
+    loader = Loader(warehouse or Warehouse.scratch(spark))
 
     def load(feed: Feed) -> DataFrame:
         load_good_rows(loader, feed, read_table(spark, folder, feed.landing_name))
@@ -169,11 +175,12 @@ def sample_orders_with_children(
 ) -> DataFrame:
     """Write a repeatable sample of orders with their related rows to ``target``, and count each order's rows in it."""
     source = {feed.landing_name: read_table(spark, folder, feed.landing_name) for feed in FEEDS}
-    return sampling.rows_per_order(sampling.write_order_sample(source, target or scratch_folder(spark, "sample"), fraction))
+    sample = sampling.write_order_sample(source, target or scratch_folder(spark, "sample"), fraction)
+    return sampling.rows_per_order(sample)
 
 
-def _load_dated_files(spark: SparkSession, folder: str, as_of: datetime) -> Loader:
-    loader = Loader(Warehouse.scratch(spark, as_of), [DATED_ORDERS])
-    for day, rows in dated_files(read_table(spark, folder, "order_extracts")).items():
+def _load_dated_files(warehouse: Warehouse, folder: str) -> Loader:
+    loader = Loader(warehouse, [DATED_ORDERS])
+    for day, rows in dated_files(read_table(warehouse.spark, folder, "order_extracts")).items():
         loader.load(DATED_ORDERS, rows, delivery=day.isoformat())
     return loader

@@ -7,8 +7,9 @@ The landed batch and the audit row share the load's id, and the audit row is wri
 one thus marks a load that stopped midway, and the next load finishes it before reading the watermark.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row
@@ -21,13 +22,14 @@ from starmart.ingest.setup import set_up
 from starmart.operators.frames import union_all
 from starmart.quality.checks import Check, feed_checks, run_checks
 from starmart.runtime import concurrently
-from starmart.sources.csv_files import find_feed_files, read_feed
-from starmart.sources.csv_records import PRECISE_FORMS, PROBLEM
+from starmart.sources.csv_files import read_delivery
+from starmart.sources.csv_records import PROBLEM
 from starmart.sources.feeds import FEEDS, LOADED_AT, Feed
 from starmart.sources.tables import Staged
 from starmart.sources.warehouse import Warehouse
 
 _READABLE = "readable_records"
+_UNREADABLE_DETAILS = "{failed} records with an unknown column, extra fields or a bad value"
 
 
 class Loader:
@@ -52,11 +54,15 @@ class Loader:
 
     def load_folder(self, folder: str, full_refresh: bool = False) -> dict[str, LoadOutcome]:
         """Load the CSV files of every feed that has some in ``folder``. A failed feed does not stop the others."""
+        return self.for_each_delivery(folder, partial(self.load, full_refresh=full_refresh))
+
+    def for_each_delivery(self, folder: str, load: Callable[[Feed, DataFrame], LoadOutcome]) -> dict[str, LoadOutcome]:
+        """Hand the records of every feed that has files in ``folder`` to ``load``, side by side."""
         spark = self.warehouse.spark
 
         def load_files(feed: Feed) -> LoadOutcome | None:
-            files = find_feed_files(spark, folder, feed)
-            return self.load(feed, read_feed(spark, files, feed, PRECISE_FORMS), full_refresh) if files else None
+            rows = read_delivery(spark, folder, feed)
+            return None if rows is None else load(feed, rows)
 
         outcomes = concurrently(spark, load_files, self.feeds)
         return {feed.name: outcome for feed, outcome in zip(self.feeds, outcomes) if outcome}
@@ -111,8 +117,11 @@ class Loader:
 
     def audit_report(self) -> DataFrame:
         """The outcome of every audited load, beside the ``landed_rows`` that its table holds now."""
-        tables = (self.warehouse.landing_table(feed).read().select(F.lit(feed.source_table).alias("source_table")) for feed in self.feeds)
-        landed = union_all(tables).groupBy("source_table").agg(F.count("*").alias("landed_rows"))
+        sources = union_all(
+            self.warehouse.landing_table(feed).read().select(F.lit(feed.source_table).alias("source_table"))
+            for feed in self.feeds
+        )
+        landed = sources.groupBy("source_table").agg(F.count("*").alias("landed_rows"))
         loads = self.audit_log.table.read().select("source_table", *LoadOutcome._fields)
         return loads.join(landed, "source_table", "left").fillna(0, "landed_rows")
 
@@ -126,7 +135,7 @@ class Loader:
 
     def _check(self, feed: Feed, batch: Staged, absent: set[str]) -> list[Row]:
         """Run and log the feed's checks. The loader's own check for unreadable records is logged only if it fails."""
-        readable = Check(_READABLE, F.count(PROBLEM), "{failed} records with an unknown column, extra fields or a bad value")
+        readable = Check(_READABLE, F.count(PROBLEM), _UNREADABLE_DETAILS)
         checks = [*feed_checks(feed), *self._extra_checks.get(feed.name, ()), readable]
         report = run_checks(batch.read().drop(*absent), checks, measures={"newest": newest_value(feed)})
         results = report.withColumn("table_name", F.lit(feed.name)).collect()
@@ -136,7 +145,8 @@ class Loader:
     def _finish_interrupted_loads(self, feed: Feed) -> None:
         table, pattern = self.warehouse.landing_table(feed), new_load_id(feed, "*")
         for load_id in set(table.batches(pattern)).difference(self.audit_log.table.batches(pattern)):
-            row_count, started, newest = table.read(load_id).agg(F.count("*"), F.min(LOADED_AT), newest_value(feed)).first()
+            batch = table.read(load_id)
+            row_count, started, newest = batch.agg(F.count("*"), F.min(LOADED_AT), newest_value(feed)).first()
             landed = LoadOutcome(row_count, row_count, 0, "success")
             self.record(feed, load_id, started or self.warehouse.clock(), landed, newest)
 
@@ -162,7 +172,8 @@ def conform(rows: DataFrame, feed: Feed, loaded_at: datetime) -> DataFrame:
             return f"CAST(NULL AS {types[column]})"
         return column if delivered[column] == types[column] else strict_cast(column, types[column])
 
-    return rows.selectExpr(*(f"{typed(column)} AS {column}" for column in types)).withColumn(LOADED_AT, moment(loaded_at))
+    conformed = rows.selectExpr(*(f"{typed(column)} AS {column}" for column in types))
+    return conformed.withColumn(LOADED_AT, moment(loaded_at))
 
 
 def dated_files(extracts: DataFrame) -> dict[date, DataFrame]:

@@ -1,5 +1,7 @@
 """The lenient load: land a delivery's good rows and set the others aside, instead of refusing it whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table("quarantine", feed.name, f"{feed.landing_schema}, reason string")
 
 
+def load_folder_leniently(loader: Loader, folder: str) -> dict[str, LoadOutcome]:
+    """Apply ``load_good_rows`` to every feed that has CSV files in ``folder``."""
+    return loader.for_each_delivery(folder, partial(load_good_rows, loader))
+
+
 def load_good_rows(loader: Loader, feed: Feed, rows: DataFrame) -> LoadOutcome:
     """Replace the feed's landing table with a whole delivery's good rows, and its quarantine with the others.
 

@@ -59,7 +59,8 @@ def rows_per_order(tables: Models) -> DataFrame:
         mentions = tables[child].select("order_id", key).distinct()
         tallies[name] = lookup(mentions, tables[table].groupBy(key).count(), key, "inner").drop(key)
     stacked = union_all(rows.withColumn("tally", F.lit(name)) for name, rows in tallies.items())
-    return stacked.groupBy("order_id").agg(*(F.expr(f"sum(if(tally = '{name}', count, 0)) AS {name}") for name in tallies))
+    totals = (F.expr(f"sum(if(tally = '{name}', count, 0)) AS {name}") for name in tallies)
+    return stacked.groupBy("order_id").agg(*totals)
 
 
 def _mentioned(rows: DataFrame, mentions: DataFrame, key: str) -> DataFrame:

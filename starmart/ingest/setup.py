@@ -32,7 +32,8 @@ def restore(warehouse: Warehouse, folder: str) -> None:
     concurrently(spark, lambda name: targets[name].replace(extracts.read_table(spark, folder, name)), targets)
     for feed in FEEDS:
         if feed.watermark_column:
-            newest, row_count = targets[feed.landing_name].read().agg(F.max(feed.watermark_column), F.count("*")).first()
+            restored = targets[feed.landing_name].read()
+            newest, row_count = restored.agg(F.max(feed.watermark_column), F.count("*")).first()
             if newest is not None:
                 Watermarks(warehouse).move(feed, newest, row_count)
 

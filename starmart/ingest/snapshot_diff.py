@@ -19,7 +19,9 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str, watched: str) ->
     one_sided = F.bool_or(F.expr("old_rows = 0 OR new_rows = 0"))
     per_row = sides.where(F.col(key).isNotNull()).groupBy(*old.columns).agg(*counts)
     per_value = per_row.groupBy(key, watched).agg(*counts, one_sided.alias("differs"))
-    per_key = per_value.groupBy(key).agg(*counts, one_sided.alias("value_differs"), F.bool_or("differs").alias("differs"))
+    per_key = per_value.groupBy(key).agg(
+        *counts, one_sided.alias("value_differs"), F.bool_or("differs").alias("differs")
+    )
     return per_key.where("differs").selectExpr(
         key,
         "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END AS change",

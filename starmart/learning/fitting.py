@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ def feature_vector(expressions: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(parts)})"))
 
 
-def with_probability(training: DataFrame, scored: DataFrame, name: str, estimator: LogisticRegression) -> DataFrame:
+def with_probability(training: DataFrame, scored: DataFrame, name: str, classifier: Estimator) -> DataFrame:
     """Add to ``scored`` the probability of the boolean ``label``, learned from the ``features`` of ``training``.
 
     Without both outcomes to learn from, it is one constant, by Laplace's rule of succession.
@@ -24,7 +24,7 @@ def with_probability(training: DataFrame, scored: DataFrame, name: str, estimato
     rows, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, rows):
         return scored.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    return estimator.fit(examples).transform(scored).withColumn(name, vector_to_array(F.col("probability"))[1])
+    return classifier.fit(examples).transform(scored).withColumn(name, vector_to_array(F.col("probability"))[1])
 
 
 def with_estimate(training: DataFrame, scored: DataFrame, name: str) -> DataFrame:

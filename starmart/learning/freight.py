@@ -25,7 +25,7 @@ def expected_freight(lines: DataFrame, dim_products: DataFrame, cutoff: datetime
         "if(product_weight_g > 0, double(product_weight_g) / 1000, NULL) AS kg",
         f"if(least({', '.join(sides)}) > 0, {' * '.join(f'double({side})' for side in sides)} / 1000, NULL) AS litres",
     )
-    dated = lines.where("order_purchase_ts IS NOT NULL").withColumn("is_past", F.col("order_purchase_ts") < moment(cutoff))
+    dated = lines.withColumn("is_past", F.col("order_purchase_ts") < moment(cutoff)).where("is_past IS NOT NULL")
     reported = ("order_id", "order_item_id", "product_id", "freight_value")
     described = checkpointed(
         lookup(dated, least_per_key(sizes, "product_id", kg="kg", litres="litres"), "product_id").select(

@@ -22,16 +22,16 @@ DEFAULT_CUTOFF = datetime(2024, 3, 1)
 def predict_late_delivery(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Each new order's risk of arriving late, from what is known when it is bought."""
     star = Star.open(spark, folder)
-    return late_delivery.late_delivery_risk(
-        star["stg_orders"], star["stg_order_items"], star["dim_customers"], star["dim_sellers"], star["dim_products"], cutoff
-    )
+    dimensions = (star["dim_customers"], star["dim_sellers"], star["dim_products"])
+    return late_delivery.late_delivery_risk(star["stg_orders"], star["stg_order_items"], *dimensions, cutoff)
 
 
 def predict_freight(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Each new line's expected freight, from its product's size, its price and the distance it travels."""
     star = Star.open(spark, folder)
-    centres = geography.zip_centres(star["raw_geolocation"])
-    lines = geography.with_distance(star["int_order_items_enriched"], star["dim_sellers"], star["dim_customers"], centres)
+    lines = geography.with_distance(
+        star["int_order_items_enriched"], star["dim_sellers"], star["dim_customers"], star["raw_geolocation"]
+    )
     return freight.expected_freight(lines, star["dim_products"], cutoff)
 
 
@@ -40,11 +40,13 @@ def classify_review_comments(spark: SparkSession, folder: str, cutoff: datetime
     return review_text.negative_review_risk(Star.open(spark, folder)["stg_order_reviews"], cutoff)
 
 
-def forecast_category_demand(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+def forecast_category_demand(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, days: int = 28
+) -> DataFrame:
     """Each category's daily units in the ``days`` before ``as_of``, as forecast beforehand and as sold."""
     star = Star.open(spark, folder)
-    first_day = as_of.date() - timedelta(days=days)
-    return demand.category_demand(star["int_order_items_enriched"], star["dim_products"], CALENDAR_START, first_day, days)
+    lines, first_day = star["int_order_items_enriched"], as_of.date() - timedelta(days=days)
+    return demand.category_demand(lines, star["dim_products"], CALENDAR_START, first_day, days)
 
 
 def recommend_products(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

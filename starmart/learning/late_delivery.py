@@ -43,7 +43,8 @@ def late_delivery_risk(
 
     Orders whose id repeats are left out, because their lines and outcome are ambiguous.
     """
-    shipments = stored(_shipments(_orders(stg_orders, cutoff), stg_order_items, dim_customers, dim_sellers, dim_products))
+    usable = _orders(stg_orders, cutoff)
+    shipments = stored(_shipments(usable, stg_order_items, dim_customers, dim_sellers, dim_products))
     usual_handling, usual_transit = shipments.agg(F.avg("log_handling"), F.avg("log_transit")).first()
     expected = shipments
     for name, keys, target, usual in (
@@ -55,9 +56,10 @@ def late_delivery_risk(
 
     # An order is as slow as its slowest shipment.
     slowest = ("promised_days", "handling", "transit", "destination_transit", "crosses_states")
+    summed = ("lines", "weight_g")
     orders = checkpointed(
         expected.groupBy("order_id", "is_past", "was_late")
-        .agg(*(F.max(name).alias(name) for name in slowest), *(F.sum(name).alias(name) for name in ("lines", "weight_g")))
+        .agg(*(F.max(name).alias(name) for name in slowest), *(F.sum(name).alias(name) for name in summed))
         .select("order_id", "is_past", "was_late", feature_vector(_FEATURES).alias("features"))
     )
     training = orders.where("is_past").withColumnRenamed("was_late", "label")

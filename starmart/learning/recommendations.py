@@ -32,11 +32,11 @@ def recommend(int_order_items_enriched: DataFrame, dim_customers: DataFrame, cou
         "product_id", "position AS rank", "buyers / grand_total AS share"
     )
 
-    nominated = lookup(owned, _companions(purchases, count), "product_id", "inner").select(_PERSON, "companion", "affinity")
+    nominated = lookup(owned, _companions(purchases, count), "product_id", "inner")
     # A product that the person owns is struck out by an affinity that no sum can lift.
     votes = (
         owned.withColumn("affinity", F.lit(float("-inf")))
-        .union(nominated)
+        .union(nominated.select(_PERSON, "companion", "affinity"))
         .union(_bestsellers(owned, popularity, count).withColumn("affinity", F.lit(0.0)))
     )
     candidates = votes.groupBy(_PERSON, "product_id").agg(F.sum("affinity").alias("affinity")).where("affinity >= 0")
@@ -50,7 +50,9 @@ def recommend(int_order_items_enriched: DataFrame, dim_customers: DataFrame, cou
 def _companions(purchases: DataFrame, count: int) -> DataFrame:
     """Each product's most frequent companions in orders, with their share of all its pairings as ``affinity``."""
     pairs = frequent_pairs(purchases.selectExpr("order_id AS basket", "product_id AS item").distinct(), min_baskets=2)
-    both_ways = stored(pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (product_id, companion)", "shared_baskets"))
+    both_ways = stored(
+        pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (product_id, companion)", "shared_baskets")
+    )
     pairings = both_ways.groupBy("product_id").agg(F.sum("shared_baskets").alias("pairings"))
     return (
         top_per_group(both_ways, ["product_id"], [F.desc("shared_baskets"), "companion"], count)

@@ -2,8 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,8 @@ _TERM = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{So}]|[\pL\pM\pN]+"
 def negative_review_risk(stg_order_reviews: DataFrame, cutoff: datetime, term_buckets: int = 2**18) -> DataFrame:
     """Learn scores of 1 and 2 from the comments made before ``cutoff``; give later ones a ``negative_probability``.
 
-    Terms are hashed, so no vocabulary has to be gathered, and each text is scaled to unit length, so that a long
-    one does not outweigh many short ones.
+    Naive Bayes learns by counting, in one pass. Terms are hashed, so no vocabulary has to be gathered and the model's
+    size is fixed. A term counts once per text, so that one long rant does not outweigh many short comments.
     """
     comments = stg_order_reviews.where("review_comment_message IS NOT NULL").select(
         "review_id",
@@ -29,8 +29,6 @@ def negative_review_risk(stg_order_reviews: DataFrame, cutoff: datetime, term_bu
             F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message")), F.lit(_TERM), 0
         ).alias("terms"),
     )
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=term_buckets).transform(comments)
-    texts = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    estimator = LogisticRegression(regParam=0.0005, standardization=False, tol=1e-4)
-    risks = with_probability(texts.where("is_past"), texts.where("NOT is_past"), "negative_probability", estimator)
+    texts = HashingTF(inputCol="terms", outputCol="features", numFeatures=term_buckets, binary=True).transform(comments)
+    risks = with_probability(texts.where("is_past"), texts.where("NOT is_past"), "negative_probability", NaiveBayes())
     return risks.selectExpr("review_id", "order_id", "label AS is_negative", "negative_probability")

@@ -17,13 +17,14 @@ def segment(lifetime_values: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     """
     people = checkpointed(lifetime_values.select("customer_unique_id", *_MEASURES))
     logs = [f"log1p(greatest(double({measure}), 0D))" for measure in _MEASURES]
-    spreads = people.selectExpr(*(f"struct(avg({log}), stddev_pop({log}), min({log}) < max({log}))" for log in logs)).first()
-    coordinates = [f"({log} - {mean}D) / {deviation}D" for log, (mean, deviation, varies) in zip(logs, spreads) if varies]
+    spreads = people.selectExpr(*(f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in logs)).first()
+    coordinates = [f"({x} - {mean}D) / {deviation}D" for x, (mean, deviation, varies) in zip(logs, spreads) if varies]
     if not coordinates:
         return people.withColumn("segment", F.lit(1))
 
     points = people.withColumn("features", array_to_vector(F.expr(f"array({', '.join(coordinates)})")))
-    clustered = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50, predictionCol="cluster").fit(points).transform(points)
+    model = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50, predictionCol="cluster").fit(points)
+    clustered = model.transform(points)
     spend = clustered.groupBy("cluster").agg(F.avg("lifetime_value").alias("spend")).select("spend", "cluster")
     by_spend = F.lit([row.cluster for row in sorted(spend.collect())])
     return clustered.select(*people.columns, F.array_position(by_spend, F.col("cluster")).cast("int").alias("segment"))

@@ -1,4 +1,7 @@
-"""Jobs that publish one model of an extract to a scratch warehouse, and return what was published."""
+"""Jobs that publish one model of an extract, and return what was published.
+
+The model replaces its earlier version in ``warehouse``, which by default is a new scratch one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,83 +9,83 @@ from starmart.models.star import LANDING_TABLES, MODELS, Star, publish
 from starmart.sources.warehouse import Warehouse
 
 
-def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+def stg_customers(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Customers that have an id, with tidy zip prefix, city and state."""
-    return _publish_with_inputs(spark, folder, "stg_customers")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "stg_customers")
 
 
-def stg_sellers(spark: SparkSession, folder: str) -> DataFrame:
+def stg_sellers(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Sellers that have an id, with tidy zip prefix, city and state."""
-    return _publish_with_inputs(spark, folder, "stg_sellers")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "stg_sellers")
 
 
-def stg_products(spark: SparkSession, folder: str) -> DataFrame:
+def stg_products(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Products that have an id, with their English category and without measures of zero."""
-    return _publish_with_inputs(spark, folder, "stg_products")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "stg_products")
 
 
-def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stg_orders(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Order headers with both ids, a tidy status, their delivery time in days and whether they were late."""
-    return _publish_with_inputs(spark, folder, "stg_orders")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "stg_orders")
 
 
-def stg_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def stg_order_items(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Order lines with an order, a product and a price of at least 0, numbered and in whole cents."""
-    return _publish_with_inputs(spark, folder, "stg_order_items")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "stg_order_items")
 
 
-def stg_order_payments(spark: SparkSession, folder: str) -> DataFrame:
+def stg_order_payments(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Payments with an order and an amount of at least 0, with a tidy type and in whole cents."""
-    return _publish_with_inputs(spark, folder, "stg_order_payments")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "stg_order_payments")
 
 
-def stg_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def stg_order_reviews(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Reviews with an order and a score from 1 to 5."""
-    return _publish_with_inputs(spark, folder, "stg_order_reviews")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "stg_order_reviews")
 
 
-def int_order_items_enriched(spark: SparkSession, folder: str) -> DataFrame:
+def int_order_items_enriched(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines of known orders, with the order's customer, status and purchase time, and the line's total."""
-    return _publish_with_inputs(spark, folder, "int_order_items_enriched")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "int_order_items_enriched")
 
 
-def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+def dim_customers(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The customer dimension: staged customers with a surrogate key."""
-    return _publish_with_inputs(spark, folder, "dim_customers")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "dim_customers")
 
 
-def dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
+def dim_sellers(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The seller dimension: staged sellers with a surrogate key."""
-    return _publish_with_inputs(spark, folder, "dim_sellers")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "dim_sellers")
 
 
-def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+def dim_products(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The product dimension: staged products with a surrogate key."""
-    return _publish_with_inputs(spark, folder, "dim_products")
+    return _publish_with_inputs(warehouse or Warehouse.scratch(spark), folder, "dim_products")
 
 
-def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+def fact_orders(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The order fact: each order's worth, payments, lateness and rating."""
-    return _publish_alone(spark, folder, "fact_orders")
+    return _publish_alone(warehouse or Warehouse.scratch(spark), folder, "fact_orders")
 
 
-def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def fact_order_items(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The line fact: each unit sold, keyed to its customer, product, seller and purchase date."""
-    return _publish_alone(spark, folder, "fact_order_items")
+    return _publish_alone(warehouse or Warehouse.scratch(spark), folder, "fact_order_items")
 
 
-def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
+def fact_payments(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The payment fact, keyed to customer and purchase date; payments of unknown orders stay."""
-    return _publish_alone(spark, folder, "fact_payments")
+    return _publish_alone(warehouse or Warehouse.scratch(spark), folder, "fact_payments")
 
 
-def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def fact_reviews(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The review fact, keyed to customer and purchase date, with a comment flag and the time to answer."""
-    return _publish_alone(spark, folder, "fact_reviews")
+    return _publish_alone(warehouse or Warehouse.scratch(spark), folder, "fact_reviews")
 
 
-def _publish_with_inputs(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    warehouse, needed = Warehouse.scratch(spark), MODELS[name].upstream | {name}
+def _publish_with_inputs(warehouse: Warehouse, folder: str, name: str) -> DataFrame:
+    needed = MODELS[name].upstream | {name}
     warehouse.attach_extract(folder, [feed for table, feed in LANDING_TABLES.items() if table in needed])
     for model in MODELS.values():
         if model.name in needed:
@@ -90,8 +93,8 @@ def _publish_with_inputs(spark: SparkSession, folder: str, name: str) -> DataFra
     return Star.published_in(warehouse)[name]
 
 
-def _publish_alone(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _publish_alone(warehouse: Warehouse, folder: str, name: str) -> DataFrame:
     """A fact needs only the keys of its dimensions, so they are computed in its plan instead of being stored."""
-    table = Warehouse.scratch(spark).table("marts", name)
-    table.replace(Star.open(spark, folder)[name])
+    table = warehouse.table("marts", name)
+    table.replace(Star.open(warehouse.spark, folder)[name])
     return table.read()

@@ -66,6 +66,7 @@ WAVES = (
     (_mart(marts.fact_orders), _mart(marts.fact_order_items), _mart(marts.fact_payments), _mart(marts.fact_reviews)),
 )
 MODELS = {model.name: model for wave in WAVES for model in wave}
+MARTS = tuple(name for name, model in MODELS.items() if model.materialized == "table")
 
 
 class Star:
@@ -86,18 +87,22 @@ class Star:
         """The star of a built warehouse at ``folder``, or else the one computed from the extract there."""
         if Files(spark, folder).exists(f"{folder}/marts"):
             return cls.stored_in(Warehouse(spark, folder, stopped_at(as_of)))
-        return cls(spark, as_of.date(), lambda name: None if name in MODELS else extracts.read_table(spark, folder, name))
+
+        def read(name: str) -> DataFrame | None:
+            return None if name in MODELS else extracts.read_table(spark, folder, name)
+
+        return cls(spark, as_of.date(), read)
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Star":
-        """A warehouse's landing tables, audit log and marts, read from storage whether or not the catalog knows them."""
+        """A warehouse's landing tables, audit log and marts, read from storage without the catalog."""
 
         def read(name: str) -> DataFrame | None:
             if name in LANDING_TABLES:
                 return warehouse.landing_table(LANDING_TABLES[name]).read()
             if name not in MODELS:
                 return warehouse.table("meta", name, extracts.SCHEMAS[name]).read()
-            return warehouse.table("marts", name).read() if MODELS[name].materialized == "table" else None
+            return warehouse.table("marts", name).read() if name in MARTS else None
 
         return cls(warehouse.spark, warehouse.clock().date(), read)
 

@@ -23,7 +23,8 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, wide_basket: int = 32)
     sized = stored(_with_widths(entries, min_baskets))
     wide = sized.where(F.col("width") > wide_basket)
     held_out = top_per_group(wide, ["item"], [F.desc("width"), "basket"], min_baskets - 1).select("basket", "item")
-    paired = sized.where(F.col("width") <= wide_basket).unionByName(wide.join(held_out, ["basket", "item"], "left_anti"))
+    narrow = sized.where(F.col("width") <= wide_basket)
+    paired = narrow.unionByName(wide.join(held_out, ["basket", "item"], "left_anti"))
     return _add_held_out_baskets(_count_pairs(paired, wide_basket), held_out, wide).where(
         F.col("shared_baskets") >= min_baskets
     )

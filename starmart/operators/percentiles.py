@@ -40,8 +40,8 @@ def exact_percentiles(
         *(measure.alias(name) for name, measure in measures.items()),
         *(F.count(column).alias(size) for column, size in zip(columns, sizes)),
         *(
-            F.percentile_approx(column, _bracket_fractions(fractions[index], accuracy), accuracy).alias(f"_edges{index}")
-            for index, column in enumerate(columns)
+            F.percentile_approx(column, _bracket_fractions(wanted, accuracy), accuracy).alias(f"_edges{index}")
+            for index, (column, wanted) in enumerate(zip(columns, fractions))
         ),
     )
     narrowed = [

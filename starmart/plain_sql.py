@@ -11,7 +11,8 @@ from pathlib import Path
 
 @cache
 def statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    paths = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
 
 
 def standalone(name: str) -> str:

@@ -5,17 +5,18 @@ from typing import NamedTuple
 
 from starmart.ingest.control import AuditLog
 from starmart.ingest.loader import Loader
-from starmart.models.star import MODELS, Star
+from starmart.models.star import MARTS, Star
 from starmart.plans.build import build_all, row_counts
 from starmart.quality.assertions import run_assertions
-from starmart.quality.freshness import check_freshness
+from starmart.quality.freshness import landing_freshness
 from starmart.quality.suite import ALL_ASSERTIONS
 from starmart.reports.operations import recent_loads
-from starmart.sources.feeds import FEEDS
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGE_SCHEMA = "stage string, status string, item_count bigint, problem_count bigint"
+
 
 class StageResult(NamedTuple):
     """``status`` is ``success``, ``failed`` if the stage found problems, or ``skipped`` after a failed stage."""
@@ -64,8 +65,7 @@ def _load(warehouse: Warehouse, feed_folder: str, full_refresh: bool) -> tuple[i
 
 def _freshness(warehouse: Warehouse) -> tuple[int, int]:
     """Tables examined, and tables too old to build on."""
-    landed = {feed.name: warehouse.landing_table(feed).read() for feed in FEEDS}
-    tables = check_freshness(landed, warehouse.clock()).collect()
+    tables = landing_freshness(warehouse).collect()
     for table in tables:
         if table.status != "pass":
             log.warning("Table %s was last loaded at %s: %s", table.table_name, table.max_loaded_at, table.status)
@@ -74,16 +74,15 @@ def _freshness(warehouse: Warehouse) -> tuple[int, int]:
 
 def _build(warehouse: Warehouse) -> tuple[int, int]:
     """Rows in the marts. A build has no problems to count: it finishes or raises."""
-    marts = [name for name, model in MODELS.items() if model.materialized == "table"]
-    return sum(row_counts(build_all(warehouse), marts).values()), 0
+    return sum(row_counts(build_all(warehouse), MARTS).values()), 0
 
 
 def _test(warehouse: Warehouse) -> tuple[int, int]:
     """Violations, and assertions that have any."""
     failed = run_assertions(Star.published_in(warehouse), ALL_ASSERTIONS).where("NOT passed").collect()
-    for result in failed:
-        log.warning("%s.%s has %d %s failures", result.model_name, result.column_name, result.failures, result.test_name)
-    return sum(result.failures for result in failed), len(failed)
+    for row in failed:
+        log.warning("%s.%s has %d %s failures", row.model_name, row.column_name, row.failures, row.test_name)
+    return sum(row.failures for row in failed), len(failed)
 
 
 def _summary(warehouse: Warehouse) -> tuple[int, int]:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import hours_between, moment
 from starmart.functions.literals import sql_text
 from starmart.operators.frames import union_all
-from starmart.sources.feeds import LOADED_AT
+from starmart.sources.feeds import FEEDS, LOADED_AT
+from starmart.sources.warehouse import Warehouse
+
+_STATUS = """
+    CASE WHEN age_hours IS NULL OR age_hours > error_after THEN 'error'
+         WHEN age_hours > warn_after THEN 'warn'
+         ELSE 'pass' END"""
 
 
 @dataclass(frozen=True)
@@ -28,23 +34,26 @@ def check_freshness(
 
     An empty table is an error. ``blocks_build`` is true on every row if any table is in error.
     """
-    loads = union_all(table.selectExpr(f"{index} AS source", LOADED_AT) for index, table in enumerate(tables.values()))
-    indexes = range(len(tables))
-    statuses = (_status(f"age{index}", (limits or {}).get(name, FreshnessLimits())) for index, name in enumerate(tables))
-    rows = (f"{sql_text(name)}, newest{index}, age{index}, statuses[{index}]" for index, name in enumerate(tables))
+    limits = limits or {}
+    verdict = F.struct("table_name", "max_loaded_at", "age_hours", F.expr(_STATUS).alias("status"))
     return (
-        loads.selectExpr(*(f"max({LOADED_AT}) FILTER (WHERE source = {index}) AS newest{index}" for index in indexes))
-        .withColumns({f"age{index}": hours_between(f"newest{index}", moment(now)) for index in indexes})
-        .withColumn("statuses", F.expr(f"array({', '.join(statuses)})"))
-        .selectExpr(
-            f"stack({len(tables)}, {', '.join(rows)}) AS (table_name, max_loaded_at, age_hours, status)",
-            "array_contains(statuses, 'error') AS blocks_build",
-        )
+        union_all(_newest_load(name, table, limits.get(name, FreshnessLimits())) for name, table in tables.items())
+        .withColumn("age_hours", hours_between("max_loaded_at", moment(now)))
+        .agg(F.collect_list(verdict).alias("tables"))
+        .selectExpr("inline(tables)", "array_contains(tables.status, 'error') AS blocks_build")
     )
 
 
-def _status(age: str, limits: FreshnessLimits) -> str:
-    return f"""
-        CASE WHEN {age} IS NULL OR {age} > {limits.error_after_hours} THEN 'error'
-             WHEN {age} > {limits.warn_after_hours} THEN 'warn'
-             ELSE 'pass' END"""
+def landing_freshness(warehouse: Warehouse, limits: Mapping[str, FreshnessLimits] | None = None) -> DataFrame:
+    """The freshness of a warehouse's nine landing tables, by its own clock."""
+    tables = {feed.name: warehouse.landing_table(feed).read() for feed in FEEDS}
+    return check_freshness(tables, warehouse.clock(), limits)
+
+
+def _newest_load(name: str, table: DataFrame, limits: FreshnessLimits) -> DataFrame:
+    return table.selectExpr(
+        f"{sql_text(name)} AS table_name",
+        f"max({LOADED_AT}) AS max_loaded_at",
+        f"double('{limits.warn_after_hours}') AS warn_after",
+        f"double('{limits.error_after_hours}') AS error_after",
+    )

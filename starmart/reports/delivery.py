@@ -115,7 +115,10 @@ def open_order_backlog(fact_orders: DataFrame, dim_date: DataFrame, today: date)
         changes.where("calendar_date IS NOT NULL")
         .unionByName(reported, allowMissingColumns=True)
         .groupBy("calendar_date")
-        .agg(*(F.sum(change).alias(change) for change in ("orders", "value", "overdue")), F.bool_or("reported").alias("reported"))
+        .agg(
+            *(F.sum(change).alias(change) for change in ("orders", "value", "overdue")),
+            F.bool_or("reported").alias("reported"),
+        )
     )
     # One window over everything is fine here: it sees one row per day.
     so_far = Window.orderBy("calendar_date")

@@ -13,11 +13,12 @@ from starmart.runtime import checkpointed
 def zip_prefixes_in_use(dim_customers: DataFrame, dim_sellers: DataFrame, raw_geolocation: DataFrame) -> DataFrame:
     """Each prefix that a customer or seller has, how many of them do, and whether the geolocation feed knows it."""
     mentions = union_all(
-        [
-            dim_customers.selectExpr("customer_zip_code_prefix AS zip_prefix", "'customer' AS kind", "customer_id AS id"),
-            dim_sellers.selectExpr("seller_zip_code_prefix AS zip_prefix", "'seller' AS kind", "seller_id AS id"),
-            raw_geolocation.selectExpr("trim(geolocation_zip_code_prefix) AS zip_prefix", "'point' AS kind", "'' AS id"),
-        ]
+        rows.selectExpr(f"{prefix} AS zip_prefix", f"'{kind}' AS kind", f"{identity} AS id")
+        for kind, rows, prefix, identity in (
+            ("customer", dim_customers, "customer_zip_code_prefix", "customer_id"),
+            ("seller", dim_sellers, "seller_zip_code_prefix", "seller_id"),
+            ("point", raw_geolocation, "trim(geolocation_zip_code_prefix)", "NULL"),
+        )
     )
     return (
         mentions.where("zip_prefix IS NOT NULL")
@@ -51,9 +52,11 @@ def zip_centres(raw_geolocation: DataFrame) -> DataFrame:
     )
 
 
-def with_distance(lines: DataFrame, dim_sellers: DataFrame, dim_customers: DataFrame, centres: DataFrame) -> DataFrame:
+def with_distance(
+    lines: DataFrame, dim_sellers: DataFrame, dim_customers: DataFrame, raw_geolocation: DataFrame
+) -> DataFrame:
     """Add ``distance_km`` between the zip centres of each line's seller and customer; null if either is unknown."""
-    centres = checkpointed(centres.select("zip_prefix", "latitude", "longitude"))
+    centres = checkpointed(zip_centres(raw_geolocation).select("zip_prefix", "latitude", "longitude"))
     for party, dimension in (("customer", dim_customers), ("seller", dim_sellers)):
         prefixes = least_per_key(dimension, f"{party}_id", zip_prefix=f"{party}_zip_code_prefix")
         positions = lookup(prefixes, centres, "zip_prefix", "inner").selectExpr(

@@ -80,7 +80,9 @@ def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery time and lateness between each pair of states."""
     star = Star.open(spark, folder)
-    return delivery.delivery_by_route(star["stg_order_items"], star["stg_orders"], star["dim_sellers"], star["dim_customers"])
+    return delivery.delivery_by_route(
+        star["stg_order_items"], star["stg_orders"], star["dim_sellers"], star["dim_customers"]
+    )
 
 
 def fulfilment_stage_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +128,9 @@ def zip_centres(spark: SparkSession, folder: str) -> DataFrame:
 def freight_by_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How freight grows with the distance from seller to customer."""
     star = Star.open(spark, folder)
-    centres = geography.zip_centres(star["raw_geolocation"])
-    lines = geography.with_distance(star["int_order_items_enriched"], star["dim_sellers"], star["dim_customers"], centres)
+    lines = geography.with_distance(
+        star["int_order_items_enriched"], star["dim_sellers"], star["dim_customers"], star["raw_geolocation"]
+    )
     return geography.freight_by_distance(lines)
 
 

@@ -86,13 +86,15 @@ def top_products(fact_order_items: DataFrame, dim_products: DataFrame, count: in
             F.count_distinct("seller_key").alias("seller_count"),
         )
     )
-    products = least_per_key(dim_products, "product_key", product_id="product_id", category="product_category_name_english")
+    products = least_per_key(
+        dim_products, "product_key", product_id="product_id", category="product_category_name_english"
+    )
     best = top_per_group(sold.join(products, "product_key"), ["category"], [F.desc("revenue"), "product_id"], count)
     return best.select("category", "position", "product_id", "units", "revenue", "seller_count")
 
 
 def revenue_concentration(fact_order_items: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """All products by falling revenue. Class A brings the first ``a_percent`` of it, B up to ``b_percent``, C the rest."""
+    """All products by falling revenue: class A brings the first ``a_percent``, B up to ``b_percent``, C the rest."""
     products = _product_sales(fact_order_items).groupBy("product_key").agg(F.sum("price").alias("revenue"))
     return running_totals(products, [F.desc("revenue"), "product_key"], "revenue").select(
         "product_key",
@@ -116,9 +118,10 @@ def seller_scorecard(fact_order_items: DataFrame, fact_orders: DataFrame, dim_se
         F.max("avg_review_score").alias("score"),
     )
     # One pass over the lines yields a row per seller and order, and a row per seller and product.
+    grains = [["seller_key", "order_id"], ["seller_key", "product_key"]]
     parts = (
         fact_order_items.where("seller_key IS NOT NULL")
-        .groupingSets([["seller_key", "order_id"], ["seller_key", "product_key"]], "seller_key", "order_id", "product_key")
+        .groupingSets(grains, "seller_key", "order_id", "product_key")
         .agg(F.count("*").alias("lines"), F.sum("price").alias("sold"))
     )
     scores = (

@@ -15,13 +15,28 @@ from pyspark.sql.streaming import DataStreamReader
 from starmart.functions.literals import sql_texts
 from starmart.operators.frames import union_all
 from starmart.runtime import concurrently, stored
-from starmart.sources.csv_records import FIELDS, NAMES, PLAIN_FORMS, WIDTH, raw_fields, split_records, typed_rows
+from starmart.sources.csv_records import (
+    FIELDS,
+    NAMES,
+    PLAIN_FORMS,
+    PRECISE_FORMS,
+    WIDTH,
+    raw_fields,
+    split_records,
+    typed_rows,
+)
 from starmart.sources.feeds import Feed
 from starmart.sources.files import Files, escape_pattern
 
 LARGEST_UNSPLIT_FILE = 256 * 2**20
 
 
+def read_delivery(spark: SparkSession, folder: str, feed: Feed) -> DataFrame | None:
+    """The records of a feed's files in a delivery folder, in the precise forms; None if it has no file there."""
+    files = find_feed_files(spark, folder, feed)
+    return read_feed(spark, files, feed, PRECISE_FORMS) if files else None
+
+
 def find_feed_files(spark: SparkSession, folder: str, feed: Feed) -> dict[str, int]:
     """The paths and sizes of a feed's files in a delivery folder.
 

@@ -82,7 +82,7 @@ def typed_rows(split: DataFrame, feed: Feed, forms: Mapping[str, str] = PLAIN_FO
         CASE WHEN size(array_except({NAMES}, array({sql_texts(feed.columns)}))) > 0 THEN 'unknown_column'
              WHEN {WIDTH} > size({NAMES}) THEN 'extra_fields'
              WHEN {" OR ".join(unparsed) or "false"} THEN 'bad_value' END"""
-    values = ", ".join(f"if({PROBLEM} IS NULL, {parsed.get(column, column)}, NULL) AS {column}" for column in feed.columns)
+    values = ", ".join(f"if({PROBLEM} IS NULL, {parsed.get(name, name)}, NULL) AS {name}" for name in feed.columns)
     # Filters are not pushed below a generator. Without it, a filter on any of these columns would be rewritten to
     # split the record again for each field that it depends on.
     return (
@@ -94,6 +94,6 @@ def typed_rows(split: DataFrame, feed: Feed, forms: Mapping[str, str] = PLAIN_FO
 
 
 def read_records(records: DataFrame, feed: Feed, forms: Mapping[str, str] = PLAIN_FORMS) -> DataFrame:
-    """Parse one feed's rows of a table of records with ``record_id``, ``feed_name``, ``csv_header`` and ``csv_text``."""
+    """Parse one feed's records in a table with ``record_id``, ``feed_name``, ``csv_header`` and ``csv_text``."""
     own = records.where(records.feed_name == feed.name).select("record_id", "csv_header", "csv_text")
     return typed_rows(split_records(own), feed, forms)

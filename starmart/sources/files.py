@@ -48,7 +48,8 @@ class Files:
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, plain or compressed, with its line end."""
         source = self._path(path)
-        codec = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(source)
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codec = codecs.getCodec(source)
         stream = self._system.open(source)
         try:
             stream = codec.createInputStream(stream) if codec else stream

@@ -182,10 +182,8 @@ class PartitionedTable(_Versions):
 
     def superseded(self) -> list[str]:
         """The folders of partitions that were replaced since, and of writes that never finished."""
-        current = set(self.partitions().values())
-        written = (
-            f"{version}/{name}" for version in self._versions() for name in self._files.names(version, f"{self.column}=*")
-        )
+        current, pattern = set(self.partitions().values()), f"{self.column}=*"
+        written = (f"{version}/{name}" for version in self._versions() for name in self._files.names(version, pattern))
         return [folder for folder in written if folder not in current] + self._unpublished()
 
     def _row_schema(self) -> str:

@@ -3,48 +3,52 @@
 Given the same ``warehouse`` again, a job resumes where it stopped and reads only the files added since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.measures import ratio
 from starmart.models.star import Star
 from starmart.sources.extracts import read_table, stream_table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import orders
-from starmart.streaming.sinks import AppendSink, UpsertSink
+from starmart.streaming.sinks import AppendSink, TotalsSink, UpsertSink
 
 
 def stream_latest_order_status(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The current status of each order, from order changes that may arrive in any order."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     statuses = orders.latest_status(stream_table(spark, folder, "order_extracts"))
-    return _catch_up(UpsertSink(statuses, warehouse or Warehouse.scratch(spark), "order_status", ["order_id"]))
+    return UpsertSink(statuses, warehouse, "order_status", ["order_id"]).catch_up()
 
 
 def stream_daily_orders(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Orders per purchase day and status, counting re-sent rows once and late ones still."""
-    counts = orders.daily_orders(stream_table(spark, folder, "raw_orders"))
-    key = ["purchase_date", "order_status"]
-    return _catch_up(UpsertSink(counts, warehouse or Warehouse.scratch(spark), "daily_orders", key))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    sightings = orders.order_sightings(stream_table(spark, folder, "raw_orders"))
+    return TotalsSink(sightings, warehouse, "daily_orders", orders.DAILY_KEY, orders.daily_orders).catch_up()
 
 
 def stream_fact_order_items(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The line fact, built by the batch models from a stream of lines and the stored orders and dimensions."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     star = Star.open(spark, folder).rebuilt_from({"raw_order_items": stream_table(spark, folder, "raw_order_items")})
-    return _catch_up(AppendSink(star["fact_order_items"], warehouse or Warehouse.scratch(spark), "fact_order_items"))
+    return AppendSink(star["fact_order_items"], warehouse, "fact_order_items").catch_up()
 
 
 def stream_payment_balance(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The running balance of each order, from its lines and payments in whichever order they come."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     balances = orders.payment_balance(
         stream_table(spark, folder, "raw_order_items"), stream_table(spark, folder, "raw_order_payments")
     )
-    return _catch_up(UpsertSink(balances, warehouse or Warehouse.scratch(spark), "payment_balance", ["order_id"]))
+    return UpsertSink(balances, warehouse, "payment_balance", ["order_id"]).catch_up()
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Running counts of faulty order lines per seller."""
-    faults = orders.line_faults(stream_table(spark, folder, "raw_order_items"), read_table(spark, folder, "raw_products"))
-    return _catch_up(UpsertSink(faults, warehouse or Warehouse.scratch(spark), "line_faults", ["seller_id"]))
-
-
-def _catch_up(sink: AppendSink | UpsertSink) -> DataFrame:
-    sink.start().awaitTermination()
-    return sink.read()
+    """Running counts of faulty order lines per seller, and their share of the seller's lines."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    lines = stream_table(spark, folder, "raw_order_items")
+    tally = partial(orders.line_faults, raw_products=read_table(spark, folder, "raw_products"))
+    counts = TotalsSink(lines, warehouse, "line_faults", ["seller_id"], tally).catch_up()
+    return counts.withColumn("bad_share", ratio("bad_rows", "row_count"))

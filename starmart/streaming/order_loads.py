@@ -17,19 +17,25 @@ from starmart.sources.warehouse import Warehouse
 from starmart.streaming.sinks import start_stream
 
 
-def start_order_loads(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
+def start_order_loads(
+    warehouse: Warehouse, inbox: str, every: str | None = None, multi_line: bool = True
+) -> StreamingQuery:
     """Load each delivery that appears in ``inbox`` into ``raw.orders``, oldest first, with its ``extract_date``.
 
     A delivery is a folder ``extract_date=<yyyy-MM-dd>`` of headed CSV files, moved into the inbox once it is
     complete. It is judged whole and alone, and only once, even if its micro-batch is replayed. A refused delivery is
     audited and does not hold up later ones; its files stay where they are, and mended files put beside them under
     new names are another try.
+
+    Files whose quoted fields may span lines are read by one task each. If the sender never does that, switch
+    ``multi_line`` off, and Spark splits large files too.
     """
-    reader = warehouse.spark.readStream.options(multiLine=True, recursiveFileLookup=True)
+    reader = warehouse.spark.readStream.options(multiLine=multi_line, recursiveFileLookup=True)
     records = scan_fields(reader, inbox, ORDERS, keep=["_metadata.file_path AS file"])
-    dated = records.selectExpr("*", r"try_cast(regexp_extract(file, '.*/extract_date=([^/]+)/') AS DATE) AS extract_date")
+    extract_date = F.regexp_extract("file", ".*/extract_date=([^/]+)/", 1).try_cast("date")
+    dated = records.withColumn("extract_date", extract_date).where("extract_date IS NOT NULL")
     load = partial(_load_deliveries, Loader(warehouse, [DATED_ORDERS]))
-    return start_stream(dated.where("extract_date IS NOT NULL"), warehouse, "order_loads", load, every)
+    return start_stream(dated, warehouse, "order_loads", load, every)
 
 
 def _load_deliveries(loader: Loader, records: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,7 @@
-"""Running views of orders, lines and payments.
+"""Running views of orders, lines and payments, which are the same for any arrival order and any batching.
 
-Each function takes streams, or equally batch DataFrames, and gives the same result for any arrival order and any
-batching. No event-time watermark is set: rows arrive weeks late and must still count, so state is kept for good and
-belongs in the RocksDB state store.
+No event-time watermark is set: rows arrive weeks late and must still count, so state is kept for good and belongs in
+the RocksDB state store. Every function also takes batch DataFrames.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,9 @@ from starmart.models import staging
 from starmart.models.rules import PAYMENT_TOLERANCE
 from starmart.operators.joins import lookup
 from starmart.sources.feeds import LOADED_AT
+from starmart.streaming.deduplication import first_sightings
+
+DAILY_KEY = ("purchase_date", "order_status")
 
 
 def latest_status(order_changes: DataFrame) -> DataFrame:
@@ -29,26 +31,31 @@ def latest_status(order_changes: DataFrame) -> DataFrame:
     )
 
 
-def daily_orders(raw_orders: DataFrame, grace_days: int = 2) -> DataFrame:
-    """Distinct orders per purchase day and status, and how many were first received after ``grace_days``.
+def order_sightings(raw_orders: DataFrame, grace_days: int = 2) -> DataFrame:
+    """The news in a stream of orders, per purchase day, status and order: it was ``seen``, or seen ``on time``.
 
-    Every row says that its order was seen, and a punctual row also that it was on time. Each statement counts once
-    per order, and the late orders are the difference. So a punctual copy that is read last still corrects the count.
+    A row is on time if it was received within ``grace_days`` of its purchase. Each ``sighting`` is passed on once.
     """
-    statements = (
-        raw_orders.where(f"{staging.ROW_FILTERS['orders'].keeps} AND order_purchase_timestamp IS NOT NULL")
-        .selectExpr(
+    orders = raw_orders.where(f"{staging.ROW_FILTERS['orders'].keeps} AND order_purchase_timestamp IS NOT NULL")
+    on_time = f"datediff({LOADED_AT}, order_purchase_timestamp) <= {grace_days}"
+    return first_sightings(
+        orders.selectExpr(
             "date(order_purchase_timestamp) AS purchase_date",
             f"{label('order_status')} AS order_status",
             "order_id",
-            f"datediff({LOADED_AT}, order_purchase_timestamp) <= {grace_days} AS punctual",
+            f"explode(if({on_time}, array('seen', 'on time'), array('seen'))) AS sighting",
         )
-        .selectExpr("* EXCEPT (punctual)", "explode(if(punctual, array('seen', 'on time'), array('seen'))) AS statement")
-        .dropDuplicates()
     )
-    return statements.groupBy("purchase_date", "order_status").agg(
-        F.expr("count_if(statement = 'seen') AS order_count"),
-        F.expr("sum(if(statement = 'seen', 1, -1)) AS late_arrivals"),
+
+
+def daily_orders(sightings: DataFrame) -> DataFrame:
+    """What some ``order_sightings`` add to the orders, and to the late arrivals, of each purchase day and status.
+
+    An order is late until it is seen on time, so a punctual copy that is read last still corrects the count.
+    """
+    return sightings.groupBy(*DAILY_KEY).agg(
+        F.expr("count_if(sighting = 'seen') AS order_count"),
+        F.expr("sum(if(sighting = 'seen', 1, -1)) AS late_arrivals"),
     )
 
 
@@ -57,9 +64,11 @@ def payment_balance(raw_order_items: DataFrame, raw_order_payments: DataFrame) -
 
     The two streams are stacked and summed instead of joined, so the state is one row per order, not all its rows.
     """
-    lines = staging.stg_order_items(raw_order_items).selectExpr("order_id", "true AS is_line", "price + freight_value AS amount")
-    payments = staging.stg_order_payments(raw_order_payments).selectExpr("order_id", "false", "payment_value")
-    totals = lines.union(payments).groupBy("order_id").agg(
+    lines, payments = staging.stg_order_items(raw_order_items), staging.stg_order_payments(raw_order_payments)
+    entries = lines.selectExpr("order_id", "true AS is_line", "price + freight_value AS amount").unionByName(
+        payments.selectExpr("order_id", "false AS is_line", "payment_value AS amount")
+    )
+    totals = entries.groupBy("order_id").agg(
         F.expr("count_if(is_line) AS line_count"),
         F.expr("count_if(NOT is_line) AS payment_count"),
         money(F.expr("sum(if(is_line, amount, NULL))")).alias("order_value"),
@@ -74,17 +83,29 @@ def payment_balance(raw_order_items: DataFrame, raw_order_payments: DataFrame) -
 
 
 def line_faults(raw_order_items: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Each seller's uncleaned lines, and how many lack an id, have a bad price or name an unknown product."""
+    """Each seller's lines in a batch, and how many lack an id, have a bad price or name an unknown product.
+
+    Like lines are counted before their product is looked up, so a bestseller is looked up once per seller.
+    """
+    alike = raw_order_items.groupBy(
+        "seller_id",
+        "product_id",
+        F.expr("order_id IS NULL OR product_id IS NULL").alias("lacks_id"),
+        F.expr("price IS NULL OR price < 0").alias("lacks_price"),
+    ).agg(F.count("*").alias("lines"))
     listed = raw_products.select("product_id").distinct().withColumn("listed", F.lit(True))
     faults = {
-        "missing_ids": "order_id IS NULL OR product_id IS NULL",
-        "bad_prices": "price IS NULL OR price < 0",
-        "unknown_products": "product_id IS NOT NULL AND listed IS NULL",
+        "missing_ids": "lacks_id",
+        "bad_prices": "lacks_price",
+        "unknown_products": "unlisted",
+        "bad_rows": "lacks_id OR lacks_price OR unlisted",
     }
-    faults["bad_rows"] = " OR ".join(f"({fault})" for fault in faults.values())
     return (
-        lookup(raw_order_items, listed, "product_id")
+        lookup(alike, listed, "product_id")
+        .withColumn("unlisted", F.expr("product_id IS NOT NULL AND listed IS NULL"))
         .groupBy("seller_id")
-        .agg(F.count("*").alias("row_count"), *(F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items()))
-        .withColumn("bad_share", F.col("bad_rows") / F.col("row_count"))
+        .agg(
+            F.sum("lines").alias("row_count"),
+            *(F.expr(f"sum(if({fault}, lines, 0)) AS {name}") for name, fault in faults.items()),
+        )
     )

@@ -4,6 +4,7 @@ Spark delivers a micro-batch again after a stop, so each sink is written to make
 trigger interval such as ``"1 minute"``; without one, the stream takes what has arrived and ends.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,37 +27,92 @@ def start_stream(
     return writer.foreachBatch(write).start()
 
 
-class AppendSink:
-    """Adds a stream's rows to the table ``live.<name>``, each micro-batch exactly once."""
+class Sink(ABC):
+    """A stream and the table ``live.<name>`` that it maintains."""
 
     def __init__(self, stream: DataFrame, warehouse: Warehouse, name: str):
         self._stream, self._warehouse, self._name = stream, warehouse, name
-        self._table = warehouse.table("live", name, schema_of(stream))
-        self._table.create()
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        return start_stream(self._stream, self._warehouse, self._name, self._write, every)
+        return start_stream(self._stream, self._warehouse, self._name, self.write, every)
+
+    def catch_up(self) -> DataFrame:
+        """Process whatever has arrived, and return the table."""
+        self.start().awaitTermination()
+        return self.read()
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+
+    @abstractmethod
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch. Storing the last one again changes nothing."""
+
+
+class AppendSink(Sink):
+    """Adds a stream's rows to its table."""
+
+    def __init__(self, stream: DataFrame, warehouse: Warehouse, name: str):
+        super().__init__(stream, warehouse, name)
+        self._table = warehouse.table("live", name, schema_of(stream))
+        self._table.create()
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.append(rows, f"batch-{batch_id:08d}")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self._table.append(rows, _batch_name(batch_id))
 
 
-class UpsertSink:
-    """Keeps the latest row per ``key`` of a streaming aggregate in ``live.<name>``, writing only the changed keys."""
+class UpsertSink(Sink):
+    """Keeps the latest row per ``key`` of a streaming aggregate, writing only the changed keys."""
 
     def __init__(self, stream: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str]):
-        self._stream, self._warehouse, self._name = stream, warehouse, name
+        super().__init__(stream, warehouse, name)
         self._table = UpsertTable(warehouse, "live", name, f"{schema_of(stream)}, batch_id bigint", key, ["batch_id"])
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        return start_stream(self._stream, self._warehouse, self._name, self._write, every)
-
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
 
-    def _write(self, changed: DataFrame, batch_id: int) -> None:
-        self._table.merge(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self._table.merge(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         self._table.compact(BATCHES_PER_COMPACTION)
+
+
+class TotalsSink(Sink):
+    """Keeps running counts per ``key``, for keys that are few beside the rows, such as days or sellers.
+
+    ``tally`` reduces a micro-batch to the key and counts that add up. It works on a batch DataFrame, so it may group
+    before it joins, which a stream may not. The new totals replace the old under the micro-batch's name.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        name: str,
+        key: Sequence[str],
+        tally: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(stream, warehouse, name)
+        self._key, self._tally = key, tally
+        self._table = warehouse.table("live", name, schema_of(tally(stream)))
+        self._table.create()
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        batch = _batch_name(batch_id)
+        if self._table.batches(batch):
+            # The batch is counted already, but a stateful stream commits its state only when its rows are read.
+            rows.write.format("noop").mode("overwrite").save()
+            return
+        counts = self._tally(rows).unionByName(self.read())
+        sums = (F.sum(column).alias(column) for column in counts.columns if column not in self._key)
+        self._table.replace(counts.groupBy(*self._key).agg(*sums), batch)
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:08d}"
