@@ -137,7 +137,8 @@ class Loader:
         """Run and log the feed's checks. The loader's own check for unreadable records is logged only if it fails."""
         readable = Check(_READABLE, F.count(PROBLEM), _UNREADABLE_DETAILS)
         checks = [*feed_checks(feed), *self._extra_checks.get(feed.name, ()), readable]
-        report = run_checks(batch.read().drop(*absent), checks, measures={"newest": newest_value(feed)})
+        newest = moment(None) if feed.watermark_column in absent else newest_value(feed)
+        report = run_checks(batch.read().drop(*absent), checks, measures={"newest": newest})
         results = report.withColumn("table_name", F.lit(feed.name)).collect()
         self.check_log.record([result for result in results if result.check_name != _READABLE or not result.passed])
         return results

@@ -14,13 +14,13 @@ from starmart.runtime import checkpointed
 _FEATURES = ("kg", "sqrt(kg)", "sqrt(litres)", "distance_km", "sqrt(distance_km)", "kg * distance_km", "ln(1 + price)")
 
 
-def expected_freight(lines: DataFrame, dim_products: DataFrame, cutoff: datetime) -> DataFrame:
+def expected_freight(lines: DataFrame, raw_products: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the enriched lines bought before ``cutoff``, and give those bought since a ``predicted_freight``.
 
     ``lines`` also has ``distance_km``. Measures that are not positive count as missing.
     """
     sides = ("product_length_cm", "product_height_cm", "product_width_cm")
-    sizes = dim_products.selectExpr(
+    sizes = raw_products.selectExpr(
         "product_id",
         "if(product_weight_g > 0, double(product_weight_g) / 1000, NULL) AS kg",
         f"if(least({', '.join(sides)}) > 0, {' * '.join(f'double({side})' for side in sides)} / 1000, NULL) AS litres",

@@ -22,8 +22,8 @@ DEFAULT_CUTOFF = datetime(2024, 3, 1)
 def predict_late_delivery(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Each new order's risk of arriving late, from what is known when it is bought."""
     star = Star.open(spark, folder)
-    dimensions = (star["dim_customers"], star["dim_sellers"], star["dim_products"])
-    return late_delivery.late_delivery_risk(star["stg_orders"], star["stg_order_items"], *dimensions, cutoff)
+    tables = ("stg_orders", "stg_order_items", "dim_customers", "dim_sellers", "raw_products")
+    return late_delivery.late_delivery_risk(*(star[name] for name in tables), cutoff)
 
 
 def predict_freight(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -32,7 +32,7 @@ def predict_freight(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT
     lines = geography.with_distance(
         star["int_order_items_enriched"], star["dim_sellers"], star["dim_customers"], star["raw_geolocation"]
     )
-    return freight.expected_freight(lines, star["dim_products"], cutoff)
+    return freight.expected_freight(lines, star["raw_products"], cutoff)
 
 
 def classify_review_comments(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -36,7 +36,7 @@ def late_delivery_risk(
     stg_order_items: DataFrame,
     dim_customers: DataFrame,
     dim_sellers: DataFrame,
-    dim_products: DataFrame,
+    raw_products: DataFrame,
     cutoff: datetime,
 ) -> DataFrame:
     """Learn from the orders delivered before ``cutoff``, and give those bought since a ``late_probability``.
@@ -44,7 +44,7 @@ def late_delivery_risk(
     Orders whose id repeats are left out, because their lines and outcome are ambiguous.
     """
     usable = _orders(stg_orders, cutoff)
-    shipments = stored(_shipments(usable, stg_order_items, dim_customers, dim_sellers, dim_products))
+    shipments = stored(_shipments(usable, stg_order_items, dim_customers, dim_sellers, raw_products))
     usual_handling, usual_transit = shipments.agg(F.avg("log_handling"), F.avg("log_transit")).first()
     expected = shipments
     for name, keys, target, usual in (

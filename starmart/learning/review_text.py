@@ -1,34 +1,69 @@
-"""Recognising unhappy customers by their words. The words are learned from the reviews, so any language will do."""
+"""Recognising unhappy customers by their words. The words are learned from the reviews, so any language will do.
 
+The model is naive Bayes: it learns by counting, in one pass, and its vocabulary is a table that is joined to the new
+texts instead of being gathered in one place.
+"""
+
+import math
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
-from starmart.learning.fitting import with_probability
+from starmart.operators.joins import lookup
+from starmart.runtime import stored
+
+# A term's own record counts half, against the share of unhappy reviews overall, once it has been in this many.
+PRIOR_REVIEWS = 20
 
 # A term is a character of a script that is written without spaces, a symbol such as an emoji, or a word.
 _TERM = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{So}]|[\pL\pM\pN]+"
 
 
-def negative_review_risk(stg_order_reviews: DataFrame, cutoff: datetime, term_buckets: int = 2**18) -> DataFrame:
+def negative_review_risk(stg_order_reviews: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn scores of 1 and 2 from the comments made before ``cutoff``; give later ones a ``negative_probability``.
 
-    Naive Bayes learns by counting, in one pass. Terms are hashed, so no vocabulary has to be gathered and the model's
-    size is fixed. A term counts once per text, so that one long rant does not outweigh many short comments.
+    Without both outcomes to learn from, it is one constant, by Laplace's rule of succession.
     """
     comments = stg_order_reviews.where("review_comment_message IS NOT NULL").select(
         "review_id",
         "order_id",
-        F.expr("review_score <= 2 AS label"),
+        F.expr("review_score <= 2 AS is_negative"),
         (F.col("review_creation_ts") < moment(cutoff)).alias("is_past"),
-        F.regexp_extract_all(
-            F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message")), F.lit(_TERM), 0
-        ).alias("terms"),
+        F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message")).alias("text"),
     )
-    texts = HashingTF(inputCol="terms", outputCol="features", numFeatures=term_buckets, binary=True).transform(comments)
-    risks = with_probability(texts.where("is_past"), texts.where("NOT is_past"), "negative_probability", NaiveBayes())
-    return risks.selectExpr("review_id", "order_id", "label AS is_negative", "negative_probability")
+    past, new = comments.where("is_past"), comments.where("NOT is_past")
+    reviews, negatives = past.agg(F.count("*"), F.count_if("is_negative")).first()
+    share = (negatives + 1) / (reviews + 2)
+
+    probability = F.lit(share)
+    if 0 < negatives < reviews:
+        new = _with_evidence(new, stored(_term_evidence(past, share)))
+        probability = 1 / (1 + F.exp(-_log_odds(share) - F.col("evidence")))
+    return new.select("review_id", "order_id", "is_negative", probability.alias("negative_probability"))
+
+
+def _term_evidence(past: DataFrame, share: float) -> DataFrame:
+    """How far each ``term`` moves the log odds that a review is negative."""
+    unhappy = F.count_if("is_negative") + PRIOR_REVIEWS * share
+    happy = F.count_if(~F.col("is_negative")) + PRIOR_REVIEWS * (1 - share)
+    evidence = F.log(unhappy / happy) - _log_odds(share)
+    return past.select("is_negative", _terms()).groupBy("term").agg(evidence.alias("evidence"))
+
+
+def _with_evidence(comments: DataFrame, term_evidence: DataFrame) -> DataFrame:
+    """Add the summed ``evidence`` of each text's known terms. A text that many reviews share is weighed once."""
+    keyed = comments.withColumn("text_key", F.unhex(F.sha2("text", 256)))
+    terms = keyed.select("text_key", "text").distinct().select("text_key", _terms())
+    texts = lookup(terms, term_evidence, "term", "inner").groupBy("text_key").agg(F.sum("evidence").alias("evidence"))
+    return lookup(keyed, texts, "text_key").fillna(0.0, "evidence")
+
+
+def _terms() -> Column:
+    """Each term of a text once, so that one long rant does not outweigh many short comments."""
+    return F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))).alias("term")
+
+
+def _log_odds(probability: float) -> float:
+    return math.log(probability / (1 - probability))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.runtime import stored
 
 # Half the width of a bracket, in units of the sketch's rank error: one for that error, one for the neighbour that
 # interpolation needs, and two to spare.
@@ -50,8 +51,9 @@ def exact_percentiles(
     ]
     carried = [F.first(name).alias(name) for name in (*measures, *sizes)]
     ascending = Window.partitionBy(*by, "_column").orderBy(F.asc_nulls_last("_value"))
+    # Once stored, the brackets have a known size. If it is small, Spark broadcasts them and the rows are not shuffled.
     ranked = (
-        lookup(rows.select(*by, *columns), sketches, by, "inner", nulls_match=True)
+        lookup(rows.select(*by, *columns), stored(sketches), by, "inner", nulls_match=True)
         .select(*by, *measures, *sizes, F.inline(F.array(*narrowed)))
         .groupBy(*by, "_column", "_value")
         .agg(F.count("*").alias("_copies"), *carried)

@@ -1,13 +1,13 @@
 """Assertions on built models. Each can list its violations, and passes when it has none.
 
-``run_assertions`` counts the failures of a whole suite with one scan per model and no join. Every assertion
-contributes the values that bear on it; equal values are counted together before the one large shuffle, so a hot key
-costs nothing extra.
+``run_assertions`` counts the failures of a whole suite with one scan per model and no join. The scans yield the
+values that bear on some assertion, and equal values are counted together before the one large shuffle, so a hot key
+costs nothing extra. A key column is shuffled once, however many assertions refer to it.
 """
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Protocol
 
@@ -31,7 +31,6 @@ class Probe(NamedTuple):
     model: str
     condition: str
     value: str = "NULL"
-    is_parent: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,8 +38,8 @@ class Assertion(ABC):
     model: str
     column: str
 
-    # SQL for the failures that one probed value stands for, given its ``copies`` and whether it ``has_parent``.
-    failures: ClassVar[str] = "copies"
+    # SQL for the failures that one probed value stands for, given how often each of the probes yields it.
+    failures: ClassVar[str] = "{0}"
 
     @property
     @abstractmethod
@@ -53,7 +52,7 @@ class Assertion(ABC):
 
     @abstractmethod
     def probes(self) -> list[Probe]:
-        """What a suite needs from each model's scan to count this assertion's failures."""
+        """What a suite needs from the models' scans. Values are compared with those of the last probe."""
 
     @abstractmethod
     def violations(self, models: Models) -> DataFrame:
@@ -132,7 +131,7 @@ class Unique(Assertion):
     """No non-null value repeats. A repeated value is one failure, listed with its ``row_count``."""
 
     test: ClassVar[str] = "unique"
-    failures: ClassVar[str] = "if(copies > 1, 1, 0)"
+    failures: ClassVar[str] = "if({0} > 1, 1, 0)"
 
     def probes(self) -> list[Probe]:
         return [Probe(self.model, f"{self.column} IS NOT NULL", self.column)]
@@ -165,13 +164,13 @@ class Relationship(Assertion):
     parent_column: str | None = None
 
     test: ClassVar[str] = "relationships"
-    failures: ClassVar[str] = "if(has_parent, 0, copies)"
+    failures: ClassVar[str] = "if({1} = 0, {0}, 0)"
 
     def probes(self) -> list[Probe]:
         target = self.parent_column or self.column
         return [
             Probe(self.model, f"{self.column} IS NOT NULL", self.column),
-            Probe(self.parent, f"{target} IS NOT NULL", target, is_parent=True),
+            Probe(self.parent, f"{target} IS NOT NULL", target),
         ]
 
     def violations(self, models: Models) -> DataFrame:
@@ -209,16 +208,13 @@ class AssertionsFailed(Exception):
 
 def count_failures(models: Models, assertions: Sequence[Assertion]) -> DataFrame:
     """One row per assertion: its ``number`` in the list, from 0, and its ``failures``."""
-    spark = models[assertions[0].model].sparkSession
-    tallies = [spark.range(0, len(assertions), numPartitions=1).selectExpr("int(id) AS number", "0 AS failures")]
-    tallies += [
-        assertion.violations(models).selectExpr(f"{number} AS number", "1 AS failures")
+    probed = {number: assertion for number, assertion in enumerate(assertions) if assertion.probes()}
+    tallies = [
+        assertion.violations(models).selectExpr(f"{number} AS number", "count(*) AS failures")
         for number, assertion in enumerate(assertions)
-        if not assertion.probes()
+        if number not in probed
     ]
-    if any(assertion.probes() for assertion in assertions):
-        tallies.append(_probed_failures(models, assertions))
-    return union_all(tallies).groupBy("number").agg(F.sum("failures").alias("failures"))
+    return union_all([*tallies, _probed_failures(models, probed)] if probed else tallies)
 
 
 def run_assertions(models: Models, assertions: Sequence[Assertion]) -> DataFrame:
@@ -241,22 +237,33 @@ def require_passed(results: DataFrame) -> None:
         )
 
 
-def _probed_failures(models: Models, assertions: Sequence[Assertion]) -> DataFrame:
+def _probed_failures(models: Models, assertions: Mapping[int, Assertion]) -> DataFrame:
+    # Assertions with the same last probe, such as a key's uniqueness and all references to it, share a comparison.
+    comparisons: dict[Probe, list[Probe]] = defaultdict(list)
+    totals = []
+    for number, assertion in assertions.items():
+        probes = assertion.probes()
+        sides = comparisons[probes[-1]]
+        sides.extend(probe for probe in dict.fromkeys(probes) if probe not in sides)
+        failures = assertion.failures.format(*(f"copies{sides.index(probe)}" for probe in probes))
+        comparison = list(comparisons).index(probes[-1])
+        totals.append(f"{number}, coalesce(sum({failures}) FILTER (WHERE comparison = {comparison}), 0)")
+    counts = _count_values(models, list(comparisons.values()))
+    return counts.selectExpr(f"stack({len(totals)}, {', '.join(totals)}) AS (number, failures)")
+
+
+def _count_values(models: Models, comparisons: Sequence[Sequence[Probe]]) -> DataFrame:
+    """One row per ``comparison`` and value, with how often each side yields it: ``copies0``, ``copies1`` and so on."""
     cells = defaultdict(list)
-    for number, assertion in enumerate(assertions):
-        for probe in assertion.probes():
-            cells[probe.model].append(f"{number}, ({probe.condition}), string({probe.value}), {probe.is_parent}")
+    for comparison, probes in enumerate(comparisons):
+        for side, probe in enumerate(probes):
+            cells[probe.model].append(f"{comparison}, {side}, ({probe.condition}), string({probe.value})")
     values = union_all(
-        models[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (number, bears, value, is_parent)")
+        models[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (comparison, side, bears, value)")
         for model, rows in cells.items()
     )
-    failures = " ".join(f"WHEN {number} THEN {assertion.failures}" for number, assertion in enumerate(assertions))
-    return (
-        values.where("bears")
-        .groupBy("number", "value")
-        .agg(F.expr("count_if(NOT is_parent) AS copies"), F.expr("bool_or(is_parent) AS has_parent"))
-        .selectExpr("number", f"CASE number {failures} END AS failures")
-    )
+    copies = (F.expr(f"count_if(side = {side}) AS copies{side}") for side in range(max(map(len, comparisons))))
+    return values.where("bears").groupBy("comparison", "value").agg(*copies)
 
 
 def _value_counts(models: Models, probe: Probe) -> DataFrame:

@@ -7,7 +7,7 @@ from starmart.functions.measures import great_circle_km, ratio
 from starmart.operators.frames import union_all
 from starmart.operators.joins import least_per_key, lookup
 from starmart.operators.percentiles import exact_percentiles
-from starmart.runtime import checkpointed
+from starmart.runtime import checkpointed, stored
 
 
 def zip_prefixes_in_use(dim_customers: DataFrame, dim_sellers: DataFrame, raw_geolocation: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def with_distance(
     lines: DataFrame, dim_sellers: DataFrame, dim_customers: DataFrame, raw_geolocation: DataFrame
 ) -> DataFrame:
     """Add ``distance_km`` between the zip centres of each line's seller and customer; null if either is unknown."""
-    centres = checkpointed(zip_centres(raw_geolocation).select("zip_prefix", "latitude", "longitude"))
+    centres = stored(zip_centres(raw_geolocation).select("zip_prefix", "latitude", "longitude"))
     for party, dimension in (("customer", dim_customers), ("seller", dim_sellers)):
         prefixes = least_per_key(dimension, f"{party}_id", zip_prefix=f"{party}_zip_code_prefix")
         positions = lookup(prefixes, centres, "zip_prefix", "inner").selectExpr(

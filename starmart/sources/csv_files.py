@@ -94,8 +94,9 @@ def scan_fields(
         .csv(paths)
     )
     # Spark hands over the text of a record whose fields are not as many as the schema's.
-    width = f"if(_uneven IS NULL, {len(fields)}, size({raw_fields('_uneven')}))"
-    return scan.selectExpr(*keep, f"array({', '.join(fields)}) AS {FIELDS}", f"{width} AS {WIDTH}")
+    parsed = f"array({', '.join(fields)})"
+    width = f"size(if(_uneven IS NULL, {parsed}, {raw_fields('_uneven')}))"
+    return scan.selectExpr(*keep, f"{parsed} AS {FIELDS}", f"{width} AS {WIDTH}")
 
 
 def rows_by_header(scans: Sequence[tuple[str, DataFrame]], feed: Feed, forms: Mapping[str, str]) -> DataFrame:

@@ -29,14 +29,15 @@ MISSING_VALUE_TOKENS = (
 
 # The forms that each type may be written in. The plain ones are whole seconds and decimals without an exponent;
 # the precise ones add what databases and DataFrame libraries write when they export.
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 PLAIN_FORMS = {
-    DATE: r"\d{4}-\d\d-\d\d",
-    TIME: r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?",
+    DATE: _DAY,
+    TIME: _DAY + r"( \d\d:\d\d:\d\d)?",
     NUMBER: r"-?\d+(\.\d+)?",
     INTEGER: r"-?\d+",
 }
 PRECISE_FORMS = PLAIN_FORMS | {
-    TIME: r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?",
+    TIME: _DAY + r"([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?",
     NUMBER: r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?",
 }
 
