@@ -122,6 +122,13 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """List the folders that a retention job may remove while nothing is writing."""
+    for folder in warehouse.superseded():
+        print(folder)
+    return True
+
+
 def _show(summary: DataFrame, problem: str = "false") -> bool:
     """Print a summary of a few rows, and tell whether none of them is a ``problem``."""
     rows = small_frame(summary.sparkSession, summary.collect(), summary.schema.toDDL())
@@ -162,4 +169,5 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
     report.add_argument("--output", help=f"write all rows to this new Parquet folder instead of showing {SHOWN_ROWS}")
+    add("superseded", _superseded)
     return parser

@@ -18,6 +18,7 @@ from starmart.ingest.loader import Loader, dated_files
 from starmart.ingest.quarantine import good_rows, load_good_rows, quarantine_table
 from starmart.ingest.restart_drill import load_with_stops
 from starmart.ingest.snapshot_diff import snapshot_changes
+from starmart.ingest.status_history import status_history
 from starmart.operators.frames import union_all
 from starmart.quality.checks import feed_checks, run_checks
 from starmart.runtime import concurrently, scratch_folder
@@ -156,6 +157,11 @@ def upsert_order_updates(
     return current.read()
 
 
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each order was in each status, as far as the dated order files tell."""
+    return status_history(read_table(spark, folder, "order_extracts"))
+
+
 def load_with_quarantine(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Land the good rows of every feed and quarantine the others; count the stored rows by outcome."""
     loader = Loader(warehouse or Warehouse.scratch(spark))

@@ -10,6 +10,7 @@ one thus marks a load that stopped midway, and the next load finishes it before
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row
@@ -144,7 +145,7 @@ class Loader:
         return results
 
     def _finish_interrupted_loads(self, feed: Feed) -> None:
-        table, pattern = self.warehouse.landing_table(feed), new_load_id(feed, "*")
+        table, pattern = self.warehouse.landing_table(feed), f"load-{feed.name}-*"
         for load_id in set(table.batches(pattern)).difference(self.audit_log.table.batches(pattern)):
             batch = table.read(load_id)
             row_count, started, newest = batch.agg(F.count("*"), F.min(LOADED_AT), newest_value(feed)).first()
@@ -153,7 +154,8 @@ class Loader:
 
 
 def new_load_id(feed: Feed, delivery: str | None = None) -> str:
-    return f"load-{feed.name}-{delivery or uuid4().hex}"
+    """The name, safe in a path, under which a load's rows and its audit row are stored."""
+    return f"load-{feed.name}-{quote(delivery or uuid4().hex, safe='')}"
 
 
 def newest_value(feed: Feed) -> Column:

@@ -1,12 +1,17 @@
-"""Forecasts of daily units per category: a trend through the recent past, times the weekly rhythm."""
+"""Forecasts of daily units per category: a trend through the recent past, times the weekly rhythm.
+
+Both come from sums over the days with a sale, so the model is fitted by one aggregation.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.models.rules import UNKNOWN, categories
 from starmart.operators.joins import lookup
+from starmart.runtime import stored
 
 # A day this long before the end of the history counts half in the trend.
 HALF_LIFE_DAYS = 180
@@ -18,66 +23,51 @@ def category_demand(
     int_order_items_enriched: DataFrame, dim_products: DataFrame, history_start: date, first_day: date, days: int = 28
 ) -> DataFrame:
     """``forecast_units`` beside ``actual_units`` for ``days`` days from ``first_day``, per category sold before it."""
-    last_day = first_day + timedelta(days=days - 1)
-    lines = int_order_items_enriched.selectExpr("product_id", "date(order_purchase_ts) AS calendar_date").where(
-        f"calendar_date BETWEEN DATE '{history_start}' AND DATE '{last_day}'"
-    )
-    sold = (
+    # Days are numbered from the first forecast day, so those of the history are negative.
+    past_days = np.arange((history_start - first_day).days, 0)
+    if len(past_days) < 7:
+        raise ValueError("A forecast needs at least a week of history")
+    day = f"datediff(order_purchase_ts, DATE '{first_day}') AS day"
+    lines = int_order_items_enriched.selectExpr("product_id", day).where(f"day >= {past_days[0]} AND day < {days}")
+    sold = stored(
         lookup(lines, categories(dim_products, "product_id"), "product_id")
         .fillna(UNKNOWN, "category")
-        .groupBy("category", "calendar_date")
-        .count()
+        .groupBy("category", "day")
+        .agg(F.count("*").alias("units"))
     )
-    # From here on there is one row per category and day, days without a sale included.
-    series = (
-        sold.groupBy("category")
-        .agg(F.expr("map_from_entries(collect_list(struct(calendar_date, count))) AS sales"))
-        .selectExpr("*", f"explode(sequence(DATE '{history_start}', DATE '{last_day}')) AS calendar_date")
-        .selectExpr(
+
+    history = sold.where("day < 0")
+    models = history.groupBy("category").agg(*_trend(past_days), *_rhythm(past_days))
+    common_rhythm = history.agg(*_rhythm(past_days)).select("rhythm").scalar()
+    weekday, trust = F.col("day") % 7, F.col("history_units") / (F.col("history_units") + PRIOR_UNITS)
+    rhythm = trust * F.get("rhythm", weekday) + (1 - trust) * F.get(common_rhythm, weekday)
+    return (
+        models.withColumn("day", F.explode(F.lit(list(range(days)))))
+        .join(sold, ["category", "day"], "left")
+        .select(
             "category",
-            "calendar_date",
-            "coalesce(sales[calendar_date], 0) AS actual_units",
-            f"datediff(calendar_date, DATE '{first_day}') AS day",
+            F.expr(f"DATE '{first_day}' + day AS calendar_date"),
+            F.expr("coalesce(units, 0) AS actual_units"),
+            F.greatest(F.expr("level + slope * day") * rhythm, F.lit(0.0)).alias("forecast_units"),
         )
-        .withColumn("known_units", F.expr("if(day < 0, actual_units, NULL)"))
-    )
-    return (
-        _with_trend(_with_rhythm(series))
-        .where("day >= 0 AND history_units > 0")
-        .selectExpr("category", "calendar_date", "actual_units", "greatest(trend * rhythm, 0D) AS forecast_units")
-    )
-
-
-def _with_rhythm(series: DataFrame) -> DataFrame:
-    """Add ``rhythm``: what the category sells on that day of the week, relative to its mean day."""
-    weekday, category = F.weekday("calendar_date"), Window.partitionBy("category")
-    means = series.withColumns(
-        {
-            "history_units": F.sum("known_units").over(category),
-            "daily_mean": F.avg("known_units").over(category),
-            "weekday_mean": F.avg("known_units").over(Window.partitionBy("category", weekday)),
-        }
     )
-    all_categories = Window.partitionBy(weekday)
-    common = F.try_divide(F.sum("weekday_mean").over(all_categories), F.sum("daily_mean").over(all_categories))
-    trust = F.col("history_units") / (F.col("history_units") + PRIOR_UNITS)
-    rhythm = trust * F.try_divide("weekday_mean", "daily_mean") + (1 - trust) * common
-    return means.withColumn("rhythm", F.coalesce(rhythm, F.lit(1.0)))
 
 
-def _with_trend(series: DataFrame) -> DataFrame:
-    """Add ``trend``: the category's least-squares line through its history, with older days weighing less."""
-    weight = f"if(day < 0, pow(2, day / {HALF_LIFE_DAYS}), 0)"
+def _trend(past_days: np.ndarray) -> list[Column]:
+    """Aggregates for the weighted least-squares line through the history: its ``level`` on day 0 and ``slope``."""
+    weights = 2.0 ** (past_days / HALF_LIFE_DAYS)
+    mean_day = float(np.average(past_days, weights=weights))
+    weighted_units = F.pow(2.0, F.col("day") / HALF_LIFE_DAYS) * F.col("units")
+    slope = F.sum(weighted_units * (F.col("day") - mean_day)) / float(weights @ (past_days - mean_day) ** 2)
+    level = F.sum(weighted_units) / float(weights.sum()) - slope * mean_day
+    return [level.alias("level"), slope.alias("slope")]
 
-    def mean(value: str) -> str:
-        return f"sum({weight} * {value}) OVER (PARTITION BY category) / sum({weight}) OVER (PARTITION BY category)"
 
-    moments = series.selectExpr(
-        "*",
-        f"{mean('day')} AS mean_day",
-        f"{mean('known_units')} AS mean_units",
-        f"{mean('day * day')} AS mean_square",
-        f"{mean('day * known_units')} AS mean_product",
+def _rhythm(past_days: np.ndarray) -> list[Column]:
+    """Aggregates for ``history_units`` and ``rhythm``: what each day of the week sells, relative to the mean day."""
+    units = F.sum("units")
+    factors = (
+        F.expr(f"sum(if(pmod(day, 7) = {weekday}, units, 0))") / units / float(np.mean(past_days % 7 == weekday))
+        for weekday in range(7)
     )
-    slope = "coalesce(try_divide(mean_product - mean_day * mean_units, mean_square - mean_day * mean_day), 0)"
-    return moments.withColumn("trend", F.expr(f"mean_units + {slope} * (day - mean_day)"))
+    return [units.alias("history_units"), F.array(*factors).alias("rhythm")]

@@ -7,39 +7,41 @@ small. Every fact is dated by its order's purchase.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, hours_between
 from starmart.functions.keys import surrogate_key
 from starmart.functions.measures import money
+from starmart.models.rules import LINE_TOTAL
 from starmart.operators.joins import lookup
 
 CALENDAR_START = date(2023, 1, 1)
 
 
 def dim_date(spark: SparkSession, today: date, start: date = CALENDAR_START) -> DataFrame:
-    """One row per day from ``start`` up to, but without, the day a year after ``today``.
+    """One row per day from ``start`` up to, but without, the day a year after ``today``."""
+    offsets = spark.range(0, max((today - start).days + 366, 0), numPartitions=1)
+    days = offsets.selectExpr(f"date_add(DATE '{start}', int(id)) AS calendar_date")
+    return describe_days(days.where(f"calendar_date < add_months(DATE '{today}', 12)"))
+
+
+def describe_days(days: DataFrame) -> DataFrame:
+    """The calendar's columns for each ``calendar_date``.
 
     Sunday is day 0 of the week, and month and day names are padded with spaces to nine characters.
     """
-    days = spark.range(0, max((today - start).days + 366, 0), numPartitions=1)
-    return (
-        days.selectExpr(f"date_add(DATE '{start}', int(id)) AS calendar_date")
-        .where(f"calendar_date < add_months(DATE '{today}', 12)")
-        .select(date_key("calendar_date").alias("date_key"), "calendar_date")
-        .selectExpr(
-            "*",
-            "year(calendar_date) AS year",
-            "quarter(calendar_date) AS quarter",
-            "month(calendar_date) AS month",
-            "rpad(date_format(calendar_date, 'MMMM'), 9) AS month_name",
-            "day(calendar_date) AS day_of_month",
-            "dayofweek(calendar_date) - 1 AS day_of_week",
-            "rpad(date_format(calendar_date, 'EEEE'), 9) AS day_name",
-            "weekday(calendar_date) >= 5 AS is_weekend",
-            "weekofyear(calendar_date) AS iso_week",
-        )
+    return days.select(date_key("calendar_date").alias("date_key"), "calendar_date").selectExpr(
+        "*",
+        "year(calendar_date) AS year",
+        "quarter(calendar_date) AS quarter",
+        "month(calendar_date) AS month",
+        "rpad(date_format(calendar_date, 'MMMM'), 9) AS month_name",
+        "day(calendar_date) AS day_of_month",
+        "dayofweek(calendar_date) - 1 AS day_of_week",
+        "rpad(date_format(calendar_date, 'EEEE'), 9) AS day_name",
+        "weekday(calendar_date) >= 5 AS is_weekend",
+        "weekofyear(calendar_date) AS iso_week",
     )
 
 
@@ -64,12 +66,12 @@ def fact_orders(
 ) -> DataFrame:
     """What each order was worth, what was paid for it, whether it was late and how it was rated."""
     totals = _order_totals(stg_orders, stg_order_items, stg_order_payments, stg_order_reviews)
-    return lookup(_with_key(stg_orders, dim_customers, "customer"), totals, "order_id").select(
+    return lookup(_keyed_orders(stg_orders, dim_customers), totals, "order_id").select(
         surrogate_key("order_id").alias("order_key"),
         "order_id",
         "customer_key",
         "order_status",
-        _purchase_date_key(),
+        "order_purchase_date_key",
         "order_purchase_ts",
         "order_approved_ts",
         "order_delivered_carrier_ts",
@@ -82,10 +84,18 @@ def fact_orders(
 
 
 def fact_order_items(
-    int_order_items_enriched: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, dim_sellers: DataFrame
+    stg_order_items: DataFrame,
+    stg_orders: DataFrame,
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    dim_sellers: DataFrame,
 ) -> DataFrame:
-    """One row per line of a known order, with its customer, product, seller and date keys."""
-    lines = _with_key(int_order_items_enriched, dim_customers, "customer")
+    """One row per line of a known order, with its customer, product, seller and date keys.
+
+    These are the rows of ``int_order_items_enriched``. Starting from its inputs lets the customer be looked up once
+    per order, which saves a shuffle of all the lines.
+    """
+    lines = lookup(stg_order_items, _keyed_orders(stg_orders, dim_customers), "order_id", "inner")
     lines = _with_key(lines, dim_products, "product")
     return _with_key(lines, dim_sellers, "seller").select(
         surrogate_key("order_id", "order_item_id").alias("order_item_key"),
@@ -94,17 +104,17 @@ def fact_order_items(
         "customer_key",
         "product_key",
         "seller_key",
-        _purchase_date_key(),
+        "order_purchase_date_key",
         "order_status",
         "price",
         "freight_value",
-        "item_total_value",
+        F.expr(LINE_TOTAL).alias("item_total_value"),
     )
 
 
 def fact_payments(stg_order_payments: DataFrame, stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One row per payment. A payment of an unknown order stays, without customer and date."""
-    return lookup(stg_order_payments, _order_keys(stg_orders, dim_customers), "order_id").select(
+    return lookup(stg_order_payments, _keyed_orders(stg_orders, dim_customers), "order_id").select(
         surrogate_key("order_id", "payment_sequential").alias("payment_key"),
         "order_id",
         "payment_sequential",
@@ -120,7 +130,7 @@ def fact_reviews(stg_order_reviews: DataFrame, stg_orders: DataFrame, dim_custom
     """One row per review. A review of an unknown order stays, without customer and date."""
     # The flag is taken before the join, so that the messages are not shuffled.
     reviews = stg_order_reviews.withColumn("has_comment", F.col("review_comment_message").isNotNull())
-    return lookup(reviews, _order_keys(stg_orders, dim_customers), "order_id").select(
+    return lookup(reviews, _keyed_orders(stg_orders, dim_customers), "order_id").select(
         surrogate_key("review_id").alias("review_key"),
         "review_id",
         "order_id",
@@ -146,7 +156,7 @@ def _order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame, revi
         F.count("*").alias("lines"),
         F.sum("price").alias("prices"),
         F.sum("freight_value").alias("freight"),
-        F.expr("sum(price + freight_value) AS line_totals"),
+        F.sum(F.expr(LINE_TOTAL)).alias("line_totals"),
     )
     paid = payments.groupBy("order_id").agg(F.count("*").alias("payments"), F.sum("payment_value").alias("paid"))
     rated = reviews.groupBy("order_id").agg(F.avg("review_score").alias("avg_review_score"))
@@ -167,9 +177,5 @@ def _with_key(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
     return lookup(rows, dimension.select(f"{entity}_id", f"{entity}_key"), f"{entity}_id")
 
 
-def _order_keys(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return _with_key(orders, customers, "customer").select("order_id", "customer_key", _purchase_date_key())
-
-
-def _purchase_date_key() -> Column:
-    return date_key("order_purchase_ts").alias("order_purchase_date_key")
+def _keyed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return _with_key(orders, customers, "customer").withColumn("order_purchase_date_key", date_key("order_purchase_ts"))

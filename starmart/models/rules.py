@@ -9,6 +9,9 @@ from starmart.operators.joins import least_per_key
 # An order counts as a sale unless it fell through or has no status.
 IS_SALE = "order_status NOT IN ('canceled', 'unavailable')"
 
+# What a line is worth. A line without freight has no total, and so adds nothing to its order's value.
+LINE_TOTAL = "price + freight_value"
+
 # An order is settled if its payments are within this amount of its value.
 PAYMENT_TOLERANCE = Decimal("1.00")
 

@@ -10,6 +10,7 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from starmart.functions.cleaning import cents, label, title_case, whole_number
+from starmart.models.rules import LINE_TOTAL
 
 
 @dataclass(frozen=True)
@@ -129,8 +130,8 @@ stg_order_reviews = View(f"""
     FROM {{raw_order_reviews}}
     WHERE {ROW_FILTERS["order_reviews"].keeps}""")
 
-# Lines of unknown orders are dropped here. A line without freight has no total.
-int_order_items_enriched = View("""
+# Lines of unknown orders are dropped here.
+int_order_items_enriched = View(f"""
     SELECT order_id, order_item_id, product_id, seller_id, customer_id, order_status, order_purchase_ts,
-           price, freight_value, price + freight_value AS item_total_value, shipping_limit_ts
-    FROM {stg_order_items} JOIN {stg_orders} USING (order_id)""")
+           price, freight_value, {LINE_TOTAL} AS item_total_value, shipping_limit_ts
+    FROM {{stg_order_items}} JOIN {{stg_orders}} USING (order_id)""")

@@ -19,12 +19,16 @@ LANDING_TABLES = {feed.landing_name: feed for feed in FEEDS}
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the ``inputs``, which are landing tables or other models. The calendar alone has none."""
+    """``build`` takes the ``inputs``, which are landing tables or other models. The calendar alone has none.
+
+    ``inlines`` names the views that it computes in its own way instead of reading; their assertions still gate it.
+    """
 
     name: str
     layer: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
+    inlines: tuple[str, ...] = ()
 
     @property
     def materialized(self) -> str:
@@ -33,16 +37,17 @@ class Model:
     @property
     def upstream(self) -> frozenset[str]:
         """Every model and landing table that this model is computed from, directly or not."""
-        return frozenset(self.inputs).union(*(MODELS[name].upstream for name in self.inputs if name in MODELS))
+        parents = frozenset(self.inputs + self.inlines)
+        return parents.union(*(MODELS[name].upstream for name in parents if name in MODELS))
 
 
 def _view(name: str, view: staging.View, layer: str = "staging") -> Model:
     return Model(name, layer, view.inputs, view)
 
 
-def _mart(build: Callable[..., DataFrame]) -> Model:
+def _mart(build: Callable[..., DataFrame], inlines: tuple[str, ...] = ()) -> Model:
     """A mart is named after its function, and its inputs after the function's parameters."""
-    return Model(build.__name__, "marts", tuple(signature(build).parameters), build)
+    return Model(build.__name__, "marts", tuple(signature(build).parameters), build, inlines)
 
 
 # A model reads only models of earlier waves, so those of one wave can be built side by side.
@@ -63,7 +68,12 @@ WAVES = (
         _mart(marts.dim_sellers),
         _mart(marts.dim_products),
     ),
-    (_mart(marts.fact_orders), _mart(marts.fact_order_items), _mart(marts.fact_payments), _mart(marts.fact_reviews)),
+    (
+        _mart(marts.fact_orders, inlines=("int_order_items_enriched",)),
+        _mart(marts.fact_order_items, inlines=("int_order_items_enriched",)),
+        _mart(marts.fact_payments),
+        _mart(marts.fact_reviews),
+    ),
 )
 MODELS = {model.name: model for wave in WAVES for model in wave}
 MARTS = tuple(name for name, model in MODELS.items() if model.materialized == "table")

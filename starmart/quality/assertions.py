@@ -238,7 +238,7 @@ def require_passed(results: DataFrame) -> None:
 
 
 def _probed_failures(models: Models, assertions: Mapping[int, Assertion]) -> DataFrame:
-    # Assertions with the same last probe, such as a key's uniqueness and all references to it, share a comparison.
+    # Assertions with the same last probe, such as a key's uniqueness and its relationships, share a comparison.
     comparisons: dict[Probe, list[Probe]] = defaultdict(list)
     totals = []
     for number, assertion in assertions.items():

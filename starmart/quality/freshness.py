@@ -1,10 +1,10 @@
-"""Whether the landing tables were loaded recently enough to build on."""
+"""Whether the landing tables were loaded recently enough to build on, and how late orders reach them."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import hours_between, moment
@@ -50,6 +50,24 @@ def landing_freshness(warehouse: Warehouse, limits: Mapping[str, FreshnessLimits
     return check_freshness(tables, warehouse.clock(), limits)
 
 
+def arrival_delays(raw_orders: DataFrame) -> DataFrame:
+    """How many orders were first received each number of days after their purchase, and the share in by then.
+
+    This tells how many recent days of a report are still incomplete.
+    """
+    delays = (
+        raw_orders.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(F.datediff(F.min(LOADED_AT), F.min("order_purchase_timestamp")).alias("delay_days"))
+        .where("delay_days IS NOT NULL")
+        .groupBy("delay_days")
+        .agg(F.count("*").alias("order_count"))
+    )
+    # Windows over everything are fine here: they see one row per number of days.
+    arrived, total = (F.sum("order_count").over(rows) for rows in (Window.orderBy("delay_days"), Window.partitionBy()))
+    return delays.withColumn("arrived_share", arrived / total)
+
+
 def _newest_load(name: str, table: DataFrame, limits: FreshnessLimits) -> DataFrame:
     return table.selectExpr(
         f"{sql_text(name)} AS table_name",

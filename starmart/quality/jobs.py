@@ -23,7 +23,7 @@ from starmart.quality.assertions import (
     require_passed,
     run_assertions,
 )
-from starmart.quality.freshness import FreshnessLimits, check_freshness
+from starmart.quality.freshness import FreshnessLimits, arrival_delays, check_freshness
 from starmart.runtime import checkpointed
 from starmart.sources.feeds import FEEDS, LOADED_AT, NUMBER
 
@@ -64,6 +64,11 @@ def source_freshness(
     return check_freshness({feed.name: star[feed.landing_name] for feed in FEEDS}, as_of, limits)
 
 
+def order_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after their purchase orders reach the warehouse."""
+    return arrival_delays(Star.open(spark, folder)["raw_orders"])
+
+
 def staging_assertion_results(spark: SparkSession, folder: str, raise_on_failure: bool = False) -> DataFrame:
     """The failures of every assertion on the staging models."""
     return _results(Star.open(spark, folder), suite.STAGING_ASSERTIONS, raise_on_failure)
@@ -156,6 +161,11 @@ def staging_row_losses(spark: SparkSession, folder: str) -> DataFrame:
     return losses.staging_outcomes(Star.open(spark, folder))
 
 
+def line_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the line fact's totals differ from the staged lines': what orphans take away and repeated keys add."""
+    return losses.line_bridge(Star.open(spark, folder))
+
+
 def unresolved_fact_keys(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """How many fact rows a join to each dimension would lose."""
     return losses.key_resolution(Star.open(spark, folder, as_of))

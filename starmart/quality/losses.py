@@ -1,10 +1,12 @@
-"""Accounting for the rows that disappear quietly between the landing tables and a report."""
+"""Accounting for the rows that quietly disappear, or multiply, between the landing tables and a report."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import money
 from starmart.models.staging import ROW_FILTERS, RowFilter
 from starmart.operators.frames import union_all
+from starmart.operators.joins import lookup
 from starmart.quality.assertions import Models, NoRowsWhere, NotNull, Relationship, run_assertions
 
 _DIMENSIONS = {
@@ -19,6 +21,15 @@ _FACT_KEYS = {
     "fact_payments": ("customer_key", "order_purchase_date_key"),
     "fact_reviews": ("customer_key", "order_purchase_date_key"),
 }
+# How many rows a staged line has become after each step on its way into the line fact.
+_COPIES_AFTER = {
+    "staged": "1",
+    "unknown_orders": "least(order_rows, 1)",
+    "repeated_orders": "order_rows",
+    "repeated_customers": "customer_rows",
+    "repeated_products": "customer_rows * product_rows",
+    "repeated_sellers": "customer_rows * product_rows * seller_rows",
+}
 
 
 def staging_outcomes(models: Models) -> DataFrame:
@@ -59,6 +70,41 @@ def key_resolution(models: Models) -> DataFrame:
     )
 
 
+def line_bridge(models: Models) -> DataFrame:
+    """From the staged lines to the line fact, step by step: the totals after each step, and what it changed.
+
+    Repeats are counted instead of joined, so this stays cheap even where they would blow the fact up.
+    """
+    orders = (
+        _with_matches(models["stg_orders"], models["dim_customers"], "customer")
+        .groupBy("order_id")
+        .agg(F.count("*").alias("order_rows"), F.sum("customer_rows").alias("customer_rows"))
+    )
+    lines = lookup(models["stg_order_items"], orders, "order_id").fillna(0, ["order_rows", "customer_rows"])
+    lines = _with_matches(_with_matches(lines, models["dim_products"], "product"), models["dim_sellers"], "seller")
+
+    steps, before = [], "0"
+    for position, (step, after) in enumerate(_COPIES_AFTER.items(), 1):
+        copies, change, before = F.expr(after), F.expr(f"{after} - {before}"), after
+        steps.append(
+            F.struct(
+                F.lit(position).alias("position"),
+                F.lit(step).alias("step"),
+                F.zeroifnull(F.sum(copies)).alias("line_count"),
+                money(F.sum(copies * F.col("price"))).alias("merchandise_value"),
+                F.zeroifnull(F.sum(change)).alias("line_change"),
+                money(F.sum(change * F.col("price"))).alias("value_change"),
+            )
+        )
+    return lines.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+
+
+def _with_matches(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
+    """Add ``<entity>_rows``: the number of rows that a left join to the dimension would make of each row."""
+    copies = dimension.groupBy(f"{entity}_id").agg(F.count("*").alias(f"{entity}_rows"))
+    return lookup(rows, copies, f"{entity}_id").fillna(1, f"{entity}_rows")
+
+
 def _outcome(rules: RowFilter) -> str:
     reasons = {f"NOT ({rules.has_ids})": "missing_id"}
     if rules.value:

@@ -19,6 +19,11 @@ def load_reliability_report(spark: SparkSession, folder: str) -> DataFrame:
     return operations.load_reliability(Star.open(spark, folder)["load_audit_log"])
 
 
+def order_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day from the first purchase through the last, with its calendar columns and number of orders."""
+    return sales.order_calendar(Star.open(spark, folder)["stg_orders"])
+
+
 def daily_sales_calendar(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Sales for every day of the calendar, with seven-day and year-to-date totals."""
     star = Star.open(spark, folder, as_of)

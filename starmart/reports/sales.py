@@ -8,11 +8,25 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of_date_key
 from starmart.functions.measures import money, ratio
+from starmart.models.marts import describe_days
 from starmart.models.rules import IS_SALE, UNKNOWN, categories
 from starmart.operators.joins import least_per_key, lookup
 from starmart.operators.ranking import running_totals, top_per_group
 
 
+def order_calendar(stg_orders: DataFrame) -> DataFrame:
+    """The calendar from the first purchase through the last, with each day's orders of any status.
+
+    Unlike the calendar dimension it has no fixed start, so no order falls outside it.
+    """
+    orders = stg_orders.groupBy(F.to_date("order_purchase_ts").alias("calendar_date")).count()
+    days = orders.agg(F.sequence(F.min("calendar_date"), F.max("calendar_date")).alias("days"))
+    calendar = describe_days(days.select(F.explode("days").alias("calendar_date")))
+    return calendar.join(orders, "calendar_date", "left").selectExpr(
+        *calendar.columns, "coalesce(count, 0) AS order_count"
+    )
+
+
 def daily_sales(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Sales for every calendar day, with or without any, and their seven-day and year-to-date totals."""
     sales = (

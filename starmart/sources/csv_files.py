@@ -30,6 +30,8 @@ from starmart.sources.files import Files, escape_pattern
 
 LARGEST_UNSPLIT_FILE = 256 * 2**20
 
+_UNSPLITTABLE_SUFFIXES = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
+
 
 def read_delivery(spark: SparkSession, folder: str, feed: Feed) -> DataFrame | None:
     """The records of a feed's files in a delivery folder, in the precise forms; None if it has no file there."""
@@ -62,7 +64,8 @@ def read_feed(
     """
     alike = defaultdict(list)
     for path, header in first_lines(spark, list(sizes)).items():
-        alike[header, sizes[path] > split_above].append(escape_pattern(path))
+        large = sizes[path] > split_above and not path.endswith(_UNSPLITTABLE_SUFFIXES)
+        alike[header, large].append(escape_pattern(path))
     scans = [(header, _scan(spark, paths, feed, header, large)) for (header, large), paths in alike.items()]
     return rows_by_header(scans, feed, forms)
 

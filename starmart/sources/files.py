@@ -5,7 +5,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-_LONGEST_FIRST_LINE = 2**16
+# Several times the longest header that names only a feed's own columns.
+_LONGEST_FIRST_LINE = 2048
 
 
 def escape_pattern(path: str) -> str:

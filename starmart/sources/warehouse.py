@@ -13,11 +13,12 @@ from starmart.sources.feeds import FEEDS, Feed
 from starmart.sources.files import Files
 from starmart.sources.tables import PartitionedTable, Table
 
+LAYERS = ("raw", "meta", "quarantine", "staging", "intermediate", "marts", "live")
+
 
 class Warehouse:
     """Tables live in ``<location>/<layer>/<table>`` and are known to SQL as ``<prefix><layer>.<table>``.
 
-    The layers are ``raw``, ``meta``, ``quarantine``, ``staging``, ``intermediate``, ``marts`` and ``live``.
     Warehouses that share a catalog need different prefixes. ``clock`` stamps whatever is landed or logged.
     """
 
@@ -59,5 +60,16 @@ class Warehouse:
         """Where a stream keeps its progress and state, beside the tables that it writes."""
         return f"{self.location}/checkpoints/{stream}"
 
+    def superseded(self) -> list[str]:
+        """The folders that no table reads any more. Ask while nothing is writing: unfinished writes are listed too."""
+        files, folders = Files(self.spark, self.location), []
+        for layer in LAYERS:
+            for name in files.names(f"{self.location}/{layer}"):
+                table = self.table(layer, name)
+                if partitions := files.names(table.folder, "version=*/*=*"):
+                    table = self.partitioned_table(layer, name, partitions[0].partition("=")[0])
+                folders += table.superseded()
+        return folders
+
     def _create_namespace(self, layer: str) -> None:
         catalog.create_namespace(self.spark, f"{self.prefix}{layer}", f"{self.location}/{layer}")

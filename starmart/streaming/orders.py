@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.cleaning import label
 from starmart.functions.measures import money
 from starmart.models import staging
-from starmart.models.rules import PAYMENT_TOLERANCE
+from starmart.models.rules import LINE_TOTAL, PAYMENT_TOLERANCE
 from starmart.operators.joins import lookup
 from starmart.sources.feeds import LOADED_AT
 from starmart.streaming.deduplication import first_sightings
@@ -65,7 +65,7 @@ def payment_balance(raw_order_items: DataFrame, raw_order_payments: DataFrame) -
     The two streams are stacked and summed instead of joined, so the state is one row per order, not all its rows.
     """
     lines, payments = staging.stg_order_items(raw_order_items), staging.stg_order_payments(raw_order_payments)
-    entries = lines.selectExpr("order_id", "true AS is_line", "price + freight_value AS amount").unionByName(
+    entries = lines.selectExpr("order_id", "true AS is_line", f"{LINE_TOTAL} AS amount").unionByName(
         payments.selectExpr("order_id", "false AS is_line", "payment_value AS amount")
     )
     totals = entries.groupBy("order_id").agg(

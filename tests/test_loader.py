@@ -86,9 +86,10 @@ def test_a_refused_snapshot_leaves_the_old_rows_and_says_why(loader):
 
 
 def test_a_named_delivery_is_judged_once(loader):
-    first = load(loader, SELLERS, {"seller_id": "s1"}, delivery="monday")
+    name = "shop/2024-05-01 12:00 [*]"
+    first = load(loader, SELLERS, {"seller_id": "s1"}, delivery=name)
 
-    assert load(loader, SELLERS, {"seller_id": "s2"}, {"seller_id": "s3"}, delivery="monday") == first
+    assert load(loader, SELLERS, {"seller_id": "s2"}, {"seller_id": "s3"}, delivery=name) == first
     assert landed_ids(loader, SELLERS) == ["s1"]
     assert loader.audit_log.table.read().count() == 1
 

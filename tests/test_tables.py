@@ -75,14 +75,16 @@ def test_someone_elses_table_of_the_same_name_is_left_alone(spark, warehouse):
 
 
 def test_superseded_folders_hold_no_current_rows(spark, warehouse):
-    table = warehouse.table("marts", "numbers")
+    numbers, sales = warehouse.table("raw", "numbers"), warehouse.partitioned_table("marts", "sales", "month")
     for size in (1, 2):
-        table.replace(spark.range(size))
-    table.stage(spark.range(3))
-
-    superseded = [Path(urlparse(folder).path) for folder in table.superseded()]
-    current = [Path(urlparse(file).path) for file in table.read().inputFiles()]
-    assert len(superseded) == 2
+        numbers.replace(spark.range(size))
+    numbers.stage(spark.range(3))
+    sales.replace(monthly(spark, ("kept", 1), ("replaced", 2)))
+    sales.replace_partitions(monthly(spark, ("new", 2)))
+
+    superseded = [Path(urlparse(folder).path) for folder in warehouse.superseded()]
+    current = [Path(urlparse(file).path) for table in (numbers, sales) for file in table.read().inputFiles()]
+    assert len(superseded) == 3
     assert not any(file.is_relative_to(folder) for file in current for folder in superseded)
 
 
