@@ -8,6 +8,7 @@ from starmart.operators.joins import lookup
 from starmart.quality.assertions import Models
 from starmart.runtime import concurrently
 from starmart.sources import extracts
+from starmart.sources.feeds import CATEGORY_TRANSLATIONS
 
 # The tables that hold an order id, and the name under which the report counts their rows.
 _BY_ORDER = {
@@ -30,7 +31,10 @@ def is_chosen(column: str, fraction: float) -> Column:
 
 
 def write_order_sample(source: Models, target: str, fraction: float) -> dict[str, DataFrame]:
-    """Write about ``fraction`` of the orders and their related rows as a new extract, and return its tables."""
+    """Write about ``fraction`` of the orders and their related rows as a new extract, and return its tables.
+
+    The category translations are copied whole, so that every model can be built from the sample.
+    """
     spark, sample = source["raw_orders"].sparkSession, {}
 
     def write(name: str, rows: DataFrame) -> None:
@@ -49,6 +53,7 @@ def write_order_sample(source: Models, target: str, fraction: float) -> dict[str
     write("raw_orders", source["raw_orders"].where(is_chosen("order_id", fraction)))
     concurrently(spark, write_children, [name for name in _BY_ORDER if name not in sample])
     concurrently(spark, write_parents, _POINTED_TO)
+    write(CATEGORY_TRANSLATIONS.landing_name, source[CATEGORY_TRANSLATIONS.landing_name])
     return sample
 
 

@@ -1,10 +1,9 @@
-"""Fitting MLlib estimators on past rows and applying them to new ones, also when there is little to learn from."""
+"""Fitting linear models on past rows and applying them to new ones, also when there is little to learn from."""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +14,26 @@ def feature_vector(expressions: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(parts)})"))
 
 
-def with_probability(training: DataFrame, scored: DataFrame, name: str, classifier: Estimator) -> DataFrame:
+def with_probability(training: DataFrame, scored: DataFrame, name: str) -> DataFrame:
     """Add to ``scored`` the probability of the boolean ``label``, learned from the ``features`` of ``training``.
 
-    Without both outcomes to learn from, it is one constant, by Laplace's rule of succession.
+    This is logistic regression by Newton's method, which for few features needs only a handful of passes. Without
+    both outcomes to learn from, the probability is one constant, by Laplace's rule of succession.
     """
-    examples = training.select(F.col("label").cast("double"), "features")
     rows, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, rows):
         return scored.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    return classifier.fit(examples).transform(scored).withColumn(name, vector_to_array(F.col("probability"))[1])
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3, predictionCol=name)
+    return regression.fit(_examples(training)).transform(scored)
 
 
 def with_estimate(training: DataFrame, scored: DataFrame, name: str) -> DataFrame:
     """Add to ``scored`` a ridge estimate of the numeric ``label``, fitted in one pass; 0 with nothing to learn from."""
     if training.isEmpty():
         return scored.withColumn(name, F.lit(0.0))
-    examples = training.select(F.col("label").cast("double"), "features")
-    return LinearRegression(solver="normal", regParam=0.01, predictionCol=name).fit(examples).transform(scored)
+    regression = LinearRegression(solver="normal", regParam=0.01, predictionCol=name)
+    return regression.fit(_examples(training)).transform(scored)
+
+
+def _examples(training: DataFrame) -> DataFrame:
+    return training.select(F.col("label").cast("double"), "features")

@@ -7,7 +7,6 @@ estimated from past deliveries, and a logistic regression weighs them against th
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +62,7 @@ def late_delivery_risk(
         .select("order_id", "is_past", "was_late", feature_vector(_FEATURES).alias("features"))
     )
     training = orders.where("is_past").withColumnRenamed("was_late", "label")
-    estimator = LogisticRegression(regParam=0.001, tol=1e-4)
-    risks = with_probability(training, orders.where("NOT is_past"), "late_probability", estimator)
+    risks = with_probability(training, orders.where("NOT is_past"), "late_probability")
     return risks.select("order_id", "was_late", "late_probability")
 
 

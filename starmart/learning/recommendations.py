@@ -1,4 +1,8 @@
-"""Item-to-item recommendations: what tends to be ordered with a person's products, on top of what is popular."""
+"""Recommendations from association rules: what tends to be ordered with a person's products, on top of popularity.
+
+A product's score for a person is the summed confidence of the rules that lead to it from what they bought, plus its
+weighted share of all purchases. Each person gets the exact top of the whole catalogue by that score.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,10 @@ from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import running_totals, top_per_group
 from starmart.runtime import stored
 
-# A product's companions count half once it has been paired this often.
+# A pairing is a rule if this many orders show it, and it makes up this share of its first product's pairings.
+MIN_ORDERS = 2
+MIN_CONFIDENCE = 0.03
+# A product's rules count half once it has been paired this often.
 PRIOR_PAIRINGS = 20
 # Popularity has as much say as this many of a person's own products.
 POPULARITY_WEIGHT = 2.0
@@ -21,55 +28,60 @@ _RANKS_PER_ROW = 1000
 def recommend(int_order_items_enriched: DataFrame, dim_customers: DataFrame, count: int = 10) -> DataFrame:
     """For each person in the lines, the ``count`` best products that others bought and they did not.
 
-    A person gets fewer only if fewer exist. The work is linear in the lines: each product bought nominates its
-    ``count`` closest companions, and each person is offered just enough bestsellers to fill the list.
+    A person gets fewer only if fewer exist. The work is linear in the lines: a product's confidences add up to less
+    than 1, so it has few rules, and a product that no rule leads to can only place by being a bestseller.
     """
     lines = lookup(int_order_items_enriched, persons(dim_customers, "customer_id"), "customer_id", "inner")
     purchases = stored(lines.select(_PERSON, "order_id", "product_id"))
     owned = stored(purchases.select(_PERSON, "product_id").distinct())
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    popularity = running_totals(buyers, [F.desc("buyers"), "product_id"], "buyers").selectExpr(
-        "product_id", "position AS rank", "buyers / grand_total AS share"
-    )
+    popularity = _popularity(owned)
 
-    nominated = lookup(owned, _companions(purchases, count), "product_id", "inner")
-    # A product that the person owns is struck out by an affinity that no sum can lift.
-    votes = (
-        owned.withColumn("affinity", F.lit(float("-inf")))
-        .union(nominated.select(_PERSON, "companion", "affinity"))
-        .union(_bestsellers(owned, popularity, count).withColumn("affinity", F.lit(0.0)))
-    )
-    candidates = votes.groupBy(_PERSON, "product_id").agg(F.sum("affinity").alias("affinity")).where("affinity >= 0")
-    scored = lookup(candidates, popularity, "product_id", "inner").withColumn(
-        "score", F.col("affinity") + POPULARITY_WEIGHT * F.col("share")
+    # Every product also leads to itself, with a confidence that no sum can lift. That strikes out what a person owns.
+    strikes = popularity.selectExpr("product_id", "product_id AS companion", "double('-inf') AS confidence")
+    ranks = popularity.selectExpr("product_id AS companion", "rank")
+    rules = lookup(_rules(purchases).unionByName(strikes), ranks, "companion", "inner")
+    candidates = (
+        lookup(owned, rules, "product_id", "inner")
+        .select(_PERSON, "rank", "confidence")
+        .unionByName(_bestseller_ranks(owned, count).withColumn("confidence", F.lit(0.0)))
+        .groupBy(_PERSON, "rank")
+        .agg(F.sum("confidence").alias("confidence"))
+        .where("confidence >= 0")
     )
+    score = F.col("confidence") + POPULARITY_WEIGHT * F.col("share")
+    scored = lookup(candidates, popularity, "rank", "inner").withColumn("score", score)
     best = top_per_group(scored, [_PERSON], [F.desc("score"), "rank"], count)
     return best.select(_PERSON, "position", "product_id", "score")
 
 
-def _companions(purchases: DataFrame, count: int) -> DataFrame:
-    """Each product's most frequent companions in orders, with their share of all its pairings as ``affinity``."""
-    pairs = frequent_pairs(purchases.selectExpr("order_id AS basket", "product_id AS item").distinct(), min_baskets=2)
-    both_ways = stored(
-        pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (product_id, companion)", "shared_baskets")
-    )
-    pairings = both_ways.groupBy("product_id").agg(F.sum("shared_baskets").alias("pairings"))
+def _popularity(owned: DataFrame) -> DataFrame:
+    """Each product's ``rank`` by its number of buyers, and its ``share`` of all products' buyers."""
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = running_totals(buyers, [F.desc("buyers"), "product_id"], "buyers")
+    return stored(ranked.selectExpr("product_id", "position AS rank", "buyers / grand_total AS share"))
+
+
+def _rules(purchases: DataFrame) -> DataFrame:
+    """The rules from a ``product_id`` to a ``companion``, with their ``confidence``."""
+    entries = purchases.selectExpr("order_id AS basket", "product_id AS item").distinct()
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (product_id, companion)"
+    pairs = stored(frequent_pairs(entries, MIN_ORDERS).selectExpr(both_ways, "shared_baskets"))
+    pairings = pairs.groupBy("product_id").agg(F.sum("shared_baskets").alias("pairings"))
     return (
-        top_per_group(both_ways, ["product_id"], [F.desc("shared_baskets"), "companion"], count)
-        .join(pairings, "product_id")
-        .selectExpr("product_id", "companion", f"shared_baskets / (pairings + {PRIOR_PAIRINGS}) AS affinity")
+        lookup(pairs, pairings, "product_id", "inner")
+        .selectExpr("product_id", "companion", f"shared_baskets / (pairings + {PRIOR_PAIRINGS}) AS confidence")
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 
-def _bestsellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """For each person, enough of the most popular products that ``count`` of them must be new to that person.
+def _bestseller_ranks(owned: DataFrame, count: int) -> DataFrame:
+    """For each person, so many of the first ranks that ``count`` of their products must be new to that person.
 
     The ranks are listed in pieces, so that someone who owns much of the catalogue does not need one huge row.
     """
-    ranks = (
+    return (
         owned.groupBy(_PERSON)
         .agg((F.count("*") + count).alias("depth"))
         .selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS start")
         .selectExpr(_PERSON, f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")
     )
-    return lookup(ranks, popularity, "rank", "inner").select(_PERSON, "product_id")

@@ -14,7 +14,7 @@ from starmart.functions.dates import date_key, hours_between
 from starmart.functions.keys import surrogate_key
 from starmart.functions.measures import money
 from starmart.models.rules import LINE_TOTAL
-from starmart.operators.joins import lookup
+from starmart.operators.joins import left_join, lookup
 
 CALENDAR_START = date(2023, 1, 1)
 
@@ -114,7 +114,7 @@ def fact_order_items(
 
 def fact_payments(stg_order_payments: DataFrame, stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One row per payment. A payment of an unknown order stays, without customer and date."""
-    return lookup(stg_order_payments, _keyed_orders(stg_orders, dim_customers), "order_id").select(
+    return _with_order_keys(stg_order_payments, stg_orders, dim_customers).select(
         surrogate_key("order_id", "payment_sequential").alias("payment_key"),
         "order_id",
         "payment_sequential",
@@ -130,7 +130,7 @@ def fact_reviews(stg_order_reviews: DataFrame, stg_orders: DataFrame, dim_custom
     """One row per review. A review of an unknown order stays, without customer and date."""
     # The flag is taken before the join, so that the messages are not shuffled.
     reviews = stg_order_reviews.withColumn("has_comment", F.col("review_comment_message").isNotNull())
-    return lookup(reviews, _keyed_orders(stg_orders, dim_customers), "order_id").select(
+    return _with_order_keys(reviews, stg_orders, dim_customers).select(
         surrogate_key("review_id").alias("review_key"),
         "review_id",
         "order_id",
@@ -174,8 +174,14 @@ def _order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame, revi
 
 
 def _with_key(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
-    return lookup(rows, dimension.select(f"{entity}_id", f"{entity}_key"), f"{entity}_id")
+    return left_join(rows, dimension.select(f"{entity}_id", f"{entity}_key"), f"{entity}_id")
 
 
 def _keyed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return _with_key(orders, customers, "customer").withColumn("order_purchase_date_key", date_key("order_purchase_ts"))
+
+
+def _with_order_keys(rows: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the customer and date keys of each row's order, which are null if the order is unknown."""
+    purchases = orders.select("order_id", "customer_id", "order_purchase_ts")
+    return _keyed_orders(left_join(rows, purchases, "order_id"), customers)

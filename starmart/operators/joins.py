@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot in a table if it has about this many rows there. A sample of this share of the rows finds such keys.
+HOT_KEY_ROWS = 10_000
+_SAMPLED_SHARE = 0.01
+# Beyond this many hot keys, each of the others holds too small a share of the table to matter.
+_MOST_HOT_KEYS = 1000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -26,9 +32,36 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
+def left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` in a table that may itself repeat one key in much of its rows.
+
+    Spark cannot split the right side of an outer join. But a row whose key is hot there is sure to find a match, so
+    it can take an inner join, of which Spark splits both sides. Which keys count as hot never changes the result.
+    """
+    hot_keys = [] if _is_small(table) else _hot_keys(table, key)
+    if not hot_keys:
+        return lookup(rows, table, key)
+    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot_keys)
+    hot = lookup(rows.where(is_hot), table.where(is_hot), key, "inner")
+    return lookup(rows.where(~is_hot), table.where(~is_hot), key).unionByName(hot)
+
+
 def least_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:
     """One row per ``key`` with the least non-null value of each column, named by its keyword.
 
     Dimensions may repeat a key; looking an attribute up through this never multiplies rows.
     """
     return table.groupBy(key).agg(*(F.min(column).alias(name) for name, column in columns.items()))
+
+
+def _hot_keys(table: DataFrame, key: str) -> list:
+    counts = table.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    hottest = counts.where(F.col("_rows") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("_rows"))
+    return [row[key] for row in hottest.take(_MOST_HOT_KEYS)]
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether all that the table is computed from would fit within the session's limit for broadcast joins."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) <= limit

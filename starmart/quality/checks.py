@@ -9,6 +9,22 @@ from pyspark.sql import functions as F
 from starmart.functions.literals import sql_text, sql_texts
 from starmart.sources.feeds import Feed
 
+# Turns the tally of a check, at some index in the gate, into its result.
+_RESULT = """
+    (tally, index) -> if(
+        size(tally.missing) = 0,
+        struct(index + 1 AS position,
+               tally.name AS check_name,
+               tally.failed = 0 AS passed,
+               tally.failed AS failed_rows,
+               replace(replace(tally.details, '{failed}', tally.failed), '{rows}', row_count) AS details),
+        struct(index + 1 AS position,
+               tally.name_if_missing AS check_name,
+               false AS passed,
+               row_count AS failed_rows,
+               replace(replace(tally.details_if_missing, '{missing}', array_join(tally.missing, ', ')),
+                       '{quoted}', array_join(transform(tally.missing, name -> quote(name)), ', ')) AS details))"""
+
 
 @dataclass(frozen=True)
 class Check:
@@ -93,25 +109,12 @@ def run_checks(
     that each row was delivered with; a batch lacks a column that none of its rows has.
     """
     measures = measures or {}
-    available = set(rows.columns)
-
-    def has(column: str) -> str:
-        if column not in available:
-            return "false"
-        return f"bool_or(array_contains({header}, '{column}'))" if header else "true"
-
-    needed = dict.fromkeys(column for check in checks for column in check.columns)
-    counts = rows.groupBy(*by).agg(
-        F.expr("count(*) AS row_count"),
+    batches = rows.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.array(*(_tally(check, rows.columns, header) for check in checks)).alias("_tallies"),
         *(measure.alias(name) for name, measure in measures.items()),
-        *(F.expr(f"{has(column)} AS _has_{column}") for column in needed),
-        *(
-            (check.failed_rows if available.issuperset(check.columns) else F.lit(0)).alias(f"_failed{position}")
-            for position, check in enumerate(checks, 1)
-        ),
     )
-    results = ", ".join(_result(position, check) for position, check in enumerate(checks, 1))
-    return counts.selectExpr("*", f"array({results}) AS _results").selectExpr(
+    return batches.withColumn("_results", F.expr(f"transform(_tallies, {_RESULT})")).selectExpr(
         *by,
         "inline(_results)",
         "row_count",
@@ -121,27 +124,22 @@ def run_checks(
     )
 
 
-def _result(position: int, check: Check) -> str:
-    """SQL for the struct that reports a check, given the batch's counts."""
-
-    def report(name: str, passed: str, failed_rows: str, details: str, **placeholders: str) -> str:
-        text = sql_text(details)
-        for placeholder, value in placeholders.items():
-            if f"{{{placeholder}}}" in details:
-                text = f"replace({text}, '{{{placeholder}}}', string({value}))"
-        return (
-            f"struct({position} AS position, {sql_text(name)} AS check_name, {passed} AS passed,"
-            f" {failed_rows} AS failed_rows, {text} AS details)"
-        )
-
-    def absent(spell) -> str:
-        names = (f"if(_has_{column}, NULL, {sql_text(spell(column))})" for column in check.columns)
-        return f"concat_ws(', ', {', '.join(names)})"
-
-    failed = f"bigint(coalesce(_failed{position}, 0))"
-    counted = report(check.name, f"{failed} = 0", failed, check.details, failed=failed, rows="row_count")
-    if not check.columns:
-        return counted
-    name = check.name_if_missing or check.name
-    missing = report(name, "false", "row_count", check.details_if_missing, missing=absent(str), quoted=absent(repr))
-    return f"if({' AND '.join(f'_has_{column}' for column in check.columns)}, {counted}, {missing})"
+def _tally(check: Check, columns: Sequence[str], header: str | None) -> Column:
+    """The aggregate of a check's ``failed`` rows and of its columns that are ``missing``, beside its texts."""
+
+    def if_missing(column: str) -> str:
+        delivered = f"bool_or(array_contains({header}, '{column}'))" if header else "true"
+        return f"if({column in columns} AND {delivered}, NULL, '{column}')"
+
+    texts = {
+        "name": check.name,
+        "details": check.details,
+        "name_if_missing": check.name_if_missing or check.name,
+        "details_if_missing": check.details_if_missing,
+    }
+    failed = check.failed_rows if set(check.columns) <= set(columns) else F.lit(0)
+    return F.struct(
+        F.zeroifnull(failed).cast("bigint").alias("failed"),
+        F.expr(f"array_compact(array({', '.join(map(if_missing, check.columns))})::ARRAY<STRING>) AS missing"),
+        *(F.expr(f"{sql_text(text)} AS {name}") for name, text in texts.items()),
+    )

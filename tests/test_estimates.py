@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 
 from starmart.ingest.jobs import sample_orders_with_children
+from starmart.models.star import Star
 from starmart.quality.jobs import approx_feed_profile
 from starmart.quality.profile import hot_values, profile_columns
 from starmart.reports.jobs import approx_delivery_percentiles, approx_distinct_buyers
@@ -77,6 +78,16 @@ def test_the_sample_holds_exactly_the_rows_that_its_orders_lead_to(spark, rough_
         assert_same_rows(read_table(spark, str(tmp_path), name).collect(), [list(row.values()) for row in rows])
 
 
+def test_a_fact_built_from_the_sample_is_that_part_of_the_whole_fact(spark, rough_extract, tmp_path):
+    chosen = values_of(sample_orders_with_children(spark, rough_extract, 0.3, str(tmp_path)), "order_id")
+    whole = stated_rows(rough_extract, "fact_order_items")
+
+    lines = Star.open(spark, str(tmp_path))["fact_order_items"].collect()
+
+    assert lines
+    assert_same_rows(lines, [(key, order_id, *rest) for key, order_id, *rest in whole if order_id in chosen])
+
+
 def test_about_a_tenth_is_chosen_and_a_larger_share_only_adds_orders(spark, sample_extract):
     orders = read_table(spark, sample_extract, "raw_orders").select("order_id").dropna().distinct().count()
 

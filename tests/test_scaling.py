@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.models.star import MODELS, Star
-from starmart.operators.joins import least_per_key, lookup
+from starmart.operators.joins import least_per_key, left_join, lookup
 from starmart.quality.assertions import run_assertions
 from starmart.quality.checks import feed_checks, run_checks
 from starmart.quality.suite import STAGING_ASSERTIONS
@@ -33,17 +33,33 @@ def star(spark, sample_extract):
         yield Star.open(spark, sample_extract)
 
 
-def test_a_lookup_spreads_a_key_that_a_plain_join_sends_to_one_task(spark):
-    rows = spark.range(0, 300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id))")
+@pytest.fixture
+def skewed(spark):
+    """300,000 rows, of which a third have key 0."""
+    rows = spark.range(0, 300_000, numPartitions=16)
+    with settings(spark, SMALL_CLUSTER):
+        yield rows.selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS payload")
+
+
+def largest_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
+def test_a_lookup_spreads_a_key_that_a_plain_join_sends_to_one_task(spark, skewed):
     table = least_per_key(spark.range(5000).selectExpr("id % 5000 AS key", "id"), "key", least="id")
 
-    def largest_task(joined) -> int:
-        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-        return max(tasks.value_counts().field("counts").to_pylist())
+    assert largest_task(skewed.join(table, "key", "left")) >= 100_000
+    assert largest_task(lookup(skewed, table, "key")) <= 20_000
 
-    with settings(spark, SMALL_CLUSTER):
-        assert largest_task(rows.join(table, "key", "left")) >= 100_000
-        assert largest_task(lookup(rows, table, "key")) <= 20_000
+
+def test_a_left_join_also_spreads_a_key_that_is_hot_on_its_right(spark, skewed):
+    rows = spark.range(6000).selectExpr("nullif(id, 7) AS key")
+    plain, spread = rows.join(skewed, "key", "left"), left_join(rows, skewed, "key")
+
+    assert largest_task(plain) >= 100_000
+    assert largest_task(spread) <= 20_000
+    assert spread.exceptAll(plain).isEmpty() and plain.exceptAll(spread).isEmpty()
 
 
 def test_no_model_leaves_the_jvm_or_forces_a_broadcast(spark, star):
