@@ -25,9 +25,9 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, wide_basket: int = 32)
     held_out = top_per_group(wide, ["item"], [F.desc("width"), "basket"], min_baskets - 1).select("basket", "item")
     narrow = sized.where(F.col("width") <= wide_basket)
     paired = narrow.unionByName(wide.join(held_out, ["basket", "item"], "left_anti"))
-    return _add_held_out_baskets(_count_pairs(paired, wide_basket), held_out, wide).where(
-        F.col("shared_baskets") >= min_baskets
-    )
+    candidates = _with_held_out_baskets(_count_pairs(paired, wide_basket), held_out)
+    within_reach = candidates.where(F.expr("paired_baskets + size(held_a) + size(held_b)") >= min_baskets)
+    return _complete_counts(within_reach, wide).where(F.col("shared_baskets") >= min_baskets)
 
 
 def _with_widths(entries: DataFrame, min_baskets: int) -> DataFrame:
@@ -53,17 +53,19 @@ def _count_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _add_held_out_baskets(candidates: DataFrame, held_out: DataFrame, wide: DataFrame) -> DataFrame:
+def _with_held_out_baskets(candidates: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Add ``held_a`` and ``held_b``: the baskets that each item was held out of, always fewer than ``min_baskets``."""
+    lists = held_out.groupBy("item").agg(F.collect_list("basket"))
+    for item, held in (("item_a", "held_a"), ("item_b", "held_b")):
+        candidates = lookup(candidates, lists.toDF(item, held), item).withColumn(held, F.coalesce(held, F.array()))
+    return candidates
+
+
+def _complete_counts(candidates: DataFrame, wide: DataFrame) -> DataFrame:
     """Complete each candidate's count with the baskets that one item was held out of and the other is in."""
-    # An item is held out of fewer than ``min_baskets`` baskets, so these lists are short.
-    lists = held_out.groupBy("item").agg(F.collect_list("basket").alias("held"))
-    for side in ("a", "b"):
-        candidates = lookup(candidates, lists.toDF(f"item_{side}", f"held_{side}"), f"item_{side}")
     probes = F.expr(
-        """concat(
-            transform(coalesce(held_a, array()), basket -> named_struct('basket', basket, 'item', item_b)),
-            transform(array_except(coalesce(held_b, array()), coalesce(held_a, array())),
-                      basket -> named_struct('basket', basket, 'item', item_a)))"""
+        """concat(transform(held_a, basket -> struct(basket AS basket, item_b AS item)),
+                  transform(array_except(held_b, held_a), basket -> struct(basket AS basket, item_a AS item)))"""
     )
     probed = candidates.select("item_a", "item_b", "paired_baskets", F.inline_outer(probes))
     return (

@@ -4,7 +4,8 @@ WITH lineage(model_name, ancestors) AS (
            ('fact_order_items', ['stg_order_items', 'stg_orders', 'stg_customers', 'stg_sellers', 'stg_products']),
            ('fact_payments', ['stg_order_payments', 'stg_orders', 'stg_customers']),
            ('fact_reviews', ['stg_order_reviews', 'stg_orders', 'stg_customers']),
-           ('fact_orders', ['stg_order_items', 'stg_order_payments', 'stg_order_reviews', 'stg_orders', 'stg_customers'])
+           ('fact_orders', ['stg_order_items', 'stg_order_payments', 'stg_order_reviews', 'stg_orders',
+                            'stg_customers'])
 ), blocked AS (
     -- A dimension fails only if its staging model does, so the staging assertions decide alone.
     SELECT l.model_name

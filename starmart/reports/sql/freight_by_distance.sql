@@ -6,7 +6,8 @@ SELECT (floor(km / 250) * 250)::INT AS band_km,
        avg(km) AS mean_km
 FROM (SELECT freight_value AS freight, price,
              sin(radians(b.latitude - a.latitude) / 2) ^ 2
-             + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ^ 2 AS h,
+             + cos(radians(a.latitude)) * cos(radians(b.latitude))
+               * sin(radians(b.longitude - a.longitude) / 2) ^ 2 AS h,
              2 * 6371 * atan2(sqrt(h), sqrt(abs(1 - h))) AS km
       FROM int_order_items_enriched
       LEFT JOIN (SELECT seller_id, min(seller_zip_code_prefix) AS origin FROM dim_sellers GROUP BY ALL)

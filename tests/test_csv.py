@@ -53,7 +53,8 @@ def test_missing_value_tokens_are_null_whether_quoted_or_not(read):
     records = [f's1,{token},"{token}"' for token in MISSING_VALUE_TOKENS] + ["s2,na, NA"]
     sellers = read(SELLERS, "seller_id,seller_city,seller_state", *records)
 
-    assert set(rows_of(sellers, "seller_id", "seller_city", "seller_state")) == {("s1", None, None), ("s2", "na", " NA")}
+    distinct = set(rows_of(sellers, "seller_id", "seller_city", "seller_state"))
+    assert distinct == {("s1", None, None), ("s2", "na", " NA")}
 
 
 def test_records_that_cannot_land_keep_their_row_with_a_problem(read):

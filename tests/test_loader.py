@@ -107,8 +107,9 @@ def test_a_restart_after_a_stop_lands_and_audits_the_batch_once(warehouse, point
 
 
 def test_an_error_is_audited_and_the_delivery_may_be_tried_again(spark, loader):
+    broken = spark.range(1).selectExpr("string(raise_error('cut off')) AS seller_id")
     with pytest.raises(SparkRuntimeException):
-        loader.load(SELLERS, spark.range(1).selectExpr("string(raise_error('cut off')) AS seller_id"), delivery="monday")
+        loader.load(SELLERS, broken, delivery="monday")
     load(loader, SELLERS, {"seller_id": "s1"}, delivery="monday")
 
     (_, status, message), retry = rows_of(loader.audit_log.table.read(), "id", "status", "error_message")

@@ -14,7 +14,7 @@ from starmart.quality.suite import STAGING_ASSERTIONS
 from starmart.reports import jobs as reports
 from starmart.runtime import shared_folder, stored
 from starmart.sources.feeds import ORDERS
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, final_plan, settings
 
 # Adaptive execution's size limits, scaled down so that a few megabytes count as large.
 SMALL_CLUSTER = {
@@ -87,7 +87,22 @@ def test_a_gate_and_a_suite_scan_each_table_once(star):
 
 
 def test_a_top_list_is_trimmed_before_its_shuffle(spark, sample_extract):
-    assert re.search("WindowGroupLimit .* Partial", final_plan(reports.top_products_per_category(spark, sample_extract)))
+    plan = final_plan(reports.top_products_per_category(spark, sample_extract))
+
+    assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize("job", [reports.product_revenue_concentration, reports.zip_centres])
+def test_a_result_outlives_everything_that_executors_hold(spark, rough_extract, job):
+    result = job(spark, rough_extract)
+    before = result.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert_same_rows(result.collect(), before)
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):

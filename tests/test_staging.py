@@ -91,7 +91,8 @@ def test_an_order_is_late_only_strictly_after_its_estimate(spark):
 
 def test_prices_are_tested_before_they_are_rounded(spark):
     prices = (Decimal("1.005"), Decimal(0), Decimal("-0.004"), None)
-    lines = feed_rows(spark, ORDER_ITEMS, *(LINE | {"price": price, "freight_value": Decimal("-2.345")} for price in prices))
+    refunded = LINE | {"freight_value": Decimal("-2.345")}
+    lines = feed_rows(spark, ORDER_ITEMS, *(refunded | {"price": price} for price in prices))
 
     assert rows_of(staging.stg_order_items(lines), "price", "freight_value") == [
         (Decimal("0.00"), Decimal("-2.35")),
