@@ -7,11 +7,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.clock import stopped_at, utc_now
+from starmart.clock import CALENDAR_START, stopped_at, utc_now
 from starmart.ingest import setup
 from starmart.ingest.control import OUTCOME_SCHEMA
 from starmart.ingest.loader import Loader
@@ -21,7 +22,7 @@ from starmart.models.star import MARTS, Star
 from starmart.operators.frames import small_frame
 from starmart.plans import build, nightly
 from starmart.quality import jobs as quality_jobs
-from starmart.quality.assertions import run_assertions
+from starmart.quality.assertions import Assertion, NoRowsFrom, run_assertions
 from starmart.quality.freshness import landing_freshness
 from starmart.quality.suite import ALL_ASSERTIONS
 from starmart.reports import jobs as report_jobs
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     clock = stopped_at(options.as_of) if options.as_of else utc_now
-    warehouse = Warehouse(spark or build_session(), options.warehouse, clock, options.prefix)
+    warehouse = Warehouse(spark or build_session(), options.warehouse, clock, options.prefix, options.calendar_start)
     return 0 if options.command(warehouse, options) else 1
 
 
@@ -80,19 +81,19 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Publish the staging views and rebuild the marts."""
     setup.set_up(warehouse)
     if options.gated:
-        return _show(build.build_gated(warehouse), problem="status <> 'passed'")
+        return _show(build.build_gated(warehouse, _assertions(options)), problem="status <> 'passed'")
     sizes = build.row_counts(build.build_all(warehouse), MARTS)
     return _show(small_frame(warehouse.spark, list(sizes.items()), "model_name string, row_count bigint"))
 
 
 def _test(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Run every assertion on the staging models and the marts."""
-    return _show(run_assertions(Star.stored_in(warehouse), ALL_ASSERTIONS), problem="NOT passed")
+    return _show(run_assertions(Star.stored_in(warehouse), _assertions(options)), problem="NOT passed")
 
 
 def _nightly(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Load, check freshness, build, test and summarise, stopping at the first stage that fails."""
-    stages = nightly.run_nightly(warehouse, options.feeds, options.full_refresh)
+    stages = nightly.run_nightly(warehouse, options.feeds, options.full_refresh, assertions=_assertions(options))
     return _show(small_frame(warehouse.spark, stages, nightly.STAGE_SCHEMA), problem="status <> 'success'")
 
 
@@ -129,6 +130,11 @@ def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def _assertions(options: argparse.Namespace) -> list[Assertion]:
+    own = [NoRowsFrom.sql(file.stem, file.read_text(encoding="utf-8")) for file in options.assertions]
+    return [*ALL_ASSERTIONS, *own]
+
+
 def _show(summary: DataFrame, problem: str = "false") -> bool:
     """Print a summary of a few rows, and tell whether none of them is a ``problem``."""
     rows = small_frame(summary.sparkSession, summary.collect(), summary.schema.toDDL())
@@ -138,6 +144,7 @@ def _show(summary: DataFrame, problem: str = "false") -> bool:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Marketplace feeds to a tested star schema.")
+    parser.set_defaults(calendar_start=CALENDAR_START)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
@@ -148,19 +155,25 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    full_refresh = {"action": "store_true", "help": "ignore the watermark and replace the order history"}
+    night = add("nightly", _nightly)
     add("setup", _set_up).add_argument("--restore", metavar="EXTRACT", help="fill the tables from a Parquet extract")
     load = add("load", _load)
-    load.add_argument("feeds", help="the folder of CSV files")
-    mode = load.add_mutually_exclusive_group()
-    mode.add_argument("--full-refresh", **full_refresh)
-    mode.add_argument("--quarantine", action="store_true", help="replace every table, setting offending rows aside")
     add("freshness", _freshness)
-    add("build", _build).add_argument("--gated", action="store_true", help="test each model before its dependants")
-    add("test", _test)
-    run = add("nightly", _nightly)
-    run.add_argument("feeds", help="the folder of CSV files")
-    run.add_argument("--full-refresh", **full_refresh)
+    rebuild = add("build", _build)
+    rebuild.add_argument("--gated", action="store_true", help="test each model before its dependants")
+    test = add("test", _test)
+
+    load_mode = load.add_mutually_exclusive_group()
+    load_mode.add_argument("--quarantine", action="store_true", help="replace each table, setting bad rows aside")
+    for own in (night, load_mode):
+        own.add_argument("--full-refresh", action="store_true", help="ignore the watermark and replace all orders")
+    for own in (night, load):
+        own.add_argument("feeds", help="the folder of CSV files")
+    for own in (night, rebuild):
+        own.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR_START, help="dim_date's start")
+    for own in (night, rebuild, test):
+        own.add_argument("--assertions", type=Path, nargs="+", default=[], help="SQL files that select violations")
+
     stream = add("stream-orders", _stream_orders)
     stream.add_argument("inbox", help="the folder that receives extract_date=<day> folders")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")

@@ -4,13 +4,16 @@ All times are UTC and carry no zone, like the ``timestamp_ntz`` columns they are
 """
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 Clock = Callable[[], datetime]
 
 # The moment that jobs over an extract describe, unless the caller passes another ``as_of``.
 DEFAULT_AS_OF = datetime(2024, 7, 1, 3, 30)
 
+# The first day of the calendar dimension, unless a warehouse names another.
+CALENDAR_START = date(2023, 1, 1)
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

@@ -9,6 +9,7 @@ from starmart.functions.literals import sql_texts
 from starmart.ingest.control import LoadOutcome
 from starmart.ingest.loader import Loader, conform, new_load_id, newest_value
 from starmart.operators.joins import lookup
+from starmart.runtime import stored
 from starmart.sources.csv_records import PROBLEM
 from starmart.sources.feeds import Feed
 from starmart.sources.tables import Table
@@ -25,7 +26,8 @@ def with_reason(rows: DataFrame, feed: Feed) -> DataFrame:
     judged = rows
     if feed.key:
         repeated = rows.groupBy(*feed.key).agg(F.count("*").alias("_copies")).where("_copies > 1")
-        judged = lookup(rows, repeated, feed.key, nulls_match=True)
+        # Once stored, the repeated keys have a known size. If they are few, the wide rows are never shuffled.
+        judged = lookup(rows, stored(repeated), feed.key, nulls_match=True)
         reasons["_copies > 1"] = "repeated_key"
     reasons |= {f"{column} NOT IN ({sql_texts(values)})": "bad_status" for column, values in feed.accepted.items()}
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for condition, reason in reasons.items())

@@ -9,10 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.clock import DEFAULT_AS_OF
+from starmart.clock import CALENDAR_START, DEFAULT_AS_OF
 from starmart.functions.dates import moment
 from starmart.learning import demand, freight, late_delivery, recommendations, review_text, segments
-from starmart.models.marts import CALENDAR_START
 from starmart.models.star import Star
 from starmart.reports import customers, geography
 

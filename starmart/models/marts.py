@@ -10,14 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.clock import CALENDAR_START
 from starmart.functions.dates import date_key, hours_between
 from starmart.functions.keys import surrogate_key
 from starmart.functions.measures import money
 from starmart.models.rules import LINE_TOTAL
 from starmart.operators.joins import left_join, lookup
 
-CALENDAR_START = date(2023, 1, 1)
-
 
 def dim_date(spark: SparkSession, today: date, start: date = CALENDAR_START) -> DataFrame:
     """One row per day from ``start`` up to, but without, the day a year after ``today``."""

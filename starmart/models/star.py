@@ -155,5 +155,8 @@ def publish(warehouse: Warehouse, model: Model) -> None:
     if isinstance(model.build, staging.View):
         inputs = {name: catalog_name(warehouse, name) for name in model.inputs}
         warehouse.publish_view(model.layer, model.name, model.build.query.format(**inputs))
-    else:
+    elif model.inputs:
         warehouse.table(model.layer, model.name).replace(Star.published_in(warehouse).compute(model))
+    else:
+        calendar = model.build(warehouse.spark, warehouse.clock().date(), warehouse.calendar_start)
+        warehouse.table(model.layer, model.name).replace(calendar)

@@ -1,14 +1,16 @@
 """The nightly run: from a folder of CSV feeds to a tested star schema."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from starmart.ingest.control import AuditLog
 from starmart.ingest.loader import Loader
 from starmart.models.star import MARTS, Star
 from starmart.plans.build import build_all, row_counts
-from starmart.quality.assertions import run_assertions
-from starmart.quality.freshness import landing_freshness
+from starmart.quality.assertions import Assertion, run_assertions
+from starmart.quality.checks import Check
+from starmart.quality.freshness import FreshnessLimits, landing_freshness
 from starmart.quality.suite import ALL_ASSERTIONS
 from starmart.reports.operations import recent_loads
 from starmart.sources.warehouse import Warehouse
@@ -27,17 +29,25 @@ class StageResult(NamedTuple):
     problem_count: int | None = None
 
 
-def run_nightly(warehouse: Warehouse, feed_folder: str, full_refresh: bool = False) -> list[StageResult]:
+def run_nightly(
+    warehouse: Warehouse,
+    feed_folder: str,
+    full_refresh: bool = False,
+    extra_checks: Mapping[str, Sequence[Check]] | None = None,
+    freshness_limits: Mapping[str, FreshnessLimits] | None = None,
+    assertions: Sequence[Assertion] = ALL_ASSERTIONS,
+) -> list[StageResult]:
     """Load, check freshness, build, test and summarise, stopping at the first stage that finds a problem.
 
     Whatever a stage stored stays stored: feeds that passed their gate remain landed, marts that fail a test remain
     published, and the next run goes on from there. The details of each problem go to this module's logger.
+    ``extra_checks`` and ``freshness_limits`` are by feed name.
     """
     stages = {
-        "load": lambda: _load(warehouse, feed_folder, full_refresh),
-        "freshness": lambda: _freshness(warehouse),
+        "load": lambda: _load(Loader(warehouse, extra_checks=extra_checks), feed_folder, full_refresh),
+        "freshness": lambda: _freshness(warehouse, freshness_limits),
         "build": lambda: _build(warehouse),
-        "test": lambda: _test(warehouse),
+        "test": lambda: _test(warehouse, assertions),
         "summary": lambda: _summary(warehouse),
     }
     results: list[StageResult] = []
@@ -54,18 +64,18 @@ def succeeded(results: list[StageResult]) -> bool:
     return all(result.status == "success" for result in results)
 
 
-def _load(warehouse: Warehouse, feed_folder: str, full_refresh: bool) -> tuple[int, int]:
+def _load(loader: Loader, feed_folder: str, full_refresh: bool) -> tuple[int, int]:
     """Rows loaded, and feeds refused."""
-    outcomes = Loader(warehouse).load_folder(feed_folder, full_refresh)
+    outcomes = loader.load_folder(feed_folder, full_refresh)
     refused = {feed: outcome for feed, outcome in outcomes.items() if outcome.status == "failed"}
     for feed, outcome in refused.items():
         log.warning("Feed %s was refused: %s", feed, outcome.error_message)
     return sum(outcome.rows_loaded for outcome in outcomes.values()), len(refused)
 
 
-def _freshness(warehouse: Warehouse) -> tuple[int, int]:
+def _freshness(warehouse: Warehouse, limits: Mapping[str, FreshnessLimits] | None) -> tuple[int, int]:
     """Tables examined, and tables too old to build on."""
-    tables = landing_freshness(warehouse).collect()
+    tables = landing_freshness(warehouse, limits).collect()
     for table in tables:
         if table.status != "pass":
             log.warning("Table %s was last loaded at %s: %s", table.table_name, table.max_loaded_at, table.status)
@@ -77,9 +87,9 @@ def _build(warehouse: Warehouse) -> tuple[int, int]:
     return sum(row_counts(build_all(warehouse), MARTS).values()), 0
 
 
-def _test(warehouse: Warehouse) -> tuple[int, int]:
+def _test(warehouse: Warehouse, assertions: Sequence[Assertion]) -> tuple[int, int]:
     """Violations, and assertions that have any."""
-    failed = run_assertions(Star.published_in(warehouse), ALL_ASSERTIONS).where("NOT passed").collect()
+    failed = run_assertions(Star.published_in(warehouse), assertions).where("NOT passed").collect()
     for row in failed:
         log.warning("%s.%s has %d %s failures", row.model_name, row.column_name, row.failures, row.test_name)
     return sum(row.failures for row in failed), len(failed)

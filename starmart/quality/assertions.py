@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.literals import sql_texts
+from starmart.models.staging import View
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 
@@ -187,6 +188,14 @@ class NoRowsFrom(Assertion):
     query: Callable[[Models], DataFrame]
     also_reads: tuple[str, ...] = ()
 
+    @classmethod
+    def sql(cls, name: str, query: str) -> "NoRowsFrom":
+        """From Spark SQL that names models in braces, as in ``{fact_orders}``. It belongs to the first one named."""
+        view = View(query)
+        if not view.inputs:
+            raise ValueError(f"Assertion {name} names no model in braces")
+        return cls(view.inputs[0], "*", name, lambda models: view(*(models[each] for each in view.inputs)), view.inputs)
+
     @property
     def test(self) -> str:
         return self.name

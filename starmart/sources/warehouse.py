@@ -1,12 +1,12 @@
 """A warehouse: one folder of tables by layer, and the catalog namespaces that name them."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from starmart.clock import DEFAULT_AS_OF, Clock, stopped_at, utc_now
+from starmart.clock import CALENDAR_START, DEFAULT_AS_OF, Clock, stopped_at, utc_now
 from starmart.runtime import scratch_folder
 from starmart.sources import catalog, extracts
 from starmart.sources.feeds import FEEDS, Feed
@@ -22,11 +22,19 @@ class Warehouse:
     Warehouses that share a catalog need different prefixes. ``clock`` stamps whatever is landed or logged.
     """
 
-    def __init__(self, spark: SparkSession, location: str, clock: Clock = utc_now, prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        clock: Clock = utc_now,
+        prefix: str = "",
+        calendar_start: date = CALENDAR_START,
+    ):
         self.spark = spark
         self.location = Files(spark, location).qualified(location)
         self.clock = clock
         self.prefix = prefix
+        self.calendar_start = calendar_start
 
     @classmethod
     def scratch(cls, spark: SparkSession, as_of: datetime = DEFAULT_AS_OF) -> "Warehouse":

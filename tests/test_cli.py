@@ -36,6 +36,16 @@ def test_the_commands_lead_from_csv_files_to_a_report(spark, run, clean_extract,
     assert_same_rows(published.collect(), stated_rows(clean_extract, "fact_orders"))
 
 
+def test_sql_files_join_the_assertions_and_the_calendar_can_start_elsewhere(run, clean_extract, tmp_path, capsys):
+    rule = tmp_path / "within_calendar.sql"
+    rule.write_text("SELECT * FROM {fact_orders} ANTI JOIN {dim_date} ON date_key = order_purchase_date_key")
+    assert run("setup", "--restore", clean_extract) == 0
+    assert run("build", "--calendar-start", "2023-12-01") == 0
+
+    assert run("test", "--assertions", str(rule)) == 1
+    assert "|fact_orders|*|within_calendar|10|false|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_refused_feed_fails_the_command_unless_it_is_quarantined(run, tmp_path, capsys):
     feeds = marketplace.write_delivery({"raw_sellers": [{"seller_id": name} for name in "aab"]}, tmp_path / "feeds")
 

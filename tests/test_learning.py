@@ -11,10 +11,10 @@ import pandas as pd
 import pytest
 
 from starmart import plain_sql
+from starmart.clock import CALENDAR_START
 from starmart.learning import jobs
 from starmart.learning.jobs import DEFAULT_CUTOFF
 from starmart.learning.segments import segment
-from starmart.models.marts import CALENDAR_START
 from starmart.operators.frames import small_frame
 from tests import marketplace
 from tests.support import assert_same_rows, database_over, rows_of, stated_rows
