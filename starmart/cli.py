@@ -33,7 +33,7 @@ from starmart.streaming.order_loads import start_order_loads
 
 SHOWN_ROWS = 100
 
-# The jobs that only read a built warehouse, by name.
+# The jobs that only read a warehouse, by name.
 REPORTS = {
     name: job
     for jobs in (quality_jobs, report_jobs, learning_jobs)
@@ -112,7 +112,7 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Run a report, a quality listing or a learned model on the built warehouse."""
+    """Run a report, a quality listing or a learned model on the warehouse."""
     job = REPORTS[options.name]
     clock = {"as_of": warehouse.clock()} if "as_of" in inspect.signature(job).parameters else {}
     rows = job(warehouse.spark, warehouse.location, **clock)

@@ -1,4 +1,4 @@
-"""The learned models as jobs over an extract or a built warehouse.
+"""The learned models as jobs over an extract or a warehouse.
 
 Each learns from what happened before a cutoff and is applied to what came after, so its output can be held against
 the outcome.

@@ -94,8 +94,8 @@ class Star:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> "Star":
-        """The star of a built warehouse at ``folder``, or else the one computed from the extract there."""
-        if Files(spark, folder).exists(f"{folder}/marts"):
+        """The star of the warehouse at ``folder``, or else the one computed from the extract there."""
+        if Files(spark, folder).exists(f"{folder}/raw"):
             return cls.stored_in(Warehouse(spark, folder, stopped_at(as_of)))
 
         def read(name: str) -> DataFrame | None:
@@ -105,14 +105,18 @@ class Star:
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Star":
-        """A warehouse's landing tables, audit log and marts, read from storage without the catalog."""
+        """A warehouse's landing tables, audit log and marts, read from storage without the catalog.
+
+        The views, and any mart that has never been built, are computed from those.
+        """
 
         def read(name: str) -> DataFrame | None:
             if name in LANDING_TABLES:
                 return warehouse.landing_table(LANDING_TABLES[name]).read()
             if name not in MODELS:
                 return warehouse.table("meta", name, extracts.SCHEMAS[name]).read()
-            return warehouse.table("marts", name).read() if name in MARTS else None
+            mart = warehouse.table("marts", name)
+            return mart.read() if name in MARTS and mart.exists() else None
 
         return cls(warehouse.spark, warehouse.clock().date(), read)
 

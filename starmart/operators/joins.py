@@ -22,9 +22,13 @@ def lookup(
     sends every row of the hot key to one task. Also matching on the key's hash changes no result, but gives the
     join a partitioning of its own. Spark still broadcasts ``table`` when it measures it to be small.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the key has the same type on both sides.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        own_type, other_type = dict(rows.dtypes)[key], dict(table.dtypes)[key]
+        if own_type != other_type:
+            raise TypeError(f"{key} is {own_type} on one side and {other_type} on the other; their hashes would differ")
     renamed = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     conditions = [f"{key} {equals} {other}" for key, other in renamed.items()]

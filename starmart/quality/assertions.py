@@ -176,8 +176,9 @@ class Relationship(Assertion):
 
     def violations(self, models: Models) -> DataFrame:
         child, parent = self.probes()
-        known = models[parent.model].selectExpr(f"{parent.value} AS {self.column}").distinct()
-        return lookup(models[child.model].where(child.condition), known, self.column, "left_anti")
+        children = models[child.model].where(child.condition)
+        key = F.col(parent.value).try_cast(children.schema[self.column].dataType).alias(self.column)
+        return lookup(children, models[parent.model].select(key).distinct(), self.column, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Data-quality jobs over an extract or a built warehouse."""
+"""Data-quality jobs over an extract or a warehouse."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime

@@ -1,4 +1,4 @@
-"""The reports as jobs. ``folder`` is a built warehouse, or an extract from which the models are computed on the fly."""
+"""The reports as jobs. ``folder`` is a warehouse, or an extract from which the models are computed on the fly."""
 
 from datetime import datetime
 

@@ -113,22 +113,22 @@ def rows_by_header(scans: Sequence[tuple[str, DataFrame]], feed: Feed, forms: Ma
 
 
 def _scan(spark: SparkSession, paths: list[str], feed: Feed, header: str, large: bool) -> DataFrame:
+    line_end = header.removeprefix(header.rstrip("\r\n")) or "\n"
     if not large:
         # Naming the line end keeps the parser from normalising the ones inside quoted fields.
-        line_end = "\r\n" if header.endswith("\r\n") else "\n"
         return scan_fields(spark.read.options(multiLine=True, lineSep=line_end), paths, feed)
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+    lines = spark.read.text(paths, lineSep=line_end).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "value AS line",
         """(length(value) - length(replace(value, '"'))) % 2 AS open_quotes""",
     )
     if lines.where("open_quotes = 1").isEmpty():
-        return scan_fields(spark.read, paths, feed)
-    return split_records(_stitch_lines(lines).withColumn("csv_header", F.lit(""))).drop(NAMES)
+        return scan_fields(spark.read.options(lineSep=line_end), paths, feed)
+    return split_records(_stitch_lines(lines, line_end).withColumn("csv_header", F.lit(""))).drop(NAMES)
 
 
-def _stitch_lines(lines: DataFrame) -> DataFrame:
+def _stitch_lines(lines: DataFrame, line_end: str) -> DataFrame:
     """Put together the records of files that were cut into blocks at arbitrary line ends.
 
     A line starts a record if an even number of quotes precedes it in its file, which takes well-formed quoting.
@@ -152,6 +152,6 @@ def _stitch_lines(lines: DataFrame) -> DataFrame:
         .where("record > 1")
         .groupBy("file", "record")
         .agg(F.sort_array(F.collect_list(F.struct("block", "number", "line"))).alias("lines"))
-        .selectExpr(r"regexp_replace(array_join(lines.line, '\n'), r'\r\z', '') AS csv_text")
+        .select(F.array_join("lines.line", line_end).alias("csv_text"))
         .where("trim(csv_text) <> ''")
     )

@@ -1,8 +1,10 @@
 """Extracts: folders that hold landed data as Parquet, one ``<table>.parquet`` file or folder per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starmart.sources.feeds import DATED_ORDERS, FEEDS
+from starmart.sources.files import escape_pattern
 
 AUDIT_LOG_SCHEMA = (
     "id bigint, source_table string, run_started_at timestamp_ntz, run_finished_at timestamp_ntz, "
@@ -27,5 +29,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, table: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
     """The table's files, present and future, as a stream of micro-batches of about ``batch_bytes`` at most."""
     # A file stream wants a folder or a pattern; as a pattern, the table may also be a single file.
-    pattern = f"{folder}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    pattern = f"{escape_pattern(folder)}/{{{table}.parquet}}"
+    return file_stream(spark).schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file. By default, Spark skips those written a week before the newest it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")

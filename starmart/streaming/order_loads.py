@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.ingest.loader import Loader
 from starmart.sources.csv_files import first_lines, rows_by_header, scan_fields
 from starmart.sources.csv_records import PRECISE_FORMS
+from starmart.sources.extracts import file_stream
 from starmart.sources.feeds import DATED_ORDERS, ORDERS
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.sinks import start_stream
@@ -30,7 +31,7 @@ def start_order_loads(
     Files whose quoted fields may span lines are read by one task each. If the sender never does that, switch
     ``multi_line`` off, and Spark splits large files too.
     """
-    reader = warehouse.spark.readStream.options(multiLine=multi_line, recursiveFileLookup=True)
+    reader = file_stream(warehouse.spark).options(multiLine=multi_line, recursiveFileLookup=True)
     records = scan_fields(reader, inbox, ORDERS, keep=["_metadata.file_path AS file"])
     extract_date = F.regexp_extract("file", ".*/extract_date=([^/]+)/", 1).try_cast("date")
     dated = records.withColumn("extract_date", extract_date).where("extract_date IS NOT NULL")

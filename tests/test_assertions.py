@@ -24,6 +24,7 @@ FAILURES = {
     Relationship("parents", "id", "children", "parent_id"): 1,
     Relationship("parents", "id", "parents"): 0,
     Relationship("parents", "id", "nothing"): 3,
+    Relationship("children", "score", "digits", "id"): 2,
     AcceptedValues("children", "parent_id", ("a",)): 2,
     AcceptedRange("children", "score", 1, 5): 2,
     AcceptedRange("children", "score", 1, 5, inclusive=False): 4,
@@ -40,6 +41,7 @@ def models(spark):
     return {
         "children": small_frame(spark, children, "parent_id string, score int"),
         "parents": small_frame(spark, [("a",), ("a",), ("z",), (None,)], "id string"),
+        "digits": spark.range(5),
         "nothing": small_frame(spark, [], "id string"),
     }
 

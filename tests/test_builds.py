@@ -4,13 +4,17 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from starmart.clock import DEFAULT_AS_OF, stopped_at
+from starmart.ingest.jobs import warehouse_setup
 from starmart.models.star import MARTS, MODELS, Star
 from starmart.operators.frames import small_frame
 from starmart.plans import jobs, refresh
+from starmart.plans.build import build_gated
 from starmart.plans.nightly import run_nightly, succeeded
+from starmart.quality.assertions import Unique
+from starmart.quality.jobs import payment_reconciliation
 from starmart.sources.warehouse import Warehouse
 from tests import marketplace
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.support import assert_same_rows, rows_of, stated_rows, values_of
 
 
 def later(warehouse: Warehouse, hours: int) -> Warehouse:
@@ -87,6 +91,26 @@ def test_a_gated_build_skips_only_what_bad_data_would_reach(spark, warehouse, cl
     assert rows_of(Star.stored_in(warehouse)["fact_payments"]) == payments
 
 
+def test_an_assertion_on_a_landing_table_gates_what_is_built_from_it(warehouse, clean_extract):
+    warehouse.attach_extract(clean_extract)
+
+    report = build_gated(warehouse, [Unique("raw_sellers", "seller_state")])
+
+    assert values_of(report.where("status = 'skipped'"), "model_name") == [
+        "dim_sellers",
+        "fact_order_items",
+        "stg_sellers",
+    ]
+
+
+def test_a_warehouse_that_is_loaded_but_not_built_can_be_examined(spark, warehouse, rough_extract):
+    warehouse_setup(spark, rough_extract, warehouse)
+
+    gaps = payment_reconciliation(spark, warehouse.location)
+
+    assert_same_rows(gaps.collect(), stated_rows(rough_extract, "payment_reconciliation"))
+
+
 def test_merging_follows_an_order_to_another_month_and_can_be_repeated(spark, warehouse, clean_extract, tmp_path):
     table = refresh.store_by_month(warehouse, Star.open(spark, clean_extract), "fact_orders")
     before = table.partitions()

@@ -117,6 +117,17 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows_of(sellers, *columns) == [("s1", *seller.values()), ("s2", *seller.values()), ("s3", None, None)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize(("split_above", "lines"), [(1000, 2), (0, 2), (0, 1)])
+def test_any_line_end_separates_records(spark, tmp_path, line_end, split_above, lines):
+    sellers = [{"seller_id": name, "seller_city": line_end.join(["line"] * lines)} for name in ("s1", "s2")]
+    write_csv(tmp_path / "sellers.csv", ["seller_id", "seller_city"], sellers, line_end)
+
+    rows = read_feed(spark, find_feed_files(spark, str(tmp_path), SELLERS), SELLERS, split_above=split_above)
+
+    assert rows_of(rows.drop("problem")) == [tuple(seller.values()) for seller in sellers]
+
+
 def test_a_feed_without_files_is_absent_and_an_empty_file_has_no_records(spark, tmp_path):
     (tmp_path / "sellers.csv").touch()
 

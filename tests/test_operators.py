@@ -30,6 +30,11 @@ def test_a_lookup_equals_the_plain_join(spark, how, nulls_match):
     assert rows_of(joined) == rows_of(rows.join(table, matches, how).drop(table.id))
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="bigint"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 @pytest.mark.parametrize("accuracy", [10, 100, 10_000])
 def test_percentiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     chance = random.Random(3)

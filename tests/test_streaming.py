@@ -1,5 +1,6 @@
 """Streams that get their input in pieces, out of order, with restarts and replays in between."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -79,6 +80,21 @@ def test_a_punctual_copy_that_is_read_last_takes_back_a_late_arrival(spark, ware
     assert counts == [(1, 1), (1, 0), (1, 0)]
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_still_read(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    for day in (1, 2):
+        earlier_files = set(tmp_path.rglob("*"))
+        row = order(f"o{day}", day) | {LOADED_AT: datetime(2024, 5, 9)}
+        marketplace.add_file(tmp_path, "raw_orders", [row])
+        marketplace.write_csv(inbox / f"extract_date=2024-05-0{day}" / "orders.csv", list(ORDERS.columns), [row])
+        for file in set(tmp_path.rglob("*")) - earlier_files if day == 2 else ():
+            os.utime(file, (1e9, 1e9))
+        counts = jobs.stream_daily_orders(spark, str(tmp_path), warehouse)
+        start_order_loads(warehouse, str(inbox)).awaitTermination()
+
+    assert (counts.count(), landed(warehouse).count()) == (2, 2)
+
+
 def test_streamed_deliveries_land_like_the_batch_load_and_are_audited_once(warehouse, rough_extract, crash, tmp_path):
     extracts = marketplace.rough_tables()["order_extracts"]
 
