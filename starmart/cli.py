@@ -49,7 +49,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     clock = stopped_at(options.as_of) if options.as_of else utc_now
-    warehouse = Warehouse(spark or build_session(), options.warehouse, clock, options.prefix, options.calendar_start)
+    spark = spark or build_session()
+    warehouse = Warehouse(spark, options.warehouse, clock, options.prefix, options.calendar_start, options.by_month)
     return 0 if options.command(warehouse, options) else 1
 
 
@@ -144,7 +145,7 @@ def _show(summary: DataFrame, problem: str = "false") -> bool:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Marketplace feeds to a tested star schema.")
-    parser.set_defaults(calendar_start=CALENDAR_START)
+    parser.set_defaults(calendar_start=CALENDAR_START, by_month=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
@@ -171,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("feeds", help="the folder of CSV files")
     for own in (night, rebuild):
         own.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR_START, help="dim_date's start")
+        own.add_argument("--by-month", action="store_true", help="from now on, store the facts by purchase month")
     for own in (night, rebuild, test):
         own.add_argument("--assertions", type=Path, nargs="+", default=[], help="SQL files that select violations")
 

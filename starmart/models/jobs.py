@@ -5,7 +5,7 @@ The model replaces its earlier version in ``warehouse``, which by default is a n
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.models.star import LANDING_TABLES, MODELS, Star, publish
+from starmart.models.star import LANDING_TABLES, MODELS, Star, publish, store_mart
 from starmart.sources.warehouse import Warehouse
 
 
@@ -95,6 +95,5 @@ def _publish_with_inputs(warehouse: Warehouse, folder: str, name: str) -> DataFr
 
 def _publish_alone(warehouse: Warehouse, folder: str, name: str) -> DataFrame:
     """A fact needs only the keys of its dimensions, so they are computed in its plan instead of being stored."""
-    table = warehouse.table("marts", name)
-    table.replace(Star.open(warehouse.spark, folder)[name])
-    return table.read()
+    store_mart(warehouse, name, Star.open(warehouse.spark, folder)[name])
+    return Star.stored_in(warehouse)[name]

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.clock import CALENDAR_START
-from starmart.functions.dates import date_key, hours_between
+from starmart.functions.dates import date_key, hours_between, month_of_date_key
 from starmart.functions.keys import surrogate_key
 from starmart.functions.measures import money
 from starmart.models.rules import LINE_TOTAL
 from starmart.operators.joins import left_join, lookup
 
+# The column that a large fact is partitioned by.
+MONTH = "purchase_month"
+
 
 def dim_date(spark: SparkSession, today: date, start: date = CALENDAR_START) -> DataFrame:
     """One row per day from ``start`` up to, but without, the day a year after ``today``."""
@@ -143,6 +146,11 @@ def fact_reviews(stg_order_reviews: DataFrame, stg_orders: DataFrame, dim_custom
     )
 
 
+def with_month(fact: DataFrame) -> DataFrame:
+    """Add the purchase month, yyyyMM. Rows without a date form a null month of their own."""
+    return fact.withColumn(MONTH, month_of_date_key("order_purchase_date_key"))
+
+
 def _order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row of measures per order id.
 

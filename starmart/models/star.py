@@ -12,6 +12,7 @@ from starmart.models import marts, staging
 from starmart.sources import extracts
 from starmart.sources.feeds import FEEDS
 from starmart.sources.files import Files
+from starmart.sources.tables import PartitionedTable
 from starmart.sources.warehouse import Warehouse
 
 LANDING_TABLES = {feed.landing_name: feed for feed in FEEDS}
@@ -77,6 +78,7 @@ WAVES = (
 )
 MODELS = {model.name: model for wave in WAVES for model in wave}
 MARTS = tuple(name for name, model in MODELS.items() if model.materialized == "table")
+FACTS = tuple(name for name in MARTS if name.startswith("fact_"))
 
 
 class Star:
@@ -115,8 +117,8 @@ class Star:
                 return warehouse.landing_table(LANDING_TABLES[name]).read()
             if name not in MODELS:
                 return warehouse.table("meta", name, extracts.SCHEMAS[name]).read()
-            mart = warehouse.table("marts", name)
-            return mart.read() if name in MARTS and mart.exists() else None
+            mart = warehouse.stored_table("marts", name)
+            return mart.read().drop(marts.MONTH) if mart.exists() else None
 
         return cls(warehouse.spark, warehouse.clock().date(), read)
 
@@ -160,7 +162,23 @@ def publish(warehouse: Warehouse, model: Model) -> None:
         inputs = {name: catalog_name(warehouse, name) for name in model.inputs}
         warehouse.publish_view(model.layer, model.name, model.build.query.format(**inputs))
     elif model.inputs:
-        warehouse.table(model.layer, model.name).replace(Star.published_in(warehouse).compute(model))
+        store_mart(warehouse, model.name, Star.published_in(warehouse).compute(model))
     else:
         calendar = model.build(warehouse.spark, warehouse.clock().date(), warehouse.calendar_start)
-        warehouse.table(model.layer, model.name).replace(calendar)
+        store_mart(warehouse, model.name, calendar)
+
+
+def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Replace a mart's rows. A fact is stored by month if it already is, or if the warehouse asks for that."""
+    table = warehouse.stored_table("marts", name)
+    if isinstance(table, PartitionedTable) or (warehouse.facts_by_month and name in FACTS):
+        store_by_month(warehouse, name, rows)
+    else:
+        table.replace(rows)
+
+
+def store_by_month(warehouse: Warehouse, fact: str, rows: DataFrame) -> PartitionedTable:
+    """Replace a fact's rows, with one folder per purchase month."""
+    table = warehouse.partitioned_table("marts", fact, marts.MONTH)
+    table.replace(marts.with_month(rows))
+    return table

@@ -15,7 +15,7 @@ _MOST_HOT_KEYS = 1000
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Equi-join ``rows`` to ``table`` in a shape whose skewed partitions adaptive execution can always split.
+    """Equi-join ``rows`` to ``table`` in a shape that lets adaptive execution split a key that is hot in ``rows``.
 
     Spark splits a hot partition only if both sides come straight from a shuffle and no later step relies on the
     join's partitioning. A table grouped by the join key, or a grouping on that key afterwards, rules this out and

@@ -1,8 +1,7 @@
 """Keeping the large facts current without rebuilding them.
 
-They are stored with one folder per purchase month. A refresh recomputes what the arrivals touch, from the landing
-tables as they are now, and swaps in those months together. Doing that twice, or again after a stop, gives the same
-table.
+They must be stored by purchase month. A refresh recomputes what the arrivals touch, from the landing tables as they
+are now, and swaps in those months together. Doing that twice, or again after a stop, gives the same table.
 """
 
 from collections.abc import Collection
@@ -10,34 +9,21 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_key, month_of_date_key
+from starmart.functions.dates import month_key
 from starmart.models import staging
+from starmart.models.marts import MONTH, with_month
 from starmart.models.star import Star
 from starmart.operators.joins import lookup
 from starmart.runtime import stored
 from starmart.sources.tables import PartitionedTable
-from starmart.sources.warehouse import Warehouse
-
-MONTH = "purchase_month"
 
 _ORDER_TABLES = ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews")
 
 
-def monthly_table(warehouse: Warehouse, fact: str) -> PartitionedTable:
-    return warehouse.partitioned_table("marts", f"{fact}_by_month", MONTH)
-
-
-def store_by_month(warehouse: Warehouse, star: Star, fact: str) -> PartitionedTable:
-    """Write a whole fact by purchase month. Rows without a date form a month of their own."""
-    table = monthly_table(warehouse, fact)
-    table.replace(_with_month(star[fact]))
-    return table
-
-
 def merge_fact_orders(table: PartitionedTable, star: Star, order_ids: DataFrame) -> None:
     """Recompute the orders among the distinct ``order_ids``, and put them in place of their stored rows."""
     touched = {name: lookup(star[name], order_ids, "order_id", "left_semi") for name in _ORDER_TABLES}
-    fresh = stored(_with_month(star.rebuilt_from(touched)["fact_orders"]))
+    fresh = stored(with_month(star.rebuilt_from(touched)["fact_orders"]))
     current = table.read()
     outdated = lookup(current, order_ids, "order_id", "left_semi")
     months = _distinct_months(fresh.select(MONTH).union(outdated.select(MONTH)))
@@ -51,14 +37,10 @@ def refresh_line_months(table: PartitionedTable, star: Star, arrived_orders: Dat
     with_lines = lookup(staging.stg_orders(arrived_orders), ordered, "order_id", "left_semi")
     months = _distinct_months(with_lines.select(month_key("order_purchase_ts")))
     orders = star["raw_orders"].where(_is_among(month_key("order_purchase_timestamp"), months))
-    table.replace_partitions(_with_month(star.rebuilt_from({"raw_orders": orders})["fact_order_items"]), months)
+    table.replace_partitions(with_month(star.rebuilt_from({"raw_orders": orders})["fact_order_items"]), months)
     return months
 
 
-def _with_month(fact: DataFrame) -> DataFrame:
-    return fact.withColumn(MONTH, month_of_date_key("order_purchase_date_key"))
-
-
 def _distinct_months(months: DataFrame) -> set[int | None]:
     return {month for (month,) in months.distinct().collect()}
 

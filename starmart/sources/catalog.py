@@ -5,6 +5,7 @@ one never touches a file.
 """
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -19,8 +20,7 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 def register_table(spark: SparkSession, name: str, path: str, schema: str) -> None:
     """Make ``name`` mean the Parquet files at or below ``path``."""
-    if spark.catalog.tableExists(name):
-        _require_external(spark, name)
+    if _is_registered(spark, name):
         columns = [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE {name}").collect()]
         if columns == [(column.name, column.dataType.simpleString()) for column in StructType.fromDDL(schema)]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
@@ -34,19 +34,27 @@ def register_table(spark: SparkSession, name: str, path: str, schema: str) -> No
 def register_partitions(
     spark: SparkSession, name: str, path: str, schema: str, column: str, folders: Mapping[int | None, str]
 ) -> None:
-    """Make ``name`` mean a table partitioned by an integer column, with each partition in the given folder."""
-    if spark.catalog.tableExists(name):
-        _require_external(spark, name)
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({column} int) LOCATION {sql_text(path)}")
+    """Make ``name`` mean a table partitioned by an integer column, with each partition in the given folder.
+
+    The entry is completed under another name first, so a query may miss the table for a moment but never its rows.
+    """
+    draft = f"{name}_{uuid4().hex[:8]}"
     partitions = " ".join(
         f"PARTITION ({column} = {'NULL' if value is None else value}) LOCATION {sql_text(folder)}"
         for value, folder in folders.items()
     )
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+    replacing = _is_registered(spark, name)
+    spark.sql(f"CREATE TABLE {draft} ({schema}) USING parquet PARTITIONED BY ({column} int) LOCATION {sql_text(path)}")
+    spark.sql(f"ALTER TABLE {draft} ADD {partitions}")
+    if replacing:
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
-def _require_external(spark: SparkSession, name: str) -> None:
+def _is_registered(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has the table. One that is not external belongs to someone else, and is an error."""
+    if not spark.catalog.tableExists(name):
+        return False
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is already in the catalog and is not a warehouse table; choose another prefix")
+    return True

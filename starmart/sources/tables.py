@@ -7,13 +7,13 @@ started on an old version can finish on it. Nothing is deleted: ``superseded`` l
 Each table has one writer at a time, on a file system that renames a folder atomically.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from starmart.operators.frames import small_frame
 from starmart.sources import catalog
 from starmart.sources.files import Files
 
@@ -105,7 +105,7 @@ class Table(_Versions):
 
     def append(self, rows: DataFrame | Staged, batch: str | None = None) -> None:
         """Add the rows. A named batch is added only once, so that a repeated step adds nothing."""
-        target = f"{self._current()}/{batch or uuid4().hex}"
+        target = _batch_folder(self._current(), batch or uuid4().hex)
         if self._files.exists(target):
             return
         self._files.rename(self._as_staged(rows).folder, target)
@@ -115,7 +115,7 @@ class Table(_Versions):
         """Make the rows the table's whole content. They may be computed from the table itself."""
         staged, version = self._as_staged(rows), self._staging_folder()
         self._files.make_folder(version)
-        self._files.rename(staged.folder, f"{version}/{batch}")
+        self._files.rename(staged.folder, _batch_folder(version, batch))
         self._publish_version(version)
         self._schema = self._schema or staged.schema
         self.register()
@@ -155,24 +155,17 @@ class PartitionedTable(_Versions):
 
     def read(self) -> DataFrame:
         """The rows as they are now. A filter on the partition column skips the other folders."""
-        schema, folders = self._row_schema() + f", {self.column} int", self.partitions().values()
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders).drop("version")
+        reader = self.spark.read.schema(f"{self._row_schema()}, {self.column} int").option("basePath", self.folder)
+        return reader.parquet(*self.partitions().values()).drop("version")
 
     def replace(self, rows: DataFrame) -> None:
-        self.replace_partitions(rows, self.partitions())
+        self._write(rows, self.partitions())
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int | None] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Collection[int | None] = ()) -> None:
         """Replace, all at once, the partitions that occur in ``rows``. Any others among ``values`` become empty."""
-        version = self._staging_folder()
-        # Rebalancing gives a large partition many writers and a small one a single file.
-        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(version)
-        for value in values:
-            self._files.make_folder(f"{version}/{self.column}={_NULL_PARTITION if value is None else value}")
-        self._publish_version(version)
-        self._schema = schema_of(rows.drop(self.column))
-        self.register()
+        if not self.partitions():
+            raise ValueError(f"Table {self.name} is not stored by {self.column} yet; replace it whole first")
+        self._write(rows, values)
 
     def register(self) -> None:
         self._create_namespace()
@@ -181,14 +174,36 @@ class PartitionedTable(_Versions):
         )
 
     def superseded(self) -> list[str]:
-        """The folders of partitions that were replaced since, and of writes that never finished."""
-        current, pattern = set(self.partitions().values()), f"{self.column}=*"
-        written = (f"{version}/{name}" for version in self._versions() for name in self._files.names(version, pattern))
+        """The folders of rows that were replaced since, and of writes that never finished."""
+        current = set(self.partitions().values())
+        written = (f"{version}/{name}" for version in self._versions() for name in self._files.names(version, "[!_.]*"))
         return [folder for folder in written if folder not in current] + self._unpublished()
 
+    def _write(self, rows: DataFrame, values: Collection[int | None]) -> None:
+        version = self._staging_folder()
+        # Rebalancing gives a large partition many writers and a small one a single file.
+        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(version)
+        self._schema = schema_of(rows.drop(self.column))
+        for value in values:
+            self._files.make_folder(self._partition_folder(version, value))
+        if not self._files.names(version, "*=*/part-*") and self.partitions().keys() <= set(values):
+            # The table is about to have no rows. A file without any keeps its columns known.
+            rows.drop(self.column).limit(0).write.mode("append").parquet(self._partition_folder(version, None))
+        self._publish_version(version)
+        self.register()
+
+    def _partition_folder(self, version: str, value: int | None) -> str:
+        return f"{version}/{self.column}={_NULL_PARTITION if value is None else value}"
+
     def _row_schema(self) -> str:
         """The columns kept inside the files: as last written, else as the stored files have them."""
         if self._schema is None:
             files = self.spark.read.option("recursiveFileLookup", True).parquet(*self.partitions().values())
             self._schema = schema_of(files)
         return self._schema
+
+
+def _batch_folder(version: str, batch: str) -> str:
+    if not re.fullmatch(r"[^\W_][\w%.~-]*", batch):
+        raise ValueError(f"{batch!r} cannot name a batch: Spark would take it for a partition, a pattern or hidden")
+    return f"{version}/{batch}"

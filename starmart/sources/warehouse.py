@@ -20,6 +20,7 @@ class Warehouse:
     """Tables live in ``<location>/<layer>/<table>`` and are known to SQL as ``<prefix><layer>.<table>``.
 
     Warehouses that share a catalog need different prefixes. ``clock`` stamps whatever is landed or logged.
+    ``facts_by_month`` stores the facts with one folder per purchase month, which pays once they are large.
     """
 
     def __init__(
@@ -29,12 +30,15 @@ class Warehouse:
         clock: Clock = utc_now,
         prefix: str = "",
         calendar_start: date = CALENDAR_START,
+        facts_by_month: bool = False,
     ):
         self.spark = spark
-        self.location = Files(spark, location).qualified(location)
+        self._files = Files(spark, location)
+        self.location = self._files.qualified(location)
         self.clock = clock
         self.prefix = prefix
         self.calendar_start = calendar_start
+        self.facts_by_month = facts_by_month
 
     @classmethod
     def scratch(cls, spark: SparkSession, as_of: datetime = DEFAULT_AS_OF) -> "Warehouse":
@@ -50,6 +54,12 @@ class Warehouse:
     def partitioned_table(self, layer: str, name: str, column: str) -> PartitionedTable:
         return PartitionedTable(self.spark, self.name_of(layer, name), f"{self.location}/{layer}/{name}", column)
 
+    def stored_table(self, layer: str, name: str) -> Table | PartitionedTable:
+        """The table in the layout that storage has it in. Once partitioned, a table stays so."""
+        table = self.table(layer, name)
+        partitions = self._files.names(table.folder, "version=*/*=*")
+        return self.partitioned_table(layer, name, partitions[0].partition("=")[0]) if partitions else table
+
     def landing_table(self, feed: Feed) -> Table:
         return self.table("raw", feed.name, feed.landing_schema)
 
@@ -70,14 +80,8 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders that no table reads any more. Ask while nothing is writing: unfinished writes are listed too."""
-        files, folders = Files(self.spark, self.location), []
-        for layer in LAYERS:
-            for name in files.names(f"{self.location}/{layer}"):
-                table = self.table(layer, name)
-                if partitions := files.names(table.folder, "version=*/*=*"):
-                    table = self.partitioned_table(layer, name, partitions[0].partition("=")[0])
-                folders += table.superseded()
-        return folders
+        tables = ((layer, name) for layer in LAYERS for name in self._files.names(f"{self.location}/{layer}"))
+        return [folder for layer, name in tables for folder in self.stored_table(layer, name).superseded()]
 
     def _create_namespace(self, layer: str) -> None:
         catalog.create_namespace(self.spark, f"{self.prefix}{layer}", f"{self.location}/{layer}")

@@ -90,7 +90,9 @@ def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     path = Path(table_path(str(folder), table))
     path.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{uuid4().hex}.parquet")
+    # Spark ignores the first name, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), path / "_unfinished")
+    (path / "_unfinished").rename(path / f"{uuid4().hex}.parquet")
 
 
 def write_delivery(tables: Tables, folder: Path) -> str:

@@ -5,16 +5,17 @@ from pyspark.errors import SparkRuntimeException
 
 from starmart.clock import DEFAULT_AS_OF, stopped_at
 from starmart.ingest.jobs import warehouse_setup
-from starmart.models.star import MARTS, MODELS, Star
+from starmart.models.marts import MONTH
+from starmart.models.star import FACTS, MARTS, MODELS, Star, store_by_month
 from starmart.operators.frames import small_frame
 from starmart.plans import jobs, refresh
-from starmart.plans.build import build_gated
+from starmart.plans.build import build_all, build_gated
 from starmart.plans.nightly import run_nightly, succeeded
 from starmart.quality.assertions import Unique
 from starmart.quality.jobs import payment_reconciliation
 from starmart.sources.warehouse import Warehouse
 from tests import marketplace
-from tests.support import assert_same_rows, rows_of, stated_rows, values_of
+from tests.support import assert_same_rows, final_plan, rows_of, stated_rows, values_of
 
 
 def later(warehouse: Warehouse, hours: int) -> Warehouse:
@@ -73,6 +74,19 @@ def test_models_are_published_by_layer_and_a_failed_rebuild_doubles_nothing(spar
     assert rows_of(jobs.build_star_schema(spark, clean_extract, warehouse)) == totals
 
 
+def test_facts_can_move_to_monthly_folders_and_stay_there(spark, warehouse, rough_extract):
+    warehouse.attach_extract(rough_extract)
+    for by_month in (False, True, False):
+        build_all(Warehouse(spark, warehouse.location, warehouse.clock, warehouse.prefix, facts_by_month=by_month))
+
+    for fact in FACTS:
+        assert_same_rows(Star.stored_in(warehouse)[fact].collect(), stated_rows(rough_extract, fact))
+    march = Star.published_in(warehouse)["fact_orders"].where(f"{MONTH} = 202403")
+    assert {key // 100 for key in values_of(march, "order_purchase_date_key")} == {202403}
+    assert f"PartitionFilters: [isnotnull({MONTH}" in final_plan(march)
+    assert f"{warehouse.location}/marts/fact_orders/version=00000001/base" in warehouse.superseded()
+
+
 def test_a_gated_build_skips_only_what_bad_data_would_reach(spark, warehouse, clean_extract, tmp_path):
     clean = jobs.build_with_test_gates(spark, clean_extract, warehouse).collect()
     assert {model.status for model in clean} == {"passed"}
@@ -112,7 +126,7 @@ def test_a_warehouse_that_is_loaded_but_not_built_can_be_examined(spark, warehou
 
 
 def test_merging_follows_an_order_to_another_month_and_can_be_repeated(spark, warehouse, clean_extract, tmp_path):
-    table = refresh.store_by_month(warehouse, Star.open(spark, clean_extract), "fact_orders")
+    table = store_by_month(warehouse, "fact_orders", Star.open(spark, clean_extract)["fact_orders"])
     before = table.partitions()
     tables = marketplace.clean_tables()
     tables["raw_orders"][0]["order_purchase_timestamp"] = None
@@ -122,7 +136,7 @@ def test_merging_follows_an_order_to_another_month_and_can_be_repeated(spark, wa
     for _ in range(2):
         order_ids = small_frame(spark, [("o0",), ("o1",), (None,)], "order_id string")
         refresh.merge_fact_orders(table, Star.open(spark, changed), order_ids)
-        assert_same_rows(table.read().drop(refresh.MONTH).collect(), stated_rows(changed, "fact_orders"))
+        assert_same_rows(table.read().drop(MONTH).collect(), stated_rows(changed, "fact_orders"))
     assert {month for month, folder in table.partitions().items() if folder != before.get(month)} == {202311, None}
 
 
@@ -133,10 +147,10 @@ def test_only_the_months_that_gain_lines_are_rewritten(spark, warehouse, tmp_pat
     extract = marketplace.write_extract(tables, tmp_path)
     star, arrives = Star.open(spark, extract), "order_id IN ('o0', 'bare')"
     earlier = star.rebuilt_from({"raw_orders": star["raw_orders"].where(f"NOT {arrives}")})
-    table = refresh.store_by_month(warehouse, earlier, "fact_order_items")
+    table = store_by_month(warehouse, "fact_order_items", earlier["fact_order_items"])
     before = table.partitions()
 
     for _ in range(2):
         assert refresh.refresh_line_months(table, star, star["raw_orders"].where(arrives)) == {202311}
-        assert_same_rows(table.read().drop(refresh.MONTH).collect(), stated_rows(extract, "fact_order_items"))
+        assert_same_rows(table.read().drop(MONTH).collect(), stated_rows(extract, "fact_order_items"))
     assert {month for month, folder in table.partitions().items() if folder != before[month]} == {202311}

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmart.ingest.control import AuditLog
+from starmart.sources.extracts import stream_table
 from starmart.sources.feeds import DATED_ORDERS, LOADED_AT, ORDERS
 from starmart.streaming import jobs, order_loads, sinks
 from starmart.streaming.order_loads import start_order_loads
+from starmart.streaming.orders import latest_status
 from tests import marketplace
 from tests.support import assert_same_rows, rows_of, stated_rows, values_of
 
@@ -71,6 +73,21 @@ def test_the_result_does_not_depend_on_order_batching_or_restarts(spark, warehou
     assert_same_rows(result.collect(), stated_rows(extract, job.__name__))
 
 
+def test_a_running_stream_keeps_the_sql_view_current_through_compactions(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    extract, changes = marketplace.write_extract({}, tmp_path), marketplace.rough_tables()["order_extracts"]
+    statuses = latest_status(stream_table(spark, extract, "order_extracts"))
+    query = sinks.UpsertSink(statuses, warehouse, "order_status", ["order_id"]).start(every="100 milliseconds")
+    try:
+        for piece in range(3):
+            marketplace.add_file(tmp_path, "order_extracts", changes[piece::3])
+            query.processAllAvailable()
+            current = spark.table(warehouse.name_of("live", "order_status")).drop("batch_id")
+            assert_same_rows(current.collect(), stated_rows(extract, "stream_latest_order_status"))
+    finally:
+        query.stop()
+
+
 def test_a_punctual_copy_that_is_read_last_takes_back_a_late_arrival(spark, warehouse, tmp_path):
     counts = []
     for received in (9, 3, 2):

@@ -50,6 +50,17 @@ def test_a_named_batch_is_appended_once(spark, warehouse):
     assert values_of(spark.table(table.name), "id") == [0, 0]
 
 
+def test_writes_that_would_hide_stored_rows_are_refused(spark, warehouse):
+    table, rows = warehouse.table("marts", "sales"), monthly(spark, ("kept", 1))
+    table.replace(rows)
+
+    for batch in ("month=2", "_hidden"):
+        with pytest.raises(ValueError, match="cannot name a batch"):
+            table.append(rows, batch)
+    with pytest.raises(ValueError, match="replace it whole first"):
+        warehouse.partitioned_table("marts", "sales", "month").replace_partitions(rows)
+
+
 def test_a_rebuilt_table_may_change_its_columns(spark, warehouse):
     warehouse.table("marts", "numbers").replace(spark.range(1))
     warehouse.table("marts", "numbers").replace(spark.range(1).selectExpr("id", "'new' AS label"))
@@ -103,9 +114,10 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
 def test_replacing_a_partitioned_table_empties_the_months_that_are_gone(spark, warehouse):
     table = warehouse.partitioned_table("marts", "sales", "month")
     table.replace(monthly(spark, ("old", 1), ("undated", None)))
-    table.replace(monthly(spark, ("new", 2)))
 
-    assert rows_of(warehouse.partitioned_table("marts", "sales", "month").read()) == [("new", 2)]
+    for rows in ([("new", 2)], []):
+        table.replace(monthly(spark, *rows))
+        assert rows_of(warehouse.stored_table("marts", "sales").read(), "name", "month") == rows
 
 
 def test_merges_commute_repeat_and_survive_compaction(spark, warehouse):
