@@ -5,6 +5,7 @@ seller shows as a null key. Customers grow with orders, so no dimension is broad
 small. Every fact is dated by its order's purchase.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from starmart.functions.dates import date_key, hours_between, month_of_date_key
 from starmart.functions.keys import surrogate_key
 from starmart.functions.measures import money
 from starmart.models.rules import LINE_TOTAL
-from starmart.operators.joins import left_join, lookup
+from starmart.operators.joins import lookup, spread_join
 
 # The column that a large fact is partitioned by.
 MONTH = "purchase_month"
@@ -97,9 +98,11 @@ def fact_order_items(
     These are the rows of ``int_order_items_enriched``. Starting from its inputs lets the customer be looked up once
     per order, which saves a shuffle of all the lines.
     """
-    lines = lookup(stg_order_items, _keyed_orders(stg_orders, dim_customers), "order_id", "inner")
-    lines = _with_key(lines, dim_products, "product")
-    return _with_key(lines, dim_sellers, "seller").select(
+    orders, varying = _keyed_orders(stg_orders, dim_customers), ("order_id", "product_id", "price")
+    lines = spread_join(stg_order_items, orders, "order_id", "inner", spread_by=varying)
+    for entity, dimension in (("product", dim_products), ("seller", dim_sellers)):
+        lines = _with_key(lines, dimension, entity, spread_by=varying, keys_from=stg_order_items)
+    return lines.select(
         surrogate_key("order_id", "order_item_id").alias("order_item_key"),
         "order_id",
         "order_item_id",
@@ -116,7 +119,7 @@ def fact_order_items(
 
 def fact_payments(stg_order_payments: DataFrame, stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One row per payment. A payment of an unknown order stays, without customer and date."""
-    return _with_order_keys(stg_order_payments, stg_orders, dim_customers).select(
+    return _with_order_keys(stg_order_payments, stg_orders, dim_customers, spread_by=["payment_value"]).select(
         surrogate_key("order_id", "payment_sequential").alias("payment_key"),
         "order_id",
         "payment_sequential",
@@ -132,7 +135,7 @@ def fact_reviews(stg_order_reviews: DataFrame, stg_orders: DataFrame, dim_custom
     """One row per review. A review of an unknown order stays, without customer and date."""
     # The flag is taken before the join, so that the messages are not shuffled.
     reviews = stg_order_reviews.withColumn("has_comment", F.col("review_comment_message").isNotNull())
-    return _with_order_keys(reviews, stg_orders, dim_customers).select(
+    return _with_order_keys(reviews, stg_orders, dim_customers, spread_by=["review_id"]).select(
         surrogate_key("review_id").alias("review_key"),
         "review_id",
         "order_id",
@@ -180,15 +183,23 @@ def _order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame, revi
     )
 
 
-def _with_key(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
-    return left_join(rows, dimension.select(f"{entity}_id", f"{entity}_key"), f"{entity}_id")
+def _with_key(
+    rows: DataFrame, dimension: DataFrame, entity: str, spread_by: Sequence[str], keys_from: DataFrame
+) -> DataFrame:
+    keys = dimension.select(f"{entity}_id", f"{entity}_key")
+    return spread_join(rows, keys, f"{entity}_id", spread_by=spread_by, keys_from=keys_from)
 
 
 def _keyed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return _with_key(orders, customers, "customer").withColumn("order_purchase_date_key", date_key("order_purchase_ts"))
+    return _with_key(_dated(orders), customers, "customer", spread_by=["order_id"], keys_from=orders)
 
 
-def _with_order_keys(rows: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def _with_order_keys(rows: DataFrame, orders: DataFrame, customers: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add the customer and date keys of each row's order, which are null if the order is unknown."""
-    purchases = orders.select("order_id", "customer_id", "order_purchase_ts")
-    return _keyed_orders(left_join(rows, purchases, "order_id"), customers)
+    purchases = _dated(orders).select("order_id", "customer_id", "order_purchase_date_key")
+    rows = spread_join(rows, purchases, "order_id", spread_by=spread_by)
+    return _with_key(rows, customers, "customer", spread_by, keys_from=orders)
+
+
+def _dated(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("order_purchase_date_key", date_key("order_purchase_ts"))

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot in a table if it has about this many rows there. A sample of this share of the rows finds such keys.
+from starmart.runtime import concurrently
+
+# A key is hot if it has about this many rows of a table. A sample of this share of the rows finds such keys.
 HOT_KEY_ROWS = 10_000
 _SAMPLED_SHARE = 0.01
-# Beyond this many hot keys, each of the others holds too small a share of the table to matter.
-_MOST_HOT_KEYS = 1000
+# Beyond this many hot keys, each of the others holds too small a share of the table to need special treatment.
+_MOST_HOT_KEYS = 200
+# Rows take about this many times more memory than their compressed files.
+_EXPANSION = 4
 
 
 def lookup(
@@ -36,18 +40,40 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
-def left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left ``lookup`` in a table that may itself repeat one key in much of its rows.
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    spread_by: Sequence[str],
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left ``lookup`` that first samples both sides for hot keys. They never change the result.
+
+    The rows of a key that is hot in ``rows`` are salted by their ``spread_by`` columns, which helps also where the
+    skew stays below adaptive execution's thresholds. If ``rows`` is costly, ``keys_from`` is sampled in its place.
 
-    Spark cannot split the right side of an outer join. But a row whose key is hot there is sure to find a match, so
-    it can take an inner join, of which Spark splits both sides. Which keys count as hot never changes the result.
+    Spark cannot split the right side of an outer join. But a row whose key is hot in ``table`` is sure to find a
+    match, so it takes an inner join, of which Spark splits both sides.
     """
-    hot_keys = [] if _is_small(table) else _hot_keys(table, key)
-    if not hot_keys:
-        return lookup(rows, table, key)
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot_keys)
-    hot = lookup(rows.where(is_hot), table.where(is_hot), key, "inner")
-    return lookup(rows.where(~is_hot), table.where(~is_hot), key).unionByName(hot)
+    if _is_small(table):
+        return lookup(rows, table, key, how)
+    sides = [rows if keys_from is None else keys_from, table if how == "left" else None]
+    frequent, repeated = concurrently(table.sparkSession, lambda side: _hot_keys(side, key), sides)
+
+    on = [key]
+    if frequent:
+        partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(F.col(key).isin(frequent), 4 * partitions).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        on.append("_salt")
+    if not repeated:
+        return lookup(rows, table, on, how).drop("_salt")
+    is_repeated = F.col(key).isNotNull() & F.col(key).isin(repeated)
+    matched = lookup(rows.where(is_repeated), table.where(is_repeated), on, "inner")
+    return lookup(rows.where(~is_repeated), table.where(~is_repeated), on, how).unionByName(matched).drop("_salt")
 
 
 def least_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:
@@ -58,7 +84,9 @@ def least_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:
     return table.groupBy(key).agg(*(F.min(column).alias(name) for name, column in columns.items()))
 
 
-def _hot_keys(table: DataFrame, key: str) -> list:
+def _hot_keys(table: DataFrame | None, key: str) -> list:
+    if table is None or table.isStreaming:
+        return []
     counts = table.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("_rows"))
     return [row[key] for row in hottest.take(_MOST_HOT_KEYS)]
@@ -68,4 +96,4 @@ def _is_small(table: DataFrame) -> bool:
     """Whether all that the table is computed from would fit within the session's limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) <= limit
+    return _EXPANSION * sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) <= limit

@@ -6,15 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.models.star import MODELS, Star
-from starmart.operators.joins import least_per_key, left_join, lookup
+from starmart.models.star import FACTS, MODELS, Star
+from starmart.operators import joins
+from starmart.operators.joins import least_per_key, lookup, spread_join
 from starmart.quality.assertions import run_assertions
 from starmart.quality.checks import feed_checks, run_checks
 from starmart.quality.suite import STAGING_ASSERTIONS
 from starmart.reports import jobs as reports
 from starmart.runtime import shared_folder, stored
 from starmart.sources.feeds import ORDERS
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import assert_same_rows, final_plan, settings, stated_rows
 
 # Adaptive execution's size limits, scaled down so that a few megabytes count as large.
 SMALL_CLUSTER = {
@@ -53,15 +54,35 @@ def test_a_lookup_spreads_a_key_that_a_plain_join_sends_to_one_task(spark, skewe
     assert largest_task(lookup(skewed, table, "key")) <= 20_000
 
 
-def test_a_left_join_also_spreads_a_key_that_is_hot_on_its_right(spark, skewed):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_key_that_is_hot_in_the_rows_is_salted_without_adaptive_execution(spark, skewed, how):
+    table = spark.range(4000).selectExpr("nullif(id % 3000, 7) AS key", "id")
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plain, spread = skewed.join(table, "key", how), spread_join(skewed, table, "key", how, spread_by=["payload"])
+        assert largest_task(plain) >= 200_000
+        assert largest_task(spread) <= 40_000
+        assert spread.exceptAll(plain).isEmpty() and plain.exceptAll(spread).isEmpty()
+
+
+def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_spread_too(spark, skewed):
     rows = spark.range(6000).selectExpr("nullif(id, 7) AS key")
-    plain, spread = rows.join(skewed, "key", "left"), left_join(rows, skewed, "key")
+    plain, spread = rows.join(skewed, "key", "left"), spread_join(rows, skewed, "key", spread_by=["key"])
 
     assert largest_task(plain) >= 100_000
     assert largest_task(spread) <= 20_000
     assert spread.exceptAll(plain).isEmpty() and plain.exceptAll(spread).isEmpty()
 
 
+@pytest.mark.parametrize("fact", FACTS)
+def test_the_facts_are_the_same_when_keys_count_as_hot(spark, rough_extract, monkeypatch, fact):
+    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(Star.open(spark, rough_extract)[fact].collect(), stated_rows(rough_extract, fact))
+
+
 def test_no_model_leaves_the_jvm_or_forces_a_broadcast(spark, star):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for name in MODELS:
