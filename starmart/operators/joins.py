@@ -1,8 +1,9 @@
 """Joins that survive a hot key."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.runtime import concurrently
@@ -12,6 +13,8 @@ HOT_KEY_ROWS = 10_000
 _SAMPLED_SHARE = 0.01
 # Beyond this many hot keys, each of the others holds too small a share of the table to need special treatment.
 _MOST_HOT_KEYS = 200
+# Salts fall on partitions at random, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 8
 # Rows take about this many times more memory than their compressed files.
 _EXPANSION = 4
 
@@ -64,14 +67,13 @@ def spread_join(
 
     on = [key]
     if frequent:
-        partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.col(key).isin(frequent), 4 * partitions).otherwise(1)
+        salts = _salts(key, frequent, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on.append("_salt")
     if not repeated:
         return lookup(rows, table, on, how).drop("_salt")
-    is_repeated = F.col(key).isNotNull() & F.col(key).isin(repeated)
+    is_repeated = F.col(key).isNotNull() & F.col(key).isin(*repeated)
     matched = lookup(rows.where(is_repeated), table.where(is_repeated), on, "inner")
     return lookup(rows.where(~is_repeated), table.where(~is_repeated), on, how).unionByName(matched).drop("_salt")
 
@@ -84,12 +86,20 @@ def least_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:
     return table.groupBy(key).agg(*(F.min(column).alias(name) for name, column in columns.items()))
 
 
-def _hot_keys(table: DataFrame | None, key: str) -> list:
+def _hot_keys(table: DataFrame | None, key: str) -> dict[object, int]:
+    """The hot keys, and their rows in the sample."""
     if table is None or table.isStreaming:
-        return []
+        return {}
     counts = table.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("_rows"))
-    return [row[key] for row in hottest.take(_MOST_HOT_KEYS)]
+    return dict(hottest.take(_MOST_HOT_KEYS))
+
+
+def _salts(key: str, hot_keys: Mapping[object, int], partitions: int) -> Column:
+    """How many salts a row's key gets. The hot keys share a fixed number by their size, which bounds the copies."""
+    per_row = _SALTS_PER_PARTITION * partitions / sum(hot_keys.values())
+    shares = F.map_from_arrays(F.lit(list(hot_keys)), F.lit([math.ceil(rows * per_row) for rows in hot_keys.values()]))
+    return F.when(F.col(key).isin(*hot_keys), shares[F.col(key)]).otherwise(1)
 
 
 def _is_small(table: DataFrame) -> bool:

@@ -26,7 +26,7 @@ def start_order_loads(
     A delivery is a folder ``extract_date=<yyyy-MM-dd>`` of headed CSV files, moved into the inbox once it is
     complete. It is judged whole and alone, and only once, even if its micro-batch is replayed. A refused delivery is
     audited and does not hold up later ones; its files stay where they are, and mended files put beside them under
-    new names are another try.
+    new names are another try. A delivery without any record goes unnoticed.
 
     Files whose quoted fields may span lines are read by one task each. If the sender never does that, switch
     ``multi_line`` off, and Spark splits large files too.

@@ -13,11 +13,12 @@ import pytest
 from starmart import plain_sql
 from starmart.clock import CALENDAR_START
 from starmart.learning import jobs
+from starmart.learning.fitting import feature_vector, with_estimate, with_probability
 from starmart.learning.jobs import DEFAULT_CUTOFF
 from starmart.learning.segments import segment
 from starmart.operators.frames import small_frame
 from tests import marketplace
-from tests.support import assert_same_rows, database_over, rows_of, stated_rows
+from tests.support import assert_same_rows, database_over, rows_of, stated_rows, values_of
 
 FIRST_FORECAST_DAY = date(2024, 6, 3)
 
@@ -170,6 +171,25 @@ def test_every_buyer_gets_ten_new_products_or_all_that_are_left(spark, awkward_e
         assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
 
 
+@pytest.mark.parametrize(
+    "examples",
+    [
+        pytest.param([(True, 1.0)], id="one row"),
+        pytest.param([(True, None), (False, None)], id="nothing known"),
+        pytest.param([(True, 2.0), (False, 2.0), (False, 2.0)], id="nothing varies"),
+        pytest.param([(True, 5.0), (False, 1.0)], id="two rows"),
+        pytest.param([(x > 50, x * 1e9) for x in range(100)], id="perfectly separated"),
+    ],
+)
+def test_linear_models_answer_however_little_there_is_to_learn(spark, examples):
+    features = feature_vector(["x", "2 * x", "0"])
+    training = small_frame(spark, examples, "label boolean, x double").withColumn("features", features)
+    scored = small_frame(spark, [(None,), (-1e12,), (3.0,), (1e12,)], "x double").withColumn("features", features)
+
+    assert all(0 <= value <= 1 for value in values_of(with_probability(training, scored, "answer"), "answer"))
+    assert all(map(math.isfinite, values_of(with_estimate(training, scored, "answer"), "answer")))
+
+
 @pytest.mark.parametrize(("spends", "segments"), [([], []), ([-5, 0, 0], [1, 1, 1]), ([90, 5, 90, 5], [2, 1, 2, 1])])
 def test_equal_persons_share_a_segment_and_no_number_is_skipped(spark, spends, segments):
     people = [(f"u{number}", 3, 1, Decimal(spend)) for number, spend in enumerate(spends)]
