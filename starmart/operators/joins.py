@@ -87,8 +87,8 @@ def least_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:
 
 
 def _hot_keys(table: DataFrame | None, key: str) -> dict[object, int]:
-    """The hot keys, and their rows in the sample."""
-    if table is None or table.isStreaming:
+    """The hot keys, and their rows in the sample. A stream cannot be sampled, and a small table need not be."""
+    if table is None or table.isStreaming or _is_small(table):
         return {}
     counts = table.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("_rows"))
