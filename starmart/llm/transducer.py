@@ -2,15 +2,20 @@
 
 import codecs
 import json
+import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 # The pieces of a byte-level tokenizer; no merge crosses from one to the next.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Below this range, all recent versions of Unicode agree on what is a letter or a number.
+_UNSETTLED = regex.compile(r"[^\x00-\u0377]")
 # The bytes that a vocabulary writes as themselves. The others are written as the characters from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -90,7 +95,7 @@ class Encoder:
         """Yield the ids of the chunks' concatenation, as soon as no later chunk can change them."""
         pending, unstable = "", b""
         for text, is_last, following in self._between_added_tokens(chunks):
-            pieces = _PIECES.findall(pending + text)
+            pieces = _pieces(pending + text)
             # More text can extend the last piece, or join the last two into a contraction.
             held = 0 if is_last or not pieces else 1 if len(pieces[-1]) > self._window else min(2, len(pieces))
             pieces, pending = pieces[: len(pieces) - held], "".join(pieces[len(pieces) - held :])
@@ -158,6 +163,13 @@ class _PieceCache(dict):
         return ids
 
 
+def _pieces(text: str) -> list[str]:
+    """Engines disagree on the newest letters, so text with any is split by the one that defines the format."""
+    if "Cn" in map(unicodedata.category, set(_UNSETTLED.findall(text))):
+        return [piece for piece, _ in Split(Regex(_PIECES.pattern), "isolated").pre_tokenize_str(text)]
+    return _PIECES.findall(text)
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     added = settings.get("added_tokens", [])
