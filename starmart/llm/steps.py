@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +12,20 @@ from starmart.runtime import scratch_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Writers and readers each hold a row group in memory.
+_ROW_GROUP_BYTES = 32 << 20
+
+# For each session, the values that its unfinished writes found in that setting.
+_earlier_values: dict[SparkSession, list[str]] = {}
+_lock = Lock()
 
 
 def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` into the shared folder as Parquet, and free the shuffle files that this took."""
     spark = frame.sparkSession
     folder = folder or scratch_folder(spark, "corpus")
-    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        frame.write.option("parquet.block.size", 32 << 20).parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+    with _freeing_shuffle_files(spark):
+        frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -35,3 +38,18 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     finally:
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps shuffle files until a garbage collection. The last of concurrent writes restores that."""
+    with _lock:
+        _earlier_values.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_FREE_SHUFFLE_FILES, _earlier_values[spark].pop())
+            if not _earlier_values[spark]:
+                del _earlier_values[spark]
