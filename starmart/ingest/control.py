@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from threading import Lock
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ WATERMARKS_SCHEMA = (
     "source_table string, watermark_column string, last_watermark_value timestamp_ntz, "
     "last_run_at timestamp_ntz, last_run_row_count bigint, last_run_status string"
 )
+_Watermark = Row(*(column.split()[0] for column in WATERMARKS_SCHEMA.split(", ")))
 CHECK_LOG_SCHEMA = (
     "id bigint, check_name string, table_name string, run_at timestamp_ntz, "
     "passed boolean, failed_rows bigint, details string"
@@ -96,10 +98,12 @@ class Watermarks:
         self.table = warehouse.table("meta", "load_watermarks", WATERMARKS_SCHEMA)
         self._warehouse = warehouse
         self._lock = Lock()
+        self._known: tuple[list[str], dict[str, Row]] = ([], {})
 
     def value(self, feed: Feed) -> datetime | None:
-        row = self._stored().get(feed.source_table)
-        return row.last_watermark_value if row else None
+        with self._lock:
+            row = self._stored().get(feed.source_table)
+        return row and row.last_watermark_value
 
     def seed(self, feed: Feed) -> None:
         """Start the feed at the first watermark, unless it has one."""
@@ -110,11 +114,14 @@ class Watermarks:
         self._store(feed, value, self._warehouse.clock(), row_count, "success")
 
     def _stored(self) -> dict[str, Row]:
-        return {row.source_table: row for row in self.table.read().collect()} if self.table.batches() else {}
+        """Every write has a name of its own, so the rows are read only if storage holds one that is not known yet."""
+        if (batches := self.table.batches()) != self._known[0]:
+            self._known = batches, {row.source_table: row for row in self.table.read().collect()}
+        return self._known[1]
 
     def _store(self, feed: Feed, *state) -> None:
-        values = (feed.source_table, feed.watermark_column, *state)
-        row = small_frame(self._warehouse.spark, [values], WATERMARKS_SCHEMA)
         with self._lock:
-            others = self.table.read().where(F.col("source_table") != feed.source_table)
-            self.table.replace(others.union(row).coalesce(1))
+            rows = self._stored() | {feed.source_table: _Watermark(feed.source_table, feed.watermark_column, *state)}
+            frame, batch = small_frame(self._warehouse.spark, list(rows.values()), WATERMARKS_SCHEMA), uuid4().hex
+            self.table.replace(frame.coalesce(1), batch)
+            self._known = [batch], rows

@@ -13,8 +13,9 @@ from starmart.functions.dates import moment
 from starmart.ingest import sampling, setup
 from starmart.ingest.control import CheckLog, LoadOutcome
 from starmart.ingest.current_orders import CurrentOrders
+from starmart.ingest.dated_files import DatedFiles
 from starmart.ingest.dropped_rows import dropped_rows
-from starmart.ingest.loader import Loader, dated_files
+from starmart.ingest.loader import Loader
 from starmart.ingest.quarantine import good_rows, load_good_rows, quarantine_table
 from starmart.ingest.restart_drill import load_with_stops
 from starmart.ingest.snapshot_diff import snapshot_changes
@@ -150,7 +151,7 @@ def upsert_order_updates(
     """Merge the dated order files into the orders received before ``start``, and return each order's last state."""
     current = CurrentOrders(warehouse or Warehouse.scratch(spark))
     history = read_table(spark, folder, ORDERS.landing_name).where(F.col(LOADED_AT) < moment(start))
-    files = {None: history} | dated_files(read_table(spark, folder, "order_extracts"))
+    files = {None: history, **DatedFiles(read_table(spark, folder, "order_extracts"))}
     # The newest date wins whenever it is merged, so a backlog of files need not be merged in order.
     concurrently(spark, lambda day: current.merge_file(files[day], day), files)
     current.compact()
@@ -187,6 +188,6 @@ def sample_orders_with_children(
 
 def _load_dated_files(warehouse: Warehouse, folder: str) -> Loader:
     loader = Loader(warehouse, [DATED_ORDERS])
-    for day, rows in dated_files(read_table(warehouse.spark, folder, "order_extracts")).items():
+    for day, rows in DatedFiles(read_table(warehouse.spark, folder, "order_extracts")).items():
         loader.load(DATED_ORDERS, rows, delivery=day.isoformat())
     return loader

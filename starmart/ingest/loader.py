@@ -7,8 +7,10 @@ The landed batch and the audit row share the load's id, and the audit row is wri
 one thus marks a load that stopped midway, and the next load finishes it before reading the watermark.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
@@ -24,11 +26,13 @@ from starmart.operators.frames import union_all
 from starmart.quality.checks import Check, feed_checks, run_checks
 from starmart.runtime import concurrently
 from starmart.sources.csv_files import read_delivery
-from starmart.sources.csv_records import PROBLEM
+from starmart.sources.csv_records import ORIGIN, ORIGIN_TYPE, PROBLEM
 from starmart.sources.feeds import FEEDS, LOADED_AT, Feed
 from starmart.sources.tables import Staged
 from starmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _READABLE = "readable_records"
 _UNREADABLE_DETAILS = "{failed} records with an unknown column, extra fields or a bad value"
 
@@ -52,18 +56,27 @@ class Loader:
         self.check_log = CheckLog(warehouse)
         self.watermarks = Watermarks(warehouse)
         self._extra_checks = extra_checks or {}
+        self._in_order: set[str] = set()
 
     def load_folder(self, folder: str, full_refresh: bool = False) -> dict[str, LoadOutcome]:
         """Load the CSV files of every feed that has some in ``folder``. A failed feed does not stop the others."""
         return self.for_each_delivery(folder, partial(self.load, full_refresh=full_refresh))
 
     def for_each_delivery(self, folder: str, load: Callable[[Feed, DataFrame], LoadOutcome]) -> dict[str, LoadOutcome]:
-        """Hand the records of every feed that has files in ``folder`` to ``load``, side by side."""
+        """Hand the records of every feed that has files in ``folder`` to ``load``, side by side.
+
+        A feed whose files cannot be read at all is audited and returned as failed, like one that is refused.
+        """
         spark = self.warehouse.spark
 
         def load_files(feed: Feed) -> LoadOutcome | None:
-            rows = read_delivery(spark, folder, feed)
-            return None if rows is None else load(feed, rows)
+            try:
+                with self.auditing_errors(feed):
+                    rows = read_delivery(spark, folder, feed)
+                return None if rows is None else load(feed, rows)
+            except Exception as error:
+                log.exception("Feed %s could not be loaded", feed.name)
+                return _failure(error)
 
         outcomes = concurrently(spark, load_files, self.feeds)
         return {feed.name: outcome for feed, outcome in zip(self.feeds, outcomes) if outcome}
@@ -75,30 +88,25 @@ class Loader:
         the others unchecked; with ``full_refresh`` it replaces the table and resets the watermark, even backwards.
         A named ``delivery`` is judged only once: loading it again returns the first outcome and changes nothing.
         """
-        self._finish_interrupted_loads(feed)
+        # Only at first, and after a load that raised, can there be one to finish.
+        if feed.name not in self._in_order:
+            self._finish_interrupted_loads(feed)
+        self._in_order.discard(feed.name)
         load_id = new_load_id(feed, delivery)
-        if earlier := self.audit_log.outcome_of(load_id):
-            return earlier
+        outcome = self.audit_log.outcome_of(load_id) or self._gate_and_land(feed, rows, full_refresh, load_id)
+        self._in_order.add(feed.name)
+        return outcome
 
+    @contextmanager
+    def auditing_errors(self, feed: Feed) -> Iterator[None]:
+        """Audit an error as a failed load, without the load's id: the delivery was not judged, and may come again."""
         started = self.warehouse.clock()
-        appending = feed.watermark_column is not None and not full_refresh
         try:
-            batch = self._stage(feed, rows, appending, started)
-            results = self._check(feed, batch, absent=set(feed.columns).difference(rows.columns))
+            yield
         except Exception as error:
-            # Audited without the load's id: an error says nothing about the delivery, which may be tried again.
-            self.audit_log.record(feed, None, started, LoadOutcome(None, 0, None, "failed", _first_line(error)))
+            self.audit_log.record(feed, None, started, _failure(error))
             raise
 
-        verdict = results[0]
-        if not verdict.gate_passed:
-            message = "; ".join(f"{result.check_name}: {result.details}" for result in results if not result.passed)
-            refused = LoadOutcome(verdict.row_count, 0, verdict.rows_rejected, "failed", message)
-            return self.record(feed, load_id, started, refused)
-        self.publish(feed, batch, load_id, appending, verdict.row_count)
-        landed = LoadOutcome(verdict.row_count, verdict.row_count, 0, "success")
-        return self.record(feed, load_id, started, landed, verdict.newest)
-
     def publish(self, feed: Feed, batch: Staged, load_id: str, appending: bool, row_count: int) -> None:
         """Make an accepted batch visible in the landing table."""
         table = self.warehouse.landing_table(feed)
@@ -126,22 +134,45 @@ class Loader:
         loads = self.audit_log.table.read().select("source_table", *LoadOutcome._fields)
         return loads.join(landed, "source_table", "left").fillna(0, "landed_rows")
 
+    def _gate_and_land(self, feed: Feed, rows: DataFrame, full_refresh: bool, load_id: str) -> LoadOutcome:
+        started = self.warehouse.clock()
+        appending = feed.watermark_column is not None and not full_refresh
+        with self.auditing_errors(feed):
+            batch = self._stage(feed, rows, appending, started)
+            results = self._check(feed, batch, absent=set(feed.columns).difference(rows.columns))
+
+        row_count, newest = results[-1].row_count, results[-1].newest
+        if failed := [result for result in results if not result.passed]:
+            message = "; ".join(f"{result.check_name}: {result.details}" for result in failed)
+            refused = LoadOutcome(row_count, 0, sum(result.failed_rows for result in failed), "failed", message)
+            return self.record(feed, load_id, started, refused)
+        self.publish(feed, batch, load_id, appending, row_count)
+        return self.record(feed, load_id, started, LoadOutcome(row_count, row_count, 0, "success"), newest)
+
     def _stage(self, feed: Feed, rows: DataFrame, appending: bool, started: datetime) -> Staged:
         batch = conform(rows, feed, started)
-        # Unreadable records, and all records if the column is absent, must reach the gate instead of vanishing here.
+        # Unless it is known to be old, an unreadable record must reach the gate; so must all if the column is absent.
         if appending and feed.watermark_column in rows.columns:
-            is_new = F.col(feed.watermark_column) > moment(self.watermarks.value(feed))
-            batch = batch.where(is_new | F.col(PROBLEM).isNotNull())
-        return self.warehouse.landing_table(feed).stage(batch)
+            value = F.coalesce(feed.watermark_column, f"{ORIGIN}.watermark_value")
+            batch = batch.where(F.coalesce(value > moment(self.watermarks.value(feed)), F.col(PROBLEM).isNotNull()))
+        return self.warehouse.landing_table(feed).stage(batch.drop(ORIGIN))
 
     def _check(self, feed: Feed, batch: Staged, absent: set[str]) -> list[Row]:
-        """Run and log the feed's checks. The loader's own check for unreadable records is logged only if it fails."""
+        """Run and log the feed's checks. The last, for unreadable records, is logged only if it fails."""
         readable = Check(_READABLE, F.count(PROBLEM), _UNREADABLE_DETAILS)
         checks = [*feed_checks(feed), *self._extra_checks.get(feed.name, ()), readable]
         newest = moment(None) if feed.watermark_column in absent else newest_value(feed)
-        report = run_checks(batch.read().drop(*absent), checks, measures={"newest": newest})
-        results = report.withColumn("table_name", F.lit(feed.name)).collect()
-        self.check_log.record([result for result in results if result.check_name != _READABLE or not result.passed])
+
+        def run(rows: DataFrame) -> list[Row]:
+            return run_checks(rows, checks, measures={"newest": newest, "table_name": F.lit(feed.name)}).collect()
+
+        rows = batch.read().drop(*absent)
+        results = run(rows)
+        if not results[-1].passed:
+            # The nulls of an unreadable record are not in the file, so checks of columns must not see them.
+            again = run(rows.where(F.col(PROBLEM).isNull()))
+            results = [second if check.columns else first for check, first, second in zip(checks, results, again)]
+        self.check_log.record(results[:-1] if results[-1].passed else results)
         return results
 
     def _finish_interrupted_loads(self, feed: Feed) -> None:
@@ -164,8 +195,8 @@ def newest_value(feed: Feed) -> Column:
 
 
 def conform(rows: DataFrame, feed: Feed, loaded_at: datetime) -> DataFrame:
-    """The rows in the feed's landing columns, matched by name, and ``problem``. An absent column is null."""
-    types = {**feed.columns, PROBLEM: "string"}
+    """The rows in the feed's landing columns, matched by name, with ``problem`` and ``origin``; null if absent."""
+    types = {**feed.columns, PROBLEM: "string", ORIGIN: ORIGIN_TYPE}
     delivered = dict(rows.dtypes)
     if unknown := sorted(set(delivered).difference(types, [LOADED_AT])):
         raise ValueError(f"Feed {feed.name} has no columns {unknown}")
@@ -179,11 +210,6 @@ def conform(rows: DataFrame, feed: Feed, loaded_at: datetime) -> DataFrame:
     return conformed.withColumn(LOADED_AT, moment(loaded_at))
 
 
-def dated_files(extracts: DataFrame) -> dict[date, DataFrame]:
-    """The rows of each ``extract_date``, oldest first. Only the dates are collected."""
-    days = sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect())
-    return {day: extracts.where(f"extract_date = DATE '{day}'") for day in days}
-
-
-def _first_line(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}".splitlines()[0]
+def _failure(error: Exception) -> LoadOutcome:
+    cause = getattr(error, "java_exception", None) or f"{type(error).__name__}: {error}"
+    return LoadOutcome(None, 0, None, "failed", str(cause).splitlines()[0])

@@ -10,22 +10,25 @@ from starmart.ingest.control import LoadOutcome
 from starmart.ingest.loader import Loader, conform, new_load_id, newest_value
 from starmart.operators.joins import lookup
 from starmart.runtime import stored
-from starmart.sources.csv_records import PROBLEM
+from starmart.sources.csv_records import ORIGIN, PROBLEM
 from starmart.sources.feeds import Feed
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
+RECORD_COLUMNS = ("file_name", "csv_header", "csv_text")
+_RECORD_SCHEMA = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
+
 
 def with_reason(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add the first ``reason`` for which a row would fail the feed's gate, or null.
 
     The reasons are ``missing_required``, ``repeated_key`` and ``bad_status``. Every copy of a repeated key is
-    marked, since nothing tells which one is right.
+    marked, since nothing tells which one is right. A CSV record with a ``problem`` has no key to repeat.
     """
     reasons = {f"{column} IS NULL": "missing_required" for column in feed.required}
-    judged = rows
+    judged, readable = rows, rows.where(F.col(PROBLEM).isNull()) if PROBLEM in rows.columns else rows
     if feed.key:
-        repeated = rows.groupBy(*feed.key).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        repeated = readable.groupBy(*feed.key).agg(F.count("*").alias("_copies")).where("_copies > 1")
         # Once stored, the repeated keys have a known size. If they are few, the wide rows are never shuffled.
         judged = lookup(rows, stored(repeated), feed.key, nulls_match=True)
         reasons["_copies > 1"] = "repeated_key"
@@ -40,7 +43,15 @@ def good_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
-    return warehouse.table("quarantine", feed.name, f"{feed.landing_schema}, reason string")
+    """Rows that were set aside, and why. Those from CSV files also have their file's name, header and exact text."""
+    return warehouse.table("quarantine", feed.name, f"{feed.landing_schema}, reason string, {_RECORD_SCHEMA}")
+
+
+def with_record(rows: DataFrame) -> DataFrame:
+    """Replace ``problem`` and ``origin`` with the quarantine's columns. Only a row with a reason keeps its text."""
+    record = {column: F.col(ORIGIN)[column] for column in RECORD_COLUMNS}
+    record["csv_text"] = F.when(F.col("reason").isNotNull(), record["csv_text"])
+    return rows.withColumns(record).drop(PROBLEM, ORIGIN)
 
 
 def load_folder_leniently(loader: Loader, folder: str) -> dict[str, LoadOutcome]:
@@ -52,16 +63,26 @@ def load_good_rows(loader: Loader, feed: Feed, rows: DataFrame) -> LoadOutcome:
     """Replace the feed's landing table with a whole delivery's good rows, and its quarantine with the others.
 
     No watermark applies, but an incremental feed's is reset to what landed. An unreadable CSV record has its
-    problem as the reason. The load is audited as ``partial`` if any row was set aside.
+    problem as the reason. The load is audited as ``partial`` if any row was set aside. A delivery that is unusable
+    as a whole, by its header or for having too few rows, is refused and leaves both tables as they are.
     """
     warehouse, load_id = loader.warehouse, new_load_id(feed)
-    started = warehouse.clock()
-    judged = with_reason(conform(rows, feed, started), feed).withColumn("reason", F.coalesce(PROBLEM, "reason"))
-    landing = warehouse.landing_table(feed)
-    good, bad = landing.stage_apart(judged.drop(PROBLEM), F.col("reason").isNull())
-
-    landed, newest = good.read().agg(F.count("*"), newest_value(feed)).first()
-    rejected = bad.read().count()
+    started, landing = warehouse.clock(), warehouse.landing_table(feed)
+    with loader.auditing_errors(feed):
+        judged = with_reason(conform(rows, feed, started), feed).withColumn("reason", F.coalesce(PROBLEM, "reason"))
+        good, bad = landing.stage_apart(with_record(judged), F.col("reason").isNull())
+        landed, newest = good.read().agg(F.count("*"), newest_value(feed)).first()
+        reasons = dict(bad.read().groupBy("reason").count().collect())
+
+    rejected = sum(reasons.values())
+    missing = sorted({*feed.required, *feed.key}.difference(rows.columns))
+    faults = {
+        "a header has an unknown column": "unknown_column" in reasons,
+        f"missing columns {missing}": missing,
+        f"fewer than {feed.min_rows} rows": landed + rejected < feed.min_rows,
+    }
+    if message := "; ".join(fault for fault, applies in faults.items() if applies):
+        return loader.record(feed, load_id, started, LoadOutcome(landed + rejected, 0, rejected, "failed", message))
     quarantine_table(warehouse, feed).replace(bad, load_id)
     landing.replace(good, load_id)
     outcome = LoadOutcome(landed + rejected, landed, rejected, "partial" if rejected else "success")

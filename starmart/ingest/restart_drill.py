@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.ingest.loader import Loader, dated_files
+from starmart.ingest.dated_files import DatedFiles
+from starmart.ingest.loader import Loader
 from starmart.operators.frames import small_frame
 from starmart.sources.feeds import DATED_ORDERS, Feed
 from starmart.sources.tables import Staged
@@ -43,8 +44,8 @@ def load_with_stops(
     """
     points = iter(stops)
     loader = StoppingLoader(warehouse, [DATED_ORDERS], next(points, None))
-    files = []
-    for day, rows in dated_files(extracts).items():
+    dated, files = DatedFiles(extracts), []
+    for day, rows in dated.items():
         outcome = None
         while outcome is None:
             try:
@@ -59,7 +60,7 @@ def load_with_stops(
         files,
         "extract_date date, rows_extracted bigint, rows_rejected bigint, status string, watermark_after timestamp_ntz",
     )
-    for name, rows in {"rows_in_file": extracts, "landed_rows": warehouse.landing_table(DATED_ORDERS).read()}.items():
+    for name, rows in {"rows_in_file": dated.rows, "landed_rows": warehouse.landing_table(DATED_ORDERS).read()}.items():
         report = report.join(rows.groupBy("extract_date").agg(F.count("*").alias(name)), "extract_date", "left")
     return report.fillna(0, "landed_rows").select(
         "extract_date", "rows_in_file", "rows_extracted", "rows_rejected", "status", "landed_rows", "watermark_after"

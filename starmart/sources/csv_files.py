@@ -1,36 +1,20 @@
 """Reading and writing feeds as headed CSV files, by the rules of ``csv_records``.
 
-Spark binds a CSV schema by position, so the files are scanned as unnamed text fields and named afterwards by their
-own headers. Only the first line of each file is read outside the scan.
+Each file's fields are named by its own header, which is all that is read of it outside Spark's tasks.
 """
 
-import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from starmart.functions.literals import sql_texts
 from starmart.operators.frames import union_all
-from starmart.runtime import concurrently, stored
-from starmart.sources.csv_records import (
-    FIELDS,
-    NAMES,
-    PLAIN_FORMS,
-    PRECISE_FORMS,
-    WIDTH,
-    raw_fields,
-    split_records,
-    typed_rows,
-)
+from starmart.runtime import concurrently
+from starmart.sources.csv_lines import read_record_texts
+from starmart.sources.csv_records import PLAIN_FORMS, PRECISE_FORMS, header_names, parse_records
 from starmart.sources.feeds import Feed
-from starmart.sources.files import Files, escape_pattern
-
-LARGEST_UNSPLIT_FILE = 256 * 2**20
-
-_UNSPLITTABLE_SUFFIXES = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
+from starmart.sources.files import Files
 
 
 def read_delivery(spark: SparkSession, folder: str, feed: Feed) -> DataFrame | None:
@@ -39,35 +23,34 @@ def read_delivery(spark: SparkSession, folder: str, feed: Feed) -> DataFrame | N
     return read_feed(spark, files, feed, PRECISE_FORMS) if files else None
 
 
-def find_feed_files(spark: SparkSession, folder: str, feed: Feed) -> dict[str, int]:
-    """The paths and sizes of a feed's files in a delivery folder.
+def find_feed_files(spark: SparkSession, folder: str, feed: Feed) -> list[str]:
+    """The paths of a feed's files in a delivery folder.
 
     They are ``<feed>.csv``, ``<feed>_<number>.csv``, ``<source>_<feed>_dataset.csv``, any of these compressed, and
     whatever lies in the folder ``<feed>``.
     """
     files = Files(spark, folder)
     names = files.names(folder, f"{{{feed.name},{feed.name}.csv*,{feed.name}_[0-9]*.csv*,*_{feed.name}_dataset.csv*}}")
-    return {path: size for name in names for path, size in files.data_files(f"{folder}/{name}")}
+    return sorted({file.path for name in names for file in files.data_files(f"{folder}/{name}")})
 
 
 def read_feed(
-    spark: SparkSession,
-    sizes: Mapping[str, int],
-    feed: Feed,
-    forms: Mapping[str, str] = PLAIN_FORMS,
-    split_above: int = LARGEST_UNSPLIT_FILE,
+    spark: SparkSession, paths: Sequence[str], feed: Feed, forms: Mapping[str, str] = PLAIN_FORMS
 ) -> DataFrame:
-    """The records of the files that ``find_feed_files`` found, as ``problem`` and the feed's columns.
+    """The records of one or more files, as ``origin``, ``problem`` and the feed's columns.
 
-    A column that no header names is left out, so that the gate can report it as missing. A file of more than
-    ``split_above`` bytes is read by many tasks, even if its quoted fields span lines.
+    A column that no header names is left out, so that the gate can report it as missing. Blank lines outside quotes
+    are skipped, also before the header. A large file is read by many tasks, even if its quoted fields span lines.
     """
     alike = defaultdict(list)
-    for path, header in first_lines(spark, list(sizes)).items():
-        large = sizes[path] > split_above and not path.endswith(_UNSPLITTABLE_SUFFIXES)
-        alike[header, large].append(escape_pattern(path))
-    scans = [(header, _scan(spark, paths, feed, header, large)) for (header, large), paths in alike.items()]
-    return rows_by_header(scans, feed, forms)
+    for path, (header, line_end) in zip(paths, concurrently(spark, Files(spark, paths[0]).first_line, paths)):
+        alike[header, line_end[-1:] or "\n"].append(path)
+    records = union_all(
+        read_record_texts(spark, files, header, separator).withColumn("csv_header", F.lit(header))
+        for (header, separator), files in alike.items()
+    )
+    absent = set(feed.columns).difference(*(header_names(header) for header, _ in alike))
+    return parse_records(records, feed, forms).drop(*absent)
 
 
 def write_feed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -80,78 +63,3 @@ def write_feed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
     ).csv(folder)
-
-
-def first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    return dict(zip(paths, concurrently(spark, Files(spark, paths[0]).first_line, paths)))
-
-
-def scan_fields(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], feed: Feed, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Each record's unnamed fields and their number, beside the expressions in ``keep``."""
-    fields = [f"_field{index}" for index in range(len(feed.columns))]
-    scan = (
-        reader.schema(", ".join(f"{column} string" for column in (*fields, "_uneven")))
-        .options(header=True, escape='"', columnNameOfCorruptRecord="_uneven", columnPruning=False)
-        .csv(paths)
-    )
-    # Spark hands over the text of a record whose fields are not as many as the schema's.
-    parsed = f"array({', '.join(fields)})"
-    width = f"size(if(_uneven IS NULL, {parsed}, {raw_fields('_uneven')}))"
-    return scan.selectExpr(*keep, f"{parsed} AS {FIELDS}", f"{width} AS {WIDTH}")
-
-
-def rows_by_header(scans: Sequence[tuple[str, DataFrame]], feed: Feed, forms: Mapping[str, str]) -> DataFrame:
-    """Typed rows from pairs of a header line and the scanned fields of the files that start with it."""
-    headers = [next(csv.reader([line])) for line, _ in scans]
-    split = union_all(
-        scan.selectExpr("*", f"CAST(array({sql_texts(names)}) AS ARRAY<STRING>) AS {NAMES}")
-        for names, (_, scan) in zip(headers, scans)
-    )
-    return typed_rows(split, feed, forms).drop(*set(feed.columns).difference(*headers))
-
-
-def _scan(spark: SparkSession, paths: list[str], feed: Feed, header: str, large: bool) -> DataFrame:
-    line_end = header.removeprefix(header.rstrip("\r\n")) or "\n"
-    if not large:
-        # Naming the line end keeps the parser from normalising the ones inside quoted fields.
-        return scan_fields(spark.read.options(multiLine=True, lineSep=line_end), paths, feed)
-    lines = spark.read.text(paths, lineSep=line_end).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "value AS line",
-        """(length(value) - length(replace(value, '"'))) % 2 AS open_quotes""",
-    )
-    if lines.where("open_quotes = 1").isEmpty():
-        return scan_fields(spark.read.options(lineSep=line_end), paths, feed)
-    return split_records(_stitch_lines(lines, line_end).withColumn("csv_header", F.lit(""))).drop(NAMES)
-
-
-def _stitch_lines(lines: DataFrame, line_end: str) -> DataFrame:
-    """Put together the records of files that were cut into blocks at arbitrary line ends.
-
-    A line starts a record if an even number of quotes precedes it in its file, which takes well-formed quoting.
-    Quotes are counted within each block, and then carried over from block to block.
-    """
-    # Line numbers rise within a block but depend on how the scan is planned, so they are assigned only once.
-    lines = stored(lines.withColumn("number", F.monotonically_increasing_id()))
-    earlier_lines = Window.partitionBy("file", "block").orderBy("number")
-    earlier_blocks = Window.partitionBy("file").orderBy("block")
-    lines = lines.withColumn("parity", (F.sum("open_quotes").over(earlier_lines) - F.col("open_quotes")) % 2)
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("open_quotes").alias("quotes"), F.sum("parity").alias("odd_lines"), F.count("*").alias("lines"))
-        .withColumn("carried", (F.sum("quotes").over(earlier_blocks) - F.col("quotes")) % 2)
-        .withColumn("starts", F.expr("if(carried = 1, odd_lines, lines - odd_lines)"))
-        .withColumn("records_before", F.sum("starts").over(earlier_blocks) - F.col("starts"))
-    )
-    return (
-        lines.join(blocks, ["file", "block"])
-        .withColumn("record", F.col("records_before") + F.count_if(F.expr("parity = carried")).over(earlier_lines))
-        .where("record > 1")
-        .groupBy("file", "record")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "number", "line"))).alias("lines"))
-        .select(F.array_join("lines.line", line_end).alias("csv_text"))
-        .where("trim(csv_text) <> ''")
-    )

@@ -9,17 +9,22 @@ land is not dropped: it keeps its row, with null columns and a ``problem``, the
 * ``bad_value``: a time or number is in another form, is impossible or does not fit its type.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.literals import sql_texts
+from starmart.functions.literals import sql_text, sql_texts
 from starmart.sources.feeds import DATE, INTEGER, NUMBER, TEXT, TIME, Feed
 
 PROBLEM = "problem"
+PROBLEMS = ("unknown_column", "extra_fields", "bad_value")
 
-# The columns of a split record: its header's names, its unquoted fields, and how many fields it has.
-NAMES, FIELDS, WIDTH = "_names", "_fields", "_width"
+# Where a record of a file came from and what it said, with its watermark value if at least that can be read.
+ORIGIN = "origin"
+ORIGIN_TYPE = f"struct<file_name:string,csv_header:string,csv_text:string,watermark_value:{TIME}>"
+
+# The columns of a split record: its header's names and its unquoted fields.
+NAMES, FIELDS = "_names", "_fields"
 
 # The field values that mean "missing", quoted or not.
 MISSING_VALUE_TOKENS = (
@@ -42,19 +47,22 @@ PRECISE_FORMS = PLAIN_FORMS | {
 }
 
 
-def raw_fields(text: str) -> str:
-    """SQL for a record's fields, quotes included. A quoted field may hold commas, line breaks and doubled quotes."""
-    return f"""regexp_extract_all(concat({text}, ','), '("(?:[^"]++|"")*+"|[^,]*+),')"""
+def header_names(header: str) -> list[str]:
+    return [name.strip('"') for name in header.split(",")]
+
 
+def split_records(records: DataFrame) -> DataFrame:
+    """Replace each record's ``csv_header`` and ``csv_text`` with the columns of a split record.
 
-def split_records(records: DataFrame, header: str = "csv_header", text: str = "csv_text") -> DataFrame:
-    """Replace each record's header line and text with the columns of a split record."""
+    A quoted field may hold commas, line breaks and doubled quotes. A quote anywhere else is an ordinary character.
+    """
+    raw_fields = """regexp_extract_all(concat(csv_text, ','), '("(?:[^"]++|"")*+"[^,]*+|[^,]*+),')"""
     unquote = """field -> if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return records.selectExpr(
-        f"* EXCEPT ({header}, {text})",
-        f"split({header}, ',') AS {NAMES}",
-        f"transform({raw_fields(text)}, {unquote}) AS {FIELDS}",
-    ).selectExpr("*", f"size({FIELDS}) AS {WIDTH}")
+        "* EXCEPT (csv_header, csv_text)",
+        f"""split(btrim(csv_header, '"'), '"*,"*') AS {NAMES}""",
+        f"""if(contains(csv_text, '"'), transform({raw_fields}, {unquote}), split(csv_text, ',')) AS {FIELDS}""",
+    )
 
 
 def with_text_columns(split: DataFrame, feed: Feed) -> DataFrame:
@@ -69,21 +77,30 @@ def with_text_columns(split: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def typed_rows(split: DataFrame, feed: Feed, forms: Mapping[str, str] = PLAIN_FORMS) -> DataFrame:
-    """Split records as their other columns, ``problem`` and the feed's columns."""
-    others = [column for column in split.columns if column not in (NAMES, FIELDS, WIDTH)]
+def typed_rows(
+    split: DataFrame,
+    feed: Feed,
+    forms: Mapping[str, str] = PLAIN_FORMS,
+    ignore_unknown_columns: bool = False,
+    time_patterns: Sequence[str] = (),
+) -> DataFrame:
+    """Split records as their other columns, ``problem`` and the feed's columns.
+
+    ``time_patterns`` are further ways of writing a time, such as ``dd/MM/yyyy HH:mm``.
+    """
+    others = [column for column in split.columns if column not in (NAMES, FIELDS, ORIGIN)]
     parsed = {column: f"_parsed_{column}" for column, data_type in feed.columns.items() if data_type != TEXT}
-    parsers = [
-        rf"if({column} RLIKE r'\A{forms[feed.columns[column]]}\z', try_cast({column} AS {feed.columns[column]}), NULL)"
-        f" AS {name}"
-        for column, name in parsed.items()
-    ]
+    parsers = [f"{_parser(name, feed.columns[name], forms, time_patterns)} AS {parsed[name]}" for name in parsed]
     unparsed = [f"({column} IS NOT NULL AND {name} IS NULL)" for column, name in parsed.items()]
+    has_unknown = f"size(array_except({NAMES}, array({sql_texts(feed.columns)}))) > 0"
     problem = f"""
-        CASE WHEN size(array_except({NAMES}, array({sql_texts(feed.columns)}))) > 0 THEN 'unknown_column'
-             WHEN {WIDTH} > size({NAMES}) THEN 'extra_fields'
+        CASE WHEN {not ignore_unknown_columns} AND {has_unknown} THEN 'unknown_column'
+             WHEN size({FIELDS}) > size({NAMES}) THEN 'extra_fields'
              WHEN {" OR ".join(unparsed) or "false"} THEN 'bad_value' END"""
     values = ", ".join(f"if({PROBLEM} IS NULL, {parsed.get(name, name)}, NULL) AS {name}" for name in feed.columns)
+    if ORIGIN in split.columns:
+        watermark_value = parsed.get(feed.watermark_column, "NULL")
+        others.append(f"CAST(struct({ORIGIN}.*, {watermark_value}) AS {ORIGIN_TYPE}) AS {ORIGIN}")
     # Filters are not pushed below a generator. Without it, a filter on any of these columns would be rewritten to
     # split the record again for each field that it depends on.
     return (
@@ -94,7 +111,29 @@ def typed_rows(split: DataFrame, feed: Feed, forms: Mapping[str, str] = PLAIN_FO
     )
 
 
+def parse_records(
+    records: DataFrame,
+    feed: Feed,
+    forms: Mapping[str, str] = PLAIN_FORMS,
+    ignore_unknown_columns: bool = False,
+    time_patterns: Sequence[str] = (),
+) -> DataFrame:
+    """Replace ``file_name``, ``csv_header`` and ``csv_text`` with ``origin``, ``problem`` and the feed's columns."""
+    texts = records.selectExpr("* EXCEPT (file_name)", f"struct(file_name, csv_header, csv_text) AS {ORIGIN}")
+    return typed_rows(split_records(texts), feed, forms, ignore_unknown_columns, time_patterns)
+
+
 def read_records(records: DataFrame, feed: Feed, forms: Mapping[str, str] = PLAIN_FORMS) -> DataFrame:
     """Parse one feed's records in a table with ``record_id``, ``feed_name``, ``csv_header`` and ``csv_text``."""
     own = records.where(records.feed_name == feed.name).select("record_id", "csv_header", "csv_text")
     return typed_rows(split_records(own), feed, forms)
+
+
+def _parser(column: str, data_type: str, forms: Mapping[str, str], time_patterns: Sequence[str]) -> str:
+    """SQL for a text column's value, which is null if it is in none of the accepted forms."""
+    readings = [rf"if({column} RLIKE r'\A{forms[data_type]}\z', try_cast({column} AS {data_type}), NULL)"]
+    for pattern in time_patterns if data_type == TIME else ():
+        # The only reading by a pattern that neither raises nor passes through the session's time zone.
+        options = f"map('timestampNTZFormat', {sql_text(pattern)})"
+        readings.append(f"from_json(to_json(named_struct('time', {column})), 'time {TIME}', {options}).time")
+    return f"coalesce({', '.join(readings)})"

@@ -1,12 +1,27 @@
 """The few file operations that the DataFrame API lacks, on whatever file system a path names."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# Several times the longest header that names only a feed's own columns.
-_LONGEST_FIRST_LINE = 2048
+# A file whose first line has not ended after this many bytes is not made of lines, and is an error.
+LONGEST_FIRST_LINE = 2**24
+
+_FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?(?: *[\r\n])*+([^\r\n]*)(\r\n|\r|\n|)")
+
+
+class DataFile(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+def fingerprint(files: Iterable[DataFile]) -> str:
+    """A short name that changes whenever a file is added, removed or rewritten."""
+    return sha256(repr(sorted(files)).encode()).hexdigest()[:16]
 
 
 def escape_pattern(path: str) -> str:
@@ -35,8 +50,8 @@ class Files:
         found = self._system.globStatus(self._path(f"{escape_pattern(folder)}/{pattern}"))
         return sorted(status.getPath().getName() for status in found or ())
 
-    def data_files(self, path: str) -> Iterator[tuple[str, int]]:
-        """The path and size of a file, or of each file below a folder that is not hidden from Spark."""
+    def data_files(self, path: str) -> Iterator[DataFile]:
+        """A file, or each file below a folder that is not hidden from Spark."""
         for status in self._system.listStatus(self._path(path)):
             child = status.getPath().toString()
             if child.rpartition("/")[2].startswith(("_", ".")):
@@ -44,20 +59,26 @@ class Files:
             if status.isDirectory():
                 yield from self.data_files(child)
             else:
-                yield child, status.getLen()
+                yield DataFile(child, status.getLen(), status.getModificationTime())
 
-    def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, plain or compressed, with its line end."""
+    def first_line(self, path: str) -> tuple[str, str]:
+        """The first line that is not blank of a UTF-8 file, plain or compressed, and its line end if it has one."""
         source = self._path(path)
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
         codec = codecs.getCodec(source)
         stream = self._system.open(source)
         try:
             stream = codec.createInputStream(stream) if codec else stream
-            start = bytes(stream.readNBytes(_LONGEST_FIRST_LINE))
+            start = b""
+            while (line := _FIRST_LINE.match(start)).end() == len(start):
+                if len(start) >= LONGEST_FIRST_LINE:
+                    raise ValueError(f"{path} has no line end in its first {len(start)} bytes")
+                if not (more := bytes(stream.readNBytes(max(len(start), 1024)))):
+                    break
+                start += more
         finally:
             stream.close()
-        return b"".join(start.splitlines(keepends=True)[:1]).decode("utf-8-sig", errors="replace")
+        return line[1].decode(errors="replace"), line[2].decode()
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

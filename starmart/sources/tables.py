@@ -8,7 +8,7 @@ Each table has one writer at a time, on a file system that renames a folder atom
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -113,13 +113,28 @@ class Table(_Versions):
 
     def replace(self, rows: DataFrame | Staged, batch: str = "base") -> None:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        staged, version = self._as_staged(rows), self._staging_folder()
+        staged = self._as_staged(rows)
+        self._schema = self._schema or staged.schema
+        self.replace_batches({batch: staged})
+
+    def replace_batches(self, batches: Mapping[str, Staged | None]) -> None:
+        """Make several batches, all at once, the table's whole content. None stands for a batch without rows."""
+        version = self._staging_folder()
         self._files.make_folder(version)
-        self._files.rename(staged.folder, _batch_folder(version, batch))
+        for batch, staged in batches.items():
+            if staged:
+                self._files.rename(staged.folder, _batch_folder(version, batch))
+            else:
+                self._files.make_folder(_batch_folder(version, batch))
         self._publish_version(version)
-        self._schema = self._schema or staged.schema
         self.register()
 
+    def move_batches(self, pattern: str, target: "Table") -> None:
+        """Hand batches over to another table, each with one rename, so that its rows are never in both or neither."""
+        for batch in self.batches(pattern):
+            target.append(Staged(self.spark, _batch_folder(self._current(), batch), self._schema), batch)
+            self.register()
+
     def superseded(self) -> list[str]:
         """The folders of earlier versions, and of batches that were refused or never finished."""
         return self._versions()[:-1] + self._unpublished()

@@ -1,64 +1,84 @@
-"""The gated incremental orders load, run continuously over an inbox of CSV deliveries."""
+"""The gated incremental orders load, run continuously over an inbox of CSV deliveries.
 
-from collections import defaultdict
-from functools import partial
-from hashlib import sha256
-from urllib.parse import unquote
+The stream only tells which deliveries have new files. Each of those is then read whole by the batch reader, so its
+rows are those of a batch load, and large files are split across tasks.
+"""
+
+import re
+from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.ingest.loader import Loader
-from starmart.sources.csv_files import first_lines, rows_by_header, scan_fields
+from starmart.ingest.control import LoadOutcome
+from starmart.ingest.loader import Loader, new_load_id
+from starmart.sources.csv_files import read_feed
 from starmart.sources.csv_records import PRECISE_FORMS
 from starmart.sources.extracts import file_stream
 from starmart.sources.feeds import DATED_ORDERS, ORDERS
+from starmart.sources.files import Files, escape_pattern, fingerprint
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.sinks import start_stream
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
-def start_order_loads(
-    warehouse: Warehouse, inbox: str, every: str | None = None, multi_line: bool = True
-) -> StreamingQuery:
+def start_order_loads(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Load each delivery that appears in ``inbox`` into ``raw.orders``, oldest first, with its ``extract_date``.
 
     A delivery is a folder ``extract_date=<yyyy-MM-dd>`` of headed CSV files, moved into the inbox once it is
-    complete. It is judged whole and alone, and only once, even if its micro-batch is replayed. A refused delivery is
-    audited and does not hold up later ones; its files stay where they are, and mended files put beside them under
-    new names are another try. A delivery without any record goes unnoticed.
+    complete. It is judged whole and alone, and only once for as long as its files stay the same, even if its
+    micro-batch is replayed. Anything else in the inbox is audited as failed.
 
-    Files whose quoted fields may span lines are read by one task each. If the sender never does that, switch
-    ``multi_line`` off, and Spark splits large files too.
+    A refused delivery is audited, stays where it is and does not hold up later ones. The whole folder is judged again
+    when it gets a new file, or after any other change when the stream next starts. The watermark still applies then,
+    so mend a delivery before a later one lands. An error, unlike a refusal, is audited and stops the stream.
     """
-    reader = file_stream(warehouse.spark).options(multiLine=multi_line, recursiveFileLookup=True)
-    records = scan_fields(reader, inbox, ORDERS, keep=["_metadata.file_path AS file"])
-    extract_date = F.regexp_extract("file", ".*/extract_date=([^/]+)/", 1).try_cast("date")
-    dated = records.withColumn("extract_date", extract_date).where("extract_date IS NOT NULL")
-    load = partial(_load_deliveries, Loader(warehouse, [DATED_ORDERS]))
-    return start_stream(dated, warehouse, "order_loads", load, every)
-
-
-def _load_deliveries(loader: Loader, records: DataFrame, batch_id: int) -> None:
-    """Load the deliveries of one micro-batch, which holds several after an outage."""
-    records.persist()
-    try:
-        deliveries = defaultdict(list)
-        for day, file in sorted(records.select("extract_date", "file").distinct().collect()):
-            deliveries[day].append(file)
-        for day, files in deliveries.items():
-            names = "/".join(file.rpartition("/")[2] for file in files)
-            delivery = f"{day}-{sha256(names.encode()).hexdigest()[:16]}"
-            loader.load(DATED_ORDERS, _named_rows(records, files), delivery=delivery)
-    finally:
-        records.unpersist()
-
-
-def _named_rows(records: DataFrame, files: list[str]) -> DataFrame:
-    """The records of some files, with their fields named by each file's own header."""
-    headers = first_lines(records.sparkSession, [unquote(file) for file in files])
-    alike = defaultdict(list)
-    for file in files:
-        alike[headers[unquote(file)]].append(file)
-    scans = [(header, records.where(F.col("file").isin(paths)).drop("file")) for header, paths in alike.items()]
-    return rows_by_header(scans, ORDERS, PRECISE_FORMS)
+    loader = Loader(warehouse, [DATED_ORDERS])
+    inbox = Files(warehouse.spark, inbox).qualified(inbox)
+    retry_refused_deliveries(loader, inbox)
+
+    def load_touched(names: DataFrame, batch_id: int) -> None:
+        for (name,) in sorted(names.distinct().collect()):
+            load_delivery(loader, inbox, name)
+
+    reader = file_stream(warehouse.spark).format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+    below_inbox = F.substr("path", F.lit(len(inbox) + 2))
+    names = reader.load(escape_pattern(inbox)).select(F.substring_index(below_inbox, "/", 1).alias("name"))
+    return start_stream(names, warehouse, "order_loads", load_touched, every)
+
+
+def retry_refused_deliveries(loader: Loader, inbox: str) -> dict[str, LoadOutcome]:
+    """Judge again the deliveries that were tried, landed nothing and have changed since. Not while the stream runs."""
+    tried, landed = (
+        {load_id.rpartition("-")[0] for load_id in table.batches()}
+        for table in (loader.audit_log.table, loader.warehouse.landing_table(DATED_ORDERS))
+    )
+    refused = tried - landed
+    names = [name for name in Files(loader.warehouse.spark, inbox).names(inbox) if new_load_id(ORDERS, name) in refused]
+    return {name: outcome for name in names if (outcome := load_delivery(loader, inbox, name))}
+
+
+def load_delivery(loader: Loader, inbox: str, name: str) -> LoadOutcome | None:
+    """Judge one entry of the inbox as it is now; None if exactly these files were judged before, or if it has none."""
+    spark, folder = loader.warehouse.spark, f"{inbox}/{name}"
+    storage = Files(spark, inbox)
+    files = list(storage.data_files(folder)) if storage.exists(folder) else []
+    attempt = f"{name}-{fingerprint(files)}"
+    if not files or loader.audit_log.table.batches(new_load_id(ORDERS, attempt)):
+        return None
+    if (day := _extract_date(name)) is None:
+        misnamed = LoadOutcome(None, 0, None, "failed", f"{name} is not named extract_date=<yyyy-MM-dd>")
+        return loader.record(DATED_ORDERS, new_load_id(ORDERS, attempt), loader.warehouse.clock(), misnamed)
+    with loader.auditing_errors(DATED_ORDERS):
+        rows = read_feed(spark, [file.path for file in files], ORDERS, PRECISE_FORMS)
+    return loader.load(DATED_ORDERS, rows.withColumn("extract_date", F.lit(day)), delivery=attempt)
+
+
+def _extract_date(name: str) -> date | None:
+    if match := re.fullmatch(r"extract_date=(\d{4}-\d\d-\d\d)", name):
+        with suppress(ValueError):
+            return date.fromisoformat(match[1])
+    return None

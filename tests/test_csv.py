@@ -1,18 +1,22 @@
 """Reading CSV. The broken records and odd comments here are made up for the tests."""
 
+import csv
 import gzip
 import random
 from datetime import datetime
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.frames import small_frame
+from starmart.sources import csv_lines, files
 from starmart.sources.csv_files import find_feed_files, read_delivery, read_feed, write_feed
 from starmart.sources.csv_records import MISSING_VALUE_TOKENS, read_records
 from starmart.sources.feeds import ORDER_ITEMS, ORDER_REVIEWS, ORDERS, PRODUCTS, SELLERS
 from tests.marketplace import csv_record, write_csv
-from tests.support import feed_rows, rows_of, settings, values_of
+from tests.support import feed_rows, final_plan, rows_of, settings, values_of
 
 
 @pytest.fixture(params=["records", "small file", "split file"])
@@ -26,11 +30,15 @@ def read(request, spark, tmp_path):
 
     def read_file(feed, header, *texts):
         (tmp_path / f"{feed.name}.csv").write_bytes("\n".join([header, *texts, ""]).encode())
-        limit = {"split_above": 0} if request.param == "split file" else {}
-        return read_feed(spark, find_feed_files(spark, str(tmp_path), feed), feed, **limit)
+        size = (tmp_path / f"{feed.name}.csv").stat().st_size
+        with blocks_of(spark, size // 7 if request.param == "split file" else size):
+            return read_feed(spark, find_feed_files(spark, str(tmp_path), feed), feed)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        yield read_table if request.param == "records" else read_file
+    return read_table if request.param == "records" else read_file
+
+
+def blocks_of(spark, size: int):
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
 
 
 def odd_comments(count: int) -> list[str]:
@@ -96,11 +104,9 @@ def test_measures_are_plain_decimals_that_fit(read):
     assert rows_of(products, "problem", "product_weight_g") == [(None, Decimal("-1.5")), *[("bad_value", None)] * 4]
 
 
-def test_a_record_with_broken_quoting_still_gives_one_row(spark):
-    records = [(1, "sellers", "seller_id,seller_city", 's1,"open'), (2, "sellers", "seller_id,seller_id", 'a"b,"c"d')]
-    schema = "record_id bigint, feed_name string, csv_header string, csv_text string"
-
-    assert values_of(read_records(small_frame(spark, records, schema), SELLERS), "record_id") == [1, 2]
+def test_a_record_with_broken_quoting_still_gives_one_row(read):
+    assert read(SELLERS, "seller_id,seller_city", 'a"b,"c"d', '"e"f"g,h', 's1,"open').count() == 3
+    assert read(SELLERS, "seller_id,seller_id", 'a"b,"c"d').count() == 1
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -118,14 +124,81 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
-@pytest.mark.parametrize(("split_above", "lines"), [(1000, 2), (0, 2), (0, 1)])
-def test_any_line_end_separates_records(spark, tmp_path, line_end, split_above, lines):
+@pytest.mark.parametrize(("block_bytes", "lines"), [(1000, 2), (7, 2), (7, 1)])
+def test_any_line_end_separates_records(spark, tmp_path, line_end, block_bytes, lines):
     sellers = [{"seller_id": name, "seller_city": line_end.join(["line"] * lines)} for name in ("s1", "s2")]
     write_csv(tmp_path / "sellers.csv", ["seller_id", "seller_city"], sellers, line_end)
 
-    rows = read_feed(spark, find_feed_files(spark, str(tmp_path), SELLERS), SELLERS, split_above=split_above)
+    with blocks_of(spark, block_bytes):
+        rows = read_delivery(spark, str(tmp_path), SELLERS)
+
+    assert rows_of(rows.drop("problem", "origin")) == [tuple(seller.values()) for seller in sellers]
+
+
+@pytest.mark.parametrize("strays", [[10], [10, 60]])
+def test_a_quote_inside_an_unquoted_field_is_ordinary(read, strays):
+    cities = ['pier 5" north' if number in strays else "port" for number in range(100)]
+    records = [f"{number:03},{city}" for number, city in enumerate(cities)]
+
+    sellers = read(SELLERS, "seller_id,seller_city", *records, '100,"two\nlines"')
+
+    assert [city for _, city in rows_of(sellers, "seller_id", "seller_city")] == [*cities, "two\nlines"]
+
+
+@pytest.mark.parametrize("block_bytes", [10_000, 900])
+def test_a_long_header_is_read_to_its_end(spark, tmp_path, block_bytes):
+    (tmp_path / "orders.csv").write_bytes(f"order_id,{'x' * 5000}\ro1,1\ro2,2\r".encode())
+
+    with blocks_of(spark, block_bytes):
+        assert values_of(read_delivery(spark, str(tmp_path), ORDERS), "problem") == ["unknown_column"] * 2
+
+
+@pytest.mark.parametrize("block_bytes", [1000, 3])
+def test_blank_lines_are_skipped_and_only_the_first_header_is_no_record(spark, tmp_path, block_bytes):
+    (tmp_path / "sellers.csv").write_bytes(b"\n  \r\n\n\nseller_id\ns1\r\n\nseller_id\n\n")
+
+    with blocks_of(spark, block_bytes):
+        sellers = read_delivery(spark, str(tmp_path), SELLERS)
+
+    assert rows_of(sellers, "problem", "seller_id") == [(None, "s1"), (None, "seller_id")]
+
+
+@pytest.mark.parametrize("block_bytes", [100_000, 150])
+def test_records_end_where_the_standard_library_ends_them_however_broken_the_quoting(spark, tmp_path, block_bytes):
+    chance, expected = random.Random(3), []
+    for number in range(6):
+        lines = ["".join(chance.choices('ab,,"', k=chance.randint(1, 6))) + "\n" for _ in range(150)]
+        (tmp_path / f"sellers_{number}.csv").write_text("".join(["seller_id\n", *lines]))
+        reader = csv.reader(lines)
+        ends = [0, *(reader.line_num for _ in reader)]
+        expected += [(f"sellers_{number}.csv", "".join(lines[start:end])[:-1]) for start, end in pairwise(ends)]
+
+    with blocks_of(spark, block_bytes), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        sellers = read_delivery(spark, str(tmp_path), SELLERS)
+        assert rows_of(sellers, "origin.file_name", "origin.csv_text") == sorted(expected)
+
+
+def test_a_large_file_is_read_by_many_tasks_and_only_records_that_cross_blocks_are_shuffled(spark, tmp_path):
+    for city, shuffles in (('"a, b"', 0), ('"' + "line\n" * 300 + '"', 1)):
+        (tmp_path / "sellers.csv").write_text("\n".join(["seller_id,seller_city", f"s,{city}", *["s,port"] * 1000]))
+        with blocks_of(spark, 1000):
+            sellers = read_delivery(spark, str(tmp_path), SELLERS).withColumn("task", F.spark_partition_id())
+
+        shuffled = final_plan(sellers).split("Exchange")[1:]
+        assert len(set(values_of(sellers, "task"))) >= 7 and sellers.count() == 1001
+        assert len(shuffled) == shuffles and all("Filter isnotnull(record" in rest for rest in shuffled)
+
+
+def test_a_quote_or_a_header_that_never_ends_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "LONGEST_RECORD", 2000)
+    monkeypatch.setattr(files, "LONGEST_FIRST_LINE", 2000)
+    (tmp_path / "sellers.csv").write_text('seller_id\n"open\n' + "more\n" * 1000)
+    (tmp_path / "orders.csv").write_text("order_id," * 1000)
 
-    assert rows_of(rows.drop("problem")) == [tuple(seller.values()) for seller in sellers]
+    with blocks_of(spark, 1000), pytest.raises(ValueError, match="still open"):
+        read_delivery(spark, str(tmp_path), SELLERS)
+    with pytest.raises(ValueError, match="no line end"):
+        read_delivery(spark, str(tmp_path), ORDERS)
 
 
 def test_a_feed_without_files_is_absent_and_an_empty_file_has_no_records(spark, tmp_path):

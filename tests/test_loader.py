@@ -1,3 +1,4 @@
+import gzip
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,12 +8,15 @@ from pyspark.sql import functions as F
 from starmart.clock import DEFAULT_AS_OF
 from starmart.ingest import jobs
 from starmart.ingest.control import FIRST_WATERMARK, LoadOutcome
+from starmart.ingest.dated_files import DatedFiles
 from starmart.ingest.loader import Loader
-from starmart.ingest.quarantine import load_good_rows, quarantine_table
+from starmart.ingest.quarantine import RECORD_COLUMNS, load_folder_leniently, load_good_rows, quarantine_table
 from starmart.ingest.restart_drill import AFTER_APPEND, BEFORE_APPEND, Stopped, StoppingLoader
 from starmart.quality.checks import row_rule
-from starmart.sources.feeds import ORDERS, PRODUCTS, SELLERS
-from tests.support import feed_rows, rows_of, values_of
+from starmart.sources.extracts import read_table
+from starmart.sources.feeds import ORDER_REVIEWS, ORDERS, PRODUCTS, SELLERS
+from tests import marketplace
+from tests.support import feed_rows, final_plan, rows_of, values_of
 
 NOON, SECOND = datetime(2024, 5, 1, 12), timedelta(seconds=1)
 
@@ -147,6 +151,70 @@ def test_an_unreadable_record_refuses_its_file_instead_of_vanishing(loader, tmp_
     assert landed_ids(loader, ORDERS) == []
 
 
+def test_an_old_unreadable_record_does_not_block_new_orders_and_a_new_one_logs_no_false_nulls(loader, tmp_path):
+    load(loader, ORDERS, order("first"))
+    header = "order_id,customer_id,order_purchase_timestamp,order_approved_at,order_status"
+
+    (tmp_path / "orders.csv").write_text(f"{header}\nold,c1,2024-04-01,never\nnew,c1,2024-05-02,\n")
+    assert loader.load_folder(str(tmp_path))["orders"] == LoadOutcome(1, 1, 0, "success")
+
+    (tmp_path / "orders.csv").write_text(f"{header}\nbad,c1,2024-05-03,never\nnewer,c1,2024-05-04,\n")
+    assert loader.load_folder(str(tmp_path))["orders"][:4] == (2, 0, 1, "failed")
+    assert values_of(loader.check_log.table.read().where("NOT passed"), "check_name") == ["readable_records"]
+
+
+@pytest.mark.parametrize("load_folder", [Loader.load_folder, load_folder_leniently])
+def test_a_corrupt_file_is_audited_as_failed_and_the_other_feeds_land(loader, tmp_path, load_folder):
+    # The damage is made up for the test: one file is no gzip at all, the other is cut off.
+    (tmp_path / "orders.csv.gz").write_bytes(b"not compressed")
+    products = "\n".join(["product_id", *map(str, range(100_000))])
+    (tmp_path / "products.csv.gz").write_bytes(gzip.compress(products.encode())[:100_000])
+    (tmp_path / "sellers.csv").write_text("seller_id\ns1\n")
+
+    outcomes = load_folder(loader, str(tmp_path))
+
+    statuses = [("raw.orders", "failed"), ("raw.products", "failed"), ("raw.sellers", "success")]
+    assert sorted((f"raw.{feed}", outcome.status) for feed, outcome in outcomes.items()) == statuses
+    assert rows_of(loader.audit_log.table.read(), "source_table", "status") == statuses
+
+
+def test_quarantine_keeps_the_text_of_unreadable_records_and_they_repeat_no_key(warehouse, tmp_path):
+    header, loader = "review_id,order_id,review_creation_date", Loader(warehouse, [ORDER_REVIEWS])
+    (tmp_path / "order_reviews.csv").write_text(f'{header}\n,o1,2024-05-01\nr2,"o\n2",someday\n')
+
+    assert load_folder_leniently(loader, str(tmp_path))["order_reviews"] == LoadOutcome(2, 1, 1, "partial")
+
+    assert values_of(warehouse.landing_table(ORDER_REVIEWS).read(), "order_id") == ["o1"]
+    assert rows_of(quarantine_table(warehouse, ORDER_REVIEWS).read(), "reason", *RECORD_COLUMNS) == [
+        ("bad_value", "order_reviews.csv", header, 'r2,"o\n2",someday')
+    ]
+
+
+@pytest.mark.parametrize("text", ["seller_id,colour\ns2,red\n", "seller_city\nport\n", "seller_id\n"])
+def test_a_delivery_that_is_unusable_as_a_whole_is_refused_even_with_quarantine(loader, tmp_path, text):
+    load(loader, SELLERS, {"seller_id": "kept"})
+    (tmp_path / "sellers.csv").write_text(text)
+
+    assert load_folder_leniently(loader, str(tmp_path))["sellers"].status == "failed"
+    assert landed_ids(loader, SELLERS) == ["kept"]
+
+
+def test_a_loader_sees_the_watermark_that_another_one_stored(loader):
+    load(loader, ORDERS, order("first"))
+    load(Loader(loader.warehouse, [ORDERS]), ORDERS, order("second", NOON + SECOND))
+
+    assert loader.watermarks.value(ORDERS) == NOON + SECOND
+
+
+def test_each_dated_file_is_read_without_the_others_or_their_source(spark, rough_extract):
+    files = DatedFiles(read_table(spark, rough_extract, "order_extracts"))
+
+    assert list(files) == list(marketplace.FILE_DATES)
+    for rows in files.values():
+        assert "PartitionFilters: [isnotnull(extract_date" in final_plan(rows)
+        assert not any(rough_extract in path for path in rows.inputFiles())
+
+
 def test_quarantine_sets_each_offending_row_aside_with_its_first_reason(spark, loader):
     rows = [order("good"), order("twin"), order("twin", None), order("odd", order_status="Delivered")]
 
