@@ -98,8 +98,26 @@ def fact_order_items(
     These are the rows of ``int_order_items_enriched``. Starting from its inputs lets the customer be looked up once
     per order, which saves a shuffle of all the lines.
     """
-    orders, varying = _keyed_orders(stg_orders, dim_customers), ("order_id", "product_id", "price")
-    lines = spread_join(stg_order_items, orders, "order_id", "inner", spread_by=varying)
+    return keyed_lines(stg_order_items, order_keys(stg_orders, dim_customers), dim_products, dim_sellers, stg_orders)
+
+
+def order_keys(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """What the rows of the other facts take from their order."""
+    return _keyed_orders(stg_orders, dim_customers).select(
+        "order_id", "customer_key", "order_purchase_date_key", "order_status"
+    )
+
+
+def keyed_lines(
+    stg_order_items: DataFrame,
+    orders: DataFrame,
+    dim_products: DataFrame,
+    dim_sellers: DataFrame,
+    stg_orders: DataFrame | None = None,
+) -> DataFrame:
+    """The line fact, given ``orders`` as ``order_keys``. Unless those are stored, pass ``stg_orders`` to sample."""
+    varying = ("order_id", "order_item_id", "product_id", "price")
+    lines = spread_join(stg_order_items, orders, "order_id", "inner", spread_by=varying, table_keys_from=stg_orders)
     for entity, dimension in (("product", dim_products), ("seller", dim_sellers)):
         lines = _with_key(lines, dimension, entity, spread_by=varying, keys_from=stg_order_items)
     return lines.select(
@@ -119,7 +137,8 @@ def fact_order_items(
 
 def fact_payments(stg_order_payments: DataFrame, stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One row per payment. A payment of an unknown order stays, without customer and date."""
-    return _with_order_keys(stg_order_payments, stg_orders, dim_customers, spread_by=["payment_value"]).select(
+    varying = ("payment_sequential", "payment_value")
+    return _with_order_keys(stg_order_payments, stg_orders, dim_customers, spread_by=varying).select(
         surrogate_key("order_id", "payment_sequential").alias("payment_key"),
         "order_id",
         "payment_sequential",
@@ -135,7 +154,7 @@ def fact_reviews(stg_order_reviews: DataFrame, stg_orders: DataFrame, dim_custom
     """One row per review. A review of an unknown order stays, without customer and date."""
     # The flag is taken before the join, so that the messages are not shuffled.
     reviews = stg_order_reviews.withColumn("has_comment", F.col("review_comment_message").isNotNull())
-    return _with_order_keys(reviews, stg_orders, dim_customers, spread_by=["review_id"]).select(
+    return _with_order_keys(reviews, stg_orders, dim_customers, spread_by=["review_id", "review_answer_ts"]).select(
         surrogate_key("review_id").alias("review_key"),
         "review_id",
         "order_id",
@@ -196,9 +215,7 @@ def _keyed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _with_order_keys(rows: DataFrame, orders: DataFrame, customers: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add the customer and date keys of each row's order, which are null if the order is unknown."""
-    purchases = _dated(orders).select("order_id", "customer_id", "order_purchase_date_key")
-    rows = spread_join(rows, purchases, "order_id", spread_by=spread_by)
-    return _with_key(rows, customers, "customer", spread_by, keys_from=orders)
+    return spread_join(rows, order_keys(orders, customers), "order_id", spread_by=spread_by, table_keys_from=orders)
 
 
 def _dated(orders: DataFrame) -> DataFrame:

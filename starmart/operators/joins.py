@@ -2,6 +2,9 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
+from functools import lru_cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,18 +54,21 @@ def spread_join(
     *,
     spread_by: Sequence[str],
     keys_from: DataFrame | None = None,
+    table_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left ``lookup`` that first samples both sides for hot keys. They never change the result.
 
     The rows of a key that is hot in ``rows`` are salted by their ``spread_by`` columns, which helps also where the
-    skew stays below adaptive execution's thresholds. If ``rows`` is costly, ``keys_from`` is sampled in its place.
+    skew stays below adaptive execution's thresholds. If a side is costly, ``keys_from`` is sampled in place of
+    ``rows``, and ``table_keys_from`` in place of ``table``.
 
     Spark cannot split the right side of an outer join. But a row whose key is hot in ``table`` is sure to find a
     match, so it takes an inner join, of which Spark splits both sides.
     """
     if _is_small(table):
         return lookup(rows, table, key, how)
-    sides = [rows if keys_from is None else keys_from, table if how == "left" else None]
+    table_keys = table if table_keys_from is None else table_keys_from
+    sides = [rows if keys_from is None else keys_from, table_keys if how == "left" else None]
     frequent, repeated = concurrently(table.sparkSession, lambda side: _hot_keys(side, key), sides)
 
     on = [key]
@@ -90,9 +96,20 @@ def _hot_keys(table: DataFrame | None, key: str) -> dict[object, int]:
     """The hot keys, and their rows in the sample. A stream cannot be sampled, and a small table need not be."""
     if table is None or table.isStreaming or _is_small(table):
         return {}
-    counts = table.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    sample = table.select(key).dropna().sample(fraction=_SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy(key).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("_rows"))
-    return dict(hottest.take(_MOST_HOT_KEYS))
+    lock, answers = _recent_sample(hottest.semanticHash(), hash(frozenset(hottest.inputFiles())))
+    with lock:
+        if not answers:
+            answers.append(dict(hottest.take(_MOST_HOT_KEYS)))
+    return answers[0]
+
+
+@lru_cache(maxsize=64)
+def _recent_sample(plan: int, files: int) -> tuple[AbstractContextManager, list[dict[object, int]]]:
+    """A place for one sample's answer, so that the facts of a build sample each key column once between them."""
+    return Lock(), []
 
 
 def _salts(key: str, hot_keys: Mapping[object, int], partitions: int) -> Column:

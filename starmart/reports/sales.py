@@ -12,6 +12,7 @@ from starmart.models.marts import describe_days
 from starmart.models.rules import IS_SALE, UNKNOWN, categories
 from starmart.operators.joins import least_per_key, lookup
 from starmart.operators.ranking import running_totals, top_per_group
+from starmart.runtime import stored
 
 
 def order_calendar(stg_orders: DataFrame) -> DataFrame:
@@ -133,13 +134,14 @@ def seller_scorecard(fact_order_items: DataFrame, fact_orders: DataFrame, dim_se
     )
     # One pass over the lines yields a row per seller and order, and a row per seller and product.
     grains = [["seller_key", "order_id"], ["seller_key", "product_key"]]
-    parts = (
+    parts = stored(
         fact_order_items.where("seller_key IS NOT NULL")
         .groupingSets(grains, "seller_key", "order_id", "product_key")
         .agg(F.count("*").alias("lines"), F.sum("price").alias("sold"))
     )
     scores = (
-        lookup(parts, outcomes, "order_id")
+        lookup(parts.where("order_id IS NOT NULL"), outcomes, "order_id")
+        .unionByName(parts.where("order_id IS NULL"), allowMissingColumns=True)
         .groupBy("seller_key")
         .agg(
             F.expr("sum(lines) FILTER (WHERE order_id IS NOT NULL) AS line_count"),

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.models.marts import fact_payments
 from starmart.models.star import FACTS, MODELS, Star
 from starmart.operators import joins
 from starmart.operators.joins import least_per_key, lookup, spread_join
@@ -74,6 +75,34 @@ def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_spread_too(spark, skew
     assert spread.exceptAll(plain).isEmpty() and plain.exceptAll(spread).isEmpty()
 
 
+def test_the_payment_fact_spreads_a_hot_order_with_equal_amounts_and_many_orphans(spark, skewed):
+    payments = spark.range(0, 300_000, numPartitions=16).selectExpr(
+        "string(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -id ELSE id % 5000 END) AS order_id",
+        "int(id) AS payment_sequential",
+        "'voucher' AS payment_type",
+        "1 AS payment_installments",
+        "10.00 AS payment_value",
+    )
+    known = spark.range(5000).selectExpr("string(id) AS order_id", "string(id) AS customer_id")
+    orders = known.selectExpr("*", "localtimestamp() AS order_purchase_ts", "'created' AS order_status")
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        fact = fact_payments(payments, orders, known.withColumnRenamed("order_id", "customer_key"))
+        assert fact.count() == 300_000 and largest_task(fact) <= 20_000
+
+
+def test_the_facts_of_a_build_sample_each_key_column_once(spark, clean_extract, monkeypatch):
+    frame_type, samples = type(spark.range(0)), []
+    monkeypatch.setattr(frame_type, "take", lambda frame, _: samples.append(frame) or [])
+    joins._recent_sample.cache_clear()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for fact in FACTS:
+            Star.open(spark, clean_extract)[fact]
+
+    assert len(samples) == len({(sample.columns[0], *sample.inputFiles()) for sample in samples}) == 10
+
+
 @pytest.mark.parametrize("fact", FACTS)
 def test_the_facts_are_the_same_when_keys_count_as_hot(spark, rough_extract, monkeypatch, fact):
     monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
