@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.measures import ratio
-from starmart.models.star import Star
 from starmart.sources.extracts import read_table, stream_table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import orders
+from starmart.streaming.line_fact import LINE_FACT_SCHEMA, LineFactBuilder
 from starmart.streaming.sinks import AppendSink, TotalsSink, UpsertSink
 
 
@@ -32,8 +32,8 @@ def stream_daily_orders(spark: SparkSession, folder: str, warehouse: Warehouse |
 def stream_fact_order_items(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The line fact, built by the batch models from a stream of lines and the stored orders and dimensions."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    star = Star.open(spark, folder).rebuilt_from({"raw_order_items": stream_table(spark, folder, "raw_order_items")})
-    return AppendSink(star["fact_order_items"], warehouse, "fact_order_items").catch_up()
+    lines, build = stream_table(spark, folder, "raw_order_items"), LineFactBuilder(warehouse, folder)
+    return AppendSink(lines, warehouse, "fact_order_items", build, LINE_FACT_SCHEMA).catch_up()
 
 
 def stream_payment_balance(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -51,18 +51,21 @@ class Sink(ABC):
 
 
 class AppendSink(Sink):
-    """Adds a stream's rows to its table."""
+    """Adds the rows that ``build`` makes of each micro-batch to a table with the given ``schema``."""
 
-    def __init__(self, stream: DataFrame, warehouse: Warehouse, name: str):
+    def __init__(
+        self, stream: DataFrame, warehouse: Warehouse, name: str, build: Callable[[DataFrame], DataFrame], schema: str
+    ):
         super().__init__(stream, warehouse, name)
-        self._table = warehouse.table("live", name, schema_of(stream))
+        self._build = build
+        self._table = warehouse.table("live", name, schema)
         self._table.create()
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.append(rows, _batch_name(batch_id))
+        self._table.append(self._build(rows), _batch_name(batch_id))
 
 
 class UpsertSink(Sink):

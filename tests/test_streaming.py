@@ -73,6 +73,22 @@ def test_the_result_does_not_depend_on_order_batching_or_restarts(spark, warehou
     assert_same_rows(result.collect(), stated_rows(extract, job.__name__))
 
 
+def test_a_later_micro_batch_of_lines_does_not_read_the_customers_again(spark, warehouse, tmp_path):
+    tables = marketplace.clean_tables()
+    lines = tables["raw_order_items"]
+    extract = marketplace.write_extract(tables | {"raw_order_items": lines[::2]}, tmp_path)
+    jobs.stream_fact_order_items(spark, extract, warehouse)
+    marketplace.add_file(tmp_path, "raw_order_items", lines[1::2])
+    expected = stated_rows(extract, "stream_fact_order_items")
+
+    (customers,) = (tmp_path / "raw_customers.parquet").iterdir()
+    before = customers.stat()
+    customers.write_bytes(bytes(before.st_size))
+    os.utime(customers, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    assert_same_rows(jobs.stream_fact_order_items(spark, extract, warehouse).collect(), expected)
+
+
 def test_a_running_stream_keeps_the_sql_view_current_through_compactions(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
     extract, changes = marketplace.write_extract({}, tmp_path), marketplace.rough_tables()["order_extracts"]
@@ -131,15 +147,39 @@ def test_streamed_deliveries_land_like_the_batch_load_and_are_audited_once(wareh
     assert rows_of(AuditLog(warehouse).table.read(), "id", "status") == [(1, "success"), (2, "failed"), (3, "success")]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_refused_delivery_stays_in_the_inbox_and_can_be_mended(warehouse, tmp_path, multi_line):
+def statuses_after_a_run(warehouse, inbox) -> list[str]:
+    start_order_loads(warehouse, str(inbox)).awaitTermination()
+    return [status for _, status in rows_of(AuditLog(warehouse).table.read(), "id", "status")]
+
+
+@pytest.mark.parametrize("mended_name", ["b.csv", "b2.csv"])
+def test_a_refused_delivery_stays_in_the_inbox_and_lands_whole_once_it_is_mended(warehouse, tmp_path, mended_name):
     folder, columns = tmp_path / "extract_date=2024-05-09", list(ORDERS.columns)
-    for name in ("one.csv", "twin.csv"):
-        marketplace.write_csv(folder / name, columns, [order("o1", 1)])
-    start_order_loads(warehouse, str(tmp_path), multi_line=multi_line).awaitTermination()
-    assert landed(warehouse).isEmpty() and (folder / "twin.csv").exists()
+    marketplace.write_csv(folder / "a.csv", columns, [order("o1", 1)])
+    marketplace.write_csv(folder / "b.csv", columns, [order(None, 2)])
+    for _ in range(2):
+        assert statuses_after_a_run(warehouse, tmp_path) == ["failed"] and landed(warehouse).isEmpty()
 
-    marketplace.write_csv(folder / "mended.csv", columns, [order("o1", 1), order("o2", 2)])
-    start_order_loads(warehouse, str(tmp_path), multi_line=multi_line).awaitTermination()
+    (folder / "b.csv").unlink()
+    marketplace.write_csv(folder / mended_name, columns, [order("o2", 2)])
 
+    assert statuses_after_a_run(warehouse, tmp_path) == ["failed", "success"]
     assert values_of(landed(warehouse), "order_id") == ["o1", "o2"]
+
+
+def test_a_mended_file_does_not_land_alone_while_the_bad_one_is_still_there(warehouse, tmp_path):
+    for name, order_id, statuses in (("b.csv", None, ["failed"]), ("b2.csv", "o2", ["failed", "failed"])):
+        marketplace.write_csv(tmp_path / "extract_date=2024-05-09" / name, list(ORDERS.columns), [order(order_id, 2)])
+
+        assert statuses_after_a_run(warehouse, tmp_path) == statuses and landed(warehouse).isEmpty()
+
+
+def test_empty_and_misnamed_deliveries_are_audited_and_line_ends_in_values_are_kept(warehouse, tmp_path):
+    inbox, columns = tmp_path / "the inbox", list(ORDERS.columns)
+    marketplace.write_csv(inbox / "extract_date=2024-05-08" / "orders.csv", columns, [])
+    marketplace.write_csv(inbox / "extract_date=2024-05-09" / "orders.csv", columns, [order("p\r\n2", 1)], "\r\n")
+    marketplace.write_csv(inbox / "extract_date=2024-13-01" / "orders.csv", columns, [order("lost", 2)])
+
+    assert statuses_after_a_run(warehouse, inbox) == ["success", "success", "failed"]
+    assert "2024-13-01 is not named" in values_of(AuditLog(warehouse).table.read(), "error_message")[-1]
+    assert values_of(landed(warehouse), "order_id") == ["p\r\n2"]
