@@ -21,6 +21,14 @@ def month_key(column: str) -> Column:
     return F.expr(f"year({column}) * 100 + month({column})")
 
 
+def is_in_month(column: str, month: int | None) -> Column:
+    """Whether a timestamp lies in a month, yyyyMM, as a range that scans can use. A null lies in the month None."""
+    if month is None:
+        return F.col(column).isNull()
+    start = f"make_timestamp_ntz({month // 100}, {month % 100}, 1, 0, 0, 0)"
+    return F.expr(f"{column} >= {start} AND {column} < {start} + INTERVAL 1 MONTH")
+
+
 def month_of_date_key(column: str) -> Column:
     """The month, yyyyMM, of a yyyyMMdd key."""
     return F.expr(f"CAST({column} DIV 100 AS INT)")

@@ -5,46 +5,66 @@ are now, and swaps in those months together. Doing that twice, or again after a
 """
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_key
+from starmart.functions.dates import is_in_month, month_key
 from starmart.models import staging
 from starmart.models.marts import MONTH, with_month
 from starmart.models.star import Star
 from starmart.operators.joins import lookup
-from starmart.runtime import stored
+from starmart.runtime import concurrently, stored
 from starmart.sources.tables import PartitionedTable
 
-_ORDER_TABLES = ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews")
+_PURCHASE_TIME = "order_purchase_timestamp"
 
 
-def merge_fact_orders(table: PartitionedTable, star: Star, order_ids: DataFrame) -> None:
-    """Recompute the orders among the distinct ``order_ids``, and put them in place of their stored rows."""
-    touched = {name: lookup(star[name], order_ids, "order_id", "left_semi") for name in _ORDER_TABLES}
-    fresh = stored(with_month(star.rebuilt_from(touched)["fact_orders"]))
-    current = table.read()
-    outdated = lookup(current, order_ids, "order_id", "left_semi")
-    months = _distinct_months(fresh.select(MONTH).union(outdated.select(MONTH)))
-    kept = lookup(current.where(_is_among(F.col(MONTH), months)), order_ids, "order_id", "left_anti")
+def merge_fact_orders(table: PartitionedTable, star: Star, order_ids: DataFrame, only_appended: bool = False) -> None:
+    """Recompute the orders among the distinct ``order_ids``, and put them in place of their stored rows.
+
+    If orders were ``only_appended`` since the table was written, as the incremental load does, their landed rows tell
+    all the months that they are stored in, and no other month is read. After a reload of the history an order may
+    have left its month without a trace, so the order ids of all months are searched.
+    """
+    orders = lookup(star["raw_orders"], order_ids, "order_id", "left_semi")
+    touched = _narrowed_to(star, orders, ("raw_order_items", "raw_order_payments", "raw_order_reviews"))
+    fresh, current = stored(with_month(touched["fact_orders"])), table.read()
+    months = _distinct_months(fresh.select(MONTH))
+    if not only_appended:
+        months |= _distinct_months(lookup(current, order_ids, "order_id", "left_semi").select(MONTH))
+    in_months = F.col(MONTH).isin(list(months - {None})) | (F.col(MONTH).isNull() & F.lit(None in months))
+    kept = lookup(current.where(in_months), order_ids, "order_id", "left_anti")
     table.replace_partitions(kept.unionByName(fresh), months)
 
 
 def refresh_line_months(table: PartitionedTable, star: Star, arrived_orders: DataFrame) -> set[int | None]:
     """Rebuild the months of the line fact in which newly landed orders have lines, and return those months."""
-    ordered = star["stg_order_items"].select("order_id").distinct()
-    with_lines = lookup(staging.stg_orders(arrived_orders), ordered, "order_id", "left_semi")
-    months = _distinct_months(with_lines.select(month_key("order_purchase_ts")))
-    orders = star["raw_orders"].where(_is_among(month_key("order_purchase_timestamp"), months))
-    table.replace_partitions(with_month(star.rebuilt_from({"raw_orders": orders})["fact_order_items"]), months)
+    arrivals = staging.stg_orders(arrived_orders).select("order_id", month_key("order_purchase_ts").alias(MONTH))
+    arrived_lines = lookup(star["stg_order_items"], stored(arrivals.distinct()), "order_id", "inner")
+    if months := _distinct_months(arrived_lines.select(MONTH)):
+        touched = _narrowed_to(star, orders_bought_in(star, months), ["raw_order_items"])
+        table.replace_partitions(with_month(touched["fact_order_items"]), months)
     return months
 
 
-def _distinct_months(months: DataFrame) -> set[int | None]:
-    return {month for (month,) in months.distinct().collect()}
+def orders_bought_in(star: Star, months: Collection[int | None]) -> DataFrame:
+    """The landed orders of some months, chosen by ranges of time so that the scan skips the other row groups."""
+    return star["raw_orders"].where(reduce(or_, (is_in_month(_PURCHASE_TIME, month) for month in months)))
+
+
+def _narrowed_to(star: Star, orders: DataFrame, children: Collection[str]) -> Star:
+    """The star of just these orders. Once stored they have a known size, so if they are few, nothing is shuffled."""
+    orders = stored(orders)
+    keys = {"raw_customers": "customer_id"} | dict.fromkeys(children, "order_id")
 
+    def narrow(name: str) -> DataFrame:
+        return stored(lookup(star[name], orders.select(keys[name]), keys[name], "left_semi"))
 
-def _is_among(month: Column, months: Collection[int | None]) -> Column:
-    dated = month.isin([value for value in months if value is not None])
-    return dated | month.isNull() if None in months else dated
+    return star.rebuilt_from({"raw_orders": orders} | dict(zip(keys, concurrently(star.spark, narrow, keys))))
+
+
+def _distinct_months(months: DataFrame) -> set[int | None]:
+    return {month for (month,) in months.distinct().collect()}
