@@ -12,22 +12,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.clock import CALENDAR_START, stopped_at, utc_now
+from starmart.clock import stopped_at, utc_now
 from starmart.ingest import setup
 from starmart.ingest.control import OUTCOME_SCHEMA
 from starmart.ingest.loader import Loader
 from starmart.ingest.quarantine import load_folder_leniently
+from starmart.ingest.recovery import retry_quarantine
 from starmart.learning import jobs as learning_jobs
 from starmart.models.star import MARTS, Star
 from starmart.operators.frames import small_frame
 from starmart.plans import build, nightly
+from starmart.plans.publishing import publish_marts
 from starmart.quality import jobs as quality_jobs
 from starmart.quality.assertions import Assertion, NoRowsFrom, run_assertions
 from starmart.quality.freshness import landing_freshness
 from starmart.quality.suite import ALL_ASSERTIONS
 from starmart.reports import jobs as report_jobs
 from starmart.session import build_session
+from starmart.sources.csv_records import PRECISE_FORMS
 from starmart.sources.database import Database
+from starmart.sources.feeds import FEEDS
+from starmart.sources.settings import FreshnessLimits
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.order_loads import start_order_loads
 
@@ -50,7 +55,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("starmart").setLevel(logging.INFO)
     clock = stopped_at(options.as_of) if options.as_of else utc_now
     spark = spark or build_session()
-    warehouse = Warehouse(spark, options.warehouse, clock, options.prefix, options.calendar_start, options.by_month)
+    warehouse = Warehouse(spark, options.warehouse, clock, options.prefix, options.by_month)
+    if options.calendar_start:
+        warehouse.change_settings(options.calendar_start)
     return 0 if options.command(warehouse, options) else 1
 
 
@@ -62,6 +69,15 @@ def _set_up(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return _show(setup.inventory(warehouse))
 
 
+def _settings(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Change the given settings for all later runs, and show them all."""
+    limits = {feed: FreshnessLimits(float(warn), float(error)) for feed, warn, error in options.freshness}
+    settings = warehouse.change_settings(freshness_limits=limits)
+    rows = [(feed.name, *map(float, settings.hours_of(feed.name)), settings.calendar_start) for feed in FEEDS]
+    schema = "feed string, warn_hours double, error_hours double, calendar_start date"
+    return _show(small_frame(warehouse.spark, rows, schema))
+
+
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Load a folder of CSV feeds behind the quality gate."""
     loader = Loader(warehouse)
@@ -73,6 +89,13 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return _show(small_frame(warehouse.spark, loads, f"feed string, {OUTCOME_SCHEMA}"), problem="status = 'failed'")
 
 
+def _retry_quarantine(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Land the quarantined CSV records that can be read under more lenient rules."""
+    for feed in FEEDS:
+        retry_quarantine(warehouse, feed, PRECISE_FORMS, options.ignore_unknown_columns, options.time_patterns)
+    return True
+
+
 def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Tell whether the landing tables are recent enough to build on."""
     return _show(landing_freshness(warehouse), problem="blocks_build")
@@ -100,15 +123,13 @@ def _nightly(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 def _stream_orders(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Load the dated order deliveries that appear in an inbox."""
-    start_order_loads(warehouse, options.inbox, options.every, not options.single_line).awaitTermination()
+    start_order_loads(warehouse, options.inbox, options.every).awaitTermination()
     return True
 
 
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Copy marts to the relational database that STARMART_JDBC_URL names."""
-    database, star = Database.from_environment(), Star.stored_in(warehouse)
-    for mart in options.marts:
-        database.replace_rows(mart, star[mart])
+    publish_marts(Database.from_environment(), Star.stored_in(warehouse), options.schema, options.marts)
     return True
 
 
@@ -145,7 +166,7 @@ def _show(summary: DataFrame, problem: str = "false") -> bool:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Marketplace feeds to a tested star schema.")
-    parser.set_defaults(calendar_start=CALENDAR_START, by_month=False)
+    parser.set_defaults(calendar_start=None, by_month=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
@@ -163,6 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = add("build", _build)
     rebuild.add_argument("--gated", action="store_true", help="test each model before its dependants")
     test = add("test", _test)
+    settings = add("settings", _settings)
+    settings.add_argument(
+        "--freshness", nargs=3, action="append", default=[], metavar=("FEED", "WARN", "ERROR"), help="limits in hours"
+    )
 
     load_mode = load.add_mutually_exclusive_group()
     load_mode.add_argument("--quarantine", action="store_true", help="replace each table, setting bad rows aside")
@@ -170,8 +195,9 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--full-refresh", action="store_true", help="ignore the watermark and replace all orders")
     for own in (night, load):
         own.add_argument("feeds", help="the folder of CSV files")
+    for own in (night, rebuild, settings):
+        own.add_argument("--calendar-start", type=date.fromisoformat, help="from now on, start dim_date on this day")
     for own in (night, rebuild):
-        own.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR_START, help="dim_date's start")
         own.add_argument("--by-month", action="store_true", help="from now on, store the facts by purchase month")
     for own in (night, rebuild, test):
         own.add_argument("--assertions", type=Path, nargs="+", default=[], help="SQL files that select violations")
@@ -179,8 +205,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream-orders", _stream_orders)
     stream.add_argument("inbox", help="the folder that receives extract_date=<day> folders")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
-    stream.add_argument("--single-line", action="store_true", help="no field spans lines, so files can be split")
-    add("publish", _publish).add_argument("marts", nargs="+", choices=MARTS, metavar="MART", help="%(choices)s")
+    retry = add("retry-quarantine", _retry_quarantine)
+    retry.add_argument("--ignore-unknown-columns", action="store_true", help="skip fields that the feed lacks")
+    retry.add_argument("--time-patterns", nargs="+", default=[], help="further forms, such as 'dd/MM/yyyy HH:mm'")
+    publish = add("publish", _publish)
+    publish.add_argument("marts", nargs="+", choices=MARTS, metavar="MART", help="%(choices)s")
+    publish.add_argument("--schema", default="marts", help="the database schema, created if absent (default: marts)")
     report = add("report", _report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
     report.add_argument("--output", help=f"write all rows to this new Parquet folder instead of showing {SHOWN_ROWS}")

@@ -164,7 +164,7 @@ def publish(warehouse: Warehouse, model: Model) -> None:
     elif model.inputs:
         store_mart(warehouse, model.name, Star.published_in(warehouse).compute(model))
     else:
-        calendar = model.build(warehouse.spark, warehouse.clock().date(), warehouse.calendar_start)
+        calendar = model.build(warehouse.spark, warehouse.clock().date(), warehouse.settings().calendar_start)
         store_mart(warehouse, model.name, calendar)
 
 

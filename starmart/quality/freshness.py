@@ -1,7 +1,6 @@
 """Whether the landing tables were loaded recently enough to build on, and how late orders reach them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +10,7 @@ from starmart.functions.dates import hours_between, moment
 from starmart.functions.literals import sql_text
 from starmart.operators.frames import union_all
 from starmart.sources.feeds import FEEDS, LOADED_AT
+from starmart.sources.settings import FreshnessLimits
 from starmart.sources.warehouse import Warehouse
 
 _STATUS = """
@@ -19,14 +19,6 @@ _STATUS = """
          ELSE 'pass' END"""
 
 
-@dataclass(frozen=True)
-class FreshnessLimits:
-    """By default one missed nightly load warns, and a second one blocks the build."""
-
-    warn_after_hours: float = 26
-    error_after_hours: float = 50
-
-
 def check_freshness(
     tables: Mapping[str, DataFrame], now: datetime, limits: Mapping[str, FreshnessLimits] | None = None
 ) -> DataFrame:
@@ -45,9 +37,9 @@ def check_freshness(
 
 
 def landing_freshness(warehouse: Warehouse, limits: Mapping[str, FreshnessLimits] | None = None) -> DataFrame:
-    """The freshness of a warehouse's nine landing tables, by its own clock."""
+    """The freshness of a warehouse's nine landing tables, by its own clock. ``limits`` override its stored ones."""
     tables = {feed.name: warehouse.landing_table(feed).read() for feed in FEEDS}
-    return check_freshness(tables, warehouse.clock(), limits)
+    return check_freshness(tables, warehouse.clock(), {**warehouse.settings().freshness_limits, **(limits or {})})
 
 
 def arrival_delays(raw_orders: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """A warehouse: one folder of tables by layer, and the catalog namespaces that name them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from starmart.clock import CALENDAR_START, DEFAULT_AS_OF, Clock, stopped_at, utc_now
+from starmart.clock import DEFAULT_AS_OF, Clock, stopped_at, utc_now
 from starmart.runtime import scratch_folder
 from starmart.sources import catalog, extracts
 from starmart.sources.feeds import FEEDS, Feed
 from starmart.sources.files import Files
+from starmart.sources.settings import SETTINGS_SCHEMA, FreshnessLimits, Settings
 from starmart.sources.tables import PartitionedTable, Table
 
 LAYERS = ("raw", "meta", "quarantine", "staging", "intermediate", "marts", "live")
@@ -29,7 +30,6 @@ class Warehouse:
         location: str,
         clock: Clock = utc_now,
         prefix: str = "",
-        calendar_start: date = CALENDAR_START,
         facts_by_month: bool = False,
     ):
         self.spark = spark
@@ -37,7 +37,6 @@ class Warehouse:
         self.location = self._files.qualified(location)
         self.clock = clock
         self.prefix = prefix
-        self.calendar_start = calendar_start
         self.facts_by_month = facts_by_month
 
     @classmethod
@@ -45,6 +44,18 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder, with namespaces of its own and a stopped clock."""
         return cls(spark, scratch_folder(spark, "warehouse"), stopped_at(as_of), f"scratch_{uuid4().hex[:12]}_")
 
+    def settings(self) -> Settings:
+        return Settings.read(self.table("meta", "settings", SETTINGS_SCHEMA))
+
+    def change_settings(
+        self, calendar_start: date | None = None, freshness_limits: Mapping[str, FreshnessLimits] | None = None
+    ) -> Settings:
+        """Store the given settings for all later runs, keep the others, and return them all."""
+        earlier = self.settings()
+        if (settings := earlier.changed(calendar_start, freshness_limits or {})) != earlier:
+            settings.write(self.table("meta", "settings", SETTINGS_SCHEMA))
+        return settings
+
     def name_of(self, layer: str, name: str) -> str:
         return f"{self.prefix}{layer}.{name}"
 

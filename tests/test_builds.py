@@ -1,4 +1,5 @@
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -15,7 +16,7 @@ from starmart.quality.assertions import Unique
 from starmart.quality.jobs import payment_reconciliation
 from starmart.sources.warehouse import Warehouse
 from tests import marketplace
-from tests.support import assert_same_rows, final_plan, rows_of, stated_rows, values_of
+from tests.support import assert_same_rows, final_plan, rows_of, settings, stated_rows, values_of
 
 
 def later(warehouse: Warehouse, hours: int) -> Warehouse:
@@ -154,3 +155,58 @@ def test_only_the_months_that_gain_lines_are_rewritten(spark, warehouse, tmp_pat
         assert refresh.refresh_line_months(table, star, star["raw_orders"].where(arrives)) == {202311}
         assert_same_rows(table.read().drop(MONTH).collect(), stated_rows(extract, "fact_order_items"))
     assert {month for month, folder in table.partitions().items() if folder != before[month]} == {202311}
+
+
+def test_merging_appended_orders_reads_only_their_months(spark, warehouse, clean_extract, tmp_path):
+    table = store_by_month(warehouse, "fact_orders", Star.open(spark, clean_extract)["fact_orders"])
+    tables = marketplace.clean_tables()
+    tables["raw_orders"].append(tables["raw_orders"][0] | {"order_purchase_timestamp": datetime(2024, 2, 2)})
+    changed = marketplace.write_extract(tables, tmp_path)
+    (unrelated,) = Path(table.partitions()[202404].removeprefix("file:")).glob("*.parquet")
+    content = unrelated.read_bytes()
+
+    unrelated.write_bytes(b"unreadable")
+    order_ids = small_frame(spark, [("o0",)], "order_id string")
+    refresh.merge_fact_orders(table, Star.open(spark, changed), order_ids, only_appended=True)
+    unrelated.write_bytes(content)
+
+    assert_same_rows(table.read().drop(MONTH).collect(), stated_rows(changed, "fact_orders"))
+
+
+def test_the_months_to_refresh_reach_the_scan_as_ranges_of_time(spark, rough_extract):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(refresh.orders_bought_in(Star.open(spark, rough_extract), [202312, None]))
+
+    pushed = plan.partition("PushedFilters")[2].replace("order_purchase_timestamp", "t")
+    assert "Or(And(GreaterThanOrEqual(t,2023-12-01T00:00),LessThan(t,2024-01-01T00:00)),IsNull(t))" in pushed
+
+
+def test_every_run_applies_the_stored_settings(spark, clean_extract):
+    report = jobs.run_with_stored_settings(spark, clean_extract)
+
+    first, later_start, end = date(2023, 1, 1), date(2022, 12, 1), date(2025, 6, 30)
+    assert rows_of(report.where("table_name = 'sellers'").drop("table_name")) == [
+        (1, 26, 50, "pass", True, first, end, 80),
+        (2, 96, 168, "pass", True, later_start, end, 80),
+        (3, 96, 168, "pass", True, later_start, end + timedelta(1), 80),
+        (4, 96, 168, "pass", True, later_start, end + timedelta(2), 80),
+    ]
+    assert values_of(report.where("table_name = 'customers'"), "status") == ["pass", "pass", "pass", "warn"]
+
+
+def test_a_stale_warehouse_is_not_built(spark, empty_extract):
+    report = jobs.run_with_stored_settings(spark, empty_extract)
+
+    assert rows_of(report, "status", "built", "calendar_end") == [("error", False, None)] * 36
+
+
+def test_every_column_of_every_mart_reaches_the_database(spark, rough_extract):
+    star, expected = Star.open(spark, rough_extract), []
+    for mart in MARTS:
+        for (column, kind), values in zip(star[mart].dtypes, zip(*stated_rows(rough_extract, mart))):
+            known = [value for value in values if value is not None]
+            measures = (None if kind == "double" else len(set(known)), sum(known) if kind.endswith(",2)") else None)
+            expected.append(("marts", mart, column, len(values), values.count(None), *measures))
+
+    assert len(expected) == 78
+    assert_same_rows(jobs.publish_marts_schema(spark, rough_extract).collect(), expected)

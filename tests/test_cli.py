@@ -32,7 +32,7 @@ def test_the_commands_lead_from_csv_files_to_a_report(spark, run, clean_extract,
 
     report = spark.read.parquet(str(tmp_path / "report"))
     assert_same_rows(report.collect(), stated_rows(clean_extract, "daily_sales_calendar"))
-    published = Database.from_environment().read(spark, "fact_orders")
+    published = Database.from_environment().read(spark, "marts.fact_orders")
     assert_same_rows(published.collect(), stated_rows(clean_extract, "fact_orders"))
 
 
@@ -40,7 +40,7 @@ def test_sql_files_join_the_assertions_and_the_calendar_can_start_elsewhere(run,
     rule = tmp_path / "within_calendar.sql"
     rule.write_text("SELECT * FROM {fact_orders} ANTI JOIN {dim_date} ON date_key = order_purchase_date_key")
     assert run("setup", "--restore", clean_extract) == 0
-    assert run("build", "--calendar-start", "2023-12-01") == 0
+    assert [run("settings", "--calendar-start", "2023-12-01"), run("build")] == [0, 0]
 
     assert run("test", "--assertions", str(rule)) == 1
     assert "|fact_orders|*|within_calendar|10|false|" in capsys.readouterr().out.replace(" ", "")
@@ -53,6 +53,23 @@ def test_a_refused_feed_fails_the_command_unless_it_is_quarantined(run, tmp_path
     assert "1 duplicate rows on ['seller_id']" in capsys.readouterr().out
     assert run("nightly", feeds) == 1
     assert run("load", feeds, "--quarantine") == 0
+    (tmp_path / "feeds" / "sellers.csv").write_text("seller_id,colour\nc,red\n")
+    assert run("load", feeds, "--quarantine") == 1
+
+
+def test_stored_freshness_limits_last_until_they_are_changed(run, clean_extract):
+    assert [run("setup", "--restore", clean_extract), run("settings", "--freshness", "sellers", "0.1", "0.5")] == [0, 0]
+    assert [run("settings", "--freshness", "orders", "9000", "9000"), run("freshness")] == [0, 1]
+    assert [run("settings", "--freshness", "sellers", "0.1", "2"), run("freshness")] == [0, 0]
+
+
+def test_a_quarantined_record_lands_under_corrected_rules(run, tmp_path, capsys):
+    (tmp_path / "order_reviews.csv").write_text("review_id,order_id,review_creation_date\nr1,o1,10.03.2024\n")
+
+    assert run("load", str(tmp_path), "--quarantine") == 0
+    assert [run("retry-quarantine", "--time-patterns", "dd.MM.yyyy"), run("setup")] == [0, 0]
+
+    assert "|raw|order_reviews|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_streamed_and_batch_orders_share_one_table_and_watermark(run, tmp_path, capsys):
