@@ -13,9 +13,6 @@ from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import running_totals, top_per_group
 from starmart.runtime import stored
 
-# A pairing is a rule if this many orders show it, and it makes up this share of its first product's pairings.
-MIN_ORDERS = 2
-MIN_CONFIDENCE = 0.03
 # A product's rules count half once it has been paired this often.
 PRIOR_PAIRINGS = 20
 # Popularity has as much say as this many of a person's own products.
@@ -25,9 +22,18 @@ _PERSON = "customer_unique_id"
 _RANKS_PER_ROW = 1000
 
 
-def recommend(int_order_items_enriched: DataFrame, dim_customers: DataFrame, count: int = 10) -> DataFrame:
+def recommend(
+    int_order_items_enriched: DataFrame,
+    dim_customers: DataFrame,
+    count: int = 10,
+    min_orders: int = 2,
+    min_confidence: float = 0.03,
+) -> DataFrame:
     """For each person in the lines, the ``count`` best products that others bought and they did not.
 
+    A pairing is a rule if ``min_orders`` orders show it and it makes up ``min_confidence`` of its first product's
+    pairings, which leaves a product ``1 / min_confidence`` rules at most.
+
     A person gets fewer only if fewer exist. The work is linear in the lines: a product's confidences add up to less
     than 1, so it has few rules, and a product that no rule leads to can only place by being a bestseller.
     """
@@ -39,7 +45,7 @@ def recommend(int_order_items_enriched: DataFrame, dim_customers: DataFrame, cou
     # Every product also leads to itself, with a confidence that no sum can lift. That strikes out what a person owns.
     strikes = popularity.selectExpr("product_id", "product_id AS companion", "double('-inf') AS confidence")
     ranks = popularity.selectExpr("product_id AS companion", "rank")
-    rules = lookup(_rules(purchases).unionByName(strikes), ranks, "companion", "inner")
+    rules = lookup(_rules(purchases, min_orders, min_confidence).unionByName(strikes), ranks, "companion", "inner")
     candidates = (
         lookup(owned, rules, "product_id", "inner")
         .select(_PERSON, "rank", "confidence")
@@ -61,16 +67,16 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return stored(ranked.selectExpr("product_id", "position AS rank", "buyers / grand_total AS share"))
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
+def _rules(purchases: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """The rules from a ``product_id`` to a ``companion``, with their ``confidence``."""
     entries = purchases.selectExpr("order_id AS basket", "product_id AS item").distinct()
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (product_id, companion)"
-    pairs = stored(frequent_pairs(entries, MIN_ORDERS).selectExpr(both_ways, "shared_baskets"))
+    pairs = stored(frequent_pairs(entries, min_orders).selectExpr(both_ways, "shared_baskets"))
     pairings = pairs.groupBy("product_id").agg(F.sum("shared_baskets").alias("pairings"))
     return (
         lookup(pairs, pairings, "product_id", "inner")
         .selectExpr("product_id", "companion", f"shared_baskets / (pairings + {PRIOR_PAIRINGS}) AS confidence")
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
     )
 
 
