@@ -6,8 +6,11 @@ from fractions import Fraction
 
 import pytest
 
+from starmart.ingest.status_history import status_history
 from starmart.models.marts import dim_date
 from starmart.operators.frames import small_frame
+from starmart.quality.freshness import arrival_delays
+from starmart.quality.losses import line_bridge
 from starmart.reports import baskets, customers, delivery, geography, operations, sales
 from starmart.sources.extracts import AUDIT_LOG_SCHEMA
 from starmart.sources.feeds import CUSTOMERS, GEOLOCATION, SELLERS
@@ -152,3 +155,114 @@ def test_a_stale_spell_is_more_than_26_hours_between_successes(spark):
     log = audit_log(spark, *((january(28) + hours * HOUR, None, status) for hours, status in runs.items()))
 
     assert values_of(operations.load_reliability(log), "stale_spells") == [1, 1]
+
+
+def test_a_seller_is_judged_by_each_of_its_orders_once(spark):
+    lines = [("o1", "k1", "p1", 10), ("o1", "k1", "p1", 10), ("o2", "k1", None, 5), ("o2", "k2", "p2", 1)]
+    orders = [("o1", "delivered", True, 1.0), ("o1", "canceled", False, 1.0), ("o2", "shipped", None, 4.0)]
+
+    report = sales.seller_scorecard(
+        small_frame(spark, lines, "order_id string, seller_key string, product_key string, price int"),
+        small_frame(spark, orders, "order_id string, order_status string, was_late boolean, avg_review_score double"),
+        small_frame(spark, [("k1", "s1"), ("k1", "s1"), ("k2", "s2")], "seller_key string, seller_id string"),
+    )
+
+    assert rows_of(report) == [("s1", 3, 25, 1, 2, 1, 1, 1.0, 2.5), ("s2", 1, 1, 1, 1, 0, 0, None, 4.0)]
+
+
+def test_an_order_paid_in_two_ways_is_mixed_under_both(spark):
+    rows = [("o1", "voucher", 10, None), ("o1", "voucher", 10, 1), ("o1", "boleto", 20, 1), ("o2", "boleto", 40, 4)]
+    schema = "order_id string, payment_type string, payment_value int, payment_installments int"
+    payments = small_frame(spark, rows, schema).selectExpr("*", "20240131 AS order_purchase_date_key")
+
+    assert rows_of(sales.payment_mix(payments)) == [
+        (202401, "boleto", 2, 2, 60, 0.75, 2.5, 1),
+        (202401, "voucher", 2, 1, 20, 0.25, 1.0, 1),
+    ]
+
+
+def test_cities_add_up_to_their_state_and_unknown_places_to_the_total(spark):
+    orders = sold(spark, "customer_key string, order_value int", ("k1", 10), ("k2", 30), (None, 5))
+    places = [("k1", "AA", "Port"), ("k1", "BB", "Hill"), ("k2", "AA", None)]
+    buyers = small_frame(spark, places, "customer_key string, customer_state string, customer_city string")
+
+    assert rows_of(sales.sales_by_geography(orders, buyers)) == [
+        ("all", None, None, 3, 45, 15.0),
+        ("city", "AA", "Port", 1, 10, 10.0),
+        ("city", "AA", "unknown", 1, 30, 30.0),
+        ("city", "unknown", "unknown", 1, 5, 5.0),
+        ("state", "AA", None, 2, 40, 20.0),
+        ("state", "unknown", None, 1, 5, 5.0),
+    ]
+
+
+def test_a_route_counts_each_delivered_shipment_once(spark):
+    rows = [(f"o{days}", "c1", days or None, days > 8 if days > 2 else None) for days in range(11)]
+    orders = small_frame(spark, rows, "order_id string, customer_id string, delivery_days bigint, was_late boolean")
+    lines = orders.union(orders).selectExpr("order_id", "'s1' AS seller_id")
+    sellers = small_frame(spark, [("s1", "AA")], "seller_id string, seller_state string")
+    buyers = small_frame(spark, [("c1", "BB")], "customer_id string, customer_state string")
+
+    assert rows_of(delivery.delivery_by_route(lines, orders, sellers, buyers)) == [("AA", "BB", 10, 5.5, 9, 0.25)]
+
+
+def test_a_line_misses_its_limit_only_once_it_is_due_and_strictly_late(spark):
+    limits = [("o1", january(2)), ("o1", january(2, 9)), ("o2", january(2)), ("o2", january(5))]
+    lines = small_frame(spark, limits, f"order_id string, shipping_limit_ts {TIME}").selectExpr("*", "'s1' seller_id")
+    orders = sold(spark, f"order_id string, order_delivered_carrier_ts {TIME}", ("o1", january(2)), ("o2", None))
+
+    assert rows_of(delivery.missed_shipping_limits(lines, orders, now=january(5))) == [("s1", 3, 1, 1, 2 / 3, 3.0)]
+
+
+def test_a_review_is_late_if_any_row_of_its_order_is(spark):
+    rows = [*[("o1", 1, False, 2.0)] * 2, ("o1", 1, True, 9.0), ("o1", 5, True, None), ("o3", 5, False, 1.0)]
+    schema = "order_id string, review_score int, has_comment boolean, response_time_hours double"
+    reviews = small_frame(spark, rows, schema)
+    orders = small_frame(spark, [("o1", False), ("o1", True)], "order_id string, was_late boolean")
+
+    assert rows_of(delivery.review_scores_by_lateness(reviews, orders)) == [
+        ("late", 1, 3, 0.75, 1 / 3, 2.0),
+        ("late", 5, 1, 0.25, 1.0, None),
+        ("unknown", 5, 1, 1.0, 0.0, 1.0),
+    ]
+
+
+def test_a_spell_lasts_until_a_file_shows_another_status(spark):
+    days = [date(2024, 1, day) for day in range(1, 5)]
+    rows = [("o1", day, status) for day, status in zip(days, ("created", " CREATED", "shipped", "created"))]
+
+    history = status_history(small_frame(spark, rows, "order_id string, extract_date date, order_status string"))
+
+    assert rows_of(history, "valid_from", "valid_to", "order_status") == [
+        (days[0], days[2], "created"),
+        (days[2], days[3], "shipped"),
+        (days[3], None, "created"),
+    ]
+
+
+def test_an_order_arrives_with_its_first_copy(spark):
+    received = [("o1", 1, 23), ("o1", 9, 0), ("o2", 2, 0), ("o3", 2, 23), ("o4", 8, 0)]
+    rows = [(order_id, january(1), january(day, hour)) for order_id, day, hour in received]
+    orders = small_frame(spark, rows, f"order_id string, order_purchase_timestamp {TIME}, _loaded_at {TIME}")
+
+    assert rows_of(arrival_delays(orders)) == [(0, 1, 0.25), (1, 2, 0.75), (7, 1, 1.0)]
+
+
+def test_the_bridge_shows_what_orphans_take_and_repeats_add(spark):
+    lines = [("o1", "p1", "s1", 10), ("o2", "p2", "s1", 3), ("lost", "p1", "s1", 100)]
+    models = {
+        "stg_order_items": small_frame(spark, lines, "order_id string, product_id string, seller_id string, price int"),
+        "stg_orders": small_frame(spark, [("o1", "c1")] * 2 + [("o2", "c2")], "order_id string, customer_id string"),
+        "dim_customers": small_frame(spark, [("c2",)] * 2, "customer_id string"),
+        "dim_products": small_frame(spark, [("p1",)] * 3, "product_id string"),
+        "dim_sellers": small_frame(spark, [], "seller_id string"),
+    }
+
+    assert [row[2:] for row in rows_of(line_bridge(models))] == [
+        (3, 113, 3, 113),
+        (2, 13, -1, -100),
+        (3, 23, 1, 10),
+        (4, 26, 1, 3),
+        (8, 66, 4, 40),
+        (8, 66, 0, 0),
+    ]
