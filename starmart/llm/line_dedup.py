@@ -17,7 +17,6 @@ from starmart.operators.joins import lookup
 
 # Tokens are counted in this many hashed slots, so the rarity table has a fixed size: one byte per slot.
 _RARITY_SLOTS = 1 << 19
-_SLOTS_PER_PAGE = 1 << 10
 
 _PLACE = ("doc_id", "line_no")
 _EARLIER_PLACE = ("earlier_doc_id", "earlier_line_no")
@@ -53,9 +52,11 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _with_kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     """Each input ``row`` as a struct, beside its ``lines`` and its ``kept_lines``."""
     ratio = exact_ratio(threshold)
+    # The hash of a text tells apart rows that share an id.
+    texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
     with working_tables(docs.sparkSession) as store:
-        lines = store(_distinct_lines(texts_of(docs)))
-        unmatched = lines.join(_matched_lines(lines, ratio, store), [*_PLACE, "version"], "left_anti")
+        profiles = store(_profiles(texts, _rarity_table(texts), ratio))
+        unmatched = profiles.join(_matched_lines(profiles, texts, ratio, store), [*_PLACE, "version"], "left_anti")
         kept = written(unmatched.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("kept")))
 
     rows = docs.where("doc_id IS NOT NULL").select(
@@ -70,71 +71,60 @@ def _with_kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each distinct ``line`` at its first place. ``version`` tells apart texts that share an id."""
-    versioned = texts.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    lines = versioned.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return (
-        lines.where(_has_tokens(F.col("line")))
-        .groupBy(F.xxhash64("line"), "line")
-        .agg(F.min(F.struct(*_PLACE, "version")).alias("first"))
-        .select("first.*", "line")
-    )
-
-
-def _matched_lines(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+def _matched_lines(profiles: DataFrame, texts: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """The places of the lines that are similar to an earlier one.
 
     One match is enough to remove a line. So each is first tried against one likely original, and only those that
     fail look for other partners: a large family of near copies costs one comparison per member.
     """
-    profiles = store(_profiles(lines, _rarity_table(lines), ratio))
-    settled = store(_verified(_likely_pairs(profiles, ratio), lines, ratio))
+    settled = store(_verified(store(_likely_pairs(profiles, ratio)), texts, ratio, store))
     open_postings = _postings(profiles.join(settled, list(_PLACE), "left_anti"))
     settled_postings = _postings(profiles.join(settled, list(_PLACE), "left_semi"))
     among_open = _prefix_pairs(open_postings, open_postings, ratio)
     pairs = store(among_open.union(_prefix_pairs(open_postings, settled_postings, ratio)).distinct())
-    return settled.union(_verified(pairs, lines, ratio))
+    return settled.union(_verified(pairs, texts, ratio, store))
 
 
-def _rarity_table(lines: DataFrame) -> bytes:
+def _rarity_table(texts: DataFrame) -> bytes:
     """For each slot, the logarithm of how often its tokens occur. The order only affects speed, never the result."""
-    tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
+    tokens = _lines(texts).select(F.explode(F.split("line", " ")).alias("token"))
     counts = tokens.groupBy(_slot(F.hash("token")).alias("slot")).count()
-    levels = counts.select(
-        F.expr(f"slot div {_SLOTS_PER_PAGE}").alias("page"),
-        F.struct(F.col("slot") % _SLOTS_PER_PAGE, F.char(F.ceil(2 * F.log2("count")))).alias("entry"),
-    )
-    pages = levels.groupBy("page").agg(F.map_from_entries(F.collect_list("entry")).alias("levels"))
-    in_order = F.transform(F.sequence(F.lit(0), F.lit(_SLOTS_PER_PAGE - 1)), lambda slot: F.col("levels")[slot])
+    slots = F.concat_ws(" ", F.collect_list(F.col("slot").cast("string")))
     table = bytearray(_RARITY_SLOTS)
-    for page, text in pages.select("page", F.array_join(in_order, "", "\0")).collect():
-        table[page * _SLOTS_PER_PAGE : (page + 1) * _SLOTS_PER_PAGE] = text.encode("ascii")
+    for level, listed in counts.groupBy(F.ceil(2 * F.log2("count"))).agg(slots).collect():
+        for slot in listed.split():
+            table[int(slot)] = level
     return bytes(table)
 
 
-def _profiles(lines: DataFrame, rarity: bytes, ratio: Fraction) -> DataFrame:
-    """What the filters need of a line: its ``size``, the hashes of its ``prefix`` and a 128-bit parity bitmap."""
+def _profiles(texts: DataFrame, rarity: bytes, ratio: Fraction) -> DataFrame:
+    """Each distinct line's first place, its ``size``, the hashes of its ``prefix`` and a 128-bit parity bitmap."""
 
-    def rank(token: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), _slot(F.hash(token)) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 33) + F.hash(token)
+    def rank(token_hash: Column) -> Column:
+        level = F.ascii(F.substring(F.lit(rarity), _slot(token_hash) + 1, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), 33) + token_hash
 
-    def low_half(rank: Column) -> Column:
+    def token_hash(rank: Column) -> Column:
         return F.shiftright(F.shiftleft(rank, 32), 32).cast("int")
 
-    tokens = _tokens(F.col("line"))
-    ranked = lines.select(*_PLACE, F.sort_array(F.transform(tokens, rank)).alias("ranks"))
-    may_differ = F.expr(f"size(ranks) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}")
-    return ranked.select(
+    hashed = (
+        _lines(texts)
+        .where(_has_tokens(F.col("line")))
+        .withColumn("tokens", _tokens(F.col("line")))
+        .selectExpr("*", "bigint(size(tokens)) AS size", "transform(tokens, token -> hash(token)) AS hashes")
+    )
+    prefix_length = F.expr(f"int(size * {ratio.denominator - ratio.numerator} div {ratio.denominator}) + 1")
+    prefix = F.slice(F.sort_array(F.transform("hashes", rank)), 1, prefix_length)
+    profile = F.struct(
         *_PLACE,
-        F.size("ranks").cast("long").alias("size"),
-        F.transform(F.slice("ranks", 1, may_differ.cast("int") + 1), low_half).alias("prefix"),
-        *(
-            F.expr(f"aggregate(ranks, 0L, (bits, r) -> bits ^ shiftleft({half} & 1L, int(r & 63L)))").alias(name)
-            for name, half in (("low_bits", "~shiftright(r, 6)"), ("high_bits", "shiftright(r, 6)"))
-        ),
+        "version",
+        "size",
+        F.transform(prefix, token_hash).alias("prefix"),
+        F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, h), bits)) AS low_bits"),
+        F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits, bits ^ shiftleft(1L, h))) AS high_bits"),
     )
+    profiled = hashed.select(F.unhex(F.md5("line")).alias("fingerprint"), profile.alias("profile"))
+    return profiled.groupBy("fingerprint").agg(F.min("profile").alias("first")).select("first.*")
 
 
 def _likely_pairs(profiles: DataFrame, ratio: Fraction) -> DataFrame:
@@ -173,9 +163,10 @@ def _may_match(ratio: Fraction) -> Column:
     )
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """The later place of each pair whose actual tokens are similar enough."""
-    by_place = lines.select(*_PLACE, F.struct("version", "line").alias("later"))
+    places = pairs.select(*_PLACE).union(pairs.select(*_EARLIER_PLACE))
+    by_place = store(_lines_at(places, texts)).select(*_PLACE, F.struct("version", "line").alias("later"))
     earlier = by_place.toDF(*_EARLIER_PLACE, "earlier")
     both = lookup(lookup(pairs, earlier, _EARLIER_PLACE, "inner"), by_place, _PLACE, "inner")
     one, other = _tokens(F.col("later.line")), _tokens(F.col("earlier.line"))
@@ -184,6 +175,17 @@ def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
     return both.where((F.col("later") != F.col("earlier")) & is_match).select(*_PLACE, "later.version")
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    split = texts.join(wanted, "doc_id").withColumn("lines", F.split("text", "\n"))
+    picked = "inline_outer(transform(wanted, n -> struct(n AS line_no, get(lines, n) AS line)))"
+    return split.selectExpr("doc_id", "version", picked).distinct()
+
+
 def _places(pairs: DataFrame) -> DataFrame:
     columns = (f"{side}.{column}" for side in ("later", "earlier") for column in _PLACE)
     return pairs.select(*columns).toDF(*_PLACE, *_EARLIER_PLACE)
