@@ -115,9 +115,9 @@ def _search(placed: DataFrame, graph: DataFrame, threshold: float, beam: int, sh
         party = party.sort_by("draw")
         vectors, nodes, roles = unit_vectors(party["vector"]), party["node"].to_numpy(), party["role"].to_numpy()
         members = np.flatnonzero(roles < VISITOR)
-        linked = np.triu(range_search(vectors, _edges(party), members[medoid(vectors[members])], threshold, beam), 1)
-        linked[:, roles != HOME] = False
-        linked[members] &= party["party"][0].as_py() == 0
+        queries = np.flatnonzero((roles == VISITOR) | (party["party"].to_numpy() == 0))
+        found = range_search(vectors, _edges(party), queries, members[medoid(vectors[members])], threshold, beam)
+        linked = np.triu(found, 1) & (roles == HOME)
 
         copies, (ones, others) = party["copies"].to_numpy(), spanning_links(linked, nodes, nodes)
         links = np.einsum("ij,j->i", linked | linked.T, copies)

@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.texts import positions
+from starmart.llm.texts import positions, run_starts
 
 _NEAR_CANDIDATES = 48
 _FAR_CANDIDATES = 16
-# Vector components that one step of a search gathers at once.
-_CELLS_AT_ONCE = 1 << 21
+_QUERIES_AT_ONCE = 256
+_COMPONENTS_AT_ONCE = 1 << 17
 
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -66,31 +66,41 @@ def medoid(vectors: np.ndarray) -> int:
     return int((vectors @ vectors.mean(axis=0)).argmax())
 
 
-def range_search(vectors: np.ndarray, edges: np.ndarray, start: int, threshold: float, beam: int) -> np.ndarray:
-    """For every vector as a query, which vectors were found to have a cosine of ``threshold`` or more with it.
+def range_search(
+    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, start: int, threshold: float, beam: int
+) -> np.ndarray:
+    """A matrix whose rows ``queries`` tell which vectors were found to have a cosine of ``threshold`` or more.
 
     A greedy search from ``start`` homes in on the query. From its results, and from the query's own node, the search
     then spreads for as long as it keeps finding vectors in range. Each is verified in double precision.
     """
-    graph, rough, both_ways = neighbour_lists(edges), vectors.astype(np.float32), (edges | edges.T).astype(np.float32)
-    found = np.zeros(edges.shape, bool)
-    at_once = min(256, max(1, _CELLS_AT_ONCE // (graph.shape[1] * vectors.shape[1])))
-    for queries in np.array_split(np.arange(len(vectors)), -(-len(vectors) // at_once)):
-        rows = np.arange(len(queries))
-        reached = np.zeros((len(queries), len(vectors)), bool)
-        reached[rows[:, None], _greedy_search(rough, graph, queries, start, beam)] = True
-        reached[rows, queries] = True
+    graph, rough = neighbour_lists(edges), vectors.astype(np.float32)
+    ends, neighbours = np.nonzero(edges | edges.T | np.eye(len(edges), dtype=bool))
+    lists, found = np.flatnonzero(run_starts(ends)), np.zeros(edges.shape, bool)
+    for batch in (queries[first : first + _QUERIES_AT_ONCE] for first in range(0, len(queries), _QUERIES_AT_ONCE)):
+        rows, reached = np.arange(len(batch)), np.zeros((len(batch), len(vectors)), bool)
+        reached[rows[:, None], _greedy_search(rough, graph, batch, start, beam)] = True
+        reached[rows, batch] = True
         tested = reached.copy()
         while reached.any():
-            row, node = np.nonzero(reached)
-            in_range = _cosines(vectors, queries[row], node) >= threshold
-            reached[row, node] = found[queries[row], node] = in_range
-            frontier = reached.any(axis=0)
-            reached = (reached[:, frontier].astype(np.float32) @ both_ways[frontier] > 0) & ~tested
+            in_range = _verified(vectors, batch, reached, threshold)
+            found[batch] |= in_range
+            # With one bit per query, all queries of the batch take their step together.
+            spread = np.bitwise_or.reduceat(np.packbits(in_range, axis=0).take(neighbours, axis=1), lists, axis=1)
+            reached = np.unpackbits(spread, axis=0, count=len(batch)).view(bool) & ~tested
             tested |= reached
     return found
 
 
+def _verified(vectors: np.ndarray, queries: np.ndarray, reached: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the reached vectors are in range. Inside a dense cluster, one matrix product beats picking them out."""
+    if np.count_nonzero(reached) > reached.size // 8:
+        return reached & (vectors[queries] @ vectors.T >= threshold)
+    in_range, (row, node) = np.zeros_like(reached), np.nonzero(reached)
+    in_range[row, node] = _cosines(vectors, queries[row], node) >= threshold
+    return in_range
+
+
 def _greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: int, beam: int) -> np.ndarray:
     """Each query's ``beam`` best nodes, once all of them have had their neighbours looked at."""
     best, cosines = np.full((len(queries), beam), start), np.full((len(queries), beam), -np.inf, np.float32)
@@ -113,7 +123,7 @@ def _greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray,
 
 
 def _cosines(vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    cosines, step = np.empty(len(ones), vectors.dtype), max(1, _CELLS_AT_ONCE // 16 // vectors.shape[1])
+    cosines, step = np.empty(len(ones), vectors.dtype), max(1, _COMPONENTS_AT_ONCE // vectors.shape[1])
     for part in (slice(start, start + step) for start in range(0, len(ones), step)):
         cosines[part] = np.einsum("ij,ij->i", vectors.take(ones[part], axis=0), vectors.take(others[part], axis=0))
     return cosines
