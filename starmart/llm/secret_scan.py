@@ -7,7 +7,8 @@ encoding and length class gets a cut-off of its own.
 """
 
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -32,7 +33,7 @@ _CUT_OFFS = (0.0001, 0.0003, 0.001, 0.003, 0.01, 0.02, 0.05, 0.1)
 
 _SCAN_SCHEMA = (
     "doc_id long, shaped array<struct<start: int, rank: int, end: int, kind: string>>, "
-    "tokens array<struct<start: int, end: int, stratum: string, p_value: double, token_hash: long>>"
+    "tokens array<struct<start: int, end: int, stratum: string, p_value: double, token_hash: long, covered: boolean>>"
 )
 
 
@@ -51,14 +52,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, least_leng
     def scan(block: pa.RecordBatch) -> list:
         texts = block["text"].to_pylist()
         shaped = [list(_shaped_spans(text)) for text in texts]
-        return [block["doc_id"], shaped, [list(_tested_tokens(text, token_pattern)) for text in texts]]
+        tokens = [list(_tested_tokens(token_pattern.finditer(text), spans)) for text, spans in zip(texts, shaped)]
+        return [block["doc_id"], shaped, tokens]
 
     scanned = written(map_blocks(texts_of(docs), scan, _SCAN_SCHEMA))
     cut_offs = _cut_offs(scanned.select(F.inline("tokens")), false_discovery_rate)
 
     def is_discovery(token: Column) -> Column:
-        covered = F.exists("shaped", lambda span: (span.start <= token.start) & (span.end >= token.end))
-        return (token.p_value >= F.try_element_at(cut_offs, token.stratum)) & ~covered
+        return (token.p_value >= F.try_element_at(cut_offs, token.stratum)) & ~token.covered
 
     def as_span(token: Column) -> Column:
         fields = {"start": token.start, "rank": F.lit(len(SHAPES)), "end": token.end, "kind": F.lit(RANDOM)}
@@ -77,12 +78,17 @@ def _shaped_spans(text: str) -> Iterator[tuple]:
                 yield start, rank, end, kind
 
 
-def _tested_tokens(text: str, token_pattern: re.Pattern) -> Iterator[tuple]:
-    for match in token_pattern.finditer(text):
+def _tested_tokens(matches: Iterable[re.Match], shaped: list[tuple]) -> Iterator[tuple]:
+    spans, covered_to = deque(sorted((start, end) for start, _, end, _ in shaped)), 0
+    for match in matches:
+        while spans and spans[0][0] <= match.start():
+            covered_to = max(covered_to, spans.popleft()[1])
         token = match.group()
         if encoding := infer_encoding(token):
+            # There are two length classes for each doubling.
             stratum = f"{encoding}/{(len(token) ** 2).bit_length()}"
-            yield *match.span(), stratum, randomness(token, encoding), xxhash.xxh3_64_intdigest(token.encode()) >> 1
+            token_hash = xxhash.xxh3_64_intdigest(token.encode()) >> 1
+            yield *match.span(), stratum, randomness(token, encoding), token_hash, match.end() <= covered_to
 
 
 def _cut_offs(tokens: DataFrame, false_discovery_rate: float) -> Column:
