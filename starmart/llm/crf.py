@@ -4,7 +4,7 @@ Many chains are handled at once: their items lie end to end, and ``lengths`` tel
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +18,9 @@ class ChainModel(NamedTuple):
     weights: np.ndarray
     coupling: float
 
-    def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each item's probability of label 1, given its whole chain."""
-        evidence = (features * self.weights).sum(axis=1)
+    def marginals(self, features: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+        """Each item's probability of label 1, given its whole chain. The rows of ``features`` come in slices."""
+        evidence = np.concatenate([(rows * self.weights).sum(axis=1) for rows in features])
         forward, backward = _forward_backward(evidence, lengths, self.coupling)
         return _sigmoid(forward + backward - evidence)
 

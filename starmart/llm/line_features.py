@@ -1,5 +1,6 @@
 """Numbers that describe the lines of a text and their neighbours, in any language."""
 
+from collections.abc import Iterator
 from string import ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
@@ -14,34 +15,43 @@ _PROSE_MARKS = ".,;:'\"()-"
 _CHARACTER_CLASSES = (ascii_uppercase, digits, _PROSE_MARKS, "".join(sorted(set(punctuation) - set(_PROSE_MARKS))))
 _SENTENCE_ENDS = tuple(".?!\"。")
 _SHORT_WORD = 3
+_LINES_AT_ONCE = 16_384
 
 
 class Lines(NamedTuple):
-    """The lines that are not blank, end to end: their ``features``, ``characters`` and ``numbers`` within the text."""
+    """The lines that are not blank, end to end, each with the row of its ``text`` and its ``number`` within it."""
 
-    features: np.ndarray
+    measures: np.ndarray
     characters: np.ndarray
-    numbers: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
     per_text: np.ndarray
 
+    def features(self) -> Iterator[np.ndarray]:
+        """Slice by slice: a constant, each line's own measures, and those of the lines before and after it."""
+        count = len(self.text)
+        for here in np.array_split(np.arange(count), count // _LINES_AT_ONCE + 1):
+            around = (np.clip(here + step, 0, count - 1) for step in (0, -1, 1))
+            within_text = (np.where(self.text[other] == self.text[here], other, here) for other in around)
+            yield np.column_stack([np.ones(len(here)), *map(self._weighted, within_text)])
+
+    def _weighted(self, lines: np.ndarray) -> np.ndarray:
+        """Each share is also weighted by the line's length, since a long line is stronger evidence."""
+        length, shares = self.measures[lines, :1], self.measures[lines, 1:]
+        return np.column_stack([length - 1, shares, shares * length])
+
 
 def describe_lines(texts: pa.Array) -> Lines:
-    """A line's features are a constant, its own measures, and those of the lines before and after it."""
     split = pc.split_pattern(texts, "\n")
     all_lines, line_counts = pc.utf8_trim_whitespace(split.flatten()), pc.list_value_length(split).to_numpy()
     filled = pc.binary_length(all_lines).to_numpy() > 0
     lines, text = all_lines.filter(filled), owners(line_counts)[filled]
-
-    own, here = _measures(lines, text), np.arange(len(lines))
-    before = np.where(run_starts(text), here, here - 1)
-    after = np.where(run_starts(text[::-1])[::-1], here, here + 1)
-    features = np.column_stack([np.ones(len(lines)), own, own[before], own[after]])
-    characters = pc.utf8_length(lines).to_numpy()
-    return Lines(features, characters, positions(line_counts)[filled], np.bincount(text, minlength=len(texts)))
+    characters, per_text = pc.utf8_length(lines).to_numpy(), np.bincount(text, minlength=len(texts))
+    return Lines(_measures(lines, text), characters, text, positions(line_counts)[filled], per_text)
 
 
 def _measures(lines: pa.Array, text: np.ndarray) -> np.ndarray:
-    """Shares and flags between 0 and 1, each also weighted by length: a long line is stronger evidence."""
+    """Each line's length on a scale from 0 to 2, and then shares and flags between 0 and 1."""
     words, sizes = split_words(lines), pc.binary_length(lines).to_numpy()
     line, n_words = owners(words.lengths), np.maximum(words.lengths, 1)
     word_lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
@@ -56,9 +66,10 @@ def _measures(lines: pa.Array, text: np.ndarray) -> np.ndarray:
         ordered = np.sort(line << 32 | codes)
         return np.bincount(ordered[~run_starts(ordered)] >> 32, minlength=len(lines)) / n_words
 
-    shares = np.column_stack(
+    return np.stack(
         [
-            np.sqrt(_character_counts(lines, sizes) / sizes[:, None]),
+            np.minimum(np.log(n_words), 6) / 3,
+            *(np.sqrt(counts / sizes) for counts in _character_counts(lines, sizes)),
             per_word(np.minimum(word_lengths, 20)) / 20,
             per_word(word_lengths <= _SHORT_WORD),
             per_word(~run_starts(words.codes) & ~run_starts(line)),
@@ -67,16 +78,16 @@ def _measures(lines: pa.Array, text: np.ndarray) -> np.ndarray:
             1 - 1 / copies[kind],
             np.asarray(pc.is_in(pc.utf8_slice_codeunits(lines, -1), pa.array(_SENTENCE_ENDS))),
             np.asarray(pc.utf8_is_upper(pc.utf8_slice_codeunits(lines, 0, 1))),
-        ]
+        ],
+        axis=1,
+        dtype=np.float32,
     )
-    length = np.minimum(np.log(n_words), 6)[:, None] / 3
-    return np.column_stack([length - 1, shares, shares * length])
 
 
-def _character_counts(lines: pa.Array, sizes: np.ndarray) -> np.ndarray:
+def _character_counts(lines: pa.Array, sizes: np.ndarray) -> list[np.ndarray]:
     class_of = np.zeros(256, np.uint8)
     for number, characters in enumerate(_CHARACTER_CLASSES, 1):
         class_of[list(characters.encode())] = number
     classes = class_of[np.frombuffer(lines.buffers()[2] or b"", np.uint8, sizes.sum())]
     places = (np.flatnonzero(classes == number) for number in range(1, len(_CHARACTER_CLASSES) + 1))
-    return np.column_stack([np.diff(np.searchsorted(each, np.cumsum(sizes)), prepend=0) for each in places])
+    return [np.diff(np.searchsorted(each, np.cumsum(sizes)), prepend=0) for each in places]

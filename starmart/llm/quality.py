@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.llm.crf import ChainModel, fit_chain_model
 from starmart.llm.line_features import describe_lines
 from starmart.llm.steps import working_tables
-from starmart.llm.texts import list_column, map_blocks, owners, texts_of
+from starmart.llm.texts import list_column, map_blocks, texts_of
 
 # Training chains are this many lines long. They run on from one document into the next, so that the field also
 # sees labels change, which never happens within a document whose lines all inherit its label.
@@ -31,16 +31,23 @@ def fit_quality(
 
     def describe(block: pa.RecordBatch) -> list:
         lines = describe_lines(block["text"])
-        features = list_column(lines.features.astype(np.float32).ravel(), lines.per_text * lines.features.shape[1])
-        return [block["draw"], block["good"], lines.per_text, features]
-
-    sample = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64("doc_id").alias("draw"), "good")
+        features = np.concatenate(list(lines.features()), dtype=np.float32)
+        rows = list_column(features.ravel(), lines.per_text * features.shape[1])
+        return [block["draw"], block["good"], lines.per_text, rows]
+
+    sample = (
+        texts_of(docs)
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy(F.xxhash64("doc_id").alias("draw"), "good")
+        .agg(F.max("text").alias("text"))
+        .where(F.regexp_count("text", F.lit("\n")) < most_lines)
+    )
     schema = "draw long, good int, lines long, features array<float>"
     with working_tables(docs.sparkSession) as store:
-        described = store(map_blocks(sample.agg(F.max("text").alias("text")), describe, schema))
+        described = store(map_blocks(sample, describe, schema))
         rows = _within_line_budget(described, most_lines).toArrow().sort_by("draw")
 
-    width = describe_lines(pa.array([""])).features.shape[1]
+    width = next(describe_lines(pa.array([""])).features()).shape[1]
     features = pc.list_flatten(rows["features"]).to_numpy().astype(np.float64).reshape(-1, width)
     good = np.repeat(rows["good"].to_numpy(), rows["lines"].to_numpy())
     return fit_chain_model(features, good, np.bincount(np.arange(len(good)) // _CHAIN_LINES))
@@ -55,11 +62,11 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
     def score(block: pa.RecordBatch) -> list:
         lines = describe_lines(block["text"])
-        good, text = model.marginals(lines.features, lines.per_text), owners(lines.per_text)
+        good, text = model.marginals(lines.features(), lines.per_text), lines.text
         characters = np.maximum(np.bincount(text, lines.characters, len(block)), 1)
         scores = np.bincount(text, good * lines.characters, len(block)) / characters
         bad = good < 0.5
-        bad_lines = list_column(lines.numbers[bad].astype(np.int32), np.bincount(text[bad], minlength=len(block)))
+        bad_lines = list_column(lines.number[bad].astype(np.int32), np.bincount(text[bad], minlength=len(block)))
         return [block["doc_id"], scores, lines.per_text, bad_lines]
 
     return map_blocks(texts_of(docs), score, "doc_id long, score double, n_lines long, bad_lines array<int>")
@@ -67,7 +74,6 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
 def _within_line_budget(sample: DataFrame, most_lines: int) -> DataFrame:
     """The first-drawn documents of the sample that have ``most_lines`` at most between them."""
-    fitting = sample.where(F.col("lines") <= most_lines)
-    running = fitting.select("draw", F.sum("lines").over(Window.orderBy("draw")).alias("so_far"))
+    running = sample.select("draw", F.sum("lines").over(Window.orderBy("draw")).alias("so_far"))
     last_draw = running.where(F.col("so_far") <= most_lines).agg(F.max("draw")).first()[0]
-    return fitting.where(F.col("draw") <= last_draw)
+    return sample.where(F.col("draw") <= last_draw)

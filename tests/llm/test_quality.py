@@ -41,7 +41,7 @@ def test_marginals_are_those_of_enumerating_every_labelling():
 
     expected = np.concatenate([chances @ labellings for labellings, chances in chains])
 
-    assert model.marginals(features, np.array([1, 0, 7, 4])) == pytest.approx(expected)
+    assert model.marginals([features[:5], features[5:]], np.array([1, 0, 7, 4])) == pytest.approx(expected)
 
 
 def test_fitting_recovers_the_field_that_drew_the_labels():
