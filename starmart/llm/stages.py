@@ -34,8 +34,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training data: each ``doc_id`` with its ``token_ids`` and their number."""
-    return bpe.encode(docs, bpe.load_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Each ``doc_id`` with its ``token_ids``, their number and a digest of what they decode to."""
+    vocabulary = bpe.load_vocabulary()
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256"
+    )
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
