@@ -2,7 +2,10 @@
 
 The join is PPJoin (Xiao et al., 2008). With each line's tokens ordered rarest first, two similar lines must share a
 token of their short prefixes, have similar lengths, and have enough tokens left after the shared one. The bitmap
-filter (Sandes et al., 2020) discards most remaining pairs inside the join. No filter loses a match.
+filter (Sandes et al., 2020) rules out most other pairs. No filter loses a match.
+
+One earlier match is enough to remove a line, so both the filtering and the verifying join are semi-joins: they stop
+at a line's first partner and never emit pairs. Tokens are identified by 64-bit hashes.
 """
 
 from fractions import Fraction
@@ -15,28 +18,21 @@ from starmart.llm.texts import texts_of
 from starmart.llm.thresholds import exact_ratio, is_similar
 from starmart.operators.joins import lookup
 
+# The lines that share a prefix token are dealt into chunks of about this many lines and tokens at most.
+CHUNK_LINES = 2048
+CHUNK_TOKENS = 1 << 21
 # Tokens are counted in this many hashed slots, so the rarity table has a fixed size: one byte per slot.
 _RARITY_SLOTS = 1 << 19
 
-_PLACE = ("doc_id", "line_no")
-_EARLIER_PLACE = ("earlier_doc_id", "earlier_line_no")
-
-
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, keep_blank: bool = True) -> DataFrame:
-    """``docs`` with all its columns, and with the lines that ``deduplicate_lines`` removes cut from ``text``.
-
-    Without ``keep_blank``, the rows whose text is null or blank afterwards are dropped.
-    """
-    rows = _with_kept_lines(docs, threshold).where(F.lit(keep_blank) | F.col("kept").isNotNull())
-    return rows.select(F.col("row").withField("text", F.array_join("kept_lines", "\n")).alias("row")).select("row.*")
+_PLACE = ["doc_id", "line_no"]
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove every line whose set of tokens has a Jaccard similarity of ``threshold`` or more to an earlier line's.
 
-    Tokens are the runs between white space, compared exactly. Lines are ordered by ``doc_id`` and then by position,
-    so a line can also repeat one of its own document, and the earlier line counts even if it is removed itself.
-    Blank lines always stay. A null text stays null and has no lines. Fully repeated rows count as one document.
+    Tokens are the runs between ASCII white space, compared exactly. Lines are ordered by ``doc_id`` and then by
+    position, so a line can also repeat one of its own document, and the earlier line counts even if it is removed
+    itself. Blank lines always stay. A null text stays null and has no lines. Fully repeated rows count as one document.
 
     Returns ``doc_id``, ``n_lines``, ``n_removed`` and the remaining ``text``.
     """
@@ -49,6 +45,15 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, keep_blank: bool = True) -> DataFrame:
+    """``docs`` with all its columns, and with the lines that ``deduplicate_lines`` removes cut from ``text``.
+
+    Without ``keep_blank``, the rows whose text is null or blank afterwards are dropped.
+    """
+    rows = _with_kept_lines(docs, threshold).where(F.lit(keep_blank) | F.col("kept").isNotNull())
+    return rows.select(F.col("row").withField("text", F.array_join("kept_lines", "\n")).alias("row")).select("row.*")
+
+
 def _with_kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     """Each input ``row`` as a struct, beside its ``lines`` and its ``kept_lines``."""
     ratio = exact_ratio(threshold)
@@ -56,7 +61,8 @@ def _with_kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
     with working_tables(docs.sparkSession) as store:
         profiles = store(_profiles(texts, _rarity_table(texts), ratio))
-        unmatched = profiles.join(_matched_lines(profiles, texts, ratio, store), [*_PLACE, "version"], "left_anti")
+        matched = _matched_lines(store(_promising_postings(profiles, ratio, store)), texts, ratio, store)
+        unmatched = profiles.join(matched, [*_PLACE, "version"], "left_anti")
         kept = written(unmatched.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("kept")))
 
     rows = docs.where("doc_id IS NOT NULL").select(
@@ -71,133 +77,131 @@ def _with_kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _matched_lines(profiles: DataFrame, texts: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
-    """The places of the lines that are similar to an earlier one.
-
-    One match is enough to remove a line. So each is first tried against one likely original, and only those that
-    fail look for other partners: a large family of near copies costs one comparison per member.
-    """
-    settled = store(_verified(store(_likely_pairs(profiles, ratio)), texts, ratio, store))
-    open_postings = _postings(profiles.join(settled, list(_PLACE), "left_anti"))
-    settled_postings = _postings(profiles.join(settled, list(_PLACE), "left_semi"))
-    among_open = _prefix_pairs(open_postings, open_postings, ratio)
-    pairs = store(among_open.union(_prefix_pairs(open_postings, settled_postings, ratio)).distinct())
-    return settled.union(_verified(pairs, texts, ratio, store))
-
-
 def _rarity_table(texts: DataFrame) -> bytes:
     """For each slot, the logarithm of how often its tokens occur. The order only affects speed, never the result."""
     tokens = _lines(texts).select(F.explode(F.split("line", " ")).alias("token"))
-    counts = tokens.groupBy(_slot(F.hash("token")).alias("slot")).count()
-    slots = F.concat_ws(" ", F.collect_list(F.col("slot").cast("string")))
+    counts = tokens.groupBy(_slot(F.xxhash64("token")).alias("slot")).count()
+    entries = F.expr("concat_ws(' ', collect_list(string(256 * slot + ceil(2 * log2(count)))))")
     table = bytearray(_RARITY_SLOTS)
-    for level, listed in counts.groupBy(F.ceil(2 * F.log2("count"))).agg(slots).collect():
-        for slot in listed.split():
-            table[int(slot)] = level
+    for _, page in counts.groupBy(F.col("slot") % 256).agg(entries).collect():
+        for entry in map(int, page.split()):
+            table[entry // 256] = entry % 256
     return bytes(table)
 
 
 def _profiles(texts: DataFrame, rarity: bytes, ratio: Fraction) -> DataFrame:
-    """Each distinct line's first place, its ``size``, the hashes of its ``prefix`` and a 128-bit parity bitmap."""
-
-    def rank(token_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), _slot(token_hash) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 33) + token_hash
+    """Each distinct line's first place, its ``size``, short hashes of its ``prefix`` and a 128-bit parity bitmap."""
 
-    def token_hash(rank: Column) -> Column:
-        return F.shiftright(F.shiftleft(rank, 32), 32).cast("int")
+    def rank(token: Column) -> Column:
+        level = F.ascii(F.substring(F.lit(rarity), _slot(token) + 1, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), 56) + F.shiftrightunsigned(token, 8)
 
-    hashed = (
-        _lines(texts)
-        .where(_has_tokens(F.col("line")))
-        .withColumn("tokens", _tokens(F.col("line")))
-        .selectExpr("*", "bigint(size(tokens)) AS size", "transform(tokens, token -> hash(token)) AS hashes")
-    )
-    prefix_length = F.expr(f"int(size * {ratio.denominator - ratio.numerator} div {ratio.denominator}) + 1")
-    prefix = F.slice(F.sort_array(F.transform("hashes", rank)), 1, prefix_length)
+    lines = _lines(texts).where(_has_tokens(F.col("line"))).withColumn("tokens", _tokens(F.col("line")))
+    prefix_length = F.expr(f"int(size(tokens) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}) + 1")
+    prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, prefix_length)
+    flipped = "bits ^ shiftleft(1L, int(token & 63))"
     profile = F.struct(
         *_PLACE,
         "version",
-        "size",
-        F.transform(prefix, token_hash).alias("prefix"),
-        F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, h), bits)) AS low_bits"),
-        F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits, bits ^ shiftleft(1L, h))) AS high_bits"),
+        F.size("tokens").cast("long").alias("size"),
+        F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+        F.expr(f"aggregate(tokens, 0L, (bits, token) -> if(token < 0, {flipped}, bits)) AS low_bits"),
+        F.expr(f"aggregate(tokens, 0L, (bits, token) -> if(token < 0, bits, {flipped})) AS high_bits"),
     )
-    profiled = hashed.select(F.unhex(F.md5("line")).alias("fingerprint"), profile.alias("profile"))
+    profiled = lines.select(F.unhex(F.md5("line")).alias("fingerprint"), profile.alias("profile"))
     return profiled.groupBy("fingerprint").agg(F.min("profile").alias("first")).select("first.*")
 
 
-def _likely_pairs(profiles: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each line with the first one whose prefix ends in the same two tokens. Edits mostly sort to a prefix's start."""
-    members = profiles.withColumn("family", F.xxhash64(F.slice(F.reverse("prefix"), 1, 2))).drop("prefix")
-    firsts = (
-        members.groupBy("family")
-        .agg(F.min(F.struct(*_PLACE, "size", "low_bits", "high_bits")).alias("earlier"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    pairs = lookup(members.select("family", F.struct("*").alias("later")), firsts, "family", "inner")
-    return _places(pairs.where(_may_match(ratio)))
+def _promising_postings(profiles: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+    """One row per line and prefix ``token`` at which some other line passes the filters with it.
 
+    The lines of a token that has more than ``CHUNK_LINES`` are all let through, to be filtered chunk by chunk.
+    """
+    postings = profiles.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix", "version")
+    crowded = store(postings.groupBy("token").count().where(F.col("count") > CHUNK_LINES))
+    ordinary = lookup(postings, crowded, "token", "left_anti")
+
+    most_shared = F.expr("least(one.size - one.position, other.size - other.position)")
+    is_partner = (
+        F.expr("one.token = other.token")
+        & _may_match(ratio)
+        & is_similar(most_shared, F.expr("one.size + other.size"), ratio)
+        & F.expr("one.doc_id <> other.doc_id OR one.line_no <> other.line_no")
+    )
+    promising = ordinary.alias("one").join(ordinary.alias("other").hint("merge"), is_partner, "left_semi")
+    return promising.unionByName(lookup(postings, crowded, "token", "left_semi")).drop("position")
 
-def _postings(profiles: DataFrame) -> DataFrame:
-    return profiles.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
 
+def _matched_lines(postings: DataFrame, texts: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+    """The places of the lines that are similar to an earlier one.
 
-def _prefix_pairs(later: DataFrame, earlier: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs that share a prefix token and pass the positional, length and bitmap filters."""
-    most_shared = F.expr("least(later.size - later.position, earlier.size - earlier.position)")
-    enough_left = is_similar(most_shared, F.expr("later.size + earlier.size"), ratio)
-    condition = F.expr("later.token = earlier.token") & _may_match(ratio) & enough_left
-    return _places(later.alias("later").join(earlier.alias("earlier").hint("merge"), condition))
+    A line first looks in its own chunks. In a large family of near copies nearly all succeed there, and only the
+    others are sent to every chunk.
+    """
+    chunked = store(_chunked(postings))
+    members = chunked.join(store(_token_sets(chunked, texts)), _PLACE)
+    matched = store(_with_earlier_match(members, members, ratio))
+    if chunked.where("chunks > 1").isEmpty():
+        return matched
+
+    crowded = members.where("chunks > 1")
+    every_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    searching = crowded.join(matched, [*_PLACE, "version"], "left_anti").withColumn("chunk", every_chunk)
+    return matched.union(_with_earlier_match(searching, crowded, ratio))
+
+
+def _chunked(postings: DataFrame) -> DataFrame:
+    """Add each posting's ``chunk`` among its token's ``chunks``. Of tokens that have the very same lines, one stays."""
+    lists = postings.groupBy("token").agg(
+        F.sum(F.xxhash64(*_PLACE, "size", "low_bits", "high_bits").cast("decimal(28)")).alias("lines_hash"),
+        F.ceil(F.greatest(F.count("*") / CHUNK_LINES, F.sum("size") / CHUNK_TOKENS)).alias("chunks"),
+    )
+    distinct = lists.groupBy("lines_hash", "chunks").agg(F.min("token").alias("token")).drop("lines_hash")
+    chunk = F.pmod(F.xxhash64("token", *_PLACE), F.col("chunks"))
+    return lookup(postings, distinct, "token", "inner").withColumn("chunk", chunk)
 
 
-def _may_match(ratio: Fraction) -> Column:
-    """The bitmap and length filters. Each bit in which two bitmaps differ proves a token that one line lacks."""
-    sizes = F.expr("later.size + earlier.size")
-    unshared = F.expr("bit_count(later.low_bits ^ earlier.low_bits) + bit_count(later.high_bits ^ earlier.high_bits)")
-    in_order = "earlier.doc_id < later.doc_id OR earlier.doc_id = later.doc_id AND earlier.line_no < later.line_no"
-    return (
-        is_similar(F.shiftright(sizes - unshared, 1), sizes, ratio)
-        & is_similar(F.least("later.size", "earlier.size"), sizes, ratio)
-        & F.expr(in_order)
+def _token_sets(places: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    rows = texts.join(wanted, "doc_id").dropDuplicates(["doc_id", "version"])
+    picked = "inline_outer(transform(wanted, n -> struct(n AS line_no, get(lines, n) AS line)))"
+    lines = rows.withColumn("lines", F.split("text", "\n")).selectExpr("doc_id", "version", picked)
+    return lines.select(*_PLACE, "version", _tokens(F.col("line")).alias("tokens"))
+
+
+def _with_earlier_match(lines: DataFrame, others: DataFrame, ratio: Fraction) -> DataFrame:
+    """The places of those ``lines`` whose exact Jaccard similarity to an earlier line of their chunk is high enough."""
+    shared = F.expr("bigint(size(array_intersect(one.tokens, other.tokens)))")
+    is_match = (
+        F.expr("one.token = other.token AND one.chunk = other.chunk")
+        & F.expr("other.doc_id < one.doc_id OR other.doc_id = one.doc_id AND other.line_no < one.line_no")
+        & _may_match(ratio)
+        & is_similar(shared, F.expr("bigint(size(one.tokens) + size(other.tokens))"), ratio)
     )
+    matched = lines.alias("one").join(others.alias("other").hint("merge"), is_match, "left_semi")
+    return matched.select(*_PLACE, "version")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
-    """The later place of each pair whose actual tokens are similar enough."""
-    places = pairs.select(*_PLACE).union(pairs.select(*_EARLIER_PLACE))
-    by_place = store(_lines_at(places, texts)).select(*_PLACE, F.struct("version", "line").alias("later"))
-    earlier = by_place.toDF(*_EARLIER_PLACE, "earlier")
-    both = lookup(lookup(pairs, earlier, _EARLIER_PLACE, "inner"), by_place, _PLACE, "inner")
-    one, other = _tokens(F.col("later.line")), _tokens(F.col("earlier.line"))
-    shared = F.size(F.array_intersect(one, other)).cast("long")
-    is_match = is_similar(shared, (F.size(one) + F.size(other)).cast("long"), ratio)
-    return both.where((F.col("later") != F.col("earlier")) & is_match).select(*_PLACE, "later.version")
+def _may_match(ratio: Fraction) -> Column:
+    """The bitmap and length filters. Each bit in which two bitmaps differ proves a token that one line lacks."""
+    sizes = F.expr("one.size + other.size")
+    unshared = F.expr("bit_count(one.low_bits ^ other.low_bits) + bit_count(one.high_bits ^ other.high_bits)")
+    most_shared, shorter = F.shiftright(sizes - unshared, 1), F.least("one.size", "other.size")
+    return is_similar(most_shared, sizes, ratio) & is_similar(shorter, sizes, ratio)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    split = texts.join(wanted, "doc_id").withColumn("lines", F.split("text", "\n"))
-    picked = "inline_outer(transform(wanted, n -> struct(n AS line_no, get(lines, n) AS line)))"
-    return split.selectExpr("doc_id", "version", picked).distinct()
-
-
-def _places(pairs: DataFrame) -> DataFrame:
-    columns = (f"{side}.{column}" for side in ("later", "earlier") for column in _PLACE)
-    return pairs.select(*columns).toDF(*_PLACE, *_EARLIER_PLACE)
-
-
 def _tokens(line: Column) -> Column:
-    return F.array_except(F.split(line, r"\s"), F.array(F.lit("")))
+    hashes = F.transform(F.split(line, r"\s"), lambda token: F.xxhash64(token))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _has_tokens(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _slot(token_hash: Column) -> Column:
-    return token_hash.bitwiseAND(_RARITY_SLOTS - 1)
+def _slot(token: Column) -> Column:
+    return token.bitwiseAND(_RARITY_SLOTS - 1).cast("int")

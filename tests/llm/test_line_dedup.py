@@ -30,8 +30,9 @@ def by_brute_force(rows: Rows, threshold: Fraction) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_the_same_lines_go_as_when_all_pairs_are_compared(spark, threshold):
+@pytest.mark.parametrize(("threshold", "chunk_lines"), [("0.8", 8), ("0.5", line_dedup.CHUNK_LINES)])
+def test_the_same_lines_go_as_when_all_pairs_are_compared(spark, monkeypatch, threshold, chunk_lines):
+    monkeypatch.setattr(line_dedup, "CHUNK_LINES", chunk_lines)
     chance = random.Random(1)
     originals = [prose(chance, length) for length in (1, 2, 4, 5, 9, 10, 20, 45, 150, 400)]
 
@@ -57,16 +58,17 @@ def test_a_tie_with_the_threshold_matches_and_other_columns_pass_through(spark):
     assert rows_of(result) == [(1, "a b c d", *CLASHING_COLUMNS), (2, "\na b c x", *CLASHING_COLUMNS)]
 
 
-def test_a_large_family_of_near_copies_is_not_paired_up(spark, monkeypatch):
-    chance, verified, pairs = random.Random(2), line_dedup._verified, []
+def test_a_large_family_of_near_copies_is_settled_within_its_chunks(spark, monkeypatch):
+    chance, search, searching = random.Random(2), line_dedup._with_earlier_match, []
     original = prose(chance, 60)
     rows = [(doc_id, edited(chance, original, chance.randint(1, 2))) for doc_id in range(3000)]
 
-    def count_and_verify(candidates, *others):
-        pairs.append(candidates.count())
-        return verified(candidates, *others)
+    def count_and_search(lines, *others):
+        searching.append(lines.select("doc_id").distinct().count())
+        return search(lines, *others)
 
-    monkeypatch.setattr(line_dedup, "_verified", count_and_verify)
+    monkeypatch.setattr(line_dedup, "CHUNK_LINES", 200)
+    monkeypatch.setattr(line_dedup, "_with_earlier_match", count_and_search)
 
     assert rows_of(deduplicate_lines(documents(spark, rows)).where("n_removed = 0"), "doc_id") == [(0,)]
-    assert sum(pairs) < 10 * len(rows)
+    assert searching[0] == 3000 and searching[1] < 15
