@@ -49,7 +49,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def spell(ids: pa.ListScalar) -> str:
         numbers = ids.values.drop_null().to_numpy() if ids.is_valid else np.empty(0, np.int32)
-        return "".join(transducer.decode(vocabulary, (chunk.tolist() for chunk in _chunks(numbers))))
+        return "".join(transducer.decode(vocabulary, _chunks(numbers)))
 
     def decode_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

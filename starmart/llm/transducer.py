@@ -5,9 +5,10 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import pairwise, repeat
 
+import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -41,28 +42,37 @@ class Vocabulary:
         self.ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
         self.merged = [ids[left + right] for left, right in pairs]
         self.lookahead = self._sufficient_lookahead()
+        # Whatever the input, a window of this many bytes holds at least one token that ends a lookahead before its end.
+        self.window = self.lookahead + max(map(len, self.spellings.values())) + 8
+        self.spelling_table = pa.array(map(self.spellings.get, range(max(self.spellings) + 1)), pa.binary())
 
     def merge(self, data: bytes) -> list[int]:
-        """The tokens of one piece: the best-ranked pair is merged first, and the leftmost among equals."""
-        rank_of, merged = self.ranks.get, self.merged
+        """The tokens of a short piece: the best-ranked pair is merged first, and the leftmost among equals."""
+        rank_of, never = self.ranks.get, len(self.merged)
         tokens = [*map(self.byte_ids.__getitem__, data), None]
-        before, after = list(range(-1, len(data))), list(range(1, len(data) + 2))
-        queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(tokens))) if rank is not None]
-        heapify(queue)
-        while queue:
-            rank, at = heappop(queue)
-            right = after[at]
-            if rank_of((tokens[at], tokens[right])) != rank:
-                continue
-            token = tokens[at] = merged[rank]
-            tokens[right] = None
-            right = after[at] = after[right]
-            before[right] = at
-            if (rank := rank_of((tokens[before[at]], token))) is not None:
-                heappush(queue, (rank, before[at]))
-            if (rank := rank_of((token, tokens[right]))) is not None:
-                heappush(queue, (rank, at))
-        return [token for token in tokens if token is not None]
+        ranks = [*map(rank_of, pairwise(tokens), repeat(never)), never]
+        while (best := min(ranks)) < never:
+            at = ranks.index(best)
+            token = tokens[at] = self.merged[best]
+            del tokens[at + 1], ranks[at + 1]
+            ranks[at - 1], ranks[at] = rank_of((tokens[at - 1], token), never), rank_of((token, tokens[at + 1]), never)
+        return tokens[:-1]
+
+    def advance(self, data: bytes) -> tuple[list[int], bytes]:
+        """Move a window over the start of a piece: the tokens that nothing after it can change, and the bytes left."""
+        stable, start = [], 0
+        while len(data) - start > self.window:
+            tokens, length = self.merge(data[start : start + self.window]), self.window
+            while self.window - length < self.lookahead:
+                length -= len(self.spellings[tokens.pop()])
+            stable += tokens
+            start += length
+        return stable, data[start:]
+
+    def finish(self, data: bytes) -> array:
+        """The tokens of a whole piece, or of all that is left of one."""
+        stable, rest = self.advance(data)
+        return array("i", stable + self.merge(rest))
 
     def _sufficient_lookahead(self) -> int:
         """How many bytes back from the end of the input further input can change tokens, at most.
@@ -85,7 +95,6 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._window = 2 * vocabulary.lookahead + max(map(len, vocabulary.spellings.values())) + 8
         added = sorted(vocabulary.added, key=len, reverse=True)
         self._added = regex.compile("|".join(map(regex.escape, added)) or "(?!)")
         self._longest_added = max(map(len, added), default=1)
@@ -97,26 +106,20 @@ class Encoder:
         for text, is_last, following in self._between_added_tokens(chunks):
             pieces = _pieces(pending + text)
             # More text can extend the last piece, or join the last two into a contraction.
-            held = 0 if is_last or not pieces else 1 if len(pieces[-1]) > self._window else min(2, len(pieces))
+            is_long = not is_last and bool(pieces) and len(pieces[-1]) > self._vocabulary.window
+            held = 0 if is_last else 1 if is_long else min(2, len(pieces))
             pieces, pending = pieces[: len(pieces) - held], "".join(pieces[len(pieces) - held :])
             if unstable and pieces:
-                yield array("i", self._vocabulary.merge(unstable + pieces.pop(0).encode()))
+                yield self._vocabulary.finish(unstable + pieces.pop(0).encode())
                 unstable = b""
             yield array("i", b"".join(map(self._cache.__getitem__, pieces)))
-            if held == 1 and len(pending) > self._window:
+            if is_long:
                 # Its last two characters are enough to find where the piece ends.
-                stable, unstable = self._split_off_stable(unstable + pending[:-2].encode())
+                stable, unstable = self._vocabulary.advance(unstable + pending[:-2].encode())
                 pending = pending[-2:]
-                yield stable
+                yield array("i", stable)
             yield array("i", following)
 
-    def _split_off_stable(self, data: bytes) -> tuple[array, bytes]:
-        """The tokens of an unfinished piece that end a lookahead before its end, and the bytes after them."""
-        tokens, end = self._vocabulary.merge(data), len(data)
-        while tokens and len(data) - end < self._vocabulary.lookahead:
-            end -= len(self._vocabulary.spellings[tokens.pop()])
-        return array("i", tokens), data[end:]
-
     def _between_added_tokens(self, chunks: Iterable[str]) -> Iterator[tuple[str, bool, list[int]]]:
         """Stretches of ordinary text, each with whether that text ends there and with the added token after it."""
         text = ""
@@ -142,8 +145,9 @@ def decode(vocabulary: Vocabulary, chunks: Iterable[Sequence[int]]) -> Iterator[
     Ids outside the vocabulary are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     characters = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    for ids in chunks:
-        yield characters.decode(b"".join(filter(None, map(vocabulary.spellings.get, ids))))
+    for ids in map(np.asarray, chunks):
+        spelled = vocabulary.spelling_table.take(ids[(ids >= 0) & (ids < len(vocabulary.spelling_table))].astype(int))
+        yield characters.decode(spelled.buffers()[2].to_pybytes())
     yield characters.decode(b"", final=True)
 
 
@@ -152,10 +156,10 @@ class _PieceCache(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self._merge = vocabulary.merge
+        self._vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._merge(piece.encode())).tobytes()
+        ids = self._vocabulary.finish(piece.encode()).tobytes()
         if len(self) >= _CACHED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_CACHED_PIECE:
@@ -167,7 +171,7 @@ def _pieces(text: str) -> list[str]:
     """Engines disagree on the newest letters, so text with any is split by the one that defines the format."""
     if "Cn" in map(unicodedata.category, set(_UNSETTLED.findall(text))):
         return [piece for piece, _ in Split(Regex(_PIECES.pattern), "isolated").pre_tokenize_str(text)]
-    return _PIECES.findall(text)
+    return _PIECES.findall(text, concurrent=False)
 
 
 def _require_plain_byte_level(settings: dict) -> None:
