@@ -15,14 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.literals import sql_text
 from starmart.sources.files import escape_pattern
 
 # A quote that stays open for more bytes than this is an error: no task could hold that record.
 LONGEST_RECORD = 256 * 2**20
 
-# A text that ends inside a quoted field. A quote opens a field only at its start; anywhere else it is ordinary.
-_ENDS_INSIDE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-
 # By file and block: whether it holds the header, and numbers for the records that are open at its start and its end.
 Borders = Mapping[tuple[str, int], tuple[bool, int | None, int | None]]
 
@@ -30,12 +28,12 @@ Borders = Mapping[tuple[str, int], tuple[bool, int | None, int | None]]
 def read_record_texts(spark: SparkSession, paths: Sequence[str], header: str, separator: str) -> DataFrame:
     """The ``file_name`` and ``csv_text`` of each record of files that start with ``header``, without blank lines."""
     lines = _lines(spark, paths, separator).withColumn("like_header", _without_line_end("text") == header)
-    blocks = _summaries(lines).collect()
+    blocks = _summaries(_with_states(lines, separator)).collect()
     if not any(block.spanning or block.headers > (block.block == 0) for block in blocks):
         records = lines.where("NOT like_header")
     else:
         borders = _borders(blocks)
-        parts = _joined_within_blocks(lines, separator, borders)
+        parts = _joined_within_blocks(_with_states(lines, separator), separator, borders)
         records = parts.where("record IS NULL").select("file_name", "text")
         if any(leaving is not None for _, _, leaving in borders.values()):
             text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], separator)
@@ -46,16 +44,33 @@ def read_record_texts(spark: SparkSession, paths: Sequence[str], header: str, se
 
 
 def _lines(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes if it starts outside them (``opens``) or inside (``stays``)."""
     scan = spark.read.text(list(map(escape_pattern, paths)), lineSep=separator).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_name", "_metadata.file_block_start AS block", "value AS text"
     )
     # Blocks depend on the cluster's size when a query is planned. Planning the scan once gives all passes the same.
     tasks = scan._jdf.queryExecution().toRdd()
     planned = spark._jsparkSession.internalCreateDataFrame(tasks, scan._jdf.schema(), False)
-    text, has_quote = F.col("text"), F.col("text").contains('"')
-    opens, stays = has_quote & text.rlike(_ENDS_INSIDE), ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE)
-    return DataFrame(planned, spark).withColumns({"opens": opens, "stays": stays})
+    return DataFrame(planned, spark)
+
+
+def _with_states(lines: DataFrame, separator: str) -> DataFrame:
+    """Add whether each line ends inside quotes if it starts outside them (``opens``), and if inside (``stays``).
+
+    Doubled quotes change nothing. Of the others, one after a comma or at the line's start flips the state: it opens a
+    field or closes one. Any other leaves the line outside, since it either closes a field or is ordinary.
+    """
+    # The line separator, which no line holds, marks the flips. Most lines show by their last quote that none counts.
+    flip = sql_text(separator)
+    marked = f"""
+        CASE WHEN NOT contains(text, '"') THEN ''
+             WHEN endswith(text, '"') AND NOT (endswith(text, '""') OR endswith(text, ',"') OR text = '"') THEN '"'
+             ELSE replace(concat(',', replace(text, '""')), ',"', {flip}) END AS marked"""
+    return (
+        lines.selectExpr("*", marked)
+        .selectExpr("*", """substring_index(marked, '"', -1) AS tail""")
+        .selectExpr("*", f"(octet_length(tail) - octet_length(replace(tail, {flip}))) % 2 = 1 AS opens")
+        .selectExpr("* EXCEPT (marked, tail)", "opens = (octet_length(tail) < octet_length(marked)) AS stays")
+    )
 
 
 def _summaries(lines: DataFrame) -> DataFrame:

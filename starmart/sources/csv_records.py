@@ -56,12 +56,18 @@ def split_records(records: DataFrame) -> DataFrame:
 
     A quoted field may hold commas, line breaks and doubled quotes. A quote anywhere else is an ordinary character.
     """
-    raw_fields = """regexp_extract_all(concat(csv_text, ','), '("(?:[^"]++|"")*+"[^,]*+|[^,]*+),')"""
+    raw_fields = """regexp_extract_all(concat(csv_text, ','), '((?>"(?>[^"]*)(?>""[^"]*)*+")?[^,]*),')"""
     unquote = """field -> if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return records.selectExpr(
-        "* EXCEPT (csv_header, csv_text)",
+    # Plain splitting is several times faster, and right if no field is quoted, or if all are and none holds a quote.
+    fields = f"""
+        CASE WHEN NOT contains(csv_text, '"') THEN split(csv_text, ',')
+             WHEN NOT contains(array_join(_quoted, ''), '"') THEN _quoted
+             ELSE transform({raw_fields}, {unquote}) END"""
+    quoted = """if(csv_text LIKE '"%"', split(substr(csv_text, 2, length(csv_text) - 2), '","'), NULL)"""
+    return records.selectExpr("*", f"{quoted} AS _quoted").selectExpr(
+        "* EXCEPT (csv_header, csv_text, _quoted)",
         f"""split(btrim(csv_header, '"'), '"*,"*') AS {NAMES}""",
-        f"""if(contains(csv_text, '"'), transform({raw_fields}, {unquote}), split(csv_text, ',')) AS {FIELDS}""",
+        f"{fields} AS {FIELDS}",
     )
 
 
