@@ -9,6 +9,8 @@ at a line's first partner and never emit pairs. Tokens are identified by 64-bit
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from starmart.operators.joins import lookup
 # The lines that share a prefix token are dealt into chunks of about this many lines and tokens at most.
 CHUNK_LINES = 2048
 CHUNK_TOKENS = 1 << 21
-# Tokens are counted in this many hashed slots, so the rarity table has a fixed size: one byte per slot.
+# Tokens are counted in this many hashed slots, so the rarity table has a fixed size, a byte per slot.
 _RARITY_SLOTS = 1 << 19
 
 _PLACE = ["doc_id", "line_no"]
@@ -60,7 +62,7 @@ def _with_kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     # The hash of a text tells apart rows that share an id.
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
     with working_tables(docs.sparkSession) as store:
-        profiles = store(_profiles(texts, _rarity_table(texts), ratio))
+        profiles = store(_profiles(texts, store(_rarity_table(texts)), ratio))
         matched = _matched_lines(store(_promising_postings(profiles, ratio, store)), texts, ratio, store)
         unmatched = profiles.join(matched, [*_PLACE, "version"], "left_anti")
         kept = written(unmatched.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("kept")))
@@ -77,26 +79,33 @@ def _with_kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _rarity_table(texts: DataFrame) -> bytes:
-    """For each slot, the logarithm of how often its tokens occur. The order only affects speed, never the result."""
+def _rarity_table(texts: DataFrame) -> DataFrame:
+    """One row with an array: for each slot, the logarithm of how often the slot's tokens occur.
+
+    Any order of tokens gives the same result. This one makes prefixes meet rarely.
+    """
     tokens = _lines(texts).select(F.explode(F.split("line", " ")).alias("token"))
-    counts = tokens.groupBy(_slot(F.xxhash64("token")).alias("slot")).count()
-    entries = F.expr("concat_ws(' ', collect_list(string(256 * slot + ceil(2 * log2(count)))))")
-    table = bytearray(_RARITY_SLOTS)
-    for _, page in counts.groupBy(F.col("slot") % 256).agg(entries).collect():
-        for entry in map(int, page.split()):
-            table[entry // 256] = entry % 256
-    return bytes(table)
+    every_slot = texts.sparkSession.range(_RARITY_SLOTS).selectExpr("int(id)")
+    counts = tokens.select(_slot(F.xxhash64("token")).alias("slot")).union(every_slot).groupBy("slot").count()
+    in_order = "sort_array(collect_list(256L * slot + ceil(2 * log2(count))))"
+    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 256)) AS levels")
 
 
-def _profiles(texts: DataFrame, rarity: bytes, ratio: Fraction) -> DataFrame:
-    """Each distinct line's first place, its ``size``, short hashes of its ``prefix`` and a 128-bit parity bitmap."""
+def _profiles(texts: DataFrame, rarity: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each distinct line's first place, its ``size``, the ranks of its ``prefix`` and a 128-bit parity bitmap."""
 
     def rank(token: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), _slot(token) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56) + F.shiftrightunsigned(token, 8)
-
-    lines = _lines(texts).where(_has_tokens(F.col("line"))).withColumn("tokens", _tokens(F.col("line")))
+        level = F.col("levels")[_slot(token)].cast("long")
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+
+    # Over a generator, Spark moves the subquery into its one use, so no row ever carries the table.
+    lines = (
+        _lines(texts)
+        .withColumn("tokens", _tokens(F.col("line")))
+        .withColumn("tokens", F.explode(F.array("tokens")))
+        .where("size(tokens) > 0")
+        .withColumn("levels", rarity.scalar())
+    )
     prefix_length = F.expr(f"int(size(tokens) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}) + 1")
     prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, prefix_length)
     flipped = "bits ^ shiftleft(1L, int(token & 63))"
@@ -104,12 +113,12 @@ def _profiles(texts: DataFrame, rarity: bytes, ratio: Fraction) -> DataFrame:
         *_PLACE,
         "version",
         F.size("tokens").cast("long").alias("size"),
-        F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+        prefix.alias("prefix"),
         F.expr(f"aggregate(tokens, 0L, (bits, token) -> if(token < 0, {flipped}, bits)) AS low_bits"),
         F.expr(f"aggregate(tokens, 0L, (bits, token) -> if(token < 0, bits, {flipped})) AS high_bits"),
     )
-    profiled = lines.select(F.unhex(F.md5("line")).alias("fingerprint"), profile.alias("profile"))
-    return profiled.groupBy("fingerprint").agg(F.min("profile").alias("first")).select("first.*")
+    profiled = lines.withColumns({"hash": F.xxhash64("tokens"), "check": F.hash("tokens"), "profile": profile})
+    return profiled.groupBy("hash", "check").agg(F.min("profile").alias("first")).select("first.*")
 
 
 def _promising_postings(profiles: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
@@ -117,7 +126,8 @@ def _promising_postings(profiles: DataFrame, ratio: Fraction, store: Store) -> D
 
     The lines of a token that has more than ``CHUNK_LINES`` are all let through, to be filtered chunk by chunk.
     """
-    postings = profiles.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix", "version")
+    ranks = profiles.select("*", F.posexplode("prefix").alias("position", "rank"))
+    postings = ranks.withColumn("token", F.hash("rank")).drop("prefix", "rank", "version")
     crowded = store(postings.groupBy("token").count().where(F.col("count") > CHUNK_LINES))
     ordinary = lookup(postings, crowded, "token", "left_anti")
 
@@ -195,7 +205,10 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _tokens(line: Column) -> Column:
-    hashes = F.transform(F.split(line, r"\s"), lambda token: F.xxhash64(token))
+    # Splitting at spaces alone needs no regular expression.
+    has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
+    parts = F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    hashes = F.transform(parts, lambda token: F.xxhash64(token))
     return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 

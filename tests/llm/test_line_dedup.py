@@ -6,6 +6,7 @@ import pytest
 
 from starmart.llm import line_dedup
 from starmart.llm.line_dedup import deduplicate_lines, remove_similar_lines
+from starmart.llm.steps import written
 from tests.llm.corpus import CLASHING_COLUMNS, Rows, documents, edited, identified, jaccard, odd_rows, prose
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -58,6 +59,14 @@ def test_a_tie_with_the_threshold_matches_and_other_columns_pass_through(spark):
     assert rows_of(result) == [(1, "a b c d", *CLASHING_COLUMNS), (2, "\na b c x", *CLASHING_COLUMNS)]
 
 
+def test_no_row_carries_the_rarity_table(spark):
+    texts = documents(spark, [(1, "a b")])
+
+    plan = final_plan(line_dedup._profiles(texts, written(line_dedup._rarity_table(texts)), Fraction("0.8")))
+
+    assert "Subquery" in plan and " AS levels" not in plan
+
+
 def test_a_large_family_of_near_copies_is_settled_within_its_chunks(spark, monkeypatch):
     chance, search, searching = random.Random(2), line_dedup._with_earlier_match, []
     original = prose(chance, 60)
