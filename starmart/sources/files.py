@@ -45,6 +45,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted names in ``folder`` that match a glob pattern; none if the folder is absent."""
         found = self._system.globStatus(self._path(f"{escape_pattern(folder)}/{pattern}"))

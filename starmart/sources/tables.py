@@ -18,6 +18,8 @@ from starmart.sources import catalog
 from starmart.sources.files import Files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Staged rows of at most this size are checked by one task, which is quicker than shuffling them.
+_ONE_TASK_BYTES = 2**20
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -34,7 +36,8 @@ class Staged:
     schema: str
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+        rows = self.spark.read.schema(self.schema).parquet(self.folder)
+        return rows.coalesce(1) if Files(self.spark, self.folder).size(self.folder) <= _ONE_TASK_BYTES else rows
 
 
 class _Versions:
