@@ -67,7 +67,7 @@ def load_good_rows(loader: Loader, feed: Feed, rows: DataFrame) -> LoadOutcome:
     as a whole, by its header or for having too few rows, is refused and leaves both tables as they are.
     """
     warehouse, load_id = loader.warehouse, new_load_id(feed)
-    started, landing = warehouse.clock(), warehouse.landing_table(feed)
+    started, landing, quarantine = warehouse.clock(), warehouse.landing_table(feed), quarantine_table(warehouse, feed)
     with loader.auditing_errors(feed):
         judged = with_reason(conform(rows, feed, started), feed).withColumn("reason", F.coalesce(PROBLEM, "reason"))
         good, bad = landing.stage_apart(with_record(judged), F.col("reason").isNull())
@@ -82,8 +82,9 @@ def load_good_rows(loader: Loader, feed: Feed, rows: DataFrame) -> LoadOutcome:
         f"fewer than {feed.min_rows} rows": landed + rejected < feed.min_rows,
     }
     if message := "; ".join(fault for fault, applies in faults.items() if applies):
+        quarantine.create()
         return loader.record(feed, load_id, started, LoadOutcome(landed + rejected, 0, rejected, "failed", message))
-    quarantine_table(warehouse, feed).replace(bad, load_id)
+    quarantine.replace(bad, load_id)
     landing.replace(good, load_id)
     outcome = LoadOutcome(landed + rejected, landed, rejected, "partial" if rejected else "success")
     return loader.record(feed, load_id, started, outcome, newest)
