@@ -6,7 +6,7 @@ Every command prints its report, and exits with status 1 if it found a problem.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.clock import stopped_at, utc_now
 from starmart.ingest import setup
-from starmart.ingest.control import OUTCOME_SCHEMA
+from starmart.ingest.control import OUTCOME_SCHEMA, LoadOutcome
 from starmart.ingest.loader import Loader
 from starmart.ingest.quarantine import load_folder_leniently
 from starmart.ingest.recovery import retry_quarantine
@@ -22,13 +22,16 @@ from starmart.learning import jobs as learning_jobs
 from starmart.models.star import MARTS, Star
 from starmart.operators.frames import small_frame
 from starmart.plans import build, nightly
+from starmart.plans.certification import publish_certified
 from starmart.plans.publishing import publish_marts
 from starmart.quality import jobs as quality_jobs
 from starmart.quality.assertions import Assertion, NoRowsFrom, run_assertions
 from starmart.quality.freshness import landing_freshness
 from starmart.quality.suite import ALL_ASSERTIONS
 from starmart.reports import jobs as report_jobs
+from starmart.runtime import concurrently
 from starmart.session import build_session
+from starmart.sources.csv_files import read_delivery
 from starmart.sources.csv_records import PRECISE_FORMS
 from starmart.sources.database import Database
 from starmart.sources.feeds import FEEDS
@@ -85,8 +88,17 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
         outcomes = load_folder_leniently(loader, options.feeds)
     else:
         outcomes = loader.load_folder(options.feeds, options.full_refresh)
-    loads = [(feed, *outcome) for feed, outcome in outcomes.items()]
-    return _show(small_frame(warehouse.spark, loads, f"feed string, {OUTCOME_SCHEMA}"), problem="status = 'failed'")
+    return _show_loads(warehouse.spark, outcomes)
+
+
+def _certify(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Load all nine feeds without the orders that would fail an assertion, and build the models of the rest."""
+    spark = warehouse.spark
+    deliveries = concurrently(spark, lambda feed: (feed.name, read_delivery(spark, options.feeds, feed)), FEEDS)
+    result = publish_certified(warehouse, dict(deliveries))
+    for model in result.unsound_models:
+        print(f"{model} failed its assertions or was skipped")
+    return _show_loads(spark, result.loads) and not result.unsound_models
 
 
 def _retry_quarantine(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -157,6 +169,11 @@ def _assertions(options: argparse.Namespace) -> list[Assertion]:
     return [*ALL_ASSERTIONS, *own]
 
 
+def _show_loads(spark: SparkSession, outcomes: Mapping[str, LoadOutcome]) -> bool:
+    loads = [(feed, *outcome) for feed, outcome in outcomes.items()]
+    return _show(small_frame(spark, loads, f"feed string, {OUTCOME_SCHEMA}"), problem="status = 'failed'")
+
+
 def _show(summary: DataFrame, problem: str = "false") -> bool:
     """Print a summary of a few rows, and tell whether none of them is a ``problem``."""
     rows = small_frame(summary.sparkSession, summary.collect(), summary.schema.toDDL())
@@ -180,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     night = add("nightly", _nightly)
     add("setup", _set_up).add_argument("--restore", metavar="EXTRACT", help="fill the tables from a Parquet extract")
     load = add("load", _load)
+    certify = add("certify", _certify)
     add("freshness", _freshness)
     rebuild = add("build", _build)
     rebuild.add_argument("--gated", action="store_true", help="test each model before its dependants")
@@ -193,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     load_mode.add_argument("--quarantine", action="store_true", help="replace each table, setting bad rows aside")
     for own in (night, load_mode):
         own.add_argument("--full-refresh", action="store_true", help="ignore the watermark and replace all orders")
-    for own in (night, load):
+    for own in (night, load, certify):
         own.add_argument("feeds", help="the folder of CSV files")
     for own in (night, rebuild, settings):
         own.add_argument("--calendar-start", type=date.fromisoformat, help="from now on, start dim_date on this day")

@@ -1,5 +1,7 @@
 """The lenient load: land a delivery's good rows and set the others aside, instead of refusing it whole."""
 
+from collections.abc import Collection
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -66,16 +68,30 @@ def load_good_rows(loader: Loader, feed: Feed, rows: DataFrame) -> LoadOutcome:
     problem as the reason. The load is audited as ``partial`` if any row was set aside. A delivery that is unusable
     as a whole, by its header or for having too few rows, is refused and leaves both tables as they are.
     """
+    started = loader.warehouse.clock()
+    with loader.auditing_errors(feed):
+        judged = judge(rows, feed, started)
+    return land_judged(loader, feed, judged, started, rows.columns)
+
+
+def judge(rows: DataFrame, feed: Feed, loaded_at: datetime) -> DataFrame:
+    """A delivery in the landing columns, with the ``reason`` for which each row is to be set aside, or null."""
+    return with_reason(conform(rows, feed, loaded_at), feed).withColumn("reason", F.coalesce(PROBLEM, "reason"))
+
+
+def land_judged(
+    loader: Loader, feed: Feed, judged: DataFrame, started: datetime, delivered_columns: Collection[str]
+) -> LoadOutcome:
+    """Finish ``load_good_rows`` for rows from ``judge``, to which the caller may have added reasons of its own."""
     warehouse, load_id = loader.warehouse, new_load_id(feed)
-    started, landing, quarantine = warehouse.clock(), warehouse.landing_table(feed), quarantine_table(warehouse, feed)
+    landing, quarantine = warehouse.landing_table(feed), quarantine_table(warehouse, feed)
     with loader.auditing_errors(feed):
-        judged = with_reason(conform(rows, feed, started), feed).withColumn("reason", F.coalesce(PROBLEM, "reason"))
         good, bad = landing.stage_apart(with_record(judged), F.col("reason").isNull())
         landed, newest = good.read().agg(F.count("*"), newest_value(feed)).first()
         reasons = dict(bad.read().groupBy("reason").count().collect())
 
     rejected = sum(reasons.values())
-    missing = sorted({*feed.required, *feed.key}.difference(rows.columns))
+    missing = sorted({*feed.required, *feed.key}.difference(delivered_columns))
     faults = {
         "a header has an unknown column": "unknown_column" in reasons,
         f"missing columns {missing}": missing,

@@ -14,6 +14,7 @@ LINE_TOTAL = "price + freight_value"
 
 # An order is settled if its payments are within this amount of its value.
 PAYMENT_TOLERANCE = Decimal("1.00")
+IS_UNBALANCED = f"{IS_SALE} AND abs(order_value - payment_value) > {PAYMENT_TOLERANCE}"
 
 # What reports show for a category or place that is missing.
 UNKNOWN = "unknown"

@@ -48,7 +48,7 @@ def run_nightly(
         "freshness": lambda: _freshness(warehouse, freshness_limits),
         "build": lambda: _build(warehouse),
         "test": lambda: _test(warehouse, assertions),
-        "summary": lambda: _summary(warehouse),
+        "summary": lambda: summarise(warehouse),
     }
     results: list[StageResult] = []
     for name, stage in stages.items():
@@ -64,6 +64,14 @@ def succeeded(results: list[StageResult]) -> bool:
     return all(result.status == "success" for result in results)
 
 
+def summarise(warehouse: Warehouse) -> tuple[int, int]:
+    """Log the loads of the last hour, and count them. A summary has no problems to count."""
+    loads = recent_loads(AuditLog(warehouse).table.read(), warehouse.clock()).collect()
+    for load in loads:
+        log.info("%s: %s, %s rows loaded", load.source_table, load.status, load.rows_loaded)
+    return len(loads), 0
+
+
 def _load(loader: Loader, feed_folder: str, full_refresh: bool) -> tuple[int, int]:
     """Rows loaded, and feeds refused."""
     outcomes = loader.load_folder(feed_folder, full_refresh)
@@ -93,11 +101,3 @@ def _test(warehouse: Warehouse, assertions: Sequence[Assertion]) -> tuple[int, i
     for row in failed:
         log.warning("%s.%s has %d %s failures", row.model_name, row.column_name, row.failures, row.test_name)
     return sum(row.failures for row in failed), len(failed)
-
-
-def _summary(warehouse: Warehouse) -> tuple[int, int]:
-    """Loads of the last hour."""
-    loads = recent_loads(AuditLog(warehouse).table.read(), warehouse.clock()).collect()
-    for load in loads:
-        log.info("%s: %s, %s rows loaded", load.source_table, load.status, load.rows_loaded)
-    return len(loads), 0

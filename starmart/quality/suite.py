@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starmart.models.rules import IS_SALE, PAYMENT_TOLERANCE
+from starmart.models.rules import IS_UNBALANCED
 from starmart.quality.assertions import (
     AcceptedRange,
     AcceptedValues,
@@ -45,12 +45,7 @@ def steps_out_of_order(models: Models) -> DataFrame:
     return models["stg_orders"].selectExpr("order_id", pairs).where("step_ts < previous_ts")
 
 
-MATCHES_PAYMENTS = NoRowsWhere(
-    "fact_orders",
-    "order_value",
-    "matches_payments",
-    f"{IS_SALE} AND abs(order_value - payment_value) > {PAYMENT_TOLERANCE}",
-)
+MATCHES_PAYMENTS = NoRowsWhere("fact_orders", "order_value", "matches_payments", IS_UNBALANCED)
 
 # Not part of the default suite; add it to any list of assertions to enforce it.
 ORDER_TIMELINE = NoRowsFrom("stg_orders", "order_id", "steps_in_order", steps_out_of_order)

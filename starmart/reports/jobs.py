@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.clock import DEFAULT_AS_OF
 from starmart.models.star import Star
-from starmart.reports import baskets, customers, delivery, geography, operations, sales
+from starmart.reports import baskets, customers, delivery, geography, operations, receipts, sales
 
 
 def publish_run_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -64,6 +64,12 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return sales.payment_mix(Star.open(spark, folder)["fact_payments"])
 
 
+def allocate_payments_to_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's share of what was paid for each order, by payment type and exact to the cent."""
+    star = Star.open(spark, folder)
+    return receipts.seller_shares(star["stg_order_payments"], star["stg_order_items"])
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each person's recency, number of orders and total spend."""
     star = Star.open(spark, folder)
