@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.narrowing import narrowed
 from starmart.llm.steps import written
 from starmart.llm.texts import texts_of
 from starmart.llm.thresholds import exact_ratio
@@ -35,7 +36,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
     shingled = written(_shingled_items(items, width))
     candidates = written(_candidates(texts, written(_sketches(shingled, ratio))))
 
-    suspects = lookup(texts, candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items")), "doc_id", "inner")
+    suspected = candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items"))
+    suspects = lookup(narrowed(texts, candidates, ["doc_id"]), suspected, "doc_id", "inner")
     pairs = suspects.select("doc_id", "items", _words("text").alias("words")).withColumn("item", F.explode("items"))
     shared = F.size(F.array_intersect(_shingles(F.col("width")), "shingles")).cast("long")
     return (

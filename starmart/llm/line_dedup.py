@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.narrowing import narrowed
 from starmart.llm.steps import Store, working_tables, written
 from starmart.llm.texts import texts_of
 from starmart.llm.thresholds import exact_ratio, is_similar
@@ -149,7 +150,8 @@ def _matched_lines(postings: DataFrame, texts: DataFrame, ratio: Fraction, store
     others are sent to every chunk.
     """
     chunked = store(_chunked(postings))
-    members = chunked.join(store(_token_sets(chunked, texts)), _PLACE)
+    wanted = store(chunked.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
+    members = chunked.join(store(_token_sets(wanted, texts)), _PLACE)
     matched = store(_with_earlier_match(members, members, ratio))
     if chunked.where("chunks > 1").isEmpty():
         return matched
@@ -171,9 +173,8 @@ def _chunked(postings: DataFrame) -> DataFrame:
     return lookup(postings, distinct, "token", "inner").withColumn("chunk", chunk)
 
 
-def _token_sets(places: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    rows = texts.join(wanted, "doc_id").dropDuplicates(["doc_id", "version"])
+def _token_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    rows = narrowed(texts, wanted, ["doc_id"]).join(wanted, "doc_id").dropDuplicates(["doc_id", "version"])
     picked = "inline_outer(transform(wanted, n -> struct(n AS line_no, get(lines, n) AS line)))"
     lines = rows.withColumn("lines", F.split("text", "\n")).selectExpr("doc_id", "version", picked)
     return lines.select(*_PLACE, "version", _tokens(F.col("line")).alias("tokens"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm.bucket_links import links_in_buckets
 from starmart.llm.links import with_first_of_group
 from starmart.llm.minhash import Bands, CirculantMinHash, band_buckets
+from starmart.llm.narrowing import narrowed
 from starmart.llm.steps import working_tables, written
 from starmart.llm.texts import arrow_schema, blocks, list_column, map_blocks, matrix_column, shingle_sets
 from starmart.llm.thresholds import exact_ratio
@@ -33,7 +34,8 @@ def group_similar_texts(texts: DataFrame, threshold: float, width: int, bands: B
             .withColumn("node", F.monotonically_increasing_id())
         )
         collisions = store(_collisions(nodes))
-        sets = store(_shingles(texts, keys, nodes.join(collisions.select("node").distinct(), "node"), width))
+        colliding = store(nodes.join(collisions.select("node").distinct(), "node").select("node", "first.*"))
+        sets = store(_shingles(texts, keys, colliding, width))
         groups = with_first_of_group(nodes.drop("buckets"), links_in_buckets(collisions, sets, ratio, store))
         grouped = lookup(sketches, groups, "fingerprint")
         return written(grouped.select(*keys, "n_shingles", F.coalesce("first", F.struct(*keys)).alias("first")))
@@ -70,5 +72,5 @@ def _shingles(texts: DataFrame, keys: list[str], nodes: DataFrame, width: int) -
         sizes = list(map(len, sets))
         return [block["node"], sizes, list_column(np.concatenate(sets), sizes)]
 
-    wanted = texts.join(nodes.select("node", "first.*"), keys).dropDuplicates(keys).select("node", "text")
+    wanted = narrowed(texts, nodes, keys).join(nodes, keys).dropDuplicates(keys).select("node", "text")
     return map_blocks(wanted, shingle, "node long, size long, shingles array<long>")
