@@ -8,6 +8,7 @@ One earlier match is enough to remove a line, so both the filtering and the veri
 at a line's first partner and never emit pairs. Tokens are identified by 64-bit hashes.
 """
 
+import math
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -85,7 +86,7 @@ def _rarity_table(texts: DataFrame) -> DataFrame:
 
     Any order of tokens gives the same result. This one makes prefixes meet rarely.
     """
-    tokens = _lines(texts).select(F.explode(F.split("line", " ")).alias("token"))
+    tokens = _lines(texts).select(F.explode(_parts(F.col("line"))).alias("token"))
     every_slot = texts.sparkSession.range(_RARITY_SLOTS).selectExpr("int(id)")
     counts = tokens.select(_slot(F.xxhash64("token")).alias("slot")).union(every_slot).groupBy("slot").count()
     in_order = "sort_array(collect_list(256L * slot + ceil(2 * log2(count))))"
@@ -125,11 +126,13 @@ def _profiles(texts: DataFrame, rarity: DataFrame, ratio: Fraction) -> DataFrame
 def _promising_postings(profiles: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """One row per line and prefix ``token`` at which some other line passes the filters with it.
 
-    The lines of a token that has more than ``CHUNK_LINES`` are all let through, to be filtered chunk by chunk.
+    The lines of a token that has more than ``CHUNK_LINES`` are all let through, to be filtered chunk by chunk. A rank
+    starts with the token's level, which bounds its count, so only the tokens of high levels have to be counted.
     """
-    ranks = profiles.select("*", F.posexplode("prefix").alias("position", "rank"))
-    postings = ranks.withColumn("token", F.hash("rank")).drop("prefix", "rank", "version")
-    crowded = store(postings.groupBy("token").count().where(F.col("count") > CHUNK_LINES))
+    ranks = profiles.select("*", F.posexplode("prefix").alias("position", "rank")).withColumn("token", F.hash("rank"))
+    postings = ranks.drop("prefix", "rank", "version")
+    frequent = ranks.where(F.shiftright("rank", 56) > 2 * math.log2(CHUNK_LINES))
+    crowded = store(frequent.groupBy("token").count().where(F.col("count") > CHUNK_LINES))
     ordinary = lookup(postings, crowded, "token", "left_anti")
 
     most_shared = F.expr("least(one.size - one.position, other.size - other.position)")
@@ -205,11 +208,14 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _tokens(line: Column) -> Column:
+def _parts(line: Column) -> Column:
     # Splitting at spaces alone needs no regular expression.
     has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
-    parts = F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
-    hashes = F.transform(parts, lambda token: F.xxhash64(token))
+    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+
+
+def _tokens(line: Column) -> Column:
+    hashes = F.transform(_parts(line), lambda token: F.xxhash64(token))
     return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
