@@ -3,6 +3,9 @@
 An item's sketch is its ``k`` least shingle hashes, and the share of them that a document holds estimates how much of
 the item it contains, however long the document is. Items are partitioned by size, as in LSH Ensemble (Zhu et al.,
 2016), and each partition gets its own ``k``: more than its largest item may lack, so no contained item is missed.
+
+A long verbatim part of an item leaks it too, however small its share. So every run of words of that length in an item
+is indexed beside the sketches, and a single one makes a candidate. Both kinds of match are verified on the text.
 """
 
 from fractions import Fraction
@@ -32,28 +35,27 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
 
     Returns ``doc_id``, ``item_id`` and the exact ``containment``.
     """
-    ratio, texts = exact_ratio(threshold), texts_of(docs)
-    shingled = written(_shingled_items(items, width))
-    candidates = written(_candidates(texts, written(_sketches(shingled, ratio))))
+    return _matches(docs, items, threshold, width, run_length=None)
 
-    suspected = candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items"))
-    suspects = lookup(narrowed(texts, candidates, ["doc_id"]), suspected, "doc_id", "inner")
-    pairs = suspects.select("doc_id", "items", _words("text").alias("words")).withColumn("item", F.explode("items"))
-    shared = F.size(F.array_intersect(_shingles(F.col("width")), "shingles")).cast("long")
-    return (
-        lookup(pairs.drop("items"), shingled, "item", "inner")
-        .groupBy("doc_id", "item_id", "size")
-        .agg(F.max(shared).alias("shared"))
-        .where(F.col("shared") * ratio.denominator >= F.col("size") * ratio.numerator)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.col("shared") / F.col("size")).alias("containment"))
-    )
 
+def find_leaked_items(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5, run_length: int = 13
+) -> DataFrame:
+    """What ``find_benchmark_items`` finds, and every document and item that share ``run_length`` consecutive words.
+
+    The columns are the same. For a match by such a run alone, the exact ``containment`` is below ``threshold``.
+    """
+    if run_length < 1:
+        raise ValueError("A run must have one word or more")
+    return _matches(docs, items, threshold, width, run_length)
 
-def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+
+def flag_contaminated(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5, run_length: int = 13
+) -> DataFrame:
     """Per document: whether it is ``contaminated``, by which ``item_ids``, and their greatest ``containment`` or 0."""
     found = (
-        find_benchmark_items(docs, items, threshold, width)
+        find_leaked_items(docs, items, threshold, width, run_length)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("containment").alias("containment"))
     )
@@ -65,14 +67,37 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
     )
 
 
-def _shingled_items(items: DataFrame, width: int) -> DataFrame:
-    """Each distinct item, numbered as ``item``, with its ``shingles``, their ``width`` and their number, ``size``."""
+def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int, run_length: int | None) -> DataFrame:
+    ratio, texts = exact_ratio(threshold), texts_of(docs)
+    shingled = written(_shingled_items(items, width, run_length))
+    index = written(union_all([_sketches(shingled, ratio), _run_hashes(shingled)]))
+    candidates = written(_candidates(texts, index))
+
+    suspected = candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items"))
+    suspects = lookup(narrowed(texts, candidates, ["doc_id"]), suspected, "doc_id", "inner")
+    pairs = suspects.select("doc_id", "items", _words("text").alias("words")).withColumn("item", F.explode("items"))
+    shared = F.size(F.array_intersect(_shingles(F.col("width")), "shingles")).cast("long")
+    return (
+        lookup(pairs.drop("items"), shingled, "item", "inner")
+        .groupBy("doc_id", "item_id", "size")
+        .agg(F.max(shared).alias("shared"), F.bool_or(F.arrays_overlap(_runs(run_length), "runs")).alias("quoted"))
+        .where(F.col("quoted") | (F.col("shared") * ratio.denominator >= F.col("size") * ratio.numerator))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.col("shared") / F.col("size")).alias("containment"))
+    )
+
+
+def _shingled_items(items: DataFrame, width: int, run_length: int | None) -> DataFrame:
+    """Each distinct item, numbered as ``item``, with its ``shingles``, their ``width`` and their number, ``size``.
+
+    Its ``runs`` are null if it is shorter than ``run_length``, or if there is no such length.
+    """
     worded = items.where("item_id IS NOT NULL").select("item_id", _words("text").alias("words"))
     return (
         worded.where(F.array_size("words") > 0)
         .distinct()
-        .withColumn("width", F.least(F.size("words"), F.lit(width)))
-        .select("item_id", "width", F.array_distinct(_shingles(F.col("width"))).alias("shingles"))
+        .withColumns({"width": F.least(F.size("words"), F.lit(width)), "runs": F.array_distinct(_runs(run_length))})
+        .select("item_id", "width", "runs", F.array_distinct(_shingles(F.col("width"))).alias("shingles"))
         .withColumns({"size": F.size("shingles").cast("long"), "item": F.monotonically_increasing_id()})
     )
 
@@ -91,8 +116,14 @@ def _sketches(shingled: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
+def _run_hashes(shingled: DataFrame) -> DataFrame:
+    """All runs of each item, as a second sketch of which a document needs to hold only one hash."""
+    runs = shingled.select("item", F.explode("runs").alias("run")).withColumn("run", F.split("run", " "))
+    return runs.selectExpr("item", "size(run) AS width", "1L AS needed", "xxhash64(run) AS min_hash")
+
+
 def _candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
-    """The documents and items for which enough of the item's sketch occurs in the document."""
+    """The documents and items for which enough of one of the item's sketches occurs in the document."""
     widths = index.groupBy("width").agg(F.max("min_hash").alias("ceiling"), F.count("*").alias("hashes")).collect()
     if not widths:
         return index.select(F.lit(None).cast("long").alias("doc_id"), "item")
@@ -101,7 +132,7 @@ def _candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
     if sum(row.hashes for row in widths) <= _MOST_BROADCAST_HASHES:
         hits = probes.join(F.broadcast(index), "min_hash")
     else:
-        hits = lookup(probes, index.hint("merge"), "min_hash", "inner")
+        hits = lookup(narrowed(probes, index, ["min_hash"]), index.hint("merge"), "min_hash", "inner")
     counted = hits.groupBy("doc_id", "item", "needed").agg(F.count_distinct("min_hash").alias("held"))
     return counted.where("held >= needed").select("doc_id", "item")
 
@@ -123,3 +154,7 @@ def _starts(width: Column) -> Column:
 
 def _shingles(width: Column) -> Column:
     return F.transform(_starts(width), lambda start: F.array_join(F.slice("words", start + 1, width), " "))
+
+
+def _runs(length: int | None) -> Column:
+    return _shingles(F.lit(length).cast("int"))

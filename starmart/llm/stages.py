@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, jobs
-from starmart.llm.decontamination import find_benchmark_items
+from starmart.llm.decontamination import find_leaked_items
 from starmart.llm.line_dedup import remove_similar_lines
 from starmart.llm.near_dedup import find_near_duplicates
 from starmart.llm.quality import score_quality
@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return _without(docs, find_benchmark_items(docs, jobs.read(spark, folder, "benchmark")))
+    """Drop the documents that contain a benchmark item or a long verbatim part of one."""
+    return _without(docs, find_leaked_items(docs, jobs.read(spark, folder, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

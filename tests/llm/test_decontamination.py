@@ -42,6 +42,25 @@ def test_exactly_the_contained_items_are_found(spark, monkeypatch, most_broadcas
     assert not re.search("Python|Pandas|Arrow", final_plan(found))
 
 
+@pytest.mark.parametrize("most_broadcast", [1_000_000, 0])
+def test_a_verbatim_run_of_thirteen_words_contaminates(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(decontamination, "_MOST_BROADCAST_HASHES", most_broadcast)
+    # These benchmark items and their leaks are made up for the test.
+    words = [f"w{number}" for number in range(104)]
+    items = small_frame(spark, [(1, " ".join(words)), (2, "two and two")], ITEMS)
+    runs = [(start, f"so ({',\n'.join(words[start : start + 13]).upper()})") for start in range(92)]
+    too_short = [(100, " ".join(words[:12])), (101, " ".join([*words[:12], "or", *words[12:24]])), (102, None)]
+    with_both = (103, " ".join([*words[:54], "two and two"]))
+
+    flagged = flag_contaminated(documents(spark, [*runs, *too_short, with_both]), items)
+
+    assert rows_of(flagged) == [
+        *((doc_id, True, [1], 0.09) for doc_id, _ in runs),
+        *((doc_id, False, [], 0.0) for doc_id, _ in too_short),
+        (103, True, [1, 2], 1.0),
+    ]
+
+
 def test_every_document_gets_a_verdict_also_without_any_item(spark):
     docs = documents(spark, [(1, "so: what is two and two?"), (2, "what is it"), (3, None)])
     items = small_frame(spark, [(8, "What is two and two"), (7, "two")], ITEMS)

@@ -1,9 +1,11 @@
 """The jobs and the pipeline over whole folders of tables."""
 
 import os
+import random
 import zlib
 from hashlib import sha256
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ import corpus_pipeline
 from starmart.llm import bpe, jobs
 from starmart.llm.steps import working_tables, written
 from starmart.runtime import concurrently, shared_folder
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of, values_of
 
 SCHEMAS = {
@@ -110,6 +112,24 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark, samp
     assert rows_of(bpe.decode(tokens, bpe.load_vocabulary()), "doc_id", "text") == rows_of(docs, "doc_id", "text")
 
 
+def test_the_pipeline_drops_what_line_dedup_leaves_of_an_item_in_two_documents(spark, tmp_path):
+    # This benchmark item and the documents around it are made up for the test.
+    chance = random.Random(3)
+    first, inner, last = (prose(chance, length) for length in (20, 25, 8))
+    item = f"{first}\n{inner}\n{last}"
+    pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
+    leaks = [(doc_id, f"{prose(chance, 60)} {item} {prose(chance, 60)}") for doc_id in (1, 2)]
+    docs = documents(spark, [*leaks, (3, prose(chance, 100))])
+
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        if name == "decontamination":
+            (rest,) = values_of(docs.where("doc_id = 2"), "text")
+            assert first in rest and inner not in rest
+        docs = written(stage(spark, docs, str(tmp_path)))
+
+    assert rows_of(docs, "doc_id") == [(3,)]
+
+
 def test_working_tables_lie_in_the_shared_folder_and_go_when_their_block_ends(spark):
     with working_tables(spark) as store:
         steps = store(spark.range(5))
