@@ -2,18 +2,18 @@
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.llm.links import spanning_links, with_first_of_group
 from starmart.llm.proximity_graph import build_graph, medoid, range_search, unit_vectors
 from starmart.llm.steps import working_tables, written
-from starmart.llm.texts import list_column
+from starmart.llm.texts import arrow_schema, list_column
 from starmart.llm.vector_shards import HOME, VISITOR, place_in_shards, shard_sizes
 from starmart.operators.joins import lookup
 
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 # Each attempt's beam, and how many standard deviations of a neighbour's offset a query looks across shard borders.
 _ATTEMPTS = ((12, 2), (48, 4), (192, 16))
+_AUDITED_ONE_IN = 20
+# A task of the audit compares about this many vectors with as many others, at most.
+_AUDIT_TILE_SIDE = 8192
 _AUDITED_ROWS_AT_ONCE = 2048
 
 
@@ -34,8 +37,10 @@ def find_similar_vectors(
 ) -> DataFrame:
     """Link the rows of equal ``label`` whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
-    No link is false, but the search can miss some. So ``audit_size`` distinct vectors are also compared with all rows,
-    and the search is repeated more widely, twice at most, while its recall on them is below ``least_recall``.
+    No link is false, but the search can miss some. So one in twenty distinct vectors, or more if it takes more to have
+    about ``audit_size``, are also compared with all rows, and the search is repeated more widely, twice at most, while
+    its recall on them is below ``least_recall``. If they have no true link, nothing vouches for a narrow search: the
+    widest is used, and the recall is null. The audit's work grows with the square of a label's distinct vectors.
 
     A row without ``vec_id`` is left out. One with a null label, or a vector that is null, empty, zero or has a null or
     non-finite component, links with nothing; nor do vectors of different dimensions. Equal vectors always link, also
@@ -50,11 +55,11 @@ def find_similar_vectors(
     with working_tables(vectors.sparkSession) as store:
         nodes = store(_distinct_vectors(rows))
         audit = store(_true_link_counts(nodes, threshold, audit_size))
-        for beam, deviations in _ATTEMPTS:
+        for beam, deviations in _ATTEMPTS[-1:] if audit.isEmpty() else _ATTEMPTS:
             placed = place_in_shards(nodes, shard_size, deviations * math.sqrt(2 - 2 * threshold), store)
             found = store(_search(placed, _united_graph(placed, degree), threshold, beam, shard_size))
             link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-            if (recall := _recall(audit, link_counts)) >= least_recall:
+            if (recall := _recall(audit, link_counts)) is None or recall >= least_recall:
                 break
             log.warning("The search with a beam of %d found only %.1f%% of the audited links", beam, 100 * recall)
 
@@ -67,7 +72,7 @@ def find_similar_vectors(
                 F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links"),
                 component.alias("component_id"),
                 (component == F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(recall).cast("double").alias("audited_recall"),
             )
         )
 
@@ -142,24 +147,40 @@ def _edges(party: pa.Table) -> np.ndarray:
 
 
 def _true_link_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """For a sample of the nodes, their ``true_links`` by brute force against all nodes; none for those without any."""
-    sample = nodes.orderBy("draw").limit(audit_size).select("space", "node", "vector").toArrow()
-    spaces = (sample.filter(pc.equal(sample["space"], space)) for space in sample["space"].unique())
-    queries = {rows["space"][0].as_py(): (rows["node"].to_numpy(), unit_vectors(rows["vector"])) for rows in spaces}
+    """For a share of the nodes, their ``true_links`` by brute force against all nodes; none for those without any.
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (part for batch in batches for part in pa.table(batch).to_batches(_AUDITED_ROWS_AT_ONCE)):
-            for space in queries.keys() & block["space"].unique().to_pylist():
-                rows, (ids, vectors) = block.filter(pc.equal(block["space"], space)), queries[space]
-                in_range = vectors @ unit_vectors(rows["vector"]).T >= threshold
-                links = (in_range & (ids[:, None] != rows["node"].to_numpy())) @ rows["copies"].to_numpy()
-                yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
-
-    counts = nodes.select("space", "node", "copies", "vector").mapInArrow(compare, "node long, links long")
-    return counts.groupBy("node").agg(F.sum("links").alias("true_links"))
+    A space's audited nodes and all its nodes are each cut into blocks, and every two blocks meet in a tile.
+    """
+    schema = arrow_schema("node long, links long")
+
+    def count_links(queries: pa.RecordBatch, rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = queries["node"].to_numpy()
+        in_range = unit_vectors(queries["vector"]) @ unit_vectors(rows["vector"]).T >= threshold
+        links = (in_range & (ids[:, None] != rows["node"].to_numpy())) @ rows["copies"].to_numpy()
+        return pa.record_batch([ids[links > 0], links[links > 0]], schema=schema)
+
+    def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        sides = (filter(len, side.to_batches(_AUDITED_ROWS_AT_ONCE)) for side in (queries, rows))
+        return pa.Table.from_batches(starmap(count_links, product(*sides)), schema)
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other)
+        placed = side.select("space", "node", "copies", "vector", F.pmod("draw", f"{own}s").alias(own), every_block)
+        # Both sides come from one table, and Spark can tell their columns apart only if they are named anew.
+        return placed.toDF(*placed.columns).groupBy("space", "query_block", "row_block")
+
+    one_in = max(1, min(nodes.count() // max(audit_size, 1), _AUDITED_ONE_IN))
+    audited = F.pmod(F.col("fingerprint")[1], F.lit(one_in)) == 0
+    blocks = nodes.groupBy("space").agg(
+        F.ceil(F.count_if(audited) / _AUDIT_TILE_SIDE).alias("query_blocks"),
+        F.ceil(F.count("*") / _AUDIT_TILE_SIDE).alias("row_blocks"),
+    )
+    sized = lookup(nodes, blocks.where("query_blocks > 0"), "space", "inner")
+    tiles = tiled(sized.where(audited), "query_block", "row_block").cogroup(tiled(sized, "row_block", "query_block"))
+    return tiles.applyInArrow(compare, "node long, links long").groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
-def _recall(audit: DataFrame, link_counts: DataFrame) -> float:
-    """The share of the audited links that was found, or its mean per vector if that is worse."""
+def _recall(audit: DataFrame, link_counts: DataFrame) -> float | None:
+    """The share of the audited links that was found, or its mean per vector if that is worse; None without any."""
     compared = audit.join(link_counts, "node", "left").fillna(0, "links")
-    return compared.selectExpr("least(sum(links) / sum(true_links), avg(links / true_links), 1D)").first()[0]
+    return compared.selectExpr("least(sum(links) / sum(true_links), avg(least(links / true_links, 1D)))").first()[0]

@@ -1,4 +1,5 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.llm import embedding_dedup
 from starmart.llm.embedding_dedup import find_similar_vectors
 from starmart.llm.proximity_graph import robust_prune
+from starmart.llm.steps import written
 from starmart.operators.frames import small_frame
 from tests.llm.corpus import CLASHING_COLUMNS, least_reachable
 from tests.support import rows_of
@@ -51,6 +53,32 @@ def test_a_search_that_fails_its_audit_is_widened(spark, monkeypatch, caplog):
     assert "a beam of 1 found only" in caplog.text
 
 
+def test_an_audit_without_a_true_link_reports_no_recall_and_takes_the_widest_search(spark, monkeypatch):
+    search = Mock(wraps=embedding_dedup._search)
+    monkeypatch.setattr(embedding_dedup, "_search", search)
+    rows = [(number, 0, vector) for number, vector in enumerate(np.eye(8).tolist())]
+
+    found = find_similar_vectors(embeddings(spark, rows))
+
+    assert rows_of(found) == [(number, 0, number, True, None) for number in range(8)]
+    assert found.dtypes[-1] == ("audited_recall", "double")
+    assert [call.args[3] for call in search.call_args_list] == [max(embedding_dedup._ATTEMPTS)[0]]
+
+
+def test_the_audit_grows_with_the_table_and_counts_exactly_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_AUDIT_TILE_SIDE", 40, raising=False)
+    draw = np.random.default_rng(4)
+    vectors = np.repeat(draw.normal(size=(500, 32)), 6, axis=0) + draw.normal(scale=0.01, size=(3000, 32))
+    rows = [(number, number % 2, vector) for number, vector in enumerate(vectors.tolist() * 2)]
+    nodes = written(embedding_dedup._distinct_vectors(embedding_dedup._fingerprinted(embeddings(spark, rows))))
+
+    audit = embedding_dedup._true_link_counts(nodes, 0.93, audit_size=10).collect()
+
+    assert 3000 / 30 < len(audit) < 3000 / 15
+    # Within its label, each vector is near two others, and each of those has two rows.
+    assert {row.true_links for row in audit} == {4}
+
+
 def test_only_usable_vectors_of_one_label_and_dimension_link(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     linking = [(5, 1, [1.0, 0.0]), (5, 1, [1.0, 0.0]), (3, 1, [1e300, 3e299]), (4, 1, [1e-300, 7e-301])]
