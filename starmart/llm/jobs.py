@@ -43,7 +43,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many secrets of each known shape it has, a digest of their places, and all spans."""
+    """Per document: how many secrets of each known shape it has, a digest of their places, and all spans.
+
+    An assignment's span runs from its keyword to the end of its value.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -51,7 +54,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(read(spark, folder, "documents")).select(
+    return find_secrets(read(spark, folder, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, SHAPES),
         F.sha2(listed(F.filter("spans", lambda span: span.kind != RANDOM)), 256).alias("base_sha256"),

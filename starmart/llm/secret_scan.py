@@ -37,13 +37,16 @@ _SCAN_SCHEMA = (
 )
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, least_length: int = 20) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, least_length: int = 20, whole_matches: bool = False
+) -> DataFrame:
     """Each ``doc_id`` with its ``spans``: structs of ``kind``, ``start`` and ``end`` in code points, end exclusive.
 
-    A span covers the secret itself, so only the value of an assignment. Spans are ordered by start and then by kind
-    as in ``SHAPES``, and those of different kinds may overlap. Tokens of ``least_length`` or more that pass for
-    random are added as ``random`` unless a known shape covers them. A null or empty text has no spans. Copies of a
-    token count once towards the cut-offs, so repeated rows change nothing.
+    A span covers the secret itself, so only the value of an assignment; with ``whole_matches`` it starts at the
+    assignment's keyword. Spans are ordered by start and then by kind as in ``SHAPES``, and those of different kinds
+    may overlap. Tokens of ``least_length`` or more that pass for random are added as ``random`` unless a known shape
+    covers them. A null or empty text has no spans. Copies of a token count once towards the cut-offs, so repeated
+    rows change nothing.
     """
     if least_length < 8:
         raise ValueError("Tokens of fewer than 8 characters are too short to test")
@@ -51,7 +54,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, least_leng
 
     def scan(block: pa.RecordBatch) -> list:
         texts = block["text"].to_pylist()
-        shaped = [list(_shaped_spans(text)) for text in texts]
+        shaped = [list(_shaped_spans(text, whole_matches)) for text in texts]
         tokens = [list(_tested_tokens(token_pattern.finditer(text), spans)) for text, spans in zip(texts, shaped)]
         return [block["doc_id"], shaped, tokens]
 
@@ -70,12 +73,12 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, least_leng
     return scanned.select("doc_id", spans.alias("spans"))
 
 
-def _shaped_spans(text: str) -> Iterator[tuple]:
+def _shaped_spans(text: str, whole_matches: bool) -> Iterator[tuple]:
     for rank, (kind, (pattern, least_length)) in enumerate(SHAPES.items()):
         for match in pattern.finditer(text):
             start, end = match.span(pattern.groups)
             if end - start >= least_length:
-                yield start, rank, end, kind
+                yield match.start() if whole_matches else start, rank, end, kind
 
 
 def _tested_tokens(matches: Iterable[re.Match], shaped: list[tuple]) -> Iterator[tuple]:

@@ -81,11 +81,22 @@ def test_the_secret_report_digests_only_the_known_shapes(spark, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     assert rows_of(jobs.secret_report(spark, str(tmp_path))) == [
-        (1, 1, 0, 1, digest("assign:6:30,hex:6:30"), "assign:6:30,hex:6:30,random:31:55"),
+        (1, 1, 0, 1, digest("assign:0:30,hex:6:30"), "assign:0:30,hex:6:30,random:31:55"),
         (2, 0, 0, 0, digest(""), ""),
     ]
 
 
+def test_the_secret_report_spans_a_whole_assignment_but_measures_only_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, '😀 "API_Key" : "sesame" password = short'), (2, f"my_secret=AKIA{'Z' * 16}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    assert rows_of(jobs.secret_report(spark, str(tmp_path))) == [
+        (1, 1, 0, 0, digest("assign:3:21"), "assign:3:21"),
+        (2, 1, 1, 0, digest("assign:3:30,access:10:30"), "assign:3:30,access:10:30"),
+    ]
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark, sample_extract):
     texts = table(sample_extract, "documents", "doc_id", "text")
     labels = table(sample_extract, "labels", "doc_id", "quality")
