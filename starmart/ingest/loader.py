@@ -23,6 +23,7 @@ from starmart.functions.dates import moment
 from starmart.ingest.control import AuditLog, CheckLog, LoadOutcome, Watermarks
 from starmart.ingest.setup import set_up
 from starmart.operators.frames import union_all
+from starmart.operators.joins import mark_possible_repeats
 from starmart.quality.checks import Check, feed_checks, run_checks
 from starmart.runtime import concurrently
 from starmart.sources.csv_files import read_delivery
@@ -33,6 +34,7 @@ from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_MAY_REPEAT = "_may_repeat"
 _READABLE = "readable_records"
 _UNREADABLE_DETAILS = "{failed} records with an unknown column, extra fields or a bad value"
 
@@ -160,13 +162,15 @@ class Loader:
     def _check(self, feed: Feed, batch: Staged, absent: set[str]) -> list[Row]:
         """Run and log the feed's checks. The last, for unreadable records, is logged only if it fails."""
         readable = Check(_READABLE, F.count(PROBLEM), _UNREADABLE_DETAILS)
-        checks = [*feed_checks(feed), *self._extra_checks.get(feed.name, ()), readable]
+        checks = [*feed_checks(feed, _MAY_REPEAT), *self._extra_checks.get(feed.name, ()), readable]
         newest = moment(None) if feed.watermark_column in absent else newest_value(feed)
 
         def run(rows: DataFrame) -> list[Row]:
             return run_checks(rows, checks, measures={"newest": newest, "table_name": F.lit(feed.name)}).collect()
 
         rows = batch.read().drop(*absent)
+        if feed.key and absent.isdisjoint(feed.key):
+            rows = mark_possible_repeats(rows, feed.key, _MAY_REPEAT)
         results = run(rows)
         if not results[-1].passed:
             # The nulls of an unreadable record are not in the file, so checks of columns must not see them.

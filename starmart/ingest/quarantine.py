@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.literals import sql_texts
 from starmart.ingest.control import LoadOutcome
 from starmart.ingest.loader import Loader, conform, new_load_id, newest_value
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, mark_possible_repeats
 from starmart.runtime import stored
 from starmart.sources.csv_records import ORIGIN, PROBLEM
 from starmart.sources.feeds import Feed
@@ -30,7 +30,8 @@ def with_reason(rows: DataFrame, feed: Feed) -> DataFrame:
     reasons = {f"{column} IS NULL": "missing_required" for column in feed.required}
     judged, readable = rows, rows.where(F.col(PROBLEM).isNull()) if PROBLEM in rows.columns else rows
     if feed.key:
-        repeated = readable.groupBy(*feed.key).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        suspects = mark_possible_repeats(readable.select(*feed.key), feed.key, "_may_repeat").where("_may_repeat")
+        repeated = suspects.groupBy(*feed.key).agg(F.count("*").alias("_copies")).where("_copies > 1")
         # Once stored, the repeated keys have a known size. If they are few, the wide rows are never shuffled.
         judged = lookup(rows, stored(repeated), feed.key, nulls_match=True)
         reasons["_copies > 1"] = "repeated_key"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.literals import sql_texts
+from starmart.functions.packing import pack
 from starmart.models.staging import View
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
@@ -273,7 +274,7 @@ def _count_values(models: Models, comparisons: Sequence[Sequence[Probe]]) -> Dat
         for model, rows in cells.items()
     )
     copies = (F.expr(f"count_if(side = {side}) AS copies{side}") for side in range(max(map(len, comparisons))))
-    return values.where("bears").groupBy("comparison", "value").agg(*copies)
+    return pack(values.where("bears"), "value").groupBy("comparison", "value").agg(*copies)
 
 
 def _value_counts(models: Models, probe: Probe) -> DataFrame:

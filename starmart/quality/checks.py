@@ -49,11 +49,14 @@ def not_null(column: str) -> Check:
     )
 
 
-def unique(*columns: str) -> Check:
-    """Counts the rows beyond the first of each key, with nulls equal to each other."""
+def unique(*columns: str, among: str = "true") -> Check:
+    """Counts the rows beyond the first of each key, with nulls equal to each other.
+
+    Only the rows that meet the SQL ``among`` have their keys shuffled, so it must hold wherever a key repeats.
+    """
     return Check(
         f"unique:{'+'.join(columns)}",
-        F.expr(f"count(*) - count(DISTINCT struct({', '.join(columns)}))"),
+        F.expr(f"count_if({among}) - count(DISTINCT if({among}, struct({', '.join(columns)}), NULL))"),
         f"{{failed}} duplicate rows on {list(columns)}",
         columns,
         name_if_missing=f"unique:{list(columns)}",
@@ -84,11 +87,11 @@ def row_rule(rule: str, column: str, holds: Column) -> Check:
     return Check(f"{rule}:{column}", F.count_if(~holds), f"{{failed}} rows with {column} not {rule}", (column,))
 
 
-def feed_checks(feed: Feed) -> list[Check]:
+def feed_checks(feed: Feed, repeats_among: str = "true") -> list[Check]:
     """The feed's gate, in the order in which it is reported."""
     checks = [not_null(column) for column in feed.required]
     if feed.key:
-        checks.append(unique(*feed.key))
+        checks.append(unique(*feed.key, among=repeats_among))
     checks += [accepted_values(column, values) for column, values in feed.accepted.items()]
     if feed.min_rows:
         checks.append(row_count_min(feed.min_rows))

@@ -53,7 +53,7 @@ def read_feed(
     return parse_records(records, feed, forms).drop(*absent)
 
 
-def write_feed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_feed(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
     """Export rows to a new folder of headed CSV files, which read back unchanged in the precise forms."""
     rows.write.partitionBy(*partition_by).options(
         header=True,
@@ -62,4 +62,4 @@ def write_feed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-    ).csv(folder)
+    ).csv(folder, compression=compression)
