@@ -3,13 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# The filter has a 64-bit word for this many keys, and takes 8 MB at most.
-_KEYS_PER_WORD = 6
-MOST_WORDS = 1 << 20
-# A fuller filter would let more than half of the unwanted rows through.
-_MOST_KEYS_PER_WORD = 32
+from starmart.operators.bloom import MOST_WORDS, may_be_among
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,16 +13,4 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     This is a blocked Bloom filter (Putze et al., 2007), applied while ``rows`` is scanned. It is sized by counting
     ``wanted``, which should be a stored table. If that is too large for a filter to help, all rows are returned.
     """
-    count = wanted.count()
-    if count > MOST_WORDS * _MOST_KEYS_PER_WORD:
-        return rows
-    size = min(count // _KEYS_PER_WORD + 1, MOST_WORDS)
-
-    key_hash = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"int(pmod(shiftright({key_hash}, 18), {size}))")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12)))
-    every_word = rows.sparkSession.range(size).selectExpr("int(id)", "0L")
-    entries = wanted.select(*keys).to(rows.select(*keys).schema.toNullable()).select(word, bits).toDF("word", "bits")
-    words = entries.union(every_word).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    table = words.select(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
-    return rows.where(table.scalar()[word].bitwiseAND(bits) == bits)
+    return rows.where(may_be_among(rows, wanted, keys, MOST_WORDS))

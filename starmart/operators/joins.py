@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.packing import pack, texts_among, unpack
+from starmart.operators.bloom import may_be_among
 from starmart.runtime import concurrently, stored
 
 # A key is hot if it has about this many rows of a table. A sample of this share of the rows finds such keys.
@@ -118,6 +119,15 @@ def join_by_exception(
     return joined.withColumn(value, F.when(is_usual, usual).otherwise(F.col(value))).drop("_exception")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, *, ids: Sequence[str] = ()) -> DataFrame:
+    """A left ``lookup`` in a stored table that few rows match. A Bloom filter keeps the others out of the shuffle."""
+    if _is_small(table):
+        return lookup(rows, table, key)
+    may_match = may_be_among(rows, table, [key])
+    looked_up = lookup(rows.where(may_match), table, key, ids=ids)
+    return looked_up.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
 def join_totals(
     rows: DataFrame, totals: DataFrame, key: str, *, sampled: Mapping[str, DataFrame], ids: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,19 +4,20 @@ No value is repaired. An order that would break an assertion goes to the quarant
 and reviews, so that the facts never show part of an order that was held back.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.packing import pack, unpack
 from starmart.ingest.control import LoadOutcome
 from starmart.ingest.loader import Loader
 from starmart.ingest.quarantine import judge, land_judged
 from starmart.models.rules import IS_UNBALANCED
 from starmart.models.star import Star
 from starmart.operators.frames import union_all
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sparse_lookup
 from starmart.plans.build import build_gated
 from starmart.plans.nightly import summarise
 from starmart.runtime import concurrently, stored
@@ -32,6 +33,7 @@ _INCOMPLETE = {
     feeds.ORDER_REVIEWS.name: "review_id IS NULL",
 }
 _PARTS_OF_AN_ORDER = (feeds.ORDER_ITEMS, feeds.ORDER_PAYMENTS, feeds.ORDER_REVIEWS)
+_IDS = ("order_id", "customer_id", "product_id", "seller_id", "review_id")
 _FACT_COUNTS = {
     "fact_orders": "order_rows",
     "fact_order_items": "line_rows",
@@ -65,9 +67,10 @@ def publish_certified(warehouse: Warehouse, deliveries: Mapping[str, DataFrame |
     judged = {feed.landing_name: rows for feed, rows in zip(FEEDS, concurrently(spark, judge_alone, FEEDS))}
     admitted = {name: rows.where("reason IS NULL") for name, rows in judged.items()}
     outcomes = stored(order_outcomes(Star(spark, started.date(), admitted.get)))
+    uncertified = stored(_uncertified(outcomes, [admitted[feed.landing_name] for feed in _PARTS_OF_AN_ORDER]))
 
     def land(feed: Feed) -> LoadOutcome:
-        rows = _following_orders(judged[feed.landing_name], feed, outcomes)
+        rows = _following_orders(judged[feed.landing_name], feed, uncertified)
         return land_judged(loader, feed, rows, started, deliveries[feed.name].columns)
 
     loads = {feed.name: load for feed, load in zip(FEEDS, concurrently(spark, land, FEEDS))}
@@ -82,15 +85,17 @@ def order_outcomes(star: Star) -> DataFrame:
     lines, payments = star["stg_order_items"], star["stg_order_payments"]
 
     def repeated(rows: DataFrame, number: str) -> DataFrame:
-        return rows.groupBy("order_id", number).count().where("count > 1")
+        return unpack(pack(rows, "order_id").groupBy("order_id", number).count().where("count > 1"), "order_id")
 
+    # Once stored, the unknown products have a known size. If they are few, the lines are never shuffled.
+    unknown = stored(_unknown_ids(lines, star["dim_products"], "product_id"))
     offenders = {
-        "unknown_product": lookup(lines, star["dim_products"].select("product_id"), "product_id", "left_anti"),
+        "unknown_product": lookup(lines, unknown, "product_id", "left_semi"),
         "repeated_number": repeated(lines, "order_item_id").union(repeated(payments, "payment_sequential")),
         "bad_payment_type": payments.where(~F.col("payment_type").isin(*PAYMENT_TYPES)),
     }
     found = union_all(rows.select("order_id", F.lit(fault).alias("fault")) for fault, rows in offenders.items())
-    faults = found.groupBy("order_id").agg(F.collect_set("fault").alias("faults"))
+    faults = pack(found, "order_id").groupBy("order_id").agg(F.collect_set("fault").alias("faults"))
     outcome = F.coalesce(
         F.when(F.col("customer_key").isNull(), "no_customer"),
         *(F.when(F.array_contains("faults", fault), fault) for fault in offenders),
@@ -98,23 +103,40 @@ def order_outcomes(star: Star) -> DataFrame:
         F.when(F.expr(IS_UNBALANCED), "unbalanced"),
         F.lit(CERTIFIED),
     )
-    return lookup(star["fact_orders"], faults, "order_id").select("order_id", outcome.alias("outcome"), "order_value")
+    orders = lookup(star["fact_orders"], stored(faults), "order_id", ids=["order_id", "customer_key"])
+    return orders.select("order_id", outcome.alias("outcome"), "order_value")
 
 
 def with_published_rows(outcomes: DataFrame, star: Star) -> DataFrame:
     """Add how many rows each order has in each of the four facts."""
     rows = union_all(star[fact].select("order_id", F.lit(fact).alias("fact")) for fact in _FACT_COUNTS)
     counts = (F.count_if(F.col("fact") == fact).alias(name) for fact, name in _FACT_COUNTS.items())
-    return outcomes.join(rows.groupBy("order_id").agg(*counts), "order_id", "left").fillna(0, [*_FACT_COUNTS.values()])
+    published = pack(rows, "order_id").groupBy("order_id").agg(*counts)
+    counted = pack(outcomes, "order_id").join(published, "order_id", "left")
+    return unpack(counted, "order_id").fillna(0, [*_FACT_COUNTS.values()])
 
 
-def _following_orders(rows: DataFrame, feed: Feed, outcomes: DataFrame) -> DataFrame:
+def _uncertified(outcomes: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+    """Each ``order_id`` that occurs but is not certified, with its ``outcome``: null if only ``parts`` have the id."""
+    faulty = outcomes.where(F.col("outcome") != CERTIFIED).select("order_id", "outcome")
+    orphaned = _unknown_ids(union_all(rows.select("order_id") for rows in parts), outcomes, "order_id")
+    return faulty.unionByName(orphaned, allowMissingColumns=True)
+
+
+def _unknown_ids(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a text ``key`` that ``rows`` have and ``table`` lacks. Each side is shuffled once."""
+    mentions = table.selectExpr(key, "true AS known").union(rows.selectExpr(key, "false AS known"))
+    ids = pack(mentions, key).groupBy(key).agg(F.bool_or("known").alias("known"))
+    return unpack(ids.where("NOT known").select(key), key)
+
+
+def _following_orders(rows: DataFrame, feed: Feed, uncertified: DataFrame) -> DataFrame:
     """Hold back an order for its fault, and a line, payment or review for having no certified order."""
     if feed is not feeds.ORDERS and feed not in _PARTS_OF_AN_ORDER:
         return rows
     reason = F.col("outcome") if feed is feeds.ORDERS else F.lit("no_certified_order")
-    with_outcome = lookup(rows, outcomes.select("order_id", "outcome"), "order_id")
-    return _holding(with_outcome, F.when(~F.col("outcome").eqNullSafe(CERTIFIED), reason)).drop("outcome")
+    with_outcome = sparse_lookup(rows, uncertified.withColumn("held", F.lit(True)), "order_id", ids=_IDS)
+    return _holding(with_outcome, F.when(F.col("held"), reason)).drop("outcome", "held")
 
 
 def _holding(rows: DataFrame, reason: Column) -> DataFrame:

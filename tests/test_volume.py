@@ -13,6 +13,7 @@ from starmart.ingest.quarantine import good_rows
 from starmart.models.star import FACTS
 from starmart.operators import joins
 from starmart.operators.frames import small_frame
+from starmart.plans import jobs
 from starmart.plans.build import build_all
 from starmart.plans.nightly import run_nightly, succeeded
 from starmart.sources.feeds import ORDER_PAYMENTS
@@ -93,3 +94,25 @@ def test_a_nightly_run_moves_few_bytes_per_order(spark, warehouse, tables, tmp_p
     moved = moved_bytes(spark, lambda: stages.extend(run_nightly(warehouse, delivery)))
 
     assert succeeded(stages) and moved / ORDERS < 1700
+
+
+@pytest.fixture(scope="module")
+def digest_extract(tables, tmp_path_factory) -> str:
+    return marketplace.write_extract(tables, tmp_path_factory.mktemp("digests"))
+
+
+def test_a_sparse_lookup_equals_the_plain_join(spark):
+    rows = spark.range(5000).selectExpr("md5(string(nullif(id % 4000, 7))) AS key", "id")
+    table = spark.range(0, 9000, 10).selectExpr("md5(string(nullif(id % 6000, 20))) AS key", "id AS label")
+
+    assert rows_of(joins.sparse_lookup(rows, table, "key", ids=["key"])) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_orders_have_the_same_outcomes_when_tables_count_as_large(spark, rough_extract):
+    outcomes = jobs.publish_certified_orders(spark, rough_extract).collect()
+
+    assert_same_rows(outcomes, stated_rows(rough_extract, "publish_certified_orders"))
+
+
+def test_certifying_moves_few_bytes_per_order(spark, digest_extract):
+    assert moved_bytes(spark, lambda: jobs.publish_certified_orders(spark, digest_extract).collect()) / ORDERS < 2200
