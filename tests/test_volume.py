@@ -116,3 +116,7 @@ def test_orders_have_the_same_outcomes_when_tables_count_as_large(spark, rough_e
 
 def test_certifying_moves_few_bytes_per_order(spark, digest_extract):
     assert moved_bytes(spark, lambda: jobs.publish_certified_orders(spark, digest_extract).collect()) / ORDERS < 2200
+
+
+def test_runs_by_stored_settings_move_few_bytes_per_order(spark, digest_extract):
+    assert moved_bytes(spark, lambda: jobs.run_with_stored_settings(spark, digest_extract).collect()) / ORDERS < 4200
