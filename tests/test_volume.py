@@ -120,3 +120,7 @@ def test_certifying_moves_few_bytes_per_order(spark, digest_extract):
 
 def test_runs_by_stored_settings_move_few_bytes_per_order(spark, digest_extract):
     assert moved_bytes(spark, lambda: jobs.run_with_stored_settings(spark, digest_extract).collect()) / ORDERS < 4200
+
+
+def test_a_build_and_its_control_totals_move_few_bytes_per_order(spark, digest_extract):
+    assert moved_bytes(spark, lambda: jobs.build_star_schema(spark, digest_extract).collect()) / ORDERS < 1350
