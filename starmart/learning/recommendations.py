@@ -1,12 +1,14 @@
 """Recommendations from association rules: what tends to be ordered with a person's products, on top of popularity.
 
 A product's score for a person is the summed confidence of the rules that lead to it from what they bought, plus its
-weighted share of all purchases. Each person gets the exact top of the whole catalogue by that score.
+weighted share of all purchases. Each person gets the exact top of the whole catalogue by that score. Ids stay packed
+from the first shuffle to the last.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.packing import pack, unpack, unpacked
 from starmart.models.rules import persons
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
@@ -37,33 +39,36 @@ def recommend(
     A person gets fewer only if fewer exist. The work is linear in the lines: a product's confidences add up to less
     than 1, so it has few rules, and a product that no rule leads to can only place by being a bestseller.
     """
-    lines = lookup(int_order_items_enriched, persons(dim_customers, "customer_id"), "customer_id", "inner")
-    purchases = stored(lines.select(_PERSON, "order_id", "product_id"))
+    lines = pack(int_order_items_enriched, "customer_id", "order_id", "product_id")
+    people = pack(persons(pack(dim_customers, "customer_id"), "customer_id"), _PERSON)
+    purchases = stored(lookup(lines, people, "customer_id", "inner").select(_PERSON, "order_id", "product_id"))
     owned = stored(purchases.select(_PERSON, "product_id").distinct())
     popularity = _popularity(owned)
 
     # Every product also leads to itself, with a confidence that no sum can lift. That strikes out what a person owns.
     strikes = popularity.selectExpr("product_id", "product_id AS companion", "double('-inf') AS confidence")
-    ranks = popularity.selectExpr("product_id AS companion", "rank")
+    ranks = popularity.selectExpr("product_id AS companion", "rank", "share")
     rules = lookup(_rules(purchases, min_orders, min_confidence).unionByName(strikes), ranks, "companion", "inner")
     candidates = (
         lookup(owned, rules, "product_id", "inner")
-        .select(_PERSON, "rank", "confidence")
-        .unionByName(_bestseller_ranks(owned, count).withColumn("confidence", F.lit(0.0)))
-        .groupBy(_PERSON, "rank")
+        .selectExpr(_PERSON, "rank", "companion AS product_id", "share", "confidence")
+        .unionByName(_bestsellers(owned, popularity, count).withColumn("confidence", F.lit(0.0)))
+        # A person's neighbouring ranks travel together and so compress well, yet a large buyer's rows still spread.
+        .withColumn("piece", F.expr(f"rank DIV {_RANKS_PER_ROW}"))
+        .repartition(_PERSON, "piece")
+        .groupBy(_PERSON, "piece", "rank", "product_id", "share")
         .agg(F.sum("confidence").alias("confidence"))
         .where("confidence >= 0")
     )
     score = F.col("confidence") + POPULARITY_WEIGHT * F.col("share")
-    scored = lookup(candidates, popularity, "rank", "inner").withColumn("score", score)
-    best = top_per_group(scored, [_PERSON], [F.desc("score"), "rank"], count)
-    return best.select(_PERSON, "position", "product_id", "score")
+    best = top_per_group(candidates.withColumn("score", score), [_PERSON], [F.desc("score"), "rank"], count)
+    return unpack(best.select(_PERSON, "position", "product_id", "score"), _PERSON, "product_id")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's ``rank`` by its number of buyers, and its ``share`` of all products' buyers."""
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = running_totals(buyers, [F.desc("buyers"), "product_id"], "buyers")
+    ranked = running_totals(buyers, [F.desc("buyers"), F.expr(unpacked("product_id"))], "buyers")
     return stored(ranked.selectExpr("product_id", "position AS rank", "buyers / grand_total AS share"))
 
 
@@ -80,14 +85,14 @@ def _rules(purchases: DataFrame, min_orders: int, min_confidence: float) -> Data
     )
 
 
-def _bestseller_ranks(owned: DataFrame, count: int) -> DataFrame:
-    """For each person, so many of the first ranks that ``count`` of their products must be new to that person.
+def _bestsellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """For each person, so many of the first products by rank that ``count`` of them must be new to that person.
 
     The ranks are listed in pieces, so that someone who owns much of the catalogue does not need one huge row.
     """
-    return (
-        owned.groupBy(_PERSON)
-        .agg((F.count("*") + count).alias("depth"))
-        .selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS start")
-        .selectExpr(_PERSON, f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")
-    )
+    depths = stored(owned.groupBy(_PERSON).agg((F.count("*") + count).alias("depth")))
+    (deepest,) = depths.agg(F.zeroifnull(F.max("depth"))).first()
+    pieces = depths.selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS start")
+    ranks = pieces.selectExpr(_PERSON, f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")
+    # Once stored, the products within reach have a known size. If they are few, the ranks are never shuffled.
+    return lookup(ranks, stored(popularity.where(F.col("rank") <= deepest)), "rank", "inner")

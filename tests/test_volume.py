@@ -10,6 +10,7 @@ from starmart.functions.keys import surrogate_key
 from starmart.functions.packing import pack, unpack
 from starmart.ingest.loader import Loader
 from starmart.ingest.quarantine import good_rows
+from starmart.learning.jobs import recommend_products
 from starmart.models.star import FACTS
 from starmart.operators import joins
 from starmart.operators.frames import small_frame
@@ -124,3 +125,7 @@ def test_runs_by_stored_settings_move_few_bytes_per_order(spark, digest_extract)
 
 def test_a_build_and_its_control_totals_move_few_bytes_per_order(spark, digest_extract):
     assert moved_bytes(spark, lambda: jobs.build_star_schema(spark, digest_extract).collect()) / ORDERS < 1350
+
+
+def test_recommending_moves_few_bytes_per_order(spark, digest_extract):
+    assert moved_bytes(spark, lambda: recommend_products(spark, digest_extract).toArrow()) / ORDERS < 850
