@@ -27,8 +27,13 @@ CHUNK_LINES = 2048
 CHUNK_TOKENS = 1 << 21
 # Tokens are counted in this many hashed slots, so the rarity table has a fixed size, a byte per slot.
 _RARITY_SLOTS = 1 << 19
+# With a group per slot, a task's counters would outgrow the processor's caches, so neighbouring slots share a row.
+_SLOTS_PER_ROW = 8
+# Spark compiles plain expressions but interprets lambdas, so this many tokens of a line get an expression each.
+_COMPILED_TOKENS = 64
 
 _PLACE = ["doc_id", "line_no"]
+_OTHER_SPACES = "\t\v\f\r"
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -86,18 +91,28 @@ def _rarity_table(texts: DataFrame) -> DataFrame:
 
     Any order of tokens gives the same result. This one makes prefixes meet rarely.
     """
+    every_row = texts.sparkSession.range(_RARITY_SLOTS // _SLOTS_PER_ROW)
+    counts = _slot_counts(texts).union(every_row.selectExpr("int(id)", *["0L"] * _SLOTS_PER_ROW))
+    levels = F.array(*(F.ceil(2 * F.log2(F.sum(slot) + 1)).cast("tinyint") for slot in counts.columns[1:]))
+    rows = counts.groupBy("row").agg(levels.alias("levels"))
+    return rows.selectExpr("flatten(sort_array(collect_list(struct(row, levels))).levels) AS levels")
+
+
+def _slot_counts(texts: DataFrame) -> DataFrame:
+    """Each ``row`` of neighbouring slots that is in use, with a column per slot for its number of tokens."""
     tokens = _lines(texts).select(F.explode(_parts(F.col("line"))).alias("token"))
-    every_slot = texts.sparkSession.range(_RARITY_SLOTS).selectExpr("int(id)")
-    counts = tokens.select(_slot(F.xxhash64("token")).alias("slot")).union(every_slot).groupBy("slot").count()
-    in_order = "sort_array(collect_list(256L * slot + ceil(2 * log2(count))))"
-    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 256)) AS levels")
+    slots = tokens.select(_slot(F.xxhash64("token")).alias("slot"))
+    rows = slots.selectExpr(f"int(slot div {_SLOTS_PER_ROW}) AS row", f"shiftleft(1L, slot % {_SLOTS_PER_ROW}) AS mark")
+    counts = (F.expr(f"sum(shiftright(mark, {n}) & 1) AS slot_{n}") for n in range(_SLOTS_PER_ROW))
+    return rows.groupBy("row").agg(*counts)
 
 
 def _profiles(texts: DataFrame, rarity: DataFrame, ratio: Fraction) -> DataFrame:
     """Each distinct line's first place, its ``size``, the ranks of its ``prefix`` and a 128-bit parity bitmap."""
 
     def rank(token: Column) -> Column:
-        level = F.col("levels")[_slot(token)].cast("long")
+        # Spark sorts an array without boxing it only if its type rules out nulls.
+        level = F.coalesce(F.col("levels")[_slot(token)].cast("long"), F.lit(0))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
 
     # Over a generator, Spark moves the subquery into its one use, so no row ever carries the table.
@@ -110,19 +125,29 @@ def _profiles(texts: DataFrame, rarity: DataFrame, ratio: Fraction) -> DataFrame
     )
     prefix_length = F.expr(f"int(size(tokens) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}) + 1")
     prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, prefix_length)
-    flipped = "bits ^ shiftleft(1L, int(token & 63))"
     profile = F.struct(
         *_PLACE,
         "version",
         F.size("tokens").cast("long").alias("size"),
         prefix.alias("prefix"),
-        F.expr(f"aggregate(tokens, 0L, (bits, token) -> if(token < 0, {flipped}, bits)) AS low_bits"),
-        F.expr(f"aggregate(tokens, 0L, (bits, token) -> if(token < 0, bits, {flipped})) AS high_bits"),
+        _parity_bits("< 0").alias("low_bits"),
+        _parity_bits(">= 0").alias("high_bits"),
     )
     profiled = lines.withColumns({"hash": F.xxhash64("tokens"), "check": F.hash("tokens"), "profile": profile})
     return profiled.groupBy("hash", "check").agg(F.min("profile").alias("first")).select("first.*")
 
 
+def _parity_bits(comparison: str) -> Column:
+    """64 bits, of which one is flipped by each of the ``tokens`` for which ``comparison`` holds."""
+
+    def bit(token: str) -> str:
+        return f"if({token} {comparison}, shiftleft(1L, int({token} & 63)), 0L)"
+
+    first = " ^ ".join(bit(f"get(tokens, {n})") for n in range(_COMPILED_TOKENS))
+    others = f"slice(tokens, {_COMPILED_TOKENS + 1}, size(tokens))"
+    return F.expr(f"{first} ^ aggregate({others}, 0L, (bits, token) -> bits ^ {bit('token')})")
+
+
 def _promising_postings(profiles: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """One row per line and prefix ``token`` at which some other line passes the filters with it.
 
@@ -198,9 +223,10 @@ def _with_earlier_match(lines: DataFrame, others: DataFrame, ratio: Fraction) ->
 
 def _may_match(ratio: Fraction) -> Column:
     """The bitmap and length filters. Each bit in which two bitmaps differ proves a token that one line lacks."""
-    sizes = F.expr("one.size + other.size")
-    unshared = F.expr("bit_count(one.low_bits ^ other.low_bits) + bit_count(one.high_bits ^ other.high_bits)")
-    most_shared, shorter = F.shiftright(sizes - unshared, 1), F.least("one.size", "other.size")
+    # Doubles hold these whole numbers exactly, and spare every pair the overflow checks of integers.
+    sizes = F.expr("double(one.size) + other.size")
+    low, high = (F.expr(f"bit_count(one.{bits} ^ other.{bits})") for bits in ("low_bits", "high_bits"))
+    most_shared, shorter = (sizes - low - high) * 0.5, F.least("one.size", "other.size")
     return is_similar(most_shared, sizes, ratio) & is_similar(shorter, sizes, ratio)
 
 
@@ -209,8 +235,8 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _parts(line: Column) -> Column:
-    # Splitting at spaces alone needs no regular expression.
-    has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
+    # Splitting at spaces alone needs no regular expression, and bytes are searched faster than text.
+    has_other_space = reduce(or_, (F.contains(line.cast("binary"), F.lit(space.encode())) for space in _OTHER_SPACES))
     return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
@@ -220,7 +246,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _has_tokens(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return F.ltrim(line, F.lit(f" {_OTHER_SPACES}")) != ""
 
 
 def _slot(token: Column) -> Column:
