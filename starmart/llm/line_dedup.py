@@ -31,6 +31,7 @@ _RARITY_SLOTS = 1 << 19
 _SLOTS_PER_ROW = 8
 # Spark compiles plain expressions but interprets lambdas, so this many tokens of a line get an expression each.
 _COMPILED_TOKENS = 64
+_TOKENS_PER_BLOCK = 8
 
 _PLACE = ["doc_id", "line_no"]
 _OTHER_SPACES = "\t\v\f\r"
@@ -68,7 +69,7 @@ def _with_kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     ratio = exact_ratio(threshold)
     # The hash of a text tells apart rows that share an id.
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
-    with working_tables(docs.sparkSession) as store:
+    with working_tables(docs.sparkSession, dictionaries=False) as store:
         profiles = store(_profiles(texts, store(_rarity_table(texts)), ratio))
         matched = _matched_lines(store(_promising_postings(profiles, ratio, store)), texts, ratio, store)
         unmatched = profiles.join(matched, [*_PLACE, "version"], "left_anti")
@@ -100,8 +101,8 @@ def _rarity_table(texts: DataFrame) -> DataFrame:
 
 def _slot_counts(texts: DataFrame) -> DataFrame:
     """Each ``row`` of neighbouring slots that is in use, with a column per slot for its number of tokens."""
-    tokens = _lines(texts).select(F.explode(_parts(F.col("line"))).alias("token"))
-    slots = tokens.select(_slot(F.xxhash64("token")).alias("slot"))
+    tokens = _lines(texts).select(F.explode(F.split("line", " ")).alias("token"))
+    slots = tokens.select(_slot(F.xxhash64("token")).cast("int").alias("slot"))
     rows = slots.selectExpr(f"int(slot div {_SLOTS_PER_ROW}) AS row", f"shiftleft(1L, slot % {_SLOTS_PER_ROW}) AS mark")
     counts = (F.expr(f"sum(shiftright(mark, {n}) & 1) AS slot_{n}") for n in range(_SLOTS_PER_ROW))
     return rows.groupBy("row").agg(*counts)
@@ -140,12 +141,32 @@ def _profiles(texts: DataFrame, rarity: DataFrame, ratio: Fraction) -> DataFrame
 def _parity_bits(comparison: str) -> Column:
     """64 bits, of which one is flipped by each of the ``tokens`` for which ``comparison`` holds."""
 
-    def bit(token: str) -> str:
-        return f"if({token} {comparison}, shiftleft(1L, int({token} & 63)), 0L)"
+    def flipped(token: str) -> str:
+        return f"shiftleft(1L, int({token} & 63))"
 
-    first = " ^ ".join(bit(f"get(tokens, {n})") for n in range(_COMPILED_TOKENS))
     others = f"slice(tokens, {_COMPILED_TOKENS + 1}, size(tokens))"
-    return F.expr(f"{first} ^ aggregate({others}, 0L, (bits, token) -> bits ^ {bit('token')})")
+    bits = f"aggregate({others}, 0L, (bits, token) -> if(token {comparison}, bits ^ {flipped('token')}, bits))"
+    for end in range(_COMPILED_TOKENS, 0, -_TOKENS_PER_BLOCK):
+        tokens = (f"get(tokens, {n})" for n in range(end - _TOKENS_PER_BLOCK, end))
+        block = " ^ ".join(f"if({token} {comparison}, {flipped(token)}, 0L)" for token in tokens)
+        bits = f"{block} ^ if(size(tokens) > {end}, {bits}, 0L)"
+    return F.expr(bits)
+
+
+def _postings(profiles: DataFrame) -> DataFrame:
+    """One row per line, ``rank`` of its prefix and power of two that its overlap with a similar line may round down to.
+
+    The overlap is at most the number of tokens from the first shared one on, and at least that number at the prefix's
+    end. Both lines round it alike, so ``token`` stands for rank and power together, and unlike lengths never meet.
+    """
+    powers = F.expr("sequence(length(bin(size - size(prefix) + 1)) - 1, length(bin(size)) - 1)")
+    return (
+        profiles.withColumn("power", F.explode(powers))
+        .select("*", F.posexplode("prefix").alias("position", "rank"))
+        .where("size - position >= shiftleft(1L, power)")
+        .withColumn("token", F.hash("rank", "power"))
+        .drop("prefix", "power", "version")
+    )
 
 
 def _promising_postings(profiles: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
@@ -154,8 +175,8 @@ def _promising_postings(profiles: DataFrame, ratio: Fraction, store: Store) -> D
     The lines of a token that has more than ``CHUNK_LINES`` are all let through, to be filtered chunk by chunk. A rank
     starts with the token's level, which bounds its count, so only the tokens of high levels have to be counted.
     """
-    ranks = profiles.select("*", F.posexplode("prefix").alias("position", "rank")).withColumn("token", F.hash("rank"))
-    postings = ranks.drop("prefix", "rank", "version")
+    ranks = _postings(profiles)
+    postings = ranks.drop("rank")
     frequent = ranks.where(F.shiftright("rank", 56) > 2 * math.log2(CHUNK_LINES))
     crowded = store(frequent.groupBy("token").count().where(F.col("count") > CHUNK_LINES))
     ordinary = lookup(postings, crowded, "token", "left_anti")
@@ -204,7 +225,7 @@ def _chunked(postings: DataFrame) -> DataFrame:
 def _token_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     rows = narrowed(texts, wanted, ["doc_id"]).join(wanted, "doc_id").dropDuplicates(["doc_id", "version"])
     picked = "inline_outer(transform(wanted, n -> struct(n AS line_no, get(lines, n) AS line)))"
-    lines = rows.withColumn("lines", F.split("text", "\n")).selectExpr("doc_id", "version", picked)
+    lines = rows.withColumn("lines", _spaced_lines(F.col("text"))).selectExpr("doc_id", "version", picked)
     return lines.select(*_PLACE, "version", _tokens(F.col("line")).alias("tokens"))
 
 
@@ -231,17 +252,18 @@ def _may_match(ratio: Fraction) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return texts.select("doc_id", "version", F.posexplode(_spaced_lines(F.col("text"))).alias("line_no", "line"))
 
 
-def _parts(line: Column) -> Column:
-    # Splitting at spaces alone needs no regular expression, and bytes are searched faster than text.
-    has_other_space = reduce(or_, (F.contains(line.cast("binary"), F.lit(space.encode())) for space in _OTHER_SPACES))
-    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+def _spaced_lines(text: Column) -> Column:
+    """The lines with plain spaces between their tokens, at which they can be split without a regular expression."""
+    # Bytes are searched faster than text.
+    has_other_space = reduce(or_, (F.contains(text.cast("binary"), F.lit(space.encode())) for space in _OTHER_SPACES))
+    return F.split(F.when(has_other_space, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), "\n")
 
 
 def _tokens(line: Column) -> Column:
-    hashes = F.transform(_parts(line), lambda token: F.xxhash64(token))
+    hashes = F.transform(F.split(line, " "), lambda token: F.xxhash64(token))
     return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
@@ -250,4 +272,4 @@ def _has_tokens(line: Column) -> Column:
 
 
 def _slot(token: Column) -> Column:
-    return token.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
+    return token.bitwiseAND(_RARITY_SLOTS - 1)

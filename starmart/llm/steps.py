@@ -20,21 +20,25 @@ _earlier_values: dict[SparkSession, list[str]] = {}
 _lock = Lock()
 
 
-def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``frame`` into the shared folder as Parquet, and free the shuffle files that this took."""
+def written(frame: DataFrame, folder: str | None = None, dictionaries: bool = True) -> DataFrame:
+    """Compute ``frame`` into the shared folder as Parquet, and free the shuffle files that this took.
+
+    Columns of hashes gain nothing from Parquet's ``dictionaries``, and are written faster without.
+    """
     spark = frame.sparkSession
     folder = folder or scratch_folder(spark, "corpus")
+    options = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.enable.dictionary": dictionaries}
     with _freeing_shuffle_files(spark):
-        frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+        frame.write.options(**options).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Store]:
+def working_tables(spark: SparkSession, dictionaries: bool = True) -> Iterator[Store]:
     """A function like ``written``, whose tables lie in a new folder that is removed when the block ends."""
     folder, numbers = scratch_folder(spark, "steps"), count()
     try:
-        yield lambda frame: written(frame, f"{folder}/{next(numbers)}")
+        yield lambda frame: written(frame, f"{folder}/{next(numbers)}", dictionaries)
     finally:
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

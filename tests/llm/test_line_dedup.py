@@ -81,3 +81,28 @@ def test_a_large_family_of_near_copies_is_settled_within_its_chunks(spark, monke
 
     assert rows_of(deduplicate_lines(documents(spark, rows)).where("n_removed = 0"), "doc_id") == [(0,)]
     assert searching[0] == 3000 and searching[1] < 15
+
+
+def test_lines_of_unlike_lengths_do_not_crowd_a_token_that_they_share(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CHUNK_LINES", 4)
+    profiles = spark.range(6).selectExpr(
+        "id AS doc_id",
+        "0 AS line_no",
+        "0L AS version",
+        "shiftleft(10L, 2 * int(id)) AS size",
+        "array(shiftleft(20L, 56)) AS prefix",
+        "0L AS low_bits",
+        "0L AS high_bits",
+    )
+
+    assert line_dedup._promising_postings(profiles, Fraction("0.8"), written).isEmpty()
+
+
+def test_similar_lines_meet_on_either_side_of_a_power_of_two(spark):
+    sizes = [(size, size - fewer) for size in range(2, 165) for fewer in {1, size // 5, size // 5 + 1}]
+    lines = [[" ".join(f"{pair}.{n}" for n in range(size)) for size in both] for pair, both in enumerate(sizes)]
+    rows = [(pair, "\r\n".join(both if pair % 2 else reversed(both))) for pair, both in enumerate(lines)]
+
+    removed = rows_of(deduplicate_lines(documents(spark, rows)), "doc_id", "n_removed")
+
+    assert removed == [(pair, int(5 * shorter >= 4 * longer)) for pair, (longer, shorter) in enumerate(sizes)]
