@@ -2,10 +2,11 @@
 
 Facts have the keys that the dimensions list for their ids, so an unknown customer, product or seller shows as a null
 key. Customers grow with orders, so no dimension is broadcast unless Spark measures it to be small. Every fact is
-dated by its order's purchase. Facts that are built together can share their ``keyed_orders``, passed as ``keyed``.
+dated by its order's purchase. Facts that are built together can take ``shared_orders`` as ``keyed``.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from starmart.functions.keys import surrogate_key
 from starmart.functions.measures import money
 from starmart.functions.packing import pack, texts_among
 from starmart.models.rules import LINE_TOTAL
-from starmart.operators.joins import join_by_exception, join_totals, spread_join
+from starmart.operators.joins import join_by_exception, join_totals, partitioned_once, spread_join
 
 # The column that a large fact is partitioned by.
 MONTH = "purchase_month"
@@ -75,7 +76,7 @@ def fact_orders(
     """What each order was worth, what was paid for it, whether it was late and how it was rated."""
     totals = _order_totals(stg_orders, stg_order_items, stg_order_payments, stg_order_reviews)
     orders = keyed or keyed_orders(stg_orders, dim_customers)
-    sampled = {"order_id": stg_orders, "customer_id": _keys_of(dim_customers, "customer")}
+    sampled = _order_sources(stg_orders, dim_customers)
     return join_totals(orders, totals, "order_id", sampled=sampled, ids=_IDS).select(
         surrogate_key("order_id").alias("order_key"),
         "order_id",
@@ -116,6 +117,12 @@ def keyed_orders(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     return _with_key(_dated(stg_orders), dim_customers, "customer", spread_by=["order_id"], keys_from=stg_orders)
 
 
+def shared_orders(stg_orders: DataFrame, dim_customers: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The ``keyed_orders``, looked up and shuffled once for all the facts that are written within the block."""
+    orders = keyed_orders(stg_orders, dim_customers).drop("customer_id")
+    return partitioned_once(orders, "order_id", sampled=_order_sources(stg_orders, dim_customers), ids=_IDS)
+
+
 def order_keys(stg_orders: DataFrame, dim_customers: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """What the rows of the other facts take from their order."""
     return (keyed or keyed_orders(stg_orders, dim_customers)).select(
@@ -226,6 +233,11 @@ def _order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame, revi
     )
 
 
+def _order_sources(orders: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """By key column, the tables whose repeats multiply a keyed order."""
+    return {"order_id": orders, "customer_id": _keys_of(customers, "customer")}
+
+
 def _keys_of(dimension: DataFrame, entity: str) -> DataFrame:
     return dimension.select(f"{entity}_id", f"{entity}_key")
 

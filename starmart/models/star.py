@@ -1,6 +1,7 @@
 """The models by name, and access to them over an extract or a warehouse."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
 from inspect import getfullargspec
@@ -158,12 +159,14 @@ def catalog_name(warehouse: Warehouse, name: str) -> str:
 
 
 def publish_wave(warehouse: Warehouse, models: Sequence[Model]) -> None:
-    """Publish models of one wave side by side. The facts look up their orders' customers once between them."""
-    shared = {}
-    if any(model.name in FACTS for model in models):
-        star = Star.published_in(warehouse)
-        shared = dict.fromkeys(FACTS, {"keyed": marts.keyed_orders(star["stg_orders"], star["dim_customers"])})
-    concurrently(warehouse.spark, lambda model: publish(warehouse, model, **shared.get(model.name, {})), models)
+    """Publish models of one wave side by side. The facts key and shuffle their orders once between them."""
+    with ExitStack() as held:
+        shared = {}
+        if any(model.name in FACTS for model in models):
+            star = Star.published_in(warehouse)
+            orders = held.enter_context(marts.shared_orders(star["stg_orders"], star["dim_customers"]))
+            shared = dict.fromkeys(FACTS, {"keyed": orders})
+        concurrently(warehouse.spark, lambda model: publish(warehouse, model, **shared.get(model.name, {})), models)
 
 
 def publish(warehouse: Warehouse, model: Model, **shared: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """Joins that survive a hot key."""
 
 import math
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache
 from threading import Lock
 
@@ -24,6 +24,8 @@ _SALTS_PER_PARTITION = 8
 _EXPANSION = 4
 # Up to this many exceptions to a rule, some tens of megabytes, are broadcast.
 _MOST_EXCEPTIONS = 500_000
+# The metadata of the columns that ``partitioned_once`` has packed.
+_PACKED = {"packed": True}
 
 
 def lookup(
@@ -79,16 +81,22 @@ def spread_join(
 
     Spark cannot split the right side of an outer join. But a row whose key is hot in ``table`` is sure to find a
     match, so it takes an inner join, of which Spark splits both sides.
+
+    A ``table`` from ``partitioned_once`` is shuffled again only if a key is hot.
     """
+    partitioned, table = table, unpack(table, *_packed_columns(table))
     if _is_small(table):
         return lookup(rows, table, key, how)
     table_keys = table if table_keys_from is None else table_keys_from
     sides = [rows if keys_from is None else keys_from, table_keys if how == "left" else None]
     frequent, repeated = concurrently(table.sparkSession, lambda side: _hot_keys(side, key), sides)
 
+    if key in _packed_columns(partitioned) and key in ids and not (frequent or repeated):
+        return _packed_join(rows, partitioned, key, how, ids)
+
     on = [key]
     if frequent:
-        salts = _salts(key, frequent, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        salts = _salts(key, frequent, _shuffle_partitions(table))
         rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on.append("_salt")
@@ -134,12 +142,37 @@ def join_totals(
     """A left ``lookup`` of ``totals`` just grouped by ``key``, which are shuffled again only if a key is hot.
 
     ``sampled`` has, by key column, the tables whose repeats multiply a key's rows. If ``key`` is a text among
-    ``ids``, ``totals`` must have it packed.
+    ``ids``, ``totals`` must have it packed. ``rows`` may come from ``partitioned_once``.
     """
-    if any(_hot_keys(table, column) for column, table in sampled.items()):
-        return lookup(rows, totals, key, ids=ids)
-    texts = texts_among(rows, ids)
-    return unpack(pack(rows, *texts).join(totals, key, "left"), *texts)
+    if _any_hot(sampled):
+        return lookup(unpack(rows, *_packed_columns(rows)), totals, key, ids=ids)
+    return _packed_join(rows, totals, key, "left", ids)
+
+
+@contextmanager
+def partitioned_once(
+    table: DataFrame, key: str, *, sampled: Mapping[str, DataFrame], ids: Sequence[str]
+) -> Iterator[DataFrame]:
+    """``table`` for several calls of ``spread_join`` and ``join_totals`` on ``key``, which share one shuffle of it.
+
+    Its ``ids`` are packed, and its partitions are cached until the block ends; a lost one is computed again.
+    ``sampled`` is as for ``join_totals``. If a key is hot there, or the table under ``key`` is small, ``table`` stays
+    as it is, so that each join can still split or broadcast it.
+    """
+    texts = texts_among(table, ids)
+    if key not in texts or _is_small(sampled[key]) or _any_hot(sampled):
+        yield table
+        return
+    marked = pack(table, *texts)
+    for column in texts:
+        marked = marked.withMetadata(column, _PACKED)
+    partitioned = marked.repartition(_shuffle_partitions(table), key).persist()
+    try:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        partitioned.count()
+        yield partitioned
+    finally:
+        partitioned.unpersist()
 
 
 def mark_possible_repeats(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -163,6 +196,17 @@ def least_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:
     return table.groupBy(key).agg(*(F.min(column).alias(name) for name, column in columns.items()))
 
 
+def _packed_join(rows: DataFrame, table: DataFrame, key: str, how: str, ids: Sequence[str]) -> DataFrame:
+    """A plain join to a table whose ``key`` is packed. A side that is partitioned by that key stays where it is."""
+    texts = texts_among(rows, ids)
+    joined = pack(rows, *texts).join(table, key, how)
+    return unpack(joined, *texts, *_packed_columns(joined))
+
+
+def _packed_columns(table: DataFrame) -> list[str]:
+    return [field.name for field in table.schema if field.metadata == _PACKED]
+
+
 def _exceptions(rows: DataFrame, table: DataFrame, key: str, usual: Column) -> DataFrame | None:
     """What a left join yields for the rows' keys that are exceptions. None if that is too much to broadcast."""
     (value,), texts = table.drop(key).columns, texts_among(table, [key])
@@ -181,6 +225,10 @@ def _exceptions(rows: DataFrame, table: DataFrame, key: str, usual: Column) -> D
     return stored(present.unionByName(odd.where("listings = 0").select(key), allowMissingColumns=True))
 
 
+def _any_hot(sampled: Mapping[str, DataFrame]) -> bool:
+    return any(_hot_keys(table, column) for column, table in sampled.items())
+
+
 def _hot_keys(table: DataFrame | None, key: str) -> dict[object, int]:
     """The hot keys, and their rows in the sample. A stream cannot be sampled, and a small table need not be."""
     if table is None or table.isStreaming or _is_small(table):
@@ -215,5 +263,9 @@ def _is_small(table: DataFrame) -> bool:
     return _EXPANSION * sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) <= limit
 
 
+def _shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

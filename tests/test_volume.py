@@ -1,6 +1,7 @@
 """How many bytes the large jobs move, and that the ways of saving them change no row."""
 
 import random
+import re
 from hashlib import md5
 
 import pytest
@@ -11,6 +12,7 @@ from starmart.functions.packing import pack, unpack
 from starmart.ingest.loader import Loader
 from starmart.ingest.quarantine import good_rows
 from starmart.learning.jobs import recommend_products
+from starmart.models import star as star_models
 from starmart.models.star import FACTS
 from starmart.operators import joins
 from starmart.operators.frames import small_frame
@@ -19,7 +21,7 @@ from starmart.plans.build import build_all
 from starmart.plans.nightly import run_nightly, succeeded
 from starmart.sources.feeds import ORDER_PAYMENTS
 from tests import marketplace
-from tests.support import assert_same_rows, feed_rows, moved_bytes, rows_of, settings, stated_rows
+from tests.support import assert_same_rows, feed_rows, final_plan, moved_bytes, rows_of, settings, stated_rows
 
 ORDERS = 20_000
 DIGEST = "0123456789abcdef" * 2
@@ -79,6 +81,42 @@ def test_the_facts_of_a_build_are_the_same_when_tables_count_as_large(warehouse,
         assert_same_rows(star[fact].collect(), stated_rows(rough_extract, fact))
 
 
+def test_the_facts_of_a_build_share_one_shuffle_of_the_orders(spark, warehouse, rough_extract, monkeypatch):
+    plans, store = {}, star_models.store_mart
+
+    def note_plan_and_store(warehouse, name, rows):
+        plans[name] = final_plan(rows)
+        store(warehouse, name, rows)
+
+    monkeypatch.setattr(star_models, "store_mart", note_plan_and_store)
+    warehouse.attach_extract(rough_extract)
+    cached = set(spark._jsc.getPersistentRDDs())
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        build_all(warehouse)
+
+    for fact in FACTS:
+        assert "TableCacheQueryStage" in plans[fact], fact
+        assert not re.search(r"Exchange .*\n(.*(Project|Filter) .*\n)*.*TableCacheQueryStage", plans[fact]), fact
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize(("own_copies", "other_copies"), [(2, 2), (60, 2), (2, 60)])
+def test_a_table_that_is_partitioned_once_joins_like_any_other(spark, monkeypatch, how, own_copies, other_copies):
+    monkeypatch.setattr(joins, "_is_small", lambda _: False)
+    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    own, other = ([DIGEST] * copies + ["plain", "", None] for copies in (own_copies, other_copies))
+    rows = small_frame(spark, [(key, n) for n, key in enumerate([*own, DIGEST.upper()])], "id string, number int")
+    table = small_frame(spark, list(zip(other, reversed(other))), "id string, key string")
+
+    with joins.partitioned_once(table, "id", sampled={"id": table}, ids=["id", "key"]) as shared:
+        joined = joins.spread_join(rows, shared, "id", how, spread_by=["number"], ids=["id", "key"])
+
+        assert rows_of(joined) == rows_of(rows.join(table, "id", how))
+
+
 def test_keys_that_only_share_a_hash_are_no_repeats(spark, warehouse, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda first, *_: F.length(first).cast("long"))
     monkeypatch.setattr(joins, "_is_small", lambda _: False)
